@@ -14,11 +14,16 @@ MIN_AUDIENCE = 10
 MIN_SIMILARITY = 0.2
 BANDS = 128
 
+# Enough to leave a slot of a product's signature empty less than once in a hundred times.
+DRAWS_PER_SLOT = 5
+
 # Audiences of up to 2**12 users are held exactly. For larger ones, a similarity near the
 # threshold has a standard error of about 0.006, so pairs slightly below it are let through.
 SKETCH_BITS = 12
 ESTIMATE_MARGIN = 0.01
 
+_USER_BITS = 48
+
 
 def similar_products(
     events: DataFrame,
@@ -26,17 +31,15 @@ def similar_products(
     min_audience: int = MIN_AUDIENCE,
     bands: int = BANDS,
 ) -> DataFrame:
-    """Pairs of products whose audiences have a Jaccard similarity of about `min_similarity` or more.
+    """Pairs of products whose audiences have a Jaccard similarity of `min_similarity` or so.
 
-    Candidates come from min-max hashing (Ji et al., 2013). In each band a product is filed under
-    its viewers of least and greatest hash, so two products meet with a probability of about their
-    similarity squared. With the defaults, a pair at the threshold is found 98 times in 100. The
-    two viewers always differ, so a crawler that is in every audience fills no bucket by itself.
-    Every candidate is then measured with theta sketches of bounded size.
+    Candidates are products that agree in a band of two MinHash values, which happens with a
+    probability of about their similarity squared. With the defaults, a pair at the threshold is
+    found 98 times in 100. Every candidate is then measured with theta sketches of bounded size.
     """
     width = shuffle_width(events.sparkSession)
     views = complete_events(events, VIEW).select("product_id", "user_id")
-    viewers = materialize(views.distinct())
+    viewers = materialize(views.repartition(width, "product_id", "user_id").distinct())
     audiences = materialize(
         viewers.groupBy("product_id")
         .agg(
@@ -45,15 +48,9 @@ def similar_products(
         )
         .where(F.col("viewers") >= min_audience)
     )
-    user_hash = F.xxhash64("user_id", "band")
-    buckets = (
-        join_lookup(viewers, audiences.select("product_id"), ["product_id"], "left_semi")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("product_id", "band")
-        .agg(F.xxhash64(F.min(user_hash), F.max(user_hash)).alias("bucket"))
-    )
+    sized = join_lookup(viewers, audiences.drop("sketch"), ["product_id"], "inner")
     pairs = (
-        shared_group_counts(buckets, ["bucket"], "product_id")
+        shared_group_counts(_buckets(sized, bands), ["bucket"], "product_id")
         .select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"))
         .repartition(width, "product_a", "product_b")
     )
@@ -62,7 +59,30 @@ def similar_products(
         pairs = join_lookup(pairs, audience, [f"product_{side}"], "inner")
 
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS + 2))
+    similarity = both / F.greatest(F.col("viewers_a") + F.col("viewers_b") - both, both)
     return pairs.select(
-        "product_a", "product_b", "viewers_a", "viewers_b", (both / either).alias("approx_similarity")
+        "product_a", "product_b", "viewers_a", "viewers_b", similarity.alias("approx_similarity")
     ).where(F.col("approx_similarity") >= min_similarity - ESTIMATE_MARGIN)
+
+
+def _buckets(viewers: DataFrame, bands: int) -> DataFrame:
+    """File each product under one `bucket` per band, given its viewers and their number.
+
+    Every user draws the same endless series of slots for all products, and a slot goes to the
+    viewer who draws it first (Dahlgaard, Knudsen and Thorup, 2017). A large audience fills its
+    slots with the first draw, so the work is about one row per viewer, however many bands there
+    are. A band that a single user won is left out: a crawler would file every product there.
+    """
+    slots = 2 * bands
+    draws = F.ceil(DRAWS_PER_SLOT * slots / F.col("viewers"))
+    slot = F.pmod(F.xxhash64("user_id", "draw"), F.lit(slots))
+    user_hash = F.shiftrightunsigned(F.xxhash64("user_id"), 64 - _USER_BITS)
+    claim = F.shiftleft("draw", _USER_BITS) + user_hash
+    left, right = (F.min(F.when(slot % 2 == half, claim)) % 2**_USER_BITS for half in (0, 1))
+    return (
+        viewers.withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
+        .groupBy("product_id", F.shiftright(slot, 1).alias("band"))
+        .agg(left.alias("left"), right.alias("right"))
+        .where(F.col("left") != F.col("right"))
+        .select("product_id", F.xxhash64("band", "left", "right").alias("bucket"))
+    )

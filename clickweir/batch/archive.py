@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import MINUTE, instant, period_no
+from clickweir.functions.clock import MINUTE, micros, period_no
 from clickweir.operators.sequence import with_running_totals
 from clickweir.schemas import ACTIONS, EVENT_COLUMNS
 
@@ -89,14 +89,14 @@ def late_shares(
 
 def delay_percentiles(archive: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per day of arrival, estimated percentiles of the seconds from an event to its arrival."""
-    micros = F.unix_micros(instant("received_at")) - F.unix_micros(instant("event_timestamp"))
+    delay = (micros("received_at") - micros("event_timestamp")) / 1e6
     shares = [percentile / 100 for percentile in percentiles]
     daily = (
         _timed_records(archive)
         .groupBy(F.to_date("received_at").alias("day"))
         .agg(
             F.count("*").alias("records"),
-            F.percentile_approx(micros / 1e6, shares, QUANTILE_ACCURACY).alias("delay_seconds"),
+            F.percentile_approx(delay, shares, QUANTILE_ACCURACY).alias("delay_seconds"),
         )
         .withColumn("percentile", F.lit(list(percentiles)))
     )

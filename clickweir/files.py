@@ -12,14 +12,19 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder on HDFS, an object store or a local disk."""
+    """A file or folder on HDFS, an object store or a mounted disk."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, near: Location | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._near = near
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", near=self)
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0], near=self)
 
     @cached_property
     def _hadoop_path(self):
@@ -27,17 +32,15 @@ class Location:
 
     @cached_property
     def _file_system(self):
+        if self._near:
+            return self._near._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @property
-    def parent(self) -> Location:
-        return Location(self.spark, self.path.rpartition("/")[0])
-
-    def is_local(self) -> bool:
+    def is_on_mounted_disk(self) -> bool:
         return self._file_system.getUri().getScheme() == "file"
 
     def qualified(self) -> str:
-        """The absolute path with its scheme, as Spark reports it for the files it reads."""
+        """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
@@ -73,10 +76,9 @@ class Location:
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
-        """Rename to `target`, refusing to replace anything."""
+        """Rename to `target`, whose folder must exist, refusing to replace anything."""
         if target.exists():
             raise FileExistsError(target.path)
-        target.parent.make_folder()
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -86,7 +88,7 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, prefix: str = ""):
         self.name = f"{prefix}{uuid.uuid4().hex[:16]}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{self.name}", near=parent)
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)

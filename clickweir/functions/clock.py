@@ -1,10 +1,14 @@
 """Arithmetic on times that carry no zone and mean UTC. The session must be in UTC."""
 
+from __future__ import annotations
+
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
@@ -24,9 +28,9 @@ def interval_text(duration: timedelta) -> str:
     return f"{whole_seconds(duration)} seconds"
 
 
-def time_literal(moment: datetime | str | None) -> Column:
+def time_literal(moment: datetime) -> Column:
     """A constant time that does not depend on the zone of the Python process."""
-    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def instant(time: Column | str) -> Column:
@@ -34,6 +38,11 @@ def instant(time: Column | str) -> Column:
     return (F.col(time) if isinstance(time, str) else time).cast("timestamp")
 
 
+def micros(time: Column | str) -> Column:
+    """Microseconds since the start of 1970."""
+    return F.unix_micros(instant(time))
+
+
 def period_no(time: Column | str, length: timedelta) -> Column:
     """The number of the period that holds `time`, counted from the start of 1970."""
     return F.floor(F.unix_seconds(instant(time)) / whole_seconds(length))
@@ -49,7 +58,38 @@ def floor_time(time: Column | str, length: timedelta) -> Column:
     return period_start(period_no(time, length), length)
 
 
-def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The least and greatest time as constants that a scan can prune by; null without rows."""
-    first, last = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return time_literal(first), time_literal(last)
+class Span(NamedTuple):
+    """The times from `first` to `last`, both included.
+
+    They are microseconds since 1970, because a message can name a year that Python cannot hold.
+    """
+
+    first: int
+    last: int
+
+    def covers(self, column: str) -> Column:
+        """A filter with constant bounds, by which a scan can skip data."""
+        first, last = (F.timestamp_micros(F.lit(end)).cast("timestamp_ntz") for end in self)
+        return F.col(column).between(first, last)
+
+    def overlaps(self, other: Span) -> bool:
+        return self.first <= other.last and other.first <= self.last
+
+    def widened(self, before: timedelta = timedelta(0), after: timedelta = timedelta(0)) -> Span:
+        return Span(self.first - before // MICROSECOND, self.last + after // MICROSECOND)
+
+    def in_whole(self, period: timedelta) -> Span:
+        """Grown at both ends to the edges of the periods that it touches."""
+        step = period // MICROSECOND
+        return Span(self.first // step * step, (self.last // step + 1) * step - 1)
+
+
+def span_ends(column: str) -> list[Column]:
+    """The aggregates `first` and `last` that make up the `Span` of a column."""
+    return [micros(F.min(column)).alias("first"), micros(F.max(column)).alias("last")]
+
+
+def time_span(rows: DataFrame, column: str) -> Span | None:
+    """From the least to the greatest time in a column, or None if it holds none."""
+    ends = rows.agg(*span_ends(column)).first()
+    return None if ends["first"] is None else Span(*ends)

@@ -1,94 +1,97 @@
 """Solving x = b + Ax for a sparse, non-negative A, as random walks on a graph require."""
 
-import math
+from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.lookup import join_lookup
-from clickweir.workspace import materialize_measuring
+from clickweir.workspace import materialize, materialize_observing
 
-TERMS_PER_BLOCK = 2_000_000
+STEPS_PER_PASS = 10
 TOLERANCE = 1e-11
-MAX_PASSES = 2_000
-MAX_SWEEPS = 100_000
+MAX_PASSES = 1_000
 
+# The change that each step of a pass made. `x0` is the pass's start and `x<n>` its n-th iterate.
+_CHANGES = [f"(x{step + 1} - x{step})" for step in range(STEPS_PER_PASS)]
+_LAST = f"x{STEPS_PER_PASS}"
 
-def solve_fixed_point(
-    terms: DataFrame, tolerance: float = TOLERANCE, terms_per_block: int = TERMS_PER_BLOCK
-) -> DataFrame:
+
+def solve_fixed_point(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Return `node` and `value` such that each value is the sum of its node's terms.
 
     A term (`node`, `source`, `weight`) is `weight` times the value of `source`, or just `weight`
     where `source` is null. Every source must be a node with at least one term.
 
-    This is block Jacobi iteration. Nodes are hashed into blocks of bounded size. In each pass,
-    Spark sums what flows between blocks, and one task per block iterates on the terms inside it.
-    Beside its value, every node carries its `doubt`: how much of the starting guess is left in it.
-    That bounds its error relative to the greatest value, and the passes end when no doubt exceeds
-    `tolerance`.
+    A step of the iteration is one join and one sum. A pass runs several steps as a single job and
+    saves them to shared storage. Its iterates are then mixed into a much better start for the next
+    pass by reduced rank extrapolation (Sidi, 2008), which needs only their dot products. The
+    passes end when a step changes no value by more than `tolerance`, relative to values above 1.
     """
-    terms, size = materialize_measuring(terms, F.count("*"))
-    blocks = max(1, math.ceil(size / terms_per_block))
-
-    def block_of(node: str):
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    links = terms.where(F.col("source").isNotNull())
-    inner = links.where(block_of("node") == block_of("source"))
-    crossing = links.where(block_of("node") != block_of("source"))
-    constant = F.when(F.col("source").isNull(), F.col("weight")).otherwise(0.0)
-    constants = terms.select("node", constant.alias("inflow"))
-
-    def relax(*parts: DataFrame) -> tuple[DataFrame, float]:
-        known = constants
-        for part in parts:
-            known = known.unionByName(part, allowMissingColumns=True)
-        starts = {"inflow": 0.0, "doubt_inflow": 0.0, "value": 0.0, "doubt": 1.0}
-        known = known.withColumns({n: F.lit(None) for n in starts if n not in known.columns})
-        nodes = known.groupBy("node").agg(
-            *[F.coalesce(F.sum(name), F.lit(start)).alias(name) for name, start in starts.items()]
-        )
-        relaxed = (
-            nodes.withColumn("block", block_of("node"))
-            .groupBy("block")
-            .cogroup(inner.withColumn("block", block_of("node")).groupBy("block"))
-            .applyInArrow(_block_solver(tolerance), "node bigint, value double, doubt double")
-        )
-        return materialize_measuring(relaxed, F.coalesce(F.max("doubt"), F.lit(0.0)))
-
-    state, doubt = relax(crossing.select("node", F.col("weight").alias("doubt_inflow")))
+    links = materialize(_links(terms))
+    values = links.where("is_own").select("node", F.col("constant").alias("x0"))
+    measures = [F.expr(f"max(abs{_CHANGES[-1]} / greatest({_LAST}, 1)) AS change")] + [
+        F.expr(f"sum({_CHANGES[i]} * {_CHANGES[j]}) AS dot_{i}_{j}")
+        for i in range(STEPS_PER_PASS)
+        for j in range(i + 1)
+    ]
+    best = np.inf
     for _ in range(MAX_PASSES):
-        if doubt <= tolerance:
-            return state.select("node", "value")
-        flows = join_lookup(crossing, state.withColumnRenamed("node", "source"), ["source"]).select(
-            "node",
-            (F.col("weight") * F.col("value")).alias("inflow"),
-            (F.col("weight") * F.col("doubt")).alias("doubt_inflow"),
+        iterates, figures = materialize_observing(_iterate(links, values), measures)
+        if (figures["change"] or 0.0) <= tolerance:
+            return iterates.select("node", F.greatest(_LAST, F.lit(0.0)).alias("value"))
+        weights, residual = _extrapolation(figures)
+        # Plain iteration always converges, so a mix is used only if it is the best by a margin.
+        start = _LAST
+        if residual < best / 2:
+            best = residual
+            start += "".join(f" + {w:.17e}D * {d}" for w, d in zip(weights, _CHANGES[1:]))
+        values = iterates.selectExpr("node", f"{start} AS x0")
+    raise ArithmeticError(f"values still change by {figures['change']:.3g} after the last pass")
+
+
+def _links(terms: DataFrame) -> DataFrame:
+    """One row per node and source. Every node gets an `is_own` row, which holds its constant."""
+    is_constant = F.col("source").isNull()
+    own_rows = terms.select("node", F.lit(0.0).alias("weight"))
+    return (
+        terms.unionByName(own_rows, allowMissingColumns=True)
+        .groupBy("node", F.coalesce("source", "node").alias("origin"))
+        .agg(
+            F.sum(F.when(is_constant, 0.0).otherwise(F.col("weight"))).alias("weight"),
+            F.sum(F.when(is_constant, F.col("weight")).otherwise(0.0)).alias("constant"),
         )
-        state, doubt = relax(flows, state)
-    raise ArithmeticError(f"no solution after {MAX_PASSES} passes; the error bound is {doubt:.3g}")
+        .withColumn("is_own", F.col("node") == F.col("origin"))
+    )
 
 
-def _block_solver(tolerance: float):
-    """A self-contained function for the executors, which need not have this package."""
+def _iterate(links: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the columns `x1`, `x2` and so on. Earlier iterates ride along on each node's own row.
 
-    def solve(nodes: pa.Table, links: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("node")
-        ids, value, doubt, inflow, doubt_inflow = (
-            nodes[name].to_numpy() for name in ("node", "value", "doubt", "inflow", "doubt_inflow")
+    The links are shuffled once for all steps, and each step's sums are already partitioned as the
+    next join needs them.
+    """
+    earlier = []
+    for step in range(STEPS_PER_PASS):
+        earlier.append(F.expr(f"max(x{step}) FILTER (WHERE is_own) AS x{step}"))
+        values = (
+            links.join(values.withColumnRenamed("node", "origin").hint("shuffle_hash"), "origin")
+            .groupBy("node")
+            .agg(*earlier, F.expr(f"sum(constant + weight * x{step}) AS x{step + 1}"))
         )
-        target = np.searchsorted(ids, links["node"].to_numpy())
-        source = np.searchsorted(ids, links["source"].to_numpy())
-        weight = links["weight"].to_numpy()
-        for _ in range(MAX_SWEEPS):
-            earlier = doubt
-            value = inflow + np.bincount(target, weight * value[source], len(ids))
-            doubt = doubt_inflow + np.bincount(target, weight * doubt[source], len(ids))
-            if doubt.max() <= tolerance or np.allclose(doubt, earlier, rtol=1e-13, atol=0):
-                break
-        return pa.table({"node": ids, "value": value, "doubt": doubt})
-
-    return solve
+    return values
+
+
+def _extrapolation(dots: Mapping[str, float]) -> tuple[np.ndarray, float]:
+    """Find the weighted mean of a pass's iterates whose next change is least.
+
+    Returns how much of each change but the first to add to the last iterate, and that least norm.
+    """
+    steps = range(STEPS_PER_PASS)
+    gram = np.array([[dots[f"dot_{max(i, j)}_{min(i, j)}"] for j in steps] for i in steps])
+    scale = 1 / np.sqrt(gram.diagonal())
+    # The changes are close to parallel, so a small ridge keeps the solution stable.
+    ridged = gram * np.outer(scale, scale) + 1e-13 * np.eye(STEPS_PER_PASS)
+    shares = np.linalg.solve(ridged, scale) * scale
+    shares /= shares.sum()
+    return -np.cumsum(shares)[:-1], float(np.sqrt(abs(shares @ gram @ shares)))

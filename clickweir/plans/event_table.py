@@ -13,8 +13,9 @@ from clickweir.sources.stored import table_path
 from clickweir.streaming.feeds import ingest_events
 from clickweir.tables.audit import version_contents
 from clickweir.tables.clustering import cluster
+from clickweir.tables.log import ADDED_IN
 from clickweir.tables.maintenance import TARGET_FILE_BYTES, compact
-from clickweir.tables.versioned import ADDED_IN, VersionedTable
+from clickweir.tables.versioned import VersionedTable
 
 NEW_FIELDS = {"channel": "string", "quantity": "int"}
 NEW_FIELDS_FROM = datetime(2025, 3, 31, 1)
@@ -28,7 +29,8 @@ def _ingested(run: Run) -> VersionedTable:
 def event_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the transformed stream in an append-only table, one version per batch."""
     table = _ingested(Run(spark, data_dir, "event_table_ingest"))
-    return table.written_rows(table.head()).withColumnRenamed(ADDED_IN, "version")
+    head = table.log.head()
+    return table.written_rows(head, head.folders).withColumnRenamed(ADDED_IN, "version")
 
 
 def event_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def event_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_table_as_of(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """Count the rows that the event table held at an earlier version, and holds now."""
     table = _ingested(Run(spark, data_dir, "event_table_as_of"))
-    latest = table.head().version
+    latest = table.version
     earlier = min(version, latest) if latest >= 0 else None
     return table.read(earlier).agg(F.count("*").alias("row_count")).select(
         F.lit(earlier).cast("bigint").alias("version"),

@@ -12,7 +12,7 @@ from clickweir.sources.replay import bounded_backlog
 from clickweir.streaming.consumer import AVAILABLE_NOW, ONCE
 from clickweir.streaming.feeds import archive_messages
 from clickweir.streaming.tallies import log_batch_sizes, log_partition_progress
-from clickweir.tables.versioned import Batch
+from clickweir.tables.log import Batch
 
 BACKLOG_BATCHES = 3
 MAX_BATCH_MESSAGES_PER_CORE = 5_000_000

@@ -66,7 +66,7 @@ def merge_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def counts_as_of_version(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """Read the merged result table as it stood at an earlier version, beside today's counts."""
     table = _merged(Run(spark, data_dir, "counts_as_of_version"))
-    then = table.read(min(version, table.head().version))
+    then = table.read(min(version, table.version))
     now = table.read()
     same_key = [then[name].eqNullSafe(now[name]) for name in COUNT_KEY]
     return then.join(now, same_key).select(then["*"], now["count"].alias("latest_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from clickweir.sources.stored import stream_files
 from clickweir.streaming.consumer import BACK_TO_BACK, Consumer, Schedule
-from clickweir.tables.versioned import Batch
+from clickweir.tables.log import Batch
 from clickweir.workspace import scratch_folder
 
 

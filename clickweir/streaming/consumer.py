@@ -12,27 +12,31 @@ from pyspark.sql.streaming import StreamingQuery
 from clickweir.files import Location
 from clickweir.functions.clock import interval_text
 from clickweir.session import overridden
-from clickweir.tables.versioned import Batch
+from clickweir.tables.log import Batch
 
 AVAILABLE_NOW = "available_now"
 ONCE = "once"
 BACK_TO_BACK = timedelta(0)
 DEPLOYED_INTERVAL = timedelta(seconds=20)
 
+SMALL_STATE_PARTITIONS = 2
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# Used unless the session says otherwise. RocksDB keeps state on disk, so it may outgrow memory,
-# and with a changelog each batch uploads only what it changed.
-_STATE_DEFAULTS = {
+# RocksDB keeps state on disk, so it may outgrow memory, and with a changelog each batch uploads
+# only what it changed.
+_LARGE_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted disk, Spark's default starts several shell processes for every file it renames.
-_LOCAL_DISK_DEFAULTS = {
+# On a mounted disk, Spark's default file manager starts several shell processes for every rename,
+# and Hadoop already keeps a checksum beside each file.
+_MOUNTED_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 BatchSink = Callable[[DataFrame, Batch], None]
@@ -69,28 +73,20 @@ class Schedule:
             return {"processingTime": interval_text(self.trigger)}
         return {AVAILABLE_NOW: {"availableNow": True}, ONCE: {"once": True}}[self.trigger]
 
-    def settings(self, spark: SparkSession) -> dict[str, str]:
-        on_local_disk = Location(spark, self.checkpoint).is_local()
-        defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        return {
-            **{name: spark.conf.get(name, value) for name, value in defaults.items()},
-            "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower(),
-        }
-
 
 @dataclass(frozen=True)
 class Consumer:
     """A streaming job, apart from its source: what it computes, and where that goes.
 
-    `result` reads back what the job has written so far. `mode` is Spark's output mode.
+    `result` reads back what the job has written so far. `mode` is Spark's output mode. A job with
+    `small_state` has a fixed handful of keys, which are kept in memory and in few partitions.
     """
 
     transform: Callable[[DataFrame], DataFrame]
     sink: BatchSink | FormatSink
     result: Callable[[], DataFrame] | None = None
     mode: str = "append"
+    small_state: bool = False
 
     def start(self, source: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start the job, resuming from the schedule's checkpoint if that holds any progress."""
@@ -106,7 +102,7 @@ class Consumer:
         else:
             writer = writer.foreachBatch(self._batch_handler(Location(spark, schedule.checkpoint)))
         # A query copies the session when it starts, so the caller's settings can go back at once.
-        with overridden(spark, schedule.settings(spark)):
+        with overridden(spark, self._settings(spark, schedule)):
             return writer.start(queryName=schedule.name)
 
     def run(self, source: DataFrame, schedule: Schedule) -> None:
@@ -117,6 +113,22 @@ class Consumer:
         finally:
             query.stop()
 
+    def _settings(self, spark: SparkSession, schedule: Schedule) -> dict[str, str]:
+        """The schedule's choices, and defaults for whatever the session leaves unset."""
+        partitions = schedule.state_partitions or spark.sparkContext.defaultParallelism
+        defaults = {}
+        if self.small_state:
+            partitions = min(partitions, SMALL_STATE_PARTITIONS)
+        else:
+            defaults |= _LARGE_STATE_DEFAULTS
+        if Location(spark, schedule.checkpoint).is_on_mounted_disk():
+            defaults |= _MOUNTED_DISK_DEFAULTS
+        return {
+            **{name: spark.conf.get(name, value) for name, value in defaults.items()},
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(schedule.idle_batches).lower(),
+        }
+
     def _batch_handler(self, checkpoint: Location) -> Callable[[DataFrame, int], None]:
         # Batch numbers start again with every new checkpoint, so sinks need its id as well.
         @cache

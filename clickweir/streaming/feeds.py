@@ -23,8 +23,16 @@ from clickweir.sources.kafka import KafkaTopic, as_records
 from clickweir.sources.stored import read_files
 from clickweir.streaming.consumer import Consumer, FormatSink
 from clickweir.streaming.event_time import with_lateness_limit, without_repeats
-from clickweir.streaming.sinks import BatchFolders, cached, to_files, with_batch_no
-from clickweir.tables.versioned import Batch, VersionedTable
+from clickweir.streaming.sinks import (
+    BatchFolders,
+    cached,
+    in_few_files,
+    into,
+    to_files,
+    with_batch_no,
+)
+from clickweir.tables.log import Batch
+from clickweir.tables.versioned import VersionedTable
 
 CLOCKED_EVENT_SCHEMA = f"{TRACED_EVENT_SCHEMA}, minute int, second int"
 
@@ -54,10 +62,14 @@ def keep_catalogued_events(products: DataFrame, location: str) -> Consumer:
     return to_files(products.sparkSession, listed, location, schema)
 
 
-def ingest_events(spark: SparkSession, location: str) -> Consumer:
-    """Append the transformed events to a versioned table, one version per batch."""
+def ingest_events(spark: SparkSession, location: str, compacting: bool = False) -> Consumer:
+    """Append the transformed events to a versioned table, one version per batch.
+
+    Versions are numbered like the batches. A job that runs for days should be `compacting`: it
+    then folds its small writes together now and then, which adds versions of its own.
+    """
     table = VersionedTable.create(spark, location, CLOCKED_EVENT_SCHEMA)
-    return Consumer(clocked_events, table.append, table.read)
+    return Consumer(clocked_events, into(table) if compacting else table.append, table.read)
 
 
 def archive_messages(spark: SparkSession, location: str) -> Consumer:
@@ -80,34 +92,30 @@ def deduplicate_events(
         events = with_lateness_limit(timed_events(messages), limit)
         return without_repeats(events).select(*EVENT_COLUMNS)
 
-    return Consumer(unique, with_batch_no(table.append), table.read)
+    return Consumer(unique, in_few_files(with_batch_no(into(table))), table.read)
 
 
 def announce_new_actions(spark: SparkSession, location: str) -> Consumer:
     """Pass on one event for each action, in the first batch that holds that action.
 
     Dropping duplicates by action would send every view to one task. An aggregate picks each
-    action's event before the shuffle instead. The state keeps the time of the batch that picked
-    it, which a replay of that batch repeats, and only that batch emits it.
+    action's event before the shuffle instead, and the output itself is the memory of what has
+    been seen, across batches and restarts.
     """
     schema = (
         "action string, batch_no bigint, user_id int, product_id int, event_timestamp timestamp_ntz"
     )
     table = VersionedTable.create(spark, location, schema)
+    # `first` keeps nulls, so all three values come from the same row.
+    event = [F.first(name).alias(name) for name in EVENT_COLUMNS if name != "action"]
 
-    def first_events(messages: DataFrame) -> DataFrame:
-        batch_time = F.current_timestamp()
-        event = F.struct("picked_at", "user_id", "product_id", "event_timestamp")
-        return (
-            customer_events(messages)
-            .withColumn("picked_at", batch_time)
-            .groupBy("action")
-            .agg(F.min(event).alias("first"))
-            .where(F.col("first.picked_at") == batch_time)
-            .select("action", "first.user_id", "first.product_id", "first.event_timestamp")
-        )
+    def announce(events: DataFrame, batch: Batch) -> None:
+        seen = table.read().select(F.col("action").alias("seen"))
+        picked = events.groupBy("action").agg(*event)
+        new = picked.join(seen, F.col("action").eqNullSafe(F.col("seen")), "left_anti")
+        with_batch_no(into(table))(new, batch)
 
-    return Consumer(first_events, with_batch_no(table.append), table.read, mode="update")
+    return Consumer(customer_events, announce, table.read)
 
 
 def rejection_reason() -> Column:
@@ -142,8 +150,8 @@ def quarantine_messages(spark: SparkSession, location: str) -> Consumer:
         return judged.select(*MESSAGE_ID, *EVENT_COLUMNS, "reason", original)
 
     def split(judged: DataFrame, batch: Batch) -> None:
-        accepted.append(judged.where(~rejected).select(*MESSAGE_ID, *EVENT_COLUMNS), batch)
-        quarantine.append(judged.where(rejected).drop(*EVENT_COLUMNS), batch)
+        into(accepted)(judged.where(~rejected).select(*MESSAGE_ID, *EVENT_COLUMNS), batch)
+        in_few_files(into(quarantine))(judged.where(rejected).drop(*EVENT_COLUMNS), batch)
 
     return Consumer(judge, cached(split), quarantine.read)
 
@@ -161,9 +169,9 @@ def fan_out(spark: SparkSession, location: str) -> Consumer:
     )
 
     def write_all(rows: DataFrame, batch: Batch) -> None:
-        events.append(rows, batch)
-        purchases.append(rows.where(F.col("action") == PURCHASE.upper()), batch)
-        with_batch_no(counts.append)(rows.groupBy("action").count(), batch)
+        into(events)(rows, batch)
+        into(purchases)(rows.where(F.col("action") == PURCHASE.upper()), batch)
+        with_batch_no(into(counts))(rows.groupBy("action").count(), batch)
 
     def tally(name: str, table: VersionedTable, messages: Column) -> DataFrame:
         per_action = table.read().groupBy("action").agg(messages.alias("messages"))

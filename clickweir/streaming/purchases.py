@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.analytics.purchases import cart_outcomes
 from clickweir.events import complete_events, decode
-from clickweir.functions.clock import period_no, time_span
+from clickweir.functions.clock import MICROSECOND, Span, period_no, time_span
 from clickweir.operators.lookup import with_product_names
 from clickweir.schemas import (
     ADD_TO_CART,
@@ -19,8 +19,10 @@ from clickweir.schemas import (
 )
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import CLOCK, with_lateness_limit, without_repeats
-from clickweir.streaming.sinks import cached, to_files
-from clickweir.tables.versioned import Batch, VersionedTable
+from clickweir.streaming.sinks import cached, in_few_files, into, to_files
+from clickweir.tables.log import Batch
+from clickweir.tables.maintenance import discard_until
+from clickweir.tables.versioned import VersionedTable
 
 JOIN_PERIOD = timedelta(minutes=5)
 
@@ -71,27 +73,32 @@ def alert_abandoned_carts(
 
     A cart is decided once the latest event is more than `wait` plus `limit` after it. An outer
     join of two streams would first build every pair of a cart and a purchase, and would decide
-    by whole milliseconds. The job instead keeps undecided carts, the purchases that may settle
-    them and the latest event in a table inside its checkpoint.
+    by whole milliseconds. The job instead appends carts and purchases to a table inside its
+    checkpoint and discards them when their time has passed. Alerts are numbered by the time up
+    to which they decide, so no cart is decided twice.
     """
     spark = products.sparkSession
     alerts = VersionedTable.create(
         spark, location, "user_id int, product_id int, cart_time timestamp_ntz, product_name string"
     )
-    undecided = VersionedTable.create(spark, f"{checkpoint}/undecided", event_schema())
-    time, patience = F.col("event_timestamp"), wait + limit
+    undecided = VersionedTable.create(
+        spark, f"{checkpoint}/undecided", event_schema(), time_column="event_timestamp"
+    )
 
     def decide(events: DataFrame, batch: Batch) -> None:
-        remembered = undecided.read()
-        decided_until = time_span(remembered, "event_timestamp")[1] - patience
-        known = events.where(decided_until.isNull() | (time >= decided_until)).union(remembered)
-        latest = time_span(known, "event_timestamp")[1]
-        abandoned = cart_outcomes(known, wait).where(
-            ~F.col("purchased") & (F.col("cart_time") < latest - patience)
-        )
-        alerts.append(with_product_names(abandoned.drop("purchased"), products), batch)
-        still_open = F.col("action").isin(ADD_TO_CART, PURCHASE) & (time >= latest - patience)
-        undecided.replace(known.where(still_open | (time == latest)).distinct(), batch)
-        undecided.forget_before(undecided.head().version)
+        arrived = time_span(events, "event_timestamp")
+        orders = events.where(F.col("action").isin(ADD_TO_CART, PURCHASE))
+        in_few_files(undecided.append)(orders, batch)
+        waiting = undecided.span()
+        if not arrived or not waiting:
+            return
+        decided_until = alerts.last_batch("decided_until", waiting.first - 1)
+        due = Span(decided_until + 1, arrived.last - (wait + limit) // MICROSECOND - 1)
+        if due.first <= due.last:
+            outcomes = cart_outcomes(undecided.read_span(due.widened(after=wait)), wait)
+            abandoned = outcomes.where(due.covers("cart_time") & ~F.col("purchased"))
+            named = with_product_names(abandoned.drop("purchased"), products)
+            into(alerts)(named, Batch("decided_until", due.last))
+            discard_until(undecided, due.last)
 
     return Consumer(lambda messages: complete_events(decode(messages)), cached(decide), alerts.read)

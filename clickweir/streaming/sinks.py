@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.files import Location, OwnFolder
+from clickweir.functions.clock import Span
 from clickweir.sources.stored import read_files
 from clickweir.streaming.consumer import BatchSink, Consumer, FormatSink
+from clickweir.tables.log import Batch
 from clickweir.tables.maintenance import compact_recent
-from clickweir.tables.versioned import Batch, VersionedTable
+from clickweir.tables.versioned import VersionedTable
 
 CONSOLE = FormatSink("console", {"truncate": "false"})
 
@@ -25,14 +27,20 @@ def to_files(
     return Consumer(transform, sink, lambda: read_files(spark, location, schema))
 
 
-def merging_into(table: VersionedTable) -> BatchSink:
-    """Merge each batch into a keyed table, and keep small merges from piling up."""
+def into(table: VersionedTable) -> BatchSink:
+    """Merge each batch into a keyed table or append it to another, and fold small writes."""
+    add = table.merge if table.key else table.append
 
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        table.merge(rows, batch)
+    def write(rows: DataFrame, batch: Batch) -> None:
+        add(rows, batch)
         compact_recent(table)
 
-    return merge
+    return write
+
+
+def in_few_files(sink: BatchSink) -> BatchSink:
+    """Size a batch's tasks by its data. Otherwise every state partition writes its own files."""
+    return lambda rows, batch: sink(rows.hint("rebalance"), batch)
 
 
 def with_batch_no(sink: BatchSink) -> BatchSink:
@@ -40,20 +48,32 @@ def with_batch_no(sink: BatchSink) -> BatchSink:
     return lambda rows, batch: sink(rows.withColumn("batch_no", F.lit(batch.number)), batch)
 
 
-def cached(*sinks: BatchSink) -> BatchSink:
-    """Compute each batch once, for several sinks or for one that reads it several times."""
+def cached(sink: BatchSink) -> BatchSink:
+    """Compute each batch once, for a sink that reads it several times."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
         rows.persist()
         try:
-            for sink in sinks:
-                sink(rows, batch)
+            sink(rows, batch)
         finally:
             rows.unpersist()
 
     return write
 
 
+def refresh(
+    summary: VersionedTable, details: VersionedTable, summarize: Callable[[Span], DataFrame]
+) -> None:
+    """Merge into `summary` what `summarize` gives for the times that changed in `details`.
+
+    The summary remembers the version of the details that it has seen, so it catches up correctly
+    wherever a job was stopped.
+    """
+    changed = details.span(after_version=summary.last_batch("details", -1))
+    if changed:
+        into(summary)(summarize(changed), Batch("details", details.version))
+
+
 class BatchFolders:
     """Plain Parquet files in one folder per batch, which any tool can read without a log."""
 

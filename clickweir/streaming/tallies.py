@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.events import clocked_events, customer_events, decode, is_customer
-from clickweir.functions.clock import HOUR, floor_time, time_span
+from clickweir.functions.clock import HOUR, Span, floor_time
 from clickweir.schemas import ADD_TO_CART, COUNT_KEY, PURCHASE, VIEW
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.sinks import merging_into, with_batch_no
-from clickweir.tables.versioned import Batch, VersionedTable
+from clickweir.streaming.sinks import into, refresh, with_batch_no
+from clickweir.tables.log import Batch
+from clickweir.tables.versioned import VersionedTable
 
 
 def _action_totals() -> list[Column]:
@@ -23,7 +24,7 @@ def count_actions_per_batch(spark: SparkSession, location: str) -> Consumer:
     report = VersionedTable.create(spark, location, schema)
 
     def add_line(events: DataFrame, batch: Batch) -> None:
-        with_batch_no(report.append)(events.agg(*_action_totals()), batch)
+        with_batch_no(into(report))(events.agg(*_action_totals()), batch)
 
     return Consumer(customer_events, add_line, report.read)
 
@@ -35,7 +36,7 @@ def log_batch_sizes(spark: SparkSession, location: str) -> Consumer:
 
     def add_line(events: DataFrame, batch: Batch) -> None:
         line = events.agg(F.lit(run_no).alias("run_no"), F.count("*").alias("row_count"))
-        with_batch_no(log.append)(line, batch)
+        with_batch_no(into(log))(line, batch)
 
     return Consumer(customer_events, add_line, log.read)
 
@@ -56,7 +57,7 @@ def log_partition_progress(spark: SparkSession, location: str) -> Consumer:
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
         )
-        with_batch_no(log.append)(lines, batch)
+        with_batch_no(into(log))(lines, batch)
 
     def summary() -> DataFrame:
         return (
@@ -85,13 +86,14 @@ def _minute_counts(messages: DataFrame) -> DataFrame:
 def emit_changed_minute_counts(spark: SparkSession, location: str) -> Consumer:
     """Keep running counts per minute of the hour, and append those that each batch changed."""
     table = VersionedTable.create(spark, location, "batch_no bigint, minute int, count bigint")
-    return Consumer(_minute_counts, with_batch_no(table.append), table.read, mode="update")
+    sink = with_batch_no(into(table))
+    return Consumer(_minute_counts, sink, table.read, mode="update", small_state=True)
 
 
 def publish_minute_counts(spark: SparkSession, location: str) -> Consumer:
     """Keep running counts per minute of the hour, and replace all of them after each batch."""
     table = VersionedTable.create(spark, location, "minute int, count bigint")
-    return Consumer(_minute_counts, table.replace, table.read, mode="complete")
+    return Consumer(_minute_counts, table.replace, table.read, mode="complete", small_state=True)
 
 
 def total_per_user(spark: SparkSession, location: str) -> Consumer:
@@ -115,17 +117,11 @@ def total_per_user(spark: SparkSession, location: str) -> Consumer:
             F.min("event_timestamp").alias("first_event"),
             F.max("event_timestamp").alias("last_event"),
         )
-        merging_into(totals)(per_user, batch)
+        into(totals)(per_user, batch)
 
     return Consumer(customer_events, add, totals.read)
 
 
-def _hourly_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(floor_time("window_start", HOUR).alias("hour_start"), "action").agg(
-        F.count("*").alias("key_count"), F.sum("count").alias("event_count")
-    )
-
-
 def total_per_hour(stored_counts: DataFrame, location: str) -> Consumer:
     """Keep hourly totals per action current from a stream of changed counts.
 
@@ -140,6 +136,7 @@ def total_per_hour(stored_counts: DataFrame, location: str) -> Consumer:
         "user_id bigint, product_id bigint, action string, window_start timestamp_ntz, "
         "count bigint",
         key=COUNT_KEY,
+        time_column="window_start",
     )
     totals = VersionedTable.create(
         spark,
@@ -147,15 +144,20 @@ def total_per_hour(stored_counts: DataFrame, location: str) -> Consumer:
         "hour_start timestamp_ntz, action string, key_count bigint, event_count bigint",
         key=["hour_start", "action"],
     )
-    start = Batch("stored_counts", 0)
-    counts.merge(stored_counts.groupBy(*COUNT_KEY).agg(F.max("count").alias("count")), start)
-    totals.merge(_hourly_totals(counts.read()), start)
+
+    def hourly_totals(changed: Span) -> DataFrame:
+        return (
+            counts.read_span(changed.in_whole(HOUR))
+            .groupBy(floor_time("window_start", HOUR).alias("hour_start"), "action")
+            .agg(F.count("*").alias("key_count"), F.sum("count").alias("event_count"))
+        )
+
+    def store(rows: DataFrame, count: Column, batch: Batch) -> None:
+        into(counts)(rows.groupBy(*COUNT_KEY).agg(count.alias("count")), batch)
+        refresh(totals, counts, hourly_totals)
 
     def update(updates: DataFrame, batch: Batch) -> None:
-        latest = updates.groupBy(*COUNT_KEY).agg(F.max_by("count", "batch_id").alias("count"))
-        merging_into(counts)(latest, batch)
-        first, last = (floor_time(end, HOUR) for end in time_span(updates, "window_start"))
-        spanned = (F.col("window_start") >= first) & (F.col("window_start") < last + HOUR)
-        merging_into(totals)(_hourly_totals(counts.read().where(spanned)), batch)
+        store(updates, F.max_by("count", "batch_id"), batch)
 
+    store(stored_counts, F.max("count"), Batch("stored_counts", 0))
     return Consumer(lambda rows: rows.select("batch_id", *COUNT_KEY, "count"), update, totals.read)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweir.events import complete_events
-from clickweir.functions.clock import time_span
+from clickweir.functions.clock import Span
 from clickweir.schemas import LATENESS_LIMIT, PURCHASE, SLIDE, VISIT_GAP, WINDOW
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import (
@@ -15,8 +15,9 @@ from clickweir.streaming.event_time import (
     with_lateness_limit,
     without_repeats,
 )
-from clickweir.streaming.sinks import cached, merging_into
-from clickweir.tables.versioned import Batch, VersionedTable
+from clickweir.streaming.sinks import in_few_files, into, refresh
+from clickweir.tables.log import Batch
+from clickweir.tables.versioned import VersionedTable
 
 BURST_EVENTS = 20
 
@@ -55,9 +56,10 @@ def track_sessions(
         per_period = aggregate_windows(_unique(events, limit), ["user_id"], measures, gap)
         return per_period.drop("window_end")
 
-    return Consumer(
-        summaries, merging_into(periods), lambda: _join_periods(periods.read(), gap), mode="update"
-    )
+    def visits() -> DataFrame:
+        return _join_periods(periods.read(), gap)
+
+    return Consumer(summaries, in_few_files(into(periods)), visits, mode="update")
 
 
 def _join_periods(periods: DataFrame, gap: timedelta) -> DataFrame:
@@ -93,6 +95,7 @@ def flag_bursts(
         f"{location}/steps",
         "user_id bigint, product_id bigint, step_start timestamp_ntz, count bigint",
         key=["user_id", "product_id", "step_start"],
+        time_column="step_start",
     )
     flags = VersionedTable.create(
         spark,
@@ -107,22 +110,24 @@ def flag_bursts(
         counts = count_windows(_unique(events, limit), ["user_id", "product_id"], SLIDE)
         return counts.select("user_id", "product_id", start.alias("step_start"), "count")
 
-    def flag(changed: DataFrame, batch: Batch) -> None:
-        merging_into(steps)(changed, batch)
-        first, last = time_span(changed, "step_start")
+    def bursts(changed: Span) -> DataFrame:
+        starts = changed.widened(before=overlap)
         covering = F.array(*[step - SLIDE * back for back in range(WINDOW // SLIDE)])
-        bursts = (
-            steps.read()
-            .where(step.between(first - overlap, last + overlap))
+        return (
+            steps.read_span(starts.widened(after=overlap))
             .withColumn("window_start", F.explode(covering))
-            .where(start.between(first - overlap, last))
+            .where(starts.covers("window_start"))
             .groupBy("user_id", "window_start")
             .agg(
                 F.sum("count").alias("event_count"),
                 F.count_distinct("product_id").alias("product_count"),
             )
             .where(F.col("event_count") >= threshold)
+            .withColumn("window_end", start + WINDOW)
         )
-        merging_into(flags)(bursts.withColumn("window_end", start + WINDOW), batch)
 
-    return Consumer(step_counts, cached(flag), flags.read, mode="update")
+    def flag(changed: DataFrame, batch: Batch) -> None:
+        into(steps)(changed, batch)
+        refresh(flags, steps, bursts)
+
+    return Consumer(step_counts, in_few_files(flag), flags.read, mode="update")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from clickweir.events import timed_events
 from clickweir.functions.clock import floor_time, time_span
-from clickweir.operators.lookup import with_product_names
+from clickweir.operators.lookup import join_lookup, with_product_names
 from clickweir.schemas import COUNT_KEY, EVENT_COLUMNS, LATENESS_LIMIT, WINDOW
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import count_windows, with_lateness_limit, without_repeats
-from clickweir.streaming.sinks import cached, merging_into
+from clickweir.streaming.sinks import cached, in_few_files, into
+from clickweir.tables.log import Batch
 from clickweir.tables.results import result_table
-from clickweir.tables.versioned import Batch, VersionedTable
+from clickweir.tables.versioned import VersionedTable
 
 _COUNTED = ("user_id", "product_id", "action")
 
@@ -36,7 +37,7 @@ def count_clicks(
     def named_counts(messages: DataFrame) -> DataFrame:
         return with_product_names(count_events(timed_events(messages), limit), products)
 
-    return Consumer(named_counts, merging_into(table), table.read, mode="update")
+    return Consumer(named_counts, in_few_files(into(table)), table.read, mode="update")
 
 
 def backfill(archive: DataFrame, products: DataFrame, location: str) -> VersionedTable:
@@ -50,33 +51,45 @@ def continue_backfill(archive: DataFrame, products: DataFrame, location: str) ->
     """Add the stream's events to a backfilled result table, leaving out those in the archive.
 
     Nothing is dropped as late, so the stream's own events stay in its state for good. The
-    archive's are never loaded there: each batch looks only at the time that it spans.
+    archive's are never loaded there. A batch looks only at the windows that it touches, and once
+    the stream has moved past the end of the archive, the archive is not read at all.
     """
     table = result_table(archive.sparkSession, location, "bigint")
-    merge = merging_into(table)
+    archived = time_span(archive, "event_timestamp")
+    window_start = floor_time("event_timestamp", WINDOW).alias("window_start")
 
     def new_events(messages: DataFrame) -> DataFrame:
         wide_ids = {name: F.col(name).cast("bigint") for name in ("user_id", "product_id")}
-        return timed_events(messages).withColumns(wide_ids).dropDuplicates()
+        unique = timed_events(messages).withColumns(wide_ids).dropDuplicates()
+        return unique.select(*EVENT_COLUMNS, window_start)
 
     def add_to_counts(events: DataFrame, batch: Batch) -> None:
-        first, last = time_span(events, "event_timestamp")
-        archived = archive.where(F.col("event_timestamp").between(first, last))
-        same_event = [events[name].eqNullSafe(archived[name]) for name in EVENT_COLUMNS]
-        added = events.join(archived, same_event, "left_anti").select(
-            *_COUNTED,
-            floor_time("event_timestamp", WINDOW).alias("window_start"),
-            F.lit(1).alias("count"),
-            F.lit(True).alias("changed"),
-        )
-        stored = table.read().where(F.col("window_start").between(floor_time(first, WINDOW), last))
-        totals = (
-            added.unionByName(stored.select(*COUNT_KEY, "count"), allowMissingColumns=True)
-            .groupBy(*COUNT_KEY)
-            .agg(F.sum("count").alias("count"), F.bool_or("changed").alias("changed"))
-            .where("changed")
-            .select(*COUNT_KEY, (F.col("window_start") + WINDOW).alias("window_end"), "count")
-        )
-        merge(with_product_names(totals, products), batch)
+        arrived = time_span(events, "event_timestamp")
+        if not arrived:
+            return
+        windows = events.select("window_start").distinct()
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, windows, ["window_start"], "left_semi")
+
+        if archived and archived.overlaps(arrived):
+            nearby = archive.where(arrived.covers("event_timestamp"))
+            known = touched(nearby.select(*EVENT_COLUMNS, window_start))
+            known = known.select(F.struct(*EVENT_COLUMNS).alias("event"))
+            events = events.join(known, F.struct(*EVENT_COLUMNS) == F.col("event"), "left_anti")
+        stored = touched(table.read_span(arrived.in_whole(WINDOW)))
+        into(table)(with_product_names(_raised_counts(stored, events), products), batch)
 
     return Consumer(new_events, cached(add_to_counts), table.read)
+
+
+def _raised_counts(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The new totals of the keys to which `events`, none of them counted before, belong."""
+    return (
+        events.select(*COUNT_KEY, F.lit(1).alias("count"), F.lit(True).alias("raised"))
+        .unionByName(stored.select(*COUNT_KEY, "count"), allowMissingColumns=True)
+        .groupBy(*COUNT_KEY)
+        .agg(F.sum("count").alias("count"), F.bool_or("raised").alias("raised"))
+        .where("raised")
+        .select(*COUNT_KEY, (F.col("window_start") + WINDOW).alias("window_end"), "count")
+    )

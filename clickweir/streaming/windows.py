@@ -11,8 +11,9 @@ from clickweir.operators.ranking import ranked, sorted_descending
 from clickweir.schemas import LATENESS_LIMIT, SLIDE, WINDOW
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import aggregate_windows, count_windows, with_lateness_limit
-from clickweir.streaming.sinks import cached, merging_into, to_files
-from clickweir.tables.versioned import Batch, VersionedTable
+from clickweir.streaming.sinks import cached, in_few_files, into, to_files
+from clickweir.tables.log import Batch
+from clickweir.tables.versioned import VersionedTable
 
 RANKING_LATENESS_LIMIT = timedelta(minutes=5)
 
@@ -51,7 +52,7 @@ def _ranking(
     table = VersionedTable.create(spark, location, _PRODUCT_COUNT_SCHEMA, key=key)
 
     def report(changed: DataFrame, batch: Batch) -> None:
-        merging_into(table)(sorted_descending(changed, by), batch)
+        into(table)(sorted_descending(changed, by), batch)
 
     return Consumer(
         lambda messages: product_counts(messages, limit, slide),
@@ -83,7 +84,7 @@ def estimate_unique_users(
         events = with_lateness_limit(customer_events(messages), limit)
         return aggregate_windows(events, ["action"], measures)
 
-    return Consumer(estimates, merging_into(table), table.read, mode="update")
+    return Consumer(estimates, in_few_files(into(table)), table.read, mode="update")
 
 
 def summarize_values(
@@ -110,4 +111,4 @@ def summarize_values(
         timed = with_lateness_limit(rows.withColumnRenamed("ts", "event_timestamp"), limit)
         return aggregate_windows(timed, ["event_type"], measures)
 
-    return Consumer(statistics, merging_into(table), table.read, mode="update")
+    return Consumer(statistics, in_few_files(into(table)), table.read, mode="update")

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweir.tables.log import ADDED_IN, Batch, Commit
 from clickweir.tables.maintenance import data_files
-from clickweir.tables.versioned import ADDED_IN, Batch, Commit, VersionedTable
+from clickweir.tables.versioned import VersionedTable
 
 _LOG_SCHEMA = pa.schema({"version": pa.int64(), "operation": pa.string(), "batch_id": pa.int64()})
 _MERGE_HISTORY_SCHEMA = (
@@ -24,17 +25,12 @@ def version_contents(table: VersionedTable, key: Sequence[str], after: int = -1)
     Consecutive versions that only add folders are read in one pass, not once per version.
     """
     stretches: list[list[Commit]] = []
-    batch_ids = {}
-    previous = None
-    for commit in table.commits():
-        if previous is None or not previous.folder_rows.keys() <= commit.folder_rows.keys():
+    for commit in table.log.readable():
+        if not stretches or not set(stretches[-1][-1].folders) <= set(commit.folders):
             stretches.append([])
         stretches[-1].append(commit)
-        taken = commit.last_batches.items() - (previous.last_batches.items() if previous else set())
-        batch_ids[commit.version] = max((number for _, number in taken), default=None)
-        previous = commit
     parts = [
-        _stretch_contents(table, commits, batch_ids, key)
+        _stretch_contents(table, commits, key)
         for commits in stretches
         if commits[-1].version > after
     ]
@@ -42,25 +38,26 @@ def version_contents(table: VersionedTable, key: Sequence[str], after: int = -1)
 
 
 def _stretch_contents(
-    table: VersionedTable, commits: list[Commit], batch_ids: dict, key: Sequence[str]
+    table: VersionedTable, commits: list[Commit], key: Sequence[str]
 ) -> DataFrame:
     entries = [
-        {"version": c.version, "operation": c.operation, "batch_id": batch_ids[c.version]}
-        for c in commits
+        {"version": commit.version, "operation": commit.operation, "batch_id": commit.batch_no}
+        for commit in commits
     ]
     log = table.spark.createDataFrame(pa.Table.from_pylist(entries, _LOG_SCHEMA))
-    version = F.greatest(F.col(ADDED_IN), F.lit(commits[0].version)).alias("version")
-    rows = table.written_rows(commits[-1]).select(*key, version)
+    first, last = commits[0], commits[-1]
+    version = F.greatest(F.col(ADDED_IN), F.lit(first.version)).alias("version")
+    rows = table.written_rows(last, last.folders).select(*key, version)
     arrivals = {
         "rows": rows,
         "keys": rows.groupBy(*key).agg(F.min("version").alias("version")),
-        "files": data_files(table, commits[-1].folder_rows).select(version),
+        "files": data_files(table, last.folders).select(version),
     }
-    # The window runs over one row per version.
-    so_far = Window.orderBy("version")
     for name, arrived in arrivals.items():
         counted = arrived.groupBy("version").agg(F.count("*").alias(f"new_{name}"))
         log = log.unionByName(counted, allowMissingColumns=True)
+    # The window runs over one row per version.
+    so_far = Window.orderBy("version")
     return (
         log.groupBy("version")
         .agg(
@@ -81,8 +78,7 @@ def record_merge_history(table: VersionedTable) -> DataFrame:
     history = VersionedTable.create(
         table.spark, (table.location / "merge_history").path, _MERGE_HISTORY_SCHEMA
     )
-    recorded = history.head().last_batches.get("audit", -1)
-    latest = table.head().version
+    recorded, latest = history.last_batch("audit", -1), table.version
     if latest > recorded:
         merges = version_contents(table, table.key, after=recorded).where(
             (F.col("operation") == "merge") & (F.col("version") <= latest)

@@ -6,24 +6,24 @@ from pyspark.sql import functions as F
 from clickweir.schemas import ACTIONS
 
 ACTION_FOLDER = "action_folder"
+OTHER_ACTIONS = "other"
 
 
-def action_folder(action: Column) -> Column:
-    """The name of the partition folder for an action.
+def action_folder() -> Column:
+    """The partition of a row: its action, or `other` if that is none of the shop's actions.
 
     Actions are free text from senders. As folder names, empty text would come back as null, a
-    long one would fail the write, and there would be no end to their number. So the usual actions
-    name their folders, any other gets one of 256 by its digest, and the files keep the exact text.
+    long one would fail the write, and there would be no end to their number. The files therefore
+    keep the exact text, and only the known actions get folders of their own.
     """
-    digest = F.coalesce(F.substring(F.md5(action), 1, 2), F.lit("null"))
-    return F.when(action.isin(*ACTIONS), action).otherwise(F.concat(F.lit("other-"), digest))
+    return F.when(F.col("action").isin(*ACTIONS), F.col("action")).otherwise(OTHER_ACTIONS)
 
 
 def with_action_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(ACTION_FOLDER, action_folder(F.col("action")))
+    return rows.withColumn(ACTION_FOLDER, action_folder())
 
 
 def has_action(action: str | None) -> Column:
-    """A filter for one action that lets a scan skip the folders of all others."""
-    wanted = F.lit(action).cast("string")
-    return (F.col(ACTION_FOLDER) == action_folder(wanted)) & F.col("action").eqNullSafe(wanted)
+    """A filter for one action that lets a scan skip the other partitions."""
+    folder = action if action in ACTIONS else OTHER_ACTIONS
+    return (F.col(ACTION_FOLDER) == folder) & F.col("action").eqNullSafe(action)

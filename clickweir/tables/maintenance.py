@@ -2,7 +2,7 @@
 
 import math
 import time
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import timedelta
 from itertools import takewhile
 
@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from clickweir.files import OwnFolder
 from clickweir.tables.layout import action_folder
-from clickweir.tables.versioned import ADDED_IN, VersionedTable
+from clickweir.tables.log import ADDED_IN, Folder
+from clickweir.tables.versioned import VersionedTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 MAX_RECENT_FOLDERS = 64
 SETTLED_FOLDER_ROWS = 100_000_000
 
 
-def data_files(table: VersionedTable, folders: Collection[str] | None = None) -> DataFrame:
+def data_files(table: VersionedTable, folders: Sequence[Folder] | None = None) -> DataFrame:
     """`folder`, `file`, `bytes` and `added_in` of the files in some folders, or in all stored."""
-    roots = [table.data] if folders is None else [table.data / folder for folder in folders]
+    roots = [table.data] if folders is None else [table.data / folder.name for folder in folders]
     file = F.regexp_extract("path", f".*/({ADDED_IN}=.*)", 1)
     listing = table.spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.parquet"
@@ -39,18 +40,11 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
     In an append-only table, folders whose files are large enough already are left alone. In a
     keyed table all merges are applied, so that readers find each key once and need no shuffle.
     """
-    folders = table.head().folder_rows
-    if table.key:
-        _rewrite(table, folders, target_bytes)
-        return
-    files = data_files(table, folders)
-    by_folder = files.groupBy("folder").agg(F.avg("bytes").alias("mean"), F.count("*").alias("n"))
-    small = by_folder.where(F.col("mean") <= target_bytes / 2).collect()
-    if sum(folder.n for folder in small) < 2:
-        small = files.orderBy("bytes").take(2)
-        if len(small) < 2 or sum(file.bytes for file in small) > target_bytes:
-            small = []
-    _rewrite(table, {row.folder for row in small}, target_bytes)
+    folders = table.log.head().folders
+    if not table.key:
+        crowded = _folders_of_small_files(data_files(table, folders), target_bytes)
+        folders = [folder for folder in folders if folder.name in crowded]
+    _rewrite(table, folders, target_bytes)
 
 
 def compact_recent(
@@ -63,21 +57,43 @@ def compact_recent(
     A stream calls this after every batch. The work does not grow with the table, because it
     stops at the first folder that has reached `settled_rows`.
     """
-    folder_rows = table.head().folder_rows
-    recent = list(takewhile(lambda name: folder_rows[name] < settled_rows, reversed(folder_rows)))
+    newest_first = reversed(table.log.head().folders)
+    recent = list(takewhile(lambda folder: folder.rows < settled_rows, newest_first))
     if len(recent) >= max_folders:
-        _rewrite(table, recent, TARGET_FILE_BYTES)
+        _rewrite(table, recent[::-1], TARGET_FILE_BYTES)
+
+
+def _folders_of_small_files(files: DataFrame, target_bytes: int) -> set[str]:
+    """Those whose files are half empty on average, or else those of the two smallest files."""
+    by_folder = files.groupBy("folder").agg(F.avg("bytes").alias("mean"), F.count("*").alias("n"))
+    small = by_folder.where(F.col("mean") <= target_bytes / 2).collect()
+    if sum(folder.n for folder in small) < 2:
+        small = files.orderBy("bytes").take(2)
+        if len(small) < 2 or sum(file.bytes for file in small) > target_bytes:
+            return set()
+    return {row.folder for row in small}
 
 
-def _rewrite(table: VersionedTable, folders: Collection[str], target_bytes: int) -> None:
+def _rewrite(table: VersionedTable, folders: Sequence[Folder], target_bytes: int) -> None:
     count, size = data_files(table, folders).agg(F.count("*"), F.sum("bytes")).first()
     files = max(1, min(math.ceil((size or 0) / target_bytes), count - 1))
-    rows = table.resolve(table.written_rows(table.head(), folders), len(folders))
-    if table.by_action:
-        order = [action_folder(F.col("action")), *(table.key or rows.columns)]
-        table.swap(folders, rows.repartitionByRange(files, *order))
-    else:
-        table.swap(folders, rows.repartition(files))
+    rows = table.content(table.log.head(), folders)
+    if not (table.key or table.by_action):
+        table.swap(folders, rows.coalesce(files))
+        return
+    # Sorted by day and key, the files can be skipped both by time and by a lookup of one key.
+    partition = [action_folder()] if table.by_action else []
+    day = [F.to_date(table.time_column)] if table.time_column else []
+    order = [*partition, *day, *(table.key or rows.columns)]
+    table.swap(folders, rows.repartitionByRange(files, *order).sortWithinPartitions(*order))
+
+
+def discard_until(table: VersionedTable, last: int) -> None:
+    """Give up for good the writes that hold no time after `last`, in microseconds since 1970."""
+    head = table.log.head()
+    kept = tuple(folder for folder in head.folders if not folder.span or folder.span.last > last)
+    if kept != head.folders:
+        table.forget_before(table.log.add(head, "discard", folders=kept).version)
 
 
 def expire(table: VersionedTable, retention: timedelta) -> DataFrame:
@@ -88,17 +104,17 @@ def expire(table: VersionedTable, retention: timedelta) -> DataFrame:
     file that this handle wrote, or `retired` for one that the storage's owner may now delete.
     Files of writes that never finished are retired too.
     """
-    commits = table.commits()
+    commits = table.log.readable()
     if not commits:
         raise LookupError(f"{table.location.path} has no versions")
     cutoff_ms = (time.time() - retention.total_seconds()) * 1000
     started = [commit.version for commit in commits if commit.committed_ms <= cutoff_ms]
     oldest = max(started, default=commits[0].version)
-    needed = {name for commit in commits if commit.version >= oldest for name in commit.folder_rows}
+    needed = {folder for commit in commits if commit.version >= oldest for folder in commit.folders}
 
     status = (
-        F.when(F.col("folder").isin(needed), "kept")
-        .when(F.col("folder").isin(table.own_folders()), "removed")
+        F.when(F.col("folder").isin([folder.name for folder in needed]), "kept")
+        .when(F.col("folder").isin([folder.name for folder in table.own_folders()]), "removed")
         .otherwise("retired")
     )
     report = data_files(table).select("file", "bytes", ADDED_IN, status.alias("status"))
@@ -106,6 +122,6 @@ def expire(table: VersionedTable, retention: timedelta) -> DataFrame:
     draft = OwnFolder(table.location / "retired", "_draft-")
     report.write.parquet(draft.path)
     table.forget_before(oldest)
-    published = table.location / "retired" / str(table.head().version)
+    published = table.location / "retired" / str(table.version)
     draft.move_to(published)
     return table.spark.read.schema(report.schema).parquet(published.path)

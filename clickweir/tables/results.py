@@ -9,9 +9,14 @@ from clickweir.tables.versioned import VersionedTable
 
 def result_table(spark: SparkSession, location: str, id_type: str = "int") -> VersionedTable:
     """Open or create the table. A merge gives a stored key the new count and changes no more."""
-    rules = {"product_name": "keep", "window_end": "keep"}
     return VersionedTable.create(
-        spark, location, count_schema(id_type), by_action=True, key=COUNT_KEY, rules=rules
+        spark,
+        location,
+        count_schema(id_type),
+        by_action=True,
+        key=COUNT_KEY,
+        rules={"product_name": "keep", "window_end": "keep"},
+        time_column="window_start",
     )
 
 
@@ -31,7 +36,7 @@ def one_row_per_key(counts: DataFrame) -> DataFrame:
 def adopt_counts(counts: DataFrame, location: str) -> VersionedTable:
     """Open the result table at `location`; a new one starts with `counts` as version 0."""
     table = result_table(counts.sparkSession, location, "bigint")
-    if table.head().version < 0:
+    if table.version < 0:
         table.merge(one_row_per_key(counts).drop("stored_rows"))
     return table
 

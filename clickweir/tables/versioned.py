@@ -11,18 +11,17 @@ the log, so they never see an unfinished write. A table has one writer at a time
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.files import Location, OwnFolder
+from clickweir.functions.clock import Span, span_ends
+from clickweir.session import use_utc
 from clickweir.tables.layout import ACTION_FOLDER, has_action, with_action_folder
-
-ADDED_IN = "added_in"
+from clickweir.tables.log import ADDED_IN, Batch, Commit, CommitLog, Folder
 
 # How a merge combines a key's stored value with a new one.
 MERGE_RULES = {
@@ -34,41 +33,21 @@ MERGE_RULES = {
 }
 
 
-@dataclass(frozen=True)
-class Batch:
-    """Names one write. A table takes each writer's batches once, by rising number."""
-
-    writer: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One entry of the log. The defaults describe a table that was never written."""
-
-    schema: dict
-    version: int = -1
-    operation: str = "create"
-    committed_ms: int = 0
-    added_rows: int = 0
-    folder_rows: dict[str, int] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
-    oldest_readable: int = 0
-
-
 class VersionedTable:
     """A handle on the table at a location, for reading and writing."""
 
     def __init__(self, spark: SparkSession, location: str):
+        use_utc(spark)
         self.spark = spark
         self.location = Location(spark, location)
         self.data = self.location / "data"
         definition = json.loads((self.location / "definition.json").read_text())
         self.by_action: bool = definition["by_action"]
         self.key: list[str] = definition["key"]
+        self.time_column: str | None = definition["time_column"]
+        self.log = CommitLog(self.location / "log", Commit(definition["schema"]))
         self._rules: dict[str, str] = definition["rules"]
-        self._head = Commit(definition["schema"])
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._own_folders: dict[Folder, OwnFolder] = {}
 
     @classmethod
     def create(
@@ -79,20 +58,25 @@ class VersionedTable:
         by_action: bool = False,
         key: Sequence[str] = (),
         rules: Mapping[str, str] | None = None,
+        time_column: str | None = None,
     ) -> VersionedTable:
         """Open the table, creating it first if it is missing.
 
         A table with a `key` takes merges instead of appends. Nulls in the key equal each other.
         `rules` names an entry of `MERGE_RULES` for each column that is not simply overwritten.
+        The log keeps the range of `time_column` in every write, so that reads can skip writes.
         """
         definition = {
             "schema": StructType.fromDDL(schema).jsonValue(),
             "by_action": by_action,
             "key": list(key),
             "rules": dict(rules or {}),
+            "time_column": time_column,
         }
         if unknown := set(definition["rules"].values()) - set(MERGE_RULES):
             raise ValueError(f"unknown merge rules: {sorted(unknown)}")
+        if key and time_column and time_column not in key:
+            raise ValueError(f"the time column {time_column} must be part of the key")
         stored = Location(spark, location) / "definition.json"
         if not stored.exists():
             (stored.parent / "log").make_folder()
@@ -102,44 +86,32 @@ class VersionedTable:
             raise ValueError(f"{location} holds a table with another definition")
         return cls(spark, location)
 
-    def head(self) -> Commit:
-        """The latest commit, found in doubling steps so that a long log is never listed."""
-        version, step = self._head.version, 1
-        while step:
-            if self._entry(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._head.version:
-            self._head = self._load(version)
-        return self._head
-
-    def commit(self, version: int | None = None) -> Commit:
-        """The commit of a version that can still be read, by default the latest."""
-        head = self.head()
-        if version is None:
-            return head
-        if not head.oldest_readable <= version <= head.version:
-            raise LookupError(f"{self.location.path} has no readable version {version}")
-        return self._load(version)
-
-    def commits(self) -> list[Commit]:
-        """The commits of all versions that can still be read, oldest first."""
-        head = self.head()
-        return [self._load(version) for version in range(head.oldest_readable, head.version + 1)]
-
-    def holds(self, batch: Batch | None) -> bool:
-        last = self.head().last_batches.get(batch.writer) if batch else None
+    @property
+    def version(self) -> int:
+        """The latest version, or -1 before the first write."""
+        return self.log.head().version
+
+    def last_batch(self, writer: str, default: int | None = None) -> int | None:
+        return self.log.head().last_batches.get(writer, default)
+
+    def holds(self, batch: Batch) -> bool:
+        last = self.last_batch(batch.writer)
         return last is not None and batch.number <= last
 
+    def span(self, after_version: int = -1) -> Span | None:
+        """The range of the time column in the rows written after a version, if there are any."""
+        folders = self.log.head().folders
+        spans = [f.span for f in folders if f.span and f.added_in > after_version]
+        return Span(min(s.first for s in spans), max(s.last for s in spans)) if spans else None
+
     def history(self) -> DataFrame:
         """One row per version. In a keyed table, `total_rows` counts a key once per merge of it."""
         entries = self.spark.read.json(
-            (self.location / "log").path,
+            self.log.location.path,
             "version bigint, operation string, added_rows bigint, committed_ms bigint, "
-            "folder_rows map<string, bigint>",
+            "folders array<struct<rows: bigint>>",
         )
-        total = F.aggregate(F.map_values("folder_rows"), F.lit(0).cast("long"), lambda a, b: a + b)
+        total = F.aggregate("folders.rows", F.lit(0).cast("long"), lambda a, b: a + b)
         return entries.select(
             "version",
             "operation",
@@ -150,35 +122,56 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at a version, by default the latest."""
-        commit = self.commit(version)
-        return self.resolve(self.written_rows(commit), len(commit.folder_rows))
+        commit = self.log.at(version)
+        return self.content(commit, commit.folders)
 
     def read_action(self, action: str | None, version: int | None = None) -> DataFrame:
-        """The rows of one action of a table partitioned by action, from its folders alone."""
-        commit = self.commit(version)
-        rows = self.written_rows(commit).where(has_action(action))
-        return self.resolve(rows, len(commit.folder_rows))
-
-    def written_rows(self, commit: Commit, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows in a commit's folders, or in some of them, with the version that added each."""
+        """The rows of one action of a table partitioned by action, from that partition alone."""
+        commit = self.log.at(version)
+        return self.content(commit, commit.folders, has_action(action))
+
+    def read_span(self, span: Span) -> DataFrame:
+        """The current rows whose time lies in `span`, from only the writes that reach into it."""
+        head = self.log.head()
+        folders = [folder for folder in head.folders if folder.span and folder.span.overlaps(span)]
+        return self.content(head, folders, span.covers(self.time_column))
+
+    def written_rows(self, commit: Commit, folders: Sequence[Folder]) -> DataFrame:
+        """The rows in some folders of a commit as they were written, with `added_in`."""
         schema = StructType.fromJson(commit.schema).add(ADDED_IN, "long").add("write", "string")
         if self.by_action:
             schema.add(ACTION_FOLDER, "string")
-        folders = commit.folder_rows if folders is None else folders
         reader = self.spark.read.schema(schema).option("basePath", self.data.path)
-        return reader.parquet(*[(self.data / folder).path for folder in folders]).drop("write")
-
-    def resolve(self, written_rows: DataFrame, folders: int) -> DataFrame:
-        """Apply the merge rules to the rows of that many folders, leaving the table's columns."""
-        columns = [name for name in written_rows.columns if name not in (ADDED_IN, ACTION_FOLDER)]
-        if not self.key or folders < 2:
-            return written_rows.select(*columns)
+        return reader.parquet(*[(self.data / folder.name).path for folder in folders]).drop("write")
+
+    def content(
+        self, commit: Commit, folders: Sequence[Folder], wanted: Column | None = None
+    ) -> DataFrame:
+        """What some folders of a commit amount to once the merge rules are applied."""
+        columns = StructType.fromJson(commit.schema).names
+        rows = self.written_rows(commit, folders)
+        if wanted is not None:
+            rows = rows.where(wanted)
+        if not self.key or len(folders) < 2:
+            return rows.select(*columns)
         values = [
             MERGE_RULES[self._rules.get(name, "overwrite")](name).alias(name)
             for name in columns
             if name not in self.key
         ]
-        return written_rows.groupBy(*self.key).agg(*values).select(*columns)
+
+        def merged(part: DataFrame) -> DataFrame:
+            return part.groupBy(*self.key).agg(*values).select(*columns)
+
+        # Merges touch recent times, so most of a large oldest folder needs no shuffle.
+        oldest, *later = folders
+        is_mostly_old = oldest.rows > sum(folder.rows for folder in later)
+        if not is_mostly_old or not all(folder.span for folder in folders):
+            return merged(rows)
+        untouched = Span(oldest.span.first, min(folder.span.first for folder in later) - 1)
+        is_final = (F.col(ADDED_IN) == oldest.added_in) & untouched.covers(self.time_column)
+        others = rows.where(~is_final | F.col(self.time_column).isNull())
+        return rows.where(is_final).select(*columns).union(merged(others))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, widen: bool = False) -> None:
         """Add rows as one version. With `widen`, new columns join the schema, null in old rows."""
@@ -197,9 +190,9 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content of the next version."""
-        self._write("replace", rows, batch, instead_of=self.head().folder_rows)
+        self._write("replace", rows, batch, instead_of=self.log.head().folders)
 
-    def swap(self, folders: Collection[str], rows: DataFrame) -> None:
+    def swap(self, folders: Collection[Folder], rows: DataFrame) -> None:
         """Store the same content anew: `rows` take the place of `folders` in the next version."""
         self._write("compact", rows, None, instead_of=folders)
 
@@ -209,96 +202,84 @@ class VersionedTable:
         All are written in one pass and then committed in rising order. Batches that the table
         already has from this writer are skipped, so a stopped load goes on where it ended.
         """
-        head = self.head()
+        head = self.log.head()
         schema = StructType.fromJson(head.schema).add("batch", "long")
         pending = rows.withColumn("batch", number).to(schema)
         if writer in head.last_batches:
             pending = pending.where(F.col("batch") > head.last_batches[writer])
         incoming = OwnFolder(self.location, "incoming-")
         self._save(pending, incoming, "batch")
-        sizes = self.spark.read.schema(schema).parquet(incoming.path).groupBy("batch").count()
-        for batch_no, added_rows in sorted(sizes.collect()):
-            name, folder = self._new_folder(head)
-            (incoming / f"batch={batch_no}").move_to(folder)
-            head = self._publish(
+        saved = self.spark.read.schema(schema).parquet(incoming.path)
+        for summary in sorted(saved.groupBy("batch").agg(*self._summary()).collect()):
+            target = self._next_folder(head)
+            target.parent.make_folder()
+            (incoming / f"batch={summary.batch}").move_to(target)
+            added = self._describe(head, target, summary.asDict())
+            head = self.log.add(
                 head,
                 "merge" if self.key else "append",
-                added_rows=added_rows,
-                folder_rows={**head.folder_rows, name: added_rows},
-                last_batches={**head.last_batches, writer: batch_no},
+                Batch(writer, summary.batch),
+                added.rows,
+                folders=(*head.folders, added),
             )
         incoming.remove()
 
-    def own_folders(self) -> set[str]:
+    def own_folders(self) -> set[Folder]:
         """The folders that this handle wrote, which are the only ones that it may remove."""
         return set(self._own_folders)
 
     def forget_before(self, version: int) -> None:
         """End time travel to earlier versions, and remove the own folders that only they needed."""
-        oldest = self.commit(version)
-        self._publish(self.head(), "expire", added_rows=0, oldest_readable=oldest.version)
-        needed = {name for commit in self.commits() for name in commit.folder_rows}
-        for name in self.own_folders() - needed:
-            self._own_folders.pop(name).remove()
+        oldest = self.log.at(version)
+        self.log.add(self.log.head(), "expire", oldest_readable=oldest.version)
+        for folder in self.own_folders() - set(oldest.folders):
+            if folder.added_in < oldest.version:
+                self._own_folders.pop(folder).remove()
 
     def _write(
         self,
         operation: str,
         rows: DataFrame,
         batch: Batch | None,
-        instead_of: Collection[str] = (),
+        instead_of: Collection[Folder] = (),
         widen: bool = False,
     ) -> None:
-        if self.holds(batch):
+        if batch and self.holds(batch):
             return
-        head = self.head()
+        head = self.log.head()
         schema = StructType.fromJson(head.schema)
         for column in rows.schema:
             if column.name not in schema.names:
                 if not widen:
                     raise ValueError(f"{self.location.path} has no column {column.name}")
                 schema.add(column.name, column.dataType)
-        name, folder = self._new_folder(head)
-        written = Observation()
-        self._save(rows.to(schema).observe(written, F.count("*").alias("rows")), folder)
-        added_rows = written.get["rows"]
-        folder_rows = {old: n for old, n in head.folder_rows.items() if old not in instead_of}
-        self._publish(
-            head,
-            operation,
-            schema=schema.jsonValue(),
-            added_rows=added_rows,
-            folder_rows=folder_rows | ({name: added_rows} if added_rows else {}),
-            last_batches=head.last_batches | ({batch.writer: batch.number} if batch else {}),
+        target, summary = self._next_folder(head), Observation()
+        self._save(rows.to(schema).observe(summary, *self._summary()), target)
+        figures = summary.get
+        replaced = set(instead_of)
+        folders = tuple(folder for folder in head.folders if folder not in replaced)
+        if figures["rows"]:
+            folders += (self._describe(head, target, figures),)
+        else:
+            target.remove()
+        self.log.add(
+            head, operation, batch, figures["rows"], schema=schema.jsonValue(), folders=folders
         )
 
-    def _save(self, rows: DataFrame, folder: Location, *partitions: str) -> None:
+    def _save(self, rows: DataFrame, target: Location, *partitions: str) -> None:
         if self.by_action:
             rows, partitions = with_action_folder(rows), (*partitions, ACTION_FOLDER)
-        rows.write.partitionBy(*partitions).parquet(folder.path)
-
-    def _new_folder(self, head: Commit) -> tuple[str, OwnFolder]:
-        parent = f"{ADDED_IN}={head.version + 1}"
-        folder = OwnFolder(self.data / parent, "write=")
-        name = f"{parent}/{folder.name}"
-        self._own_folders[name] = folder
-        return name, folder
-
-    def _publish(self, head: Commit, operation: str, **changes) -> Commit:
-        """Log the version after `head`. This fails if another writer has taken its number."""
-        commit = replace(
-            head,
-            version=head.version + 1,
-            operation=operation,
-            committed_ms=max(time.time_ns() // 1_000_000, head.committed_ms),
-            **changes,
-        )
-        self._entry(commit.version).publish_text(json.dumps(asdict(commit)))
-        self._head = commit
-        return commit
+        rows.write.partitionBy(*partitions).parquet(target.path)
+
+    def _summary(self) -> list[Column]:
+        ends = span_ends(self.time_column) if self.time_column else []
+        return [F.count("*").alias("rows"), *ends]
 
-    def _entry(self, version: int) -> Location:
-        return self.location / "log" / f"{version:012d}.json"
+    def _next_folder(self, head: Commit) -> OwnFolder:
+        return OwnFolder(self.data / f"{ADDED_IN}={head.version + 1}", "write=")
 
-    def _load(self, version: int) -> Commit:
-        return Commit(**json.loads(self._entry(version).read_text()))
+    def _describe(self, head: Commit, target: OwnFolder, figures: Mapping[str, int]) -> Folder:
+        span = None if figures.get("first") is None else Span(figures["first"], figures["last"])
+        folder = Folder(head.version + 1, target.name, figures["rows"], span)
+        self._own_folders[folder] = target
+        return folder

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -45,8 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, measures: Sequence[Column]) -> tuple[DataFrame, dict]:
+    """Materialize `rows` and take named aggregates of them in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *measures)), observation.get
+
+
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
     """Materialize `rows` and take one aggregate of them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    stored, figures = materialize_observing(rows, [measure.alias("measure")])
+    return stored, figures["measure"]
