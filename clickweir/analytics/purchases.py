@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.events import complete_events, distinct_events
 from clickweir.functions.clock import HOUR, MINUTE, WEEK, period_no
-from clickweir.operators.lookup import salted_join, with_product_names
+from clickweir.operators.lookup import narrowed_to, salted_join, with_product_names
 from clickweir.operators.pairs import shared_group_counts
 from clickweir.operators.sequence import with_running_totals
 from clickweir.schemas import ACTIONS, ADD_TO_CART, PURCHASE, PURCHASE_WAIT, VIEW
@@ -86,8 +86,10 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
     opens, view, closes = -1, 0, 1
     time, kind = F.col("event_timestamp"), F.col("kind")
     kinds = F.when(F.col("action") == VIEW, F.lit([view])).otherwise(F.lit([opens, closes]))
+    bought = complete_events(events, PURCHASE)
     timeline = (
-        distinct_events(events, VIEW, PURCHASE)
+        narrowed_to(complete_events(events, VIEW, PURCHASE), bought, _PAIR)
+        .distinct()
         .select(*_PAIR, time, F.explode(kinds).alias("kind"))
         .withColumn("at", F.when(kind == opens, time - lookback).otherwise(time))
     )

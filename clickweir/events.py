@@ -30,18 +30,19 @@ def decode(
     }
     schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
     parsing = payload.parse_fields(payload.payload_text(F.col(value)), schema)
-    parsed = F.col("_parsed")
-    well_formed = payload.is_well_formed(parsed)
-    columns = {name: F.when(well_formed, parsed[name]) for name in fields}
-    columns["event_time_text"] = columns["event_timestamp"]
-    columns["event_timestamp"] = payload.parse_event_time(columns["event_time_text"])
-    columns["well_formed"] = well_formed
-    # Later filters cannot sink below a generator, so they share one parse of each message.
-    return (
-        messages.withColumn("_parsed", F.explode(F.array(parsing)))
-        .withColumns(columns)
-        .drop("_parsed")
-    )
+
+    def typed(parsed: Column) -> Column:
+        columns = {name: parsed[name] for name in fields} | {
+            "event_time_text": parsed["event_timestamp"],
+            "event_timestamp": payload.parse_event_time(parsed["event_timestamp"]),
+            "well_formed": F.lit(True),
+        }
+        event = F.struct(*[column.alias(name) for name, column in columns.items()])
+        return F.when(payload.is_well_formed(parsed), event)
+
+    # Later filters cannot sink below a generator, so each message is decoded exactly once.
+    events = messages.select("*", F.inline_outer(F.transform(F.array(parsing), typed)))
+    return events.fillna({"well_formed": False})
 
 
 def is_customer() -> Column:

@@ -1,16 +1,19 @@
 """Solving x = b + Ax for a sparse, non-negative A, as random walks on a graph require."""
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.workspace import materialize, materialize_observing
+from clickweir.session import overridden, shuffle_width
+from clickweir.workspace import materialize_measuring, materialize_observing
 
 STEPS_PER_PASS = 10
 TOLERANCE = 1e-11
 MAX_PASSES = 1_000
+MIN_LINKS_PER_TASK = 10_000
 
 # The change that each step of a pass made. `x0` is the pass's start and `x<n>` its n-th iterate.
 _CHANGES = [f"(x{step + 1} - x{step})" for step in range(STEPS_PER_PASS)]
@@ -28,7 +31,16 @@ def solve_fixed_point(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     pass by reduced rank extrapolation (Sidi, 2008), which needs only their dot products. The
     passes end when a step changes no value by more than `tolerance`, relative to values above 1.
     """
-    links = materialize(_links(terms))
+    spark = terms.sparkSession
+    links, size = materialize_measuring(_links(terms), F.count("*"))
+    width = min(shuffle_width(spark), max(1, math.ceil(size / MIN_LINKS_PER_TASK)))
+    # Every step has the same shape and size, so planning again between steps only costs time.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(width)}
+    with overridden(spark, settings):
+        return _converge(links, tolerance)
+
+
+def _converge(links: DataFrame, tolerance: float) -> DataFrame:
     values = links.where("is_own").select("node", F.col("constant").alias("x0"))
     measures = [F.expr(f"max(abs{_CHANGES[-1]} / greatest({_LAST}, 1)) AS change")] + [
         F.expr(f"sum({_CHANGES[i]} * {_CHANGES[j]}) AS dot_{i}_{j}")

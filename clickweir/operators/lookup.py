@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -21,8 +21,7 @@ def join_lookup(
     The lookup is measured first, so materialize one that is costly to compute. Within the
     broadcast limit the rows are not shuffled at all; beyond it the join is salted.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if measured_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
@@ -39,22 +38,36 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
     if rows.isStreaming:
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        # Without the hint, Spark would judge the copies by the size of their compressed files.
-        copies = copies.hint("merge")
     else:
-        copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        copies = salted.select(*on, "_salt").distinct().join(lookup.hint("merge"), list(on))
+    # Without the hints, Spark would judge the lookup by the size of its compressed files.
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """Drop the rows whose `key` does not occur in `wanted`, to spare later steps the work.
+
+    Keys are compared by hash, so nulls match, and a rare stranger may stay with all its rows. Too
+    many keys to broadcast get a plain shuffle join, whose large partitions Spark splits at runtime.
+    """
+    whole_key = F.struct(*key)
+    keys = wanted.select(whole_key.alias("_key"))
+    as_hash = F.xxhash64("_key").alias("_wanted")
+    strategy = "broadcast" if fits_broadcast(keys.select(as_hash)) else "merge"
+    hashes = keys.distinct().select(as_hash).hint(strategy)
+    return rows.join(hashes, F.xxhash64(whole_key) == F.col("_wanted"), "left_semi")
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of `rows`, which the size of their files can badly understate."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the uncompressed size of `rows`, which the size of their files can understate."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             width += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             width += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return rows.agg(F.sum(width)).first()[0] or 0
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
 
 
 def with_product_names(rows: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:

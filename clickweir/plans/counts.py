@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.batch.topic import undercounts, write_corrections
+from clickweir.batch.topic import apply_corrections, undercounts, write_corrections
 from clickweir.functions.clock import time_literal
 from clickweir.plans.run import Run
 from clickweir.sources.replay import Replay
 from clickweir.streaming.monitoring import read_progress, recording_progress
-from clickweir.streaming.window_counts import backfill, continue_backfill, count_clicks
+from clickweir.streaming.window_counts import backfill, continue_backfill, count_clicks, open_counts
+from clickweir.tables.versioned import VersionedTable
 
 RESTART_AT = datetime(2025, 3, 31, 1, 5)
 
@@ -50,6 +51,13 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_progress(spark, run.path("progress"))
 
 
+def open_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look into the counting job's checkpoint for the counts that can still change."""
+    run = Run(spark, data_dir, "open_window_state")
+    run.drain(count_clicks(run.read("products"), run.output), close_windows=True)
+    return open_counts(spark, run.checkpoint)
+
+
 def counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the result table from the archive by the rules of the stream."""
     run = Run(spark, data_dir, "counts_backfill")
@@ -69,3 +77,14 @@ def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "late_event_corrections")
     corrections = write_corrections(undercounts(run.messages()), run.output)
     return corrections.withColumnRenamed("count", "full_count")
+
+
+def counts_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count live traffic, then merge the corrections for late events so that none is missing."""
+    run = Run(spark, data_dir, "counts_after_corrections")
+    products = run.read("products")
+    run.replay(count_clicks(products, run.output))
+    table = VersionedTable(spark, run.output)
+    corrections = write_corrections(undercounts(run.messages()), run.path("corrections"))
+    apply_corrections(table, corrections, products)
+    return table.read()

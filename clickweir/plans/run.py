@@ -1,11 +1,13 @@
 """What all plans share: their input tables, a folder to write to, and ways to drive a consumer."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.files import Location
 from clickweir.functions.clock import QUARTER_HOUR, period_no
+from clickweir.schemas import MESSAGE_ID
 from clickweir.sources.replay import Replay
 from clickweir.sources.stored import of_topic, read_table, read_topic, stream_table, table_path
 from clickweir.streaming.consumer import Consumer, Schedule
@@ -14,6 +16,11 @@ from clickweir.workspace import job_folder
 TOPIC_TABLE = "topic_messages"
 INPUT_BYTES_PER_STATE_PARTITION = 512 * 2**20
 
+# A table with fewer bytes per core than this has too few row groups to keep every core busy.
+SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
+
+_CONSUMED_COLUMNS = (*MESSAGE_ID, "broker_ts", "msg_value")
+
 
 class Run:
     """One run of a plan."""
@@ -24,6 +31,7 @@ class Run:
         self.folder = job_folder(spark, name)
         self.output = self.path("output")
         self.checkpoint = self.path("checkpoint")
+        self._cores = spark.sparkContext.defaultParallelism
 
     def path(self, name: str) -> str:
         return (self.folder / name).path
@@ -33,15 +41,22 @@ class Run:
 
     def messages(self) -> DataFrame:
         """The stored topic, with only the columns that consumers read."""
-        topic = read_topic(self.spark, self.data_dir)
-        return topic.select("partition_no", "msg_offset", "broker_ts", "msg_value")
+        return read_topic(self.spark, self.data_dir).select(*_CONSUMED_COLUMNS)
+
+    def stream(self, table: str = TOPIC_TABLE) -> DataFrame:
+        """A table as a stream whose rows are all waiting; for the topic, its click messages."""
+        rows = stream_table(self.spark, self.data_dir, table)
+        if table != TOPIC_TABLE:
+            return rows
+        messages = of_topic(rows).select(*_CONSUMED_COLUMNS)
+        if self._bytes(table) < self._cores * SPREAD_BELOW_BYTES_PER_CORE:
+            return messages.repartition(self._cores, *MESSAGE_ID)
+        return messages
 
     def schedule(self, table: str = TOPIC_TABLE, **choices) -> Schedule:
         """A schedule with state partitions for every core and for the size of the input."""
-        size = Location(self.spark, table_path(self.data_dir, table)).size()
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = max(cores, size // INPUT_BYTES_PER_STATE_PARTITION)
-        return Schedule(**{"checkpoint": self.checkpoint, "state_partitions": partitions, **choices})
+        partitions = max(self._cores, self._bytes(table) // INPUT_BYTES_PER_STATE_PARTITION)
+        return replace(Schedule(self.checkpoint, state_partitions=partitions), **choices)
 
     def drain(
         self, consumer: Consumer, table: str = TOPIC_TABLE, close_windows: bool = False
@@ -50,10 +65,7 @@ class Run:
 
         `close_windows` adds a last batch without input, in which the lateness limit takes effect.
         """
-        source = stream_table(self.spark, self.data_dir, table)
-        if table == TOPIC_TABLE:
-            source = of_topic(source)
-        consumer.run(source, self.schedule(table, idle_batches=close_windows))
+        consumer.run(self.stream(table), self.schedule(table, idle_batches=close_windows))
         return consumer.result()
 
     def arrivals(self, period: timedelta = QUARTER_HOUR) -> Replay:
@@ -64,3 +76,6 @@ class Run:
         """Feed the topic to the consumer batch by batch, and return its result."""
         self.arrivals(period).feed(consumer, self.schedule())
         return consumer.result()
+
+    def _bytes(self, table: str) -> int:
+        return Location(self.spark, table_path(self.data_dir, table)).size()

@@ -11,8 +11,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a UTC session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Return a UTC session that opens no web page unless `settings` asks for one.
+
+    Without `master`, spark-submit decides where it runs.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     use_utc(spark)
     return spark

@@ -10,15 +10,23 @@ from clickweir.functions.payload import encode_event, name_based_uuid
 from clickweir.schemas import ACTIONS, TOPIC
 from clickweir.session import use_utc
 
+# The default traffic: how many users and products there are, and how many events come how late.
 USERS = 100
 PRODUCTS = 100
-PARTITIONS = 6
 LATE_ONE_IN = 20
 LATE_BY = timedelta(minutes=30)
 
+PARTITIONS = 6
+MESSAGES_PER_SECOND = 1000
+SEND_INTERVAL = timedelta(seconds=1)
+
 
 def generate_messages(
-    spark: SparkSession, messages: int, start: datetime, per_second: int = 1000, **shape: int
+    spark: SparkSession,
+    messages: int,
+    start: datetime,
+    per_second: int = MESSAGES_PER_SECOND,
+    **shape: int,
 ) -> DataFrame:
     """A stored topic of that many messages, sent at a steady rate from `start`."""
     use_utc(spark)
@@ -26,7 +34,9 @@ def generate_messages(
     return _click_messages(spark.range(messages), F.col("id"), sent_at, **shape)
 
 
-def generate_stream(spark: SparkSession, per_second: int = 1000, **shape: int) -> DataFrame:
+def generate_stream(
+    spark: SparkSession, per_second: int = MESSAGES_PER_SECOND, **shape: int
+) -> DataFrame:
     """An endless stream of messages, stamped with the current time."""
     use_utc(spark)
     ticks = spark.readStream.load(format="rate", rowsPerSecond=per_second)

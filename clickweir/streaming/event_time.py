@@ -1,8 +1,9 @@
 """Lateness limits, removal of repeats and windows, for streams and batch runs alike."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,33 @@ def with_lateness_limit(events: DataFrame, limit: timedelta) -> DataFrame:
     return timed.withWatermark(CLOCK, interval_text(limit))
 
 
+def fewer_copies(events: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together in a stream, without a shuffle.
+
+    Spark does this itself before it removes duplicates in a batch run, but not in a stream. There,
+    a sender that is stuck repeating one event would send all its messages to a single task.
+    """
+    if not events.isStreaming:
+        return events
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return events.mapInArrow(distinct_per_batch, events.schema)
+
+
 def without_repeats(events: DataFrame) -> DataFrame:
-    """Pass on each event once. It is remembered until the lateness limit has passed it."""
+    """Pass on each event once, after `with_lateness_limit`."""
     return events.dropDuplicates([*EVENT_COLUMNS, CLOCK])
 
 
+def unique_events(events: DataFrame, limit: timedelta) -> DataFrame:
+    """Each event that is in time, once. It is remembered until the lateness limit has passed it."""
+    return without_repeats(with_lateness_limit(fewer_copies(events.select(*EVENT_COLUMNS)), limit))
+
+
 def aggregate_windows(
     events: DataFrame,
     keys: Sequence[str],
@@ -45,18 +68,18 @@ def aggregate_windows(
     window = F.window(CLOCK, interval_text(length), interval_text(slide))
     # Zero, except that it moves the windows of times before 1970 back to where they belong.
     slides_back = F.least(period_no("event_timestamp", slide), F.lit(0))
+    groups = events.withColumn("slides_back", slides_back).groupBy(*keys, window, "slides_back")
+    return with_window_bounds(groups.agg(*measures), slide)
+
+
+def with_window_bounds(groups: DataFrame, slide: timedelta = WINDOW) -> DataFrame:
+    """Turn the grouping columns of `aggregate_windows` into `window_start` and `window_end`."""
     shift = F.col("slides_back") * F.lit(slide)
-    return (
-        events.groupBy(*keys, window, slides_back.alias("slides_back"))
-        .agg(*measures)
-        .withColumns(
-            {
-                "window_start": F.col("window.start").cast("timestamp_ntz") + shift,
-                "window_end": F.col("window.end").cast("timestamp_ntz") + shift,
-            }
-        )
-        .drop("window", "slides_back")
-    )
+    bounds = {
+        f"window_{end}": F.col(f"window.{end}").cast("timestamp_ntz") + shift
+        for end in ("start", "end")
+    }
+    return groups.withColumns(bounds).drop("window", "slides_back")
 
 
 def count_windows(

@@ -15,6 +15,7 @@ from clickweir.schemas import (
     EVENT_COLUMNS,
     LATENESS_LIMIT,
     MESSAGE_ID,
+    MESSAGE_SCHEMA,
     PURCHASE,
     TRACED_EVENT_SCHEMA,
     event_schema,
@@ -22,7 +23,7 @@ from clickweir.schemas import (
 from clickweir.sources.kafka import KafkaTopic, as_records
 from clickweir.sources.stored import read_files
 from clickweir.streaming.consumer import Consumer, FormatSink
-from clickweir.streaming.event_time import with_lateness_limit, without_repeats
+from clickweir.streaming.event_time import unique_events
 from clickweir.streaming.sinks import (
     BatchFolders,
     cached,
@@ -89,8 +90,7 @@ def deduplicate_events(
     table = VersionedTable.create(spark, location, f"{event_schema()}, batch_no bigint")
 
     def unique(messages: DataFrame) -> DataFrame:
-        events = with_lateness_limit(timed_events(messages), limit)
-        return without_repeats(events).select(*EVENT_COLUMNS)
+        return unique_events(timed_events(messages), limit).select(*EVENT_COLUMNS)
 
     return Consumer(unique, in_few_files(with_batch_no(into(table))), table.read)
 
@@ -204,6 +204,13 @@ def republish_events(spark: SparkSession, target: KafkaTopic | str) -> Consumer:
     return to_files(spark, outgoing_messages, target, schema)
 
 
+def forward_messages(spark: SparkSession, target: KafkaTopic | str) -> Consumer:
+    """Send messages as they are to a topic, or to a folder that stands in for it."""
+    if isinstance(target, KafkaTopic):
+        return Consumer(as_records, FormatSink("kafka", target.writer_options()))
+    return to_files(spark, lambda messages: messages, target, MESSAGE_SCHEMA)
+
+
 def attach_consumer(
     backlog: DataFrame,
     location: str,

@@ -18,9 +18,9 @@ from clickweir.schemas import (
     event_schema,
 )
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.event_time import CLOCK, with_lateness_limit, without_repeats
+from clickweir.streaming.event_time import CLOCK, fewer_copies, with_lateness_limit, without_repeats
 from clickweir.streaming.sinks import cached, in_few_files, into, to_files
-from clickweir.tables.log import Batch
+from clickweir.tables.log import Batch, joint_span
 from clickweir.tables.maintenance import discard_until
 from clickweir.tables.versioned import VersionedTable
 
@@ -36,7 +36,7 @@ def view_purchase_pairs(
     it can reach. That spreads a busy user and product over tasks, and a row is compared with
     little more than its true partners. The range on the clocks lets Spark forget both sides.
     """
-    events = with_lateness_limit(complete_events(decode(messages)), limit)
+    events = with_lateness_limit(fewer_copies(complete_events(decode(messages))), limit)
 
     def side(action: str, name: str) -> DataFrame:
         unique = without_repeats(events.where(F.col("action") == action))
@@ -89,7 +89,7 @@ def alert_abandoned_carts(
         arrived = time_span(events, "event_timestamp")
         orders = events.where(F.col("action").isin(ADD_TO_CART, PURCHASE))
         in_few_files(undecided.append)(orders, batch)
-        waiting = undecided.span()
+        waiting = joint_span(undecided.log.head().folders)
         if not arrived or not waiting:
             return
         decided_until = alerts.last_batch("decided_until", waiting.first - 1)

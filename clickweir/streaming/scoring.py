@@ -9,7 +9,7 @@ from clickweir.events import complete_events, decode
 from clickweir.models.cart_purchase import PurchaseModel
 from clickweir.schemas import ADD_TO_CART, LATENESS_LIMIT
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.event_time import with_lateness_limit, without_repeats
+from clickweir.streaming.event_time import unique_events
 from clickweir.streaming.sinks import to_files
 
 
@@ -20,9 +20,9 @@ def score_carts(
     model = PurchaseModel.load(spark, model_location)
 
     def scored(messages: DataFrame) -> DataFrame:
-        events = with_lateness_limit(complete_events(decode(messages), ADD_TO_CART), limit)
+        carts = unique_events(complete_events(decode(messages), ADD_TO_CART), limit)
         cart_time = F.col("event_timestamp").alias("cart_time")
-        return model.score(without_repeats(events).select("user_id", "product_id", cart_time))
+        return model.score(carts.select("user_id", "product_id", cart_time))
 
     schema = "user_id int, product_id int, cart_time timestamp_ntz, score double"
     return to_files(spark, scored, location, schema)

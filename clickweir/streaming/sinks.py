@@ -9,7 +9,7 @@ from clickweir.files import Location, OwnFolder
 from clickweir.functions.clock import Span
 from clickweir.sources.stored import read_files
 from clickweir.streaming.consumer import BatchSink, Consumer, FormatSink
-from clickweir.tables.log import Batch
+from clickweir.tables.log import Batch, joint_span
 from clickweir.tables.maintenance import compact_recent
 from clickweir.tables.versioned import VersionedTable
 
@@ -62,16 +62,20 @@ def cached(sink: BatchSink) -> BatchSink:
 
 
 def refresh(
-    summary: VersionedTable, details: VersionedTable, summarize: Callable[[Span], DataFrame]
+    summary: VersionedTable,
+    details: VersionedTable,
+    summarize: Callable[[DataFrame, Span], DataFrame],
 ) -> None:
-    """Merge into `summary` what `summarize` gives for the times that changed in `details`.
+    """Merge into `summary` what `summarize` makes of the new rows of `details` and their times.
 
     The summary remembers the version of the details that it has seen, so it catches up correctly
     wherever a job was stopped.
     """
-    changed = details.span(after_version=summary.last_batch("details", -1))
-    if changed:
-        into(summary)(summarize(changed), Batch("details", details.version))
+    head, seen = details.log.head(), summary.last_batch("details", -1)
+    new = [folder for folder in head.folders if folder.added_in > seen]
+    if span := joint_span(new):
+        changes = summarize(details.written_rows(head, new), span)
+        into(summary)(changes, Batch("details", head.version))
 
 
 class BatchFolders:

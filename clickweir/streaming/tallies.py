@@ -145,9 +145,9 @@ def total_per_hour(stored_counts: DataFrame, location: str) -> Consumer:
         key=["hour_start", "action"],
     )
 
-    def hourly_totals(changed: Span) -> DataFrame:
+    def hourly_totals(_changed: DataFrame, span: Span) -> DataFrame:
         return (
-            counts.read_span(changed.in_whole(HOUR))
+            counts.read_span(span.in_whole(HOUR))
             .groupBy(floor_time("window_start", HOUR).alias("hour_start"), "action")
             .agg(F.count("*").alias("key_count"), F.sum("count").alias("event_count"))
         )

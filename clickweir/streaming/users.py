@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from clickweir.events import complete_events
 from clickweir.functions.clock import Span
+from clickweir.operators.lookup import narrowed_to
 from clickweir.schemas import LATENESS_LIMIT, PURCHASE, SLIDE, VISIT_GAP, WINDOW
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.event_time import (
-    aggregate_windows,
-    count_windows,
-    with_lateness_limit,
-    without_repeats,
-)
+from clickweir.streaming.event_time import aggregate_windows, count_windows, unique_events
 from clickweir.streaming.sinks import in_few_files, into, refresh
 from clickweir.tables.log import Batch
 from clickweir.tables.versioned import VersionedTable
@@ -23,7 +19,7 @@ BURST_EVENTS = 20
 
 
 def _unique(events: DataFrame, limit: timedelta) -> DataFrame:
-    return without_repeats(with_lateness_limit(complete_events(events), limit))
+    return unique_events(complete_events(events), limit)
 
 
 def track_sessions(
@@ -88,7 +84,7 @@ def flag_bursts(
 
     A stream cannot count distinct products exactly without collecting them. So it counts per
     user, product and five-minute step into the table `steps`, and after each batch the windows
-    that the batch spans are summed from there.
+    that it touched are summed from there for its users.
     """
     steps = VersionedTable.create(
         spark,
@@ -110,11 +106,11 @@ def flag_bursts(
         counts = count_windows(_unique(events, limit), ["user_id", "product_id"], SLIDE)
         return counts.select("user_id", "product_id", start.alias("step_start"), "count")
 
-    def bursts(changed: Span) -> DataFrame:
-        starts = changed.widened(before=overlap)
+    def bursts(changed: DataFrame, span: Span) -> DataFrame:
+        starts = span.widened(before=overlap)
         covering = F.array(*[step - SLIDE * back for back in range(WINDOW // SLIDE)])
         return (
-            steps.read_span(starts.widened(after=overlap))
+            narrowed_to(steps.read_span(starts.widened(after=overlap)), changed, ["user_id"])
             .withColumn("window_start", F.explode(covering))
             .where(starts.covers("window_start"))
             .groupBy("user_id", "window_start")

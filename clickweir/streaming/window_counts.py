@@ -1,17 +1,18 @@
 """The main job: click messages in, ten-minute counts per user, product and action out."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.events import timed_events
-from clickweir.functions.clock import floor_time, time_span
-from clickweir.operators.lookup import join_lookup, with_product_names
-from clickweir.schemas import COUNT_KEY, EVENT_COLUMNS, LATENESS_LIMIT, WINDOW
+from clickweir.functions.clock import Span, period_no, time_span
+from clickweir.operators.lookup import narrowed_to, with_product_names
+from clickweir.schemas import EVENT_COLUMNS, LATENESS_LIMIT, WINDOW, event_schema
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.event_time import count_windows, with_lateness_limit, without_repeats
-from clickweir.streaming.sinks import cached, in_few_files, into
+from clickweir.streaming.event_time import count_windows, unique_events, with_window_bounds
+from clickweir.streaming.sinks import cached, in_few_files, into, refresh
+from clickweir.tables.catalog import merge_named_table
 from clickweir.tables.log import Batch
 from clickweir.tables.results import result_table
 from clickweir.tables.versioned import VersionedTable
@@ -21,7 +22,12 @@ _COUNTED = ("user_id", "product_id", "action")
 
 def count_events(events: DataFrame, limit: timedelta = LATENESS_LIMIT) -> DataFrame:
     """Count distinct events per user, product, action and window. Nulls form groups."""
-    return count_windows(without_repeats(with_lateness_limit(events, limit)), _COUNTED)
+    return count_windows(unique_events(events, limit), _COUNTED)
+
+
+def named_counts(messages: DataFrame, products: DataFrame, limit: timedelta) -> DataFrame:
+    """The rows of the result table for some messages, batch or streaming."""
+    return with_product_names(count_events(timed_events(messages), limit), products)
 
 
 def count_clicks(
@@ -33,63 +39,61 @@ def count_clicks(
     version. `limit` bounds the state: older events are dropped, and their windows forgotten.
     """
     table = result_table(products.sparkSession, location, id_type)
+    counts = partial(named_counts, products=products, limit=limit)
+    return Consumer(counts, in_few_files(into(table)), table.read, mode="update")
+
+
+def count_clicks_into_catalog(
+    products: DataFrame, name: str, limit: timedelta = LATENESS_LIMIT
+) -> Consumer:
+    """Like `count_clicks`, for an existing named table whose format supports MERGE INTO."""
+    counts = partial(named_counts, products=products, limit=limit)
+    merge = cached(lambda changed, _batch: merge_named_table(changed, name))
+    return Consumer(counts, merge, lambda: products.sparkSession.table(name), mode="update")
 
-    def named_counts(messages: DataFrame) -> DataFrame:
-        return with_product_names(count_events(timed_events(messages), limit), products)
 
-    return Consumer(named_counts, in_few_files(into(table)), table.read, mode="update")
+def open_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts in the state of a `count_clicks` job: those that can still change."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where("operatorName = 'stateStoreSave'").first()
+    if counting is None:
+        raise LookupError(f"{checkpoint} holds no counts")
+    state = spark.read.format("statestore").load(checkpoint, operatorId=counting.operatorId)
+    groups = with_window_bounds(state.select("key.*", "value.count"))
+    return groups.select(*_COUNTED, "window_start", "window_end", "count")
 
 
 def backfill(archive: DataFrame, products: DataFrame, location: str) -> VersionedTable:
     """Replace the result table's content with the counts of archived events, in one batch run."""
     table = result_table(archive.sparkSession, location, "bigint")
-    table.replace(with_product_names(count_events(archive.select(*EVENT_COLUMNS)), products))
+    table.replace(with_product_names(count_events(archive), products))
     return table
 
 
 def continue_backfill(archive: DataFrame, products: DataFrame, location: str) -> Consumer:
-    """Add the stream's events to a backfilled result table, leaving out those in the archive.
+    """Add the stream's events to a backfilled result table, counting none of them twice.
 
-    Nothing is dropped as late, so the stream's own events stay in its state for good. The
-    archive's are never loaded there. A batch looks only at the windows that it touches, and once
-    the stream has moved past the end of the archive, the archive is not read at all.
+    Nothing is dropped as late, so Spark's state would grow for ever. The stream's events go to a
+    table beside the counts instead, and each batch recounts the keys that it touched from there
+    and from the archive. Once the stream has moved past the archive's end, that is not read at all.
     """
-    table = result_table(archive.sparkSession, location, "bigint")
-    archived = time_span(archive, "event_timestamp")
-    window_start = floor_time("event_timestamp", WINDOW).alias("window_start")
-
-    def new_events(messages: DataFrame) -> DataFrame:
-        wide_ids = {name: F.col(name).cast("bigint") for name in ("user_id", "product_id")}
-        unique = timed_events(messages).withColumns(wide_ids).dropDuplicates()
-        return unique.select(*EVENT_COLUMNS, window_start)
-
-    def add_to_counts(events: DataFrame, batch: Batch) -> None:
-        arrived = time_span(events, "event_timestamp")
-        if not arrived:
-            return
-        windows = events.select("window_start").distinct()
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, windows, ["window_start"], "left_semi")
-
-        if archived and archived.overlaps(arrived):
-            nearby = archive.where(arrived.covers("event_timestamp"))
-            known = touched(nearby.select(*EVENT_COLUMNS, window_start))
-            known = known.select(F.struct(*EVENT_COLUMNS).alias("event"))
-            events = events.join(known, F.struct(*EVENT_COLUMNS) == F.col("event"), "left_anti")
-        stored = touched(table.read_span(arrived.in_whole(WINDOW)))
-        into(table)(with_product_names(_raised_counts(stored, events), products), batch)
-
-    return Consumer(new_events, cached(add_to_counts), table.read)
-
-
-def _raised_counts(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The new totals of the keys to which `events`, none of them counted before, belong."""
-    return (
-        events.select(*COUNT_KEY, F.lit(1).alias("count"), F.lit(True).alias("raised"))
-        .unionByName(stored.select(*COUNT_KEY, "count"), allowMissingColumns=True)
-        .groupBy(*COUNT_KEY)
-        .agg(F.sum("count").alias("count"), F.bool_or("raised").alias("raised"))
-        .where("raised")
-        .select(*COUNT_KEY, (F.col("window_start") + WINDOW).alias("window_end"), "count")
+    spark, time = archive.sparkSession, "event_timestamp"
+    table = result_table(spark, location, "bigint")
+    streamed = VersionedTable.create(
+        spark, f"{location}/streamed_events", event_schema("bigint"), time_column=time
     )
+    archived = time_span(archive, time)
+
+    def recount(arrived: DataFrame, span: Span) -> DataFrame:
+        windows = span.in_whole(WINDOW)
+        known = streamed.read_span(windows)
+        if archived and archived.overlaps(windows):
+            known = known.union(archive.where(windows.covers(time)).select(*EVENT_COLUMNS))
+        touched = narrowed_to(known, arrived, [*_COUNTED, period_no(time, WINDOW)])
+        return with_product_names(count_events(touched), products)
+
+    def add(events: DataFrame, batch: Batch) -> None:
+        into(streamed)(events, batch)
+        refresh(table, streamed, recount)
+
+    return Consumer(timed_events, add, table.read)

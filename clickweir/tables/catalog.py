@@ -1,9 +1,11 @@
 """The result table as a named table in Spark's catalogue, for people who query it with SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweir.files import Location, OwnFolder
-from clickweir.schemas import count_schema
+from clickweir.functions.clock import time_span
+from clickweir.schemas import COUNT_KEY, count_schema
 from clickweir.tables.layout import ACTION_FOLDER, with_action_folder
 
 
@@ -28,3 +30,21 @@ def load_named_table(counts: DataFrame, name: str) -> None:
     """Add `counts`, unchanged, to a table made by `create_named_table`."""
     columns = counts.sparkSession.table(name).columns
     with_action_folder(counts).select(*columns).write.insertInto(name)
+
+
+def merge_named_table(counts: DataFrame, name: str) -> None:
+    """Give stored keys their new count and insert the others, in a table that supports MERGE INTO.
+
+    That takes a table format such as Delta Lake or Apache Iceberg. Keys are compared so that nulls
+    match, and the range of the new windows keeps the merge from scanning older ones.
+    """
+    span = time_span(counts, "window_start")
+    if span is None:
+        return
+    stored = name.rpartition(".")[2]
+    matches = span.covers(f"{stored}.window_start")
+    for column in COUNT_KEY:
+        matches &= F.col(f"{stored}.{column}").eqNullSafe(F.col(f"changed.{column}"))
+    merge = counts.alias("changed").mergeInto(name, matches)
+    merge.whenMatched().update({"count": F.col("changed.count")})
+    merge.whenNotMatched().insertAll().merge()

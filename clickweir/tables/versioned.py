@@ -98,12 +98,6 @@ class VersionedTable:
         last = self.last_batch(batch.writer)
         return last is not None and batch.number <= last
 
-    def span(self, after_version: int = -1) -> Span | None:
-        """The range of the time column in the rows written after a version, if there are any."""
-        folders = self.log.head().folders
-        spans = [f.span for f in folders if f.span and f.added_in > after_version]
-        return Span(min(s.first for s in spans), max(s.last for s in spans)) if spans else None
-
     def history(self) -> DataFrame:
         """One row per version. In a keyed table, `total_rows` counts a key once per merge of it."""
         entries = self.spark.read.json(
