@@ -8,6 +8,10 @@ import re
 from importlib import resources
 
 
+def has_statement(name: str) -> bool:
+    return (resources.files(__name__) / f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """One self-contained query for the file `<name>.sql`."""
     text = (resources.files(__name__) / f"{name}.sql").read_text(encoding="utf-8").strip()
