@@ -30,19 +30,15 @@ def decode(
     }
     schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
     parsing = payload.parse_fields(payload.payload_text(F.col(value)), schema)
-
-    def typed(parsed: Column) -> Column:
-        columns = {name: parsed[name] for name in fields} | {
-            "event_time_text": parsed["event_timestamp"],
-            "event_timestamp": payload.parse_event_time(parsed["event_timestamp"]),
-            "well_formed": F.lit(True),
-        }
-        event = F.struct(*[column.alias(name) for name, column in columns.items()])
-        return F.when(payload.is_well_formed(parsed), event)
-
-    # Later filters cannot sink below a generator, so each message is decoded exactly once.
-    events = messages.select("*", F.inline_outer(F.transform(F.array(parsing), typed)))
-    return events.fillna({"well_formed": False})
+    # Later filters cannot sink below a generator, so they all share one parse of each message.
+    intact = F.explode_outer(F.filter(F.array(parsing), payload.is_well_formed))
+    parsed = F.col("_parsed")
+    columns = {name: parsed[name] for name in fields} | {
+        "event_time_text": parsed["event_timestamp"],
+        "event_timestamp": payload.parse_event_time(parsed["event_timestamp"]),
+        "well_formed": parsed.isNotNull(),
+    }
+    return messages.withColumn("_parsed", intact).withColumns(columns).drop("_parsed")
 
 
 def is_customer() -> Column:

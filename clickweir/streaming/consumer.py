@@ -20,14 +20,16 @@ BACK_TO_BACK = timedelta(0)
 DEPLOYED_INTERVAL = timedelta(seconds=20)
 
 SMALL_STATE_PARTITIONS = 2
+COUNT_STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # RocksDB keeps state on disk, so it may outgrow memory, and with a changelog each batch uploads
-# only what it changed.
+# only what it changed. Counting the rows in the state would add a read to every write.
 _LARGE_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    COUNT_STATE_ROWS_SETTING: "false",
 }
 
 # On a mounted disk, Spark's default file manager starts several shell processes for every rename,

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from clickweir.files import Location
+from clickweir.session import overridden
+from clickweir.streaming.consumer import COUNT_STATE_ROWS_SETTING
 
 REPORT_WAIT_SECONDS = 120
 
@@ -47,11 +49,15 @@ class _ProgressWriter(StreamingQueryListener):
 
 @contextmanager
 def recording_progress(spark: SparkSession, query_name: str, location: str) -> Iterator[None]:
-    """Record the named query, which must start and stop inside the block, to a folder."""
+    """Record the named query, which must start and stop inside the block, to a folder.
+
+    Queries that start inside the block count the rows in their state, which slows them a little.
+    """
     writer = _ProgressWriter(Location(spark, location).make_folder(), query_name)
     spark.streams.addListener(writer)
     try:
-        yield
+        with overridden(spark, {COUNT_STATE_ROWS_SETTING: "true"}):
+            yield
         # Reports arrive in order but after the fact; the last one precedes the news of the stop.
         if writer.run_id and not writer.stopped.wait(REPORT_WAIT_SECONDS):
             raise TimeoutError(f"the last progress reports of {query_name} did not arrive")

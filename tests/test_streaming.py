@@ -18,6 +18,7 @@ from clickweir.streaming import feeds, purchases, tallies, users, window_counts,
 from clickweir.streaming.consumer import Consumer, Schedule
 from clickweir.streaming.database import Database, export_events
 from clickweir.streaming.event_time import fewer_copies
+from clickweir.streaming.monitoring import read_progress, recording_progress
 from clickweir.streaming.sinks import MEMORY
 from clickweir.tables.versioned import VersionedTable
 from tests.support import at, bag, click, frame
@@ -131,12 +132,14 @@ def test_a_view_finds_its_purchase_whichever_arrives_first(spark, topic, output)
     assert bag(job.result()) == bag([(2, 10, at(0), at(30)), (3, 10, at(7), at(8))])
 
 
-def test_the_join_forgets_events_that_can_no_longer_pair(spark, topic, output):
+def test_the_join_forgets_events_that_can_no_longer_pair(spark, topic, output, tmp_path):
     topic.send(*[view(minute) for minute in range(5)], purchase(6), view(500))
-    job = purchases.join_views_to_purchases(spark, output)
-    query = job.start(topic.stream(), Schedule(topic.checkpoint, state_partitions=2))
-    query.awaitTermination()
-    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 2
+    progress = str(tmp_path / "progress")
+    with recording_progress(spark, "join", progress):
+        topic.run(purchases.join_views_to_purchases(spark, output), name="join")
+    first, last = read_progress(spark, progress).orderBy("batch_no").collect()
+    # Only the latest view is left, once to recognise its repeats and once to wait for a purchase.
+    assert first.state_rows > 10 and last.state_rows == 2
 
 
 def test_each_cart_is_decided_once_when_its_time_is_up(topic, products, output):
