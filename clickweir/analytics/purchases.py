@@ -57,7 +57,7 @@ def funnel(events: DataFrame, products: DataFrame) -> DataFrame:
     first_view, last_purchase = F.col("first_view"), F.col("last_purchase")
     possible = journeys.where(F.col("carted") & (first_view <= last_purchase))
     buyers = (
-        salted_join(complete_events(events, ADD_TO_CART), possible, _PAIR, "inner")
+        salted_join(distinct_events(events, ADD_TO_CART), possible, _PAIR, "inner")
         .where(F.col("event_timestamp").between(first_view, last_purchase))
         .select(*_PAIR, F.lit(True).alias("bought"))
         .distinct()

@@ -69,19 +69,19 @@ def late_shares(
     Records that arrived together are ordered by event time, so none makes another look late.
     """
     records = with_running_totals(
-        _timed_records(archive),
+        _timed_records(archive).groupBy("received_at", "event_timestamp").count(),
         keys=[],
         order=["received_at", "event_timestamp"],
         bucket=period_no("received_at", MINUTE),
         so_far={"front": (F.max, F.col("event_timestamp"))},
     )
-    behind = F.col("front") - F.col("event_timestamp")
+    is_late = F.col("front") - F.col("event_timestamp") >= F.col("limit_minutes") * F.lit(MINUTE)
     return (
         records.withColumn("limit_minutes", F.explode(F.lit(list(limit_minutes))))
         .groupBy(F.to_date("received_at").alias("day"), "limit_minutes")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(behind >= F.col("limit_minutes") * F.lit(MINUTE)).alias("late_records"),
+            F.sum("count").alias("records"),
+            F.sum(F.when(is_late, F.col("count")).otherwise(0)).alias("late_records"),
         )
         .withColumn("late_share", F.col("late_records") / F.col("records"))
     )

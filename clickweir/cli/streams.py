@@ -84,14 +84,15 @@ def peek(spark: SparkSession, options: Namespace) -> None:
 def generate(spark: SparkSession, options: Namespace) -> None:
     """Send made-up clicks, without end or as a fixed number of messages."""
     shape = {"users": options.users, "products": options.product_count, "seed": options.seed}
+    rate = options.per_second
     if options.checkpoint:
-        traffic = generator.generate_stream(spark, options.per_second, **shape)
+        traffic = generator.generate_stream(spark, rate, **shape)
         schedule = Schedule(options.checkpoint, generator.SEND_INTERVAL)
         feeds.forward_messages(spark, options.target).run(traffic, schedule)
     else:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        made = generator.generate_messages(spark, options.messages, now, options.per_second, **shape)
-        publishing.publish(made, options.target)
+        traffic = generator.generate_messages(spark, options.messages, now, rate, **shape)
+        publishing.publish(traffic, options.target)
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:

@@ -46,5 +46,6 @@ def segment_users(
         {"segment": segment, **dict(zip(MEASURES, centre.tolist()))}
         for segment, centre in enumerate(model.clusterCenters())
     ]
-    events.sparkSession.createDataFrame(pa.Table.from_pylist(centres)).write.parquet(centres_location)
+    saved = events.sparkSession.createDataFrame(pa.Table.from_pylist(centres))
+    saved.write.parquet(centres_location)
     return model.transform(points).drop("features")

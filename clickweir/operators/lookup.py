@@ -29,7 +29,7 @@ def join_lookup(
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A shuffle join that spreads each key's rows over many tasks.
+    """A shuffle join that spreads each key's rows over many tasks, as far as they differ.
 
     A lookup row is copied only for the salts that its key really uses, so rare keys cost nothing
     extra. A stream cannot be inspected beforehand and gets a fixed number of copies instead.

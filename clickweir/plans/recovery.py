@@ -66,7 +66,8 @@ def backlog_drain(spark: SparkSession, data_dir: str, batch_size: int | None = N
 
     def drained(trigger: str) -> DataFrame:
         consumer = log_partition_progress(spark, f"{run.output}/{trigger}")
-        consumer.run(backlog, run.schedule(checkpoint=f"{run.checkpoint}/{trigger}", trigger=trigger))
+        schedule = run.schedule(checkpoint=f"{run.checkpoint}/{trigger}", trigger=trigger)
+        consumer.run(backlog, schedule)
         return consumer.result().select(F.lit(trigger).alias("run_mode"), "*")
 
     return drained(ONCE).union(drained(AVAILABLE_NOW))

@@ -23,7 +23,9 @@ def _merged(run: Run) -> VersionedTable:
     return table
 
 
-def result_table_create(spark: SparkSession, data_dir: str, name: str = "click_counts") -> DataFrame:
+def result_table_create(
+    spark: SparkSession, data_dir: str, name: str = "click_counts"
+) -> DataFrame:
     """Set up the named result table, load the stored counts and summarise them per action."""
     run = Run(spark, data_dir, "result_table_create")
     create_named_table(spark, name, run.output)

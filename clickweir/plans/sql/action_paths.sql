@@ -8,8 +8,10 @@ FROM (
     WHERE action IN ('view', 'add_to_cart', 'purchase')
     WINDOW visit AS (
         PARTITION BY user_id
-        ORDER BY event_timestamp, list_position(['view', 'add_to_cart', 'purchase'], action), product_id)
+        ORDER BY event_timestamp, list_position(['view', 'add_to_cart', 'purchase'], action),
+                 product_id)
     QUALIFY lead(event_timestamp) OVER visit <= event_timestamp + INTERVAL 30 MINUTES
-        AND lead(event_timestamp, 2) OVER visit <= lead(event_timestamp) OVER visit + INTERVAL 30 MINUTES
+        AND lead(event_timestamp, 2) OVER visit
+            <= lead(event_timestamp) OVER visit + INTERVAL 30 MINUTES
 )
 GROUP BY ALL

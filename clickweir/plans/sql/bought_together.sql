@@ -5,7 +5,8 @@ WITH contents AS (
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets,
        a.holding AS baskets_a, b.holding AS baskets_b,
-       count(*) * (SELECT count(DISTINCT (user_id, day)) FROM contents) / (a.holding * b.holding) AS lift
+       count(*) * (SELECT count(DISTINCT (user_id, day)) FROM contents)
+           / (a.holding * b.holding) AS lift
 FROM contents a JOIN contents b USING (user_id, day)
 WHERE a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.holding, b.holding

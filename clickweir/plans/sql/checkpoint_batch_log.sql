@@ -4,7 +4,8 @@ SELECT f.checkpoint_name, f.batch_id, f.committed, f.readable,
        CASE WHEN f.readable THEN epoch_ms(nullif(f.watermark_ms, 0)) END AS watermark,
        CASE WHEN f.readable AND earlier.readable THEN (
            SELECT coalesce(sum(b.next_offset - a.next_offset), 0)::BIGINT
-           FROM planned_offsets a JOIN planned_offsets b USING (checkpoint_name, topic, partition_no)
+           FROM planned_offsets a
+           JOIN planned_offsets b USING (checkpoint_name, topic, partition_no)
            WHERE a.checkpoint_name = f.checkpoint_name
              AND b.batch_id = f.batch_id AND a.batch_id = b.batch_id - 1)
        END AS input_offsets

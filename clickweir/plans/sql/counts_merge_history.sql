@@ -5,7 +5,8 @@ SELECT version, batch_id,
        (sum(count(*) FILTER (is_new)) OVER (ORDER BY version))::BIGINT AS total_rows
 FROM (
     SELECT version, batch_id,
-           version = min(version) OVER (PARTITION BY user_id, product_id, action, window_start) AS is_new
+           version = min(version) OVER (PARTITION BY user_id, product_id, action, window_start)
+               AS is_new
     FROM count_versions
     UNION ALL
     SELECT 0, NULL, NULL

@@ -13,10 +13,12 @@ FROM (
            payload ->> '$.action' AS action,
            payload ->> '$.channel' AS channel,
            payload ->> '$.event_timestamp' AS event_time_text,
-           regexp_extract(event_time_text,
-                          '^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|\+?(-?\d\d:\d\d))?$',
-                          ['clock', 'zone']) AS time_parts,
+           regexp_extract(
+               event_time_text,
+               '^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|\+?(-?\d\d:\d\d))?$',
+               ['clock', 'zone']) AS time_parts,
            try_cast(time_parts['clock'] AS TIMESTAMP)
-               - coalesce(nullif(time_parts['zone'], '') || ':00', '0:00:00')::INTERVAL AS event_timestamp
+               - coalesce(nullif(time_parts['zone'], '') || ':00', '0:00:00')::INTERVAL
+               AS event_timestamp
     FROM payloads
 )

@@ -6,8 +6,9 @@ WITH daily AS (
     GROUP BY ALL
 )
 SELECT day,
-       (row_number() OVER (PARTITION BY day
-                           ORDER BY viewers - previous_viewers DESC, product_id DESC))::INTEGER AS place,
+       (row_number() OVER (
+           PARTITION BY day ORDER BY viewers - previous_viewers DESC, product_id DESC
+       ))::INTEGER AS place,
        product_id, product_name, viewers, previous_viewers
 FROM (
     SELECT today.*, coalesce(earlier.viewers, 0) AS previous_viewers

@@ -7,7 +7,8 @@ FROM (
         SELECT user_id, event_timestamp, count(*) AS events,
                count(*) FILTER (action = 'purchase') AS bought,
                event_timestamp - INTERVAL 30 MINUTES
-                   > lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS opens
+                   > lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp)
+                   AS opens
         FROM archived_events
         GROUP BY user_id, event_timestamp
     )

@@ -19,7 +19,7 @@ from clickweir.schemas import (
 )
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import CLOCK, fewer_copies, with_lateness_limit, without_repeats
-from clickweir.streaming.sinks import cached, in_few_files, into, to_files
+from clickweir.streaming.sinks import cached, into, to_files
 from clickweir.tables.log import Batch, joint_span
 from clickweir.tables.maintenance import discard_until
 from clickweir.tables.versioned import VersionedTable
@@ -39,8 +39,8 @@ def view_purchase_pairs(
     events = with_lateness_limit(fewer_copies(complete_events(decode(messages))), limit)
 
     def side(action: str, name: str) -> DataFrame:
-        unique = without_repeats(events.where(F.col("action") == action))
-        return unique.withColumnsRenamed({"event_timestamp": f"{name}_time", CLOCK: f"{name}_clock"})
+        names = {"event_timestamp": f"{name}_time", CLOCK: f"{name}_clock"}
+        return without_repeats(events.where(F.col("action") == action)).withColumnsRenamed(names)
 
     viewed, bought = F.col("view_time"), F.col("purchase_time")
     reach = F.sequence(period_no(bought - wait, JOIN_PERIOD), period_no(bought, JOIN_PERIOD))
@@ -88,7 +88,7 @@ def alert_abandoned_carts(
     def decide(events: DataFrame, batch: Batch) -> None:
         arrived = time_span(events, "event_timestamp")
         orders = events.where(F.col("action").isin(ADD_TO_CART, PURCHASE))
-        in_few_files(undecided.append)(orders, batch)
+        undecided.append(orders.distinct(), batch)
         waiting = joint_span(undecided.log.head().folders)
         if not arrived or not waiting:
             return

@@ -16,7 +16,8 @@ from tests.support import START, arrow_table, at, click
 
 USERS = [7] * 6 + [1, 2, 3, 4, 5, 18, 18, 0, -3, 2**31 - 1, None]
 PRODUCTS = [44] * 6 + [*range(1, 13), -5, 999, None]
-ACTIONS = ["view"] * 8 + ["add_to_cart", "purchase"] * 4 + ["View", " view", "a/b", "", "other", None]
+ACTIONS = ["view"] * 8 + ["add_to_cart", "purchase"] * 4
+ACTIONS += ["View", " view", "a/b", "", "other", None]
 NUDGES = [timedelta(microseconds=n) for n in (0, 0, 0, 0, 1, -1, 999, 1001)]
 ANCIENT = [datetime(1970, 1, 1), datetime(1970, 1, 1, 0, 7), datetime(1969, 12, 31, 23, 53, 1)]
 
@@ -138,7 +139,7 @@ def _checkpoint_files(random: Random) -> list[tuple]:
         for batch in (0, 1, 2, 8, 9, 10, 11):
             header = {"batchWatermarkMs": batch * 1000, "batchTimestampMs": 1743379200000 + batch}
             listed = random.sample(range(5), random.randrange(4))
-            offsets = {str(partition): 4090 + batch**2 * random.randrange(900) for partition in listed}
+            offsets = {str(number): 4090 + batch**2 * random.randrange(900) for number in listed}
             text = f"v1\n{json.dumps(header)}\n{json.dumps({TOPIC: offsets, 'gone': {'0': batch}})}"
             damaged = ["", text[:-3], text + "\n", text.replace("v1", "v2")]
             files[f"checkpoints/{name}/offsets/{batch}"] = random.choice([text] * 12 + damaged)

@@ -77,7 +77,9 @@ def assert_none(db: duckdb.DuckDBPyConnection, query: str) -> None:
 
 def assert_same(db: duckdb.DuckDBPyConnection, actual: str, expected: str) -> None:
     """Both queries give the same rows in any order, with fractions equal to nine digits."""
-    found, wanted = (db.sql(f"FROM ({query}) ORDER BY ALL").fetchall() for query in (actual, expected))
+    found, wanted = (
+        db.sql(f"FROM ({query}) ORDER BY ALL").fetchall() for query in (actual, expected)
+    )
     for row, wanted_row in zip(found, wanted):
         assert len(row) == len(wanted_row) and all(map(_agree, row, wanted_row)), (row, wanted_row)
     assert len(found) == len(wanted)

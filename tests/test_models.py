@@ -16,17 +16,19 @@ def carts(events: str) -> str:
         SELECT user_id, product_id, event_timestamp AS cart_time, EXISTS (
             FROM {events} p
             WHERE p.action = 'purchase' AND p.user_id = c.user_id AND p.product_id = c.product_id
-              AND p.event_timestamp - c.event_timestamp BETWEEN INTERVAL 0 DAYS AND INTERVAL 30 MINUTES
+              AND p.event_timestamp - c.event_timestamp
+                  BETWEEN INTERVAL 0 DAYS AND INTERVAL 30 MINUTES
         ) AS purchased
         FROM {events} c WHERE action = 'add_to_cart'"""
 
 
 def area_under_roc(db, scored: str) -> float:
     ranked = f"""
-        SELECT purchased, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS place
+        SELECT purchased,
+               rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS place
         FROM {scored}"""
-    figures = "count(*) FILTER (purchased), count(*) FILTER (NOT purchased), sum(place) FILTER (purchased)"
-    [(bought, left, places)] = db.sql(f"SELECT {figures} FROM ({ranked})").fetchall()
+    outcomes = f"SELECT count(*), sum(place) FROM ({ranked}) GROUP BY purchased ORDER BY purchased"
+    (left, _), (bought, places) = db.sql(outcomes).fetchall()
     return (places - bought * (bought + 1) / 2) / (bought * left)
 
 
@@ -62,22 +64,25 @@ def test_streamed_cart_scores_rank_well(db):
 def test_each_user_gets_ten_untouched_products_best_first(db):
     places = f"""
         SELECT user_id, unnest(generate_series(1, least(10, products - touched))) FROM (
-            SELECT user_id, count(*) AS touched, (SELECT count(DISTINCT product_id) FROM ({TOUCHED})) AS products
+            SELECT user_id, count(*) AS touched,
+                   (SELECT count(DISTINCT product_id) FROM ({TOUCHED})) AS products
             FROM ({TOUCHED}) GROUP BY user_id)"""
     assert_same(db, "SELECT user_id, place FROM result", places)
     assert_none(db, f"FROM result SEMI JOIN ({TOUCHED}) USING (user_id, product_id)")
     assert_none(db, f"FROM result ANTI JOIN ({TOUCHED}) USING (product_id)")
     assert_none(db, "SELECT user_id, product_id FROM result GROUP BY ALL HAVING count(*) > 1")
-    assert_none(db, "FROM result QUALIFY score > lag(score) OVER (PARTITION BY user_id ORDER BY place)")
+    rises = "score > lag(score) OVER (PARTITION BY user_id ORDER BY place)"
+    assert_none(db, f"FROM result QUALIFY {rises}")
 
 
 @on_large_tables
 @for_plan("product_recommendations")
 def test_recommendations_beat_the_most_popular_products(db):
-    by_popularity = f"SELECT product_id FROM ({TOUCHED}) GROUP BY ALL ORDER BY count(*) DESC, product_id"
+    by_popularity = f"SELECT product_id FROM ({TOUCHED}) GROUP BY 1 ORDER BY count(*) DESC, 1"
     popular = [product for (product,) in db.sql(by_popularity).fetchall()]
     baseline = set()
-    for user, touched in db.sql(f"SELECT user_id, list(product_id) FROM ({TOUCHED}) GROUP BY ALL").fetchall():
+    histories = f"SELECT user_id, list(product_id) FROM ({TOUCHED}) GROUP BY ALL"
+    for user, touched in db.sql(histories).fetchall():
         known = set(touched)
         untouched = [product for product in popular[: len(known) + 10] if product not in known]
         baseline |= {(user, product) for product in untouched[:10]}
@@ -106,7 +111,8 @@ def test_segments_are_tight(db):
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
-    assert ((points - means[segments]) ** 2).sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segments]) ** 2).sum() <= 0.25 * spread
 
 
 @for_plan("traffic_forecast")
@@ -115,7 +121,8 @@ def test_every_hour_of_the_week_is_forecast(db):
         SELECT hours.*, count(user_id)
         FROM (SELECT unnest(['view', 'add_to_cart', 'purchase']) AS action, range AS hour
               FROM range({HELD_OUT}, {HELD_OUT} + INTERVAL 7 DAYS, INTERVAL 1 HOUR)) hours
-        LEFT JOIN archived_events e ON e.action = hours.action AND date_trunc('hour', event_timestamp) = hour
+        LEFT JOIN archived_events e
+               ON e.action = hours.action AND date_trunc('hour', event_timestamp) = hour
         GROUP BY ALL"""
     assert_same(db, "SELECT * EXCLUDE (forecast) FROM result", actual)
     assert_none(db, "FROM result WHERE NOT coalesce(isfinite(forecast) AND forecast >= 0, false)")

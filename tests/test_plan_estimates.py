@@ -35,7 +35,8 @@ def test_reach_per_week_and_overall(db):
 @for_plan("arrival_delay_quantiles")
 def test_delay_percentiles_have_the_right_rank(db):
     delays = """
-        SELECT received_at::DATE AS day, (epoch_us(received_at) - epoch_us(event_timestamp)) / 1e6 AS delay
+        SELECT received_at::DATE AS day,
+               (epoch_us(received_at) - epoch_us(event_timestamp)) / 1e6 AS delay
         FROM (SELECT DISTINCT * FROM event_log WHERE event_timestamp IS NOT NULL)"""
     sizes = f"SELECT day, unnest([50, 90, 95, 99]), count(*) FROM ({delays}) GROUP BY day"
     assert_same(db, "SELECT day, percentile, records FROM result", sizes)
@@ -51,7 +52,8 @@ def test_heavy_hitters_are_complete_and_nearly_exact(db):
     compared = """
         SELECT * FROM (
             SELECT dimension, id, count(*) AS n, sum(n) OVER (PARTITION BY dimension) AS total
-            FROM (SELECT unnest(['user', 'product']) AS dimension, unnest([user_id, product_id]) AS id
+            FROM (SELECT unnest(['user', 'product']) AS dimension,
+                         unnest([user_id, product_id]) AS id
                   FROM event_log)
             WHERE id IS NOT NULL GROUP BY dimension, id
         ) FULL JOIN result USING (dimension, id)"""
@@ -82,15 +84,17 @@ def test_similar_audiences_are_found_and_measured(db):
 @for_plan("product_navigation_rank")
 def test_navigation_rank_is_where_a_walker_ends_up(db):
     arrivals = """
-        SELECT product_id, coalesce((SELECT sum(moves) FROM product_moves WHERE destination = v.product_id), 0)
-        FROM (SELECT DISTINCT product_id FROM archived_events WHERE action = 'view') v"""
+        SELECT viewed, coalesce(sum(moves), 0)
+        FROM (SELECT DISTINCT product_id AS viewed FROM archived_events WHERE action = 'view')
+        LEFT JOIN product_moves ON destination = viewed GROUP BY viewed"""
     assert_same(db, "SELECT product_id, moves_in FROM result", arrivals)
     result = db.sql("FROM result ORDER BY product_id").fetchnumpy()
     moves = db.sql("FROM product_moves").fetchnumpy()
     products = result["product_id"]
     if not len(products):
         return
-    source, target = (np.searchsorted(products, moves[end]) for end in ("product_id", "destination"))
+    source = np.searchsorted(products, moves["product_id"])
+    target = np.searchsorted(products, moves["destination"])
     chance = moves["moves"] / np.bincount(source, moves["moves"], len(products))[source]
     shares = np.full(len(products), 1 / len(products))
     for _ in range(300):
@@ -112,7 +116,8 @@ def test_purchase_chances_solve_their_equations(db):
         QUALIFY action = 'view'""").fetchnumpy()
     result = db.sql("FROM result ORDER BY product_id").fetchnumpy()
     products = result["product_id"]
-    page, following = (np.searchsorted(products, views[end]) for end in ("product_id", "next_product"))
+    page = np.searchsorted(products, views["product_id"])
+    following = np.searchsorted(products, views["next_product"])
     bought, browsed = views["outcome"] == "purchase", views["outcome"] == "view"
     chances = np.zeros(len(products))
     for _ in range(1000):

@@ -19,7 +19,8 @@ def assert_strict_json(db, column: str) -> None:
 
 @for_plan("publish_events")
 def test_published_messages_decode_to_the_archive(db):
-    assert_same(db, f"SELECT record_id, {EVENT} FROM result", f"SELECT record_id, {EVENT} FROM event_log")
+    columns = f"record_id, {EVENT}"
+    assert_same(db, f"SELECT {columns} FROM result", f"SELECT {columns} FROM event_log")
     assert_strict_json(db, "msg_value")
     assert value(db, "SELECT count(DISTINCT msg_key) = count(DISTINCT record_id) FROM result")
     for topic, key in db.sql("SELECT topic, msg_key FROM result").fetchall():
@@ -48,8 +49,8 @@ def test_history_has_one_version_per_batch(db):
                sum(added) OVER (ORDER BY batch_no)
         FROM decoded GROUP BY batch_no"""
     assert_same(db, "SELECT * EXCLUDE (committed_at) FROM result", expected)
-    times = [time for (time,) in db.sql("SELECT committed_at FROM result ORDER BY version").fetchall()]
-    assert None not in times and times == sorted(times)
+    times = db.sql("SELECT committed_at FROM result ORDER BY version").fetchall()
+    assert (None,) not in times and times == sorted(times)
 
 
 @for_plan("event_table_compaction")
@@ -93,7 +94,8 @@ def test_clustered_files_are_even_and_narrow(db):
     if rows < 10_000:
         return
     assert files >= 16
-    assert value(db, "SELECT max(n) FROM (SELECT count(*) n FROM result GROUP BY file_no)") <= 2 * rows / files
+    largest = value(db, "SELECT max(n) FROM (SELECT count(*) n FROM result GROUP BY file_no)")
+    assert largest <= 2 * rows / files
     for column in ("user_id", "product_id"):
         covering = f"""
             SELECT count(*) / count(DISTINCT id)
@@ -106,7 +108,7 @@ def test_clustered_files_are_even_and_narrow(db):
 @for_plan("expire_old_versions")
 def test_only_the_files_of_the_compacted_version_are_kept(db):
     newest = "added_in = (SELECT max(added_in) FROM result)"
-    assert_none(db, f"FROM result WHERE status <> CASE WHEN {newest} THEN 'kept' ELSE 'removed' END")
+    assert_none(db, f"FROM result WHERE status <> if({newest}, 'kept', 'removed')")
     merges = "SELECT count(DISTINCT batch_id) + sign(count(*)) FROM count_updates"
     assert_same(db, "SELECT count(DISTINCT added_in) FROM result WHERE status = 'removed'", merges)
     for (file,) in db.sql("SELECT file FROM result").fetchall():

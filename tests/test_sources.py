@@ -22,7 +22,8 @@ LOGIN = {kafka.USERNAME_VARIABLE: "someone", kafka.PASSWORD_VARIABLE: 'not"real'
 def test_a_kafka_login_comes_from_the_environment_and_stays_out_of_logs():
     topic = kafka.KafkaTopic.from_environment("broker.invalid:9092", environment=LOGIN)
     options = topic.reader_options(group="counts", batch_size=500)
-    assert options.pop("kafka.sasl.jaas.config").endswith('username="someone" password="not\\"real";')
+    login = options.pop("kafka.sasl.jaas.config")
+    assert login.endswith('username="someone" password="not\\"real";')
     assert options == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "kafka.security.protocol": "SASL_SSL",
@@ -55,7 +56,8 @@ def test_kafka_records_become_messages_and_back(spark):
 
 def test_generated_traffic_has_the_promised_shape(spark):
     messages = generate_messages(spark, 20_000, START)
-    assert messages.dtypes == generate_stream(spark).dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
+    stored = frame(spark, [], MESSAGE_SCHEMA)
+    assert messages.dtypes == generate_stream(spark).dtypes == stored.dtypes
     events = decode(messages).withColumn("delay", F.col("broker_ts") - F.col("event_timestamp"))
     rows = events.collect()
     assert {row.user_id for row in rows} == {row.product_id for row in rows} == set(range(1, 101))

@@ -127,7 +127,8 @@ def test_a_view_finds_its_purchase_whichever_arrives_first(spark, topic, output)
     job = purchases.join_views_to_purchases(spark, output)
     topic.send(view(0), purchase(8, user=3))
     topic.run(job)
-    topic.send(view(0), view(7, user=3), purchase(30), click(2, 10, "purchase", at(30) + MICROSECOND))
+    just_too_late = click(2, 10, "purchase", at(30) + MICROSECOND)
+    topic.send(view(0), view(7, user=3), purchase(30), just_too_late)
     topic.run(job)
     assert bag(job.result()) == bag([(2, 10, at(0), at(30)), (3, 10, at(7), at(8))])
 
@@ -219,8 +220,8 @@ def test_outputs_agree_again_after_a_stop_between_two_writes(spark, topic, outpu
     job = feeds.fan_out(spark, output)
     assert {row.sink for row in job.result().collect()} == {"events"}
     topic.run(job)
-    complete = [(sink, action, 1) for sink in ("events", "counts") for action in ("VIEW", "PURCHASE")]
-    assert bag(job.result()) == bag([*complete, ("purchases", "PURCHASE", 1)])
+    both = [(sink, action, 1) for sink in ("events", "counts") for action in ("VIEW", "PURCHASE")]
+    assert bag(job.result()) == bag([*both, ("purchases", "PURCHASE", 1)])
 
 
 def test_a_message_is_either_accepted_or_kept_with_its_bytes(spark, topic, output):

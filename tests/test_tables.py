@@ -80,7 +80,7 @@ def test_a_batch_is_taken_once_from_each_writer(spark, numbers):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, numbers):
     numbers.append(spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises((PySparkException, Py4JJavaError)):
         numbers.swap(numbers.log.head().folders, failing)
     assert (numbers.version, ids(numbers.read())) == (0, [0, 1, 2])
@@ -107,9 +107,10 @@ def test_new_columns_need_consent_and_rewrite_nothing(spark, numbers, output):
 
 
 def test_a_merge_changes_only_the_count_of_a_stored_key(spark, results):
-    results.merge(counts(spark, count_row(2, 0, 5, None), count_row(None, 0, 5), count_row(3, 0, 1)))
-    results.merge(counts(spark, count_row(2, 0, 4, "New"), count_row(None, 0, 6), count_row(4, 0, 1)))
-    expected = [count_row(2, 0, 4, None), count_row(None, 0, 6), count_row(3, 0, 1), count_row(4, 0, 1)]
+    untouched, new = count_row(3, 0, 1), count_row(4, 0, 1)
+    results.merge(counts(spark, count_row(2, 0, 5, None), count_row(None, 0, 5), untouched))
+    results.merge(counts(spark, count_row(2, 0, 4, "Renamed"), count_row(None, 0, 6), new))
+    expected = [count_row(2, 0, 4, None), count_row(None, 0, 6), untouched, new]
     assert bag(results.read()) == bag(expected)
 
 
