@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.functions.names import numbered_name
 from clickweir.operators.lookup import with_product_names
 from clickweir.schemas import count_schema
 from clickweir.tables.results import one_row_per_key
@@ -15,13 +16,12 @@ def build_product_table(products: DataFrame, events: DataFrame, location: str) -
     A product without a name in the catalogue is called by its number, such as 'Product 44'.
     """
     seen = events.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    default_name = F.concat(F.lit("Product "), F.col("product_id"))
     named = (
         products.withColumn("listed", F.lit(True))
         .join(seen, "product_id", "full")
         .select(
             "product_id",
-            F.coalesce("product_name", default_name).alias("product_name"),
+            F.coalesce("product_name", numbered_name()).alias("product_name"),
             F.col("listed").isNotNull().alias("listed"),
         )
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.payload import encode_event, name_based_uuid
+from clickweir.functions.names import name_based_uuid
+from clickweir.functions.payload import encode_event
 from clickweir.schemas import TOPIC
 from clickweir.sources.kafka import KafkaTopic, as_records
 

@@ -85,6 +85,8 @@ def generate(spark: SparkSession, options: Namespace) -> None:
     """Send made-up clicks, without end or as a fixed number of messages."""
     shape = {"users": options.users, "products": options.product_count, "seed": options.seed}
     rate = options.per_second
+    if options.products:
+        generator.generate_products(spark, options.product_count).write.parquet(options.products)
     if options.checkpoint:
         traffic = generator.generate_stream(spark, rate, **shape)
         schedule = Schedule(options.checkpoint, generator.SEND_INTERVAL)
@@ -129,6 +131,7 @@ def add_commands(commands) -> None:
     amount = parser.add_mutually_exclusive_group(required=True)
     amount.add_argument("--messages", type=int, help="send this many at once and stop")
     amount.add_argument("--checkpoint", help="send without end, saving progress in this folder")
+    parser.add_argument("--products", help="a new folder for a catalogue of the made-up products")
     parser.add_argument("--per-second", type=int, default=generator.MESSAGES_PER_SECOND)
     parser.add_argument("--users", type=int, default=generator.USERS)
     parser.add_argument("--product-count", type=int, default=generator.PRODUCTS)

@@ -1 +1 @@
-"""Column expressions: message payloads and clock arithmetic."""
+"""Column expressions: message payloads, clock arithmetic and generated names."""

@@ -62,9 +62,3 @@ def parse_event_time(text: Column) -> Column:
 def encode_event() -> Column:
     """The event columns of a row as strict JSON. Null fields are left out."""
     return F.to_json(F.struct(*EVENT_COLUMNS), {"timestampNTZFormat": TIME_FORMAT})
-
-
-def name_based_uuid(*parts: Column | str) -> Column:
-    """A version 3 UUID of `parts`, so that a retried task sends the same keys again."""
-    digest = F.md5(F.concat_ws("/", *parts))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")

@@ -40,7 +40,10 @@ def segment_users(
     if not users:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*map(F.log1p, MEASURES))))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    # Spark's default, the block solver, can fail when there are fewer points than segments.
+    kmeans = KMeans(
+        k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="segment"
+    )
     model = kmeans.fit(points)
     centres = [
         {"segment": segment, **dict(zip(MEASURES, centre.tolist()))}

@@ -34,8 +34,12 @@ def solve_fixed_point(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     spark = terms.sparkSession
     links, size = materialize_measuring(_links(terms), F.count("*"))
     width = min(shuffle_width(spark), max(1, math.ceil(size / MIN_LINKS_PER_TASK)))
-    # Every step has the same shape and size, so planning again between steps only costs time.
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(width)}
+    # The steps are alike and filter nothing, so planning them more cleverly only costs time.
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.shuffle.partitions": str(width),
+    }
     with overridden(spark, settings):
         return _converge(links, tolerance)
 

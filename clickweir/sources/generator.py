@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import time_literal
-from clickweir.functions.payload import encode_event, name_based_uuid
+from clickweir.functions.names import name_based_uuid, numbered_name
+from clickweir.functions.payload import encode_event
 from clickweir.schemas import ACTIONS, TOPIC
 from clickweir.session import use_utc
 
@@ -44,6 +45,12 @@ def generate_stream(
     return _click_messages(ticks, F.col("value"), sent_at, **shape)
 
 
+def generate_products(spark: SparkSession, products: int = PRODUCTS) -> DataFrame:
+    """The catalogue that goes with generated traffic."""
+    ids = spark.range(1, products + 1).toDF("product_id")
+    return ids.withColumn("product_name", numbered_name())
+
+
 def _click_messages(
     ticks: DataFrame,
     number: Column,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clickweir.events import clocked_events, customer_events, decode, timed_events
 from clickweir.files import Location, OwnFolder
 from clickweir.functions.clock import time_literal
-from clickweir.functions.payload import encode_event, name_based_uuid
+from clickweir.functions.names import name_based_uuid
+from clickweir.functions.payload import encode_event
 from clickweir.operators.lookup import join_lookup, with_product_names
 from clickweir.schemas import (
     ACTIONS,

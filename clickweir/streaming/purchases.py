@@ -24,17 +24,21 @@ from clickweir.tables.log import Batch, joint_span
 from clickweir.tables.maintenance import discard_until
 from clickweir.tables.versioned import VersionedTable
 
-JOIN_PERIOD = timedelta(minutes=5)
+JOIN_SALTS = 8
 
 
 def view_purchase_pairs(
-    messages: DataFrame, wait: timedelta = PURCHASE_WAIT, limit: timedelta = LATENESS_LIMIT
+    messages: DataFrame,
+    wait: timedelta = PURCHASE_WAIT,
+    limit: timedelta = LATENESS_LIMIT,
+    salts: int = JOIN_SALTS,
 ) -> DataFrame:
     """Join views to the same user's purchases of the product within `wait`, stream to stream.
 
-    The join key includes the period of the view, and a purchase is offered to each period that
-    it can reach. That spreads a busy user and product over tasks, and a row is compared with
-    little more than its true partners. The range on the clocks lets Spark forget both sides.
+    The join key includes a period and a salt taken from the view's time, and a purchase is offered
+    to every salt of the two periods that it can reach. That spreads a busy user and product over
+    tasks, and rows far apart are never compared. The range on the clocks lets Spark forget both
+    sides. `salts` must not change between runs from one checkpoint.
     """
     events = with_lateness_limit(fewer_copies(complete_events(decode(messages))), limit)
 
@@ -43,11 +47,18 @@ def view_purchase_pairs(
         return without_repeats(events.where(F.col("action") == action)).withColumnsRenamed(names)
 
     viewed, bought = F.col("view_time"), F.col("purchase_time")
-    reach = F.sequence(period_no(bought - wait, JOIN_PERIOD), period_no(bought, JOIN_PERIOD))
-    views = side(VIEW, "view").withColumn("period", period_no(viewed, JOIN_PERIOD))
-    purchases = side(PURCHASE, "purchase").withColumn("period", F.explode(reach))
+    views = side(VIEW, "view").withColumns(
+        {"period": period_no(viewed, wait), "salt": F.pmod(F.hash(viewed), F.lit(salts))}
+    )
+    period = period_no(bought, wait)
+    purchases = (
+        side(PURCHASE, "purchase")
+        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    key = ("user_id", "product_id", "period", "salt")
     matches = [
-        *[F.col(f"v.{name}") == F.col(f"p.{name}") for name in ("user_id", "product_id", "period")],
+        *[F.col(f"v.{name}") == F.col(f"p.{name}") for name in key],
         F.col("purchase_clock") >= F.col("view_clock"),
         F.col("purchase_clock") <= F.col("view_clock") + wait,
         bought.between(viewed, viewed + wait),

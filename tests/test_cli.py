@@ -24,12 +24,12 @@ def test_generate_count_query_and_maintain(spark, tmp_path, capsys):
 
     topic, table, progress = tmp_path / "topic", tmp_path / "counts", tmp_path / "progress"
     places = ["--source", topic, "--table", table, "--checkpoint", tmp_path / "checkpoint"]
-    places += ["--products", given_tables("sf0.001") / "products.parquet", "--progress", progress]
-    run("generate", "--target", topic, "--messages", 777)
+    places += ["--products", tmp_path / "products", "--progress", progress]
+    run("generate", "--target", topic, "--messages", 777, "--products", tmp_path / "products")
     run("count", *places, "--trigger", "available_now", "--state-partitions", 2)
     run("compact", table)
 
-    total = "SELECT sum(count) FROM counts"
+    total = "SELECT sum(count) FROM counts WHERE product_name = 'Product ' || product_id"
     assert "777" in run("sql", total, "--table", f"counts={table}@0")
     assert "compact" in run("history", table)
     assert "777" in run("progress", progress)

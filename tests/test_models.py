@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from tests.support import assert_none, assert_same, for_plan, value
+from clickweir.models.segments import segment_users
+from clickweir.schemas import event_schema
+from tests.support import assert_none, assert_same, at, for_plan, frame, value
 
 HELD_OUT = "TIMESTAMP '2025-03-24'"
 TOUCHED = f"SELECT DISTINCT user_id, product_id FROM archived_events WHERE day < {HELD_OUT}"
@@ -102,6 +104,14 @@ def test_every_user_has_a_profile_and_a_segment(db):
     assert_none(db, "FROM result WHERE segment IS NULL OR segment NOT BETWEEN 0 AND 4")
 
 
+@pytest.mark.parametrize("users", [1, 2])
+def test_fewer_users_than_segments_get_one_each(spark, output, users):
+    views = [(user + 2, 10, "view", at(n)) for user in range(users) for n in range(user + 1)]
+    segmented = segment_users(frame(spark, views, event_schema("bigint")), output)
+    assert sorted(row.segment for row in segmented.collect()) == list(range(users))
+    assert spark.read.parquet(output).count() == users
+
+
 @on_large_tables
 @for_plan("user_segments")
 def test_segments_are_tight(db):
