@@ -119,9 +119,9 @@ def test_purchase_chances_solve_their_equations(db):
     page = np.searchsorted(products, views["product_id"])
     following = np.searchsorted(products, views["next_product"])
     bought, browsed = views["outcome"] == "purchase", views["outcome"] == "view"
-    chances = np.zeros(len(products))
-    for _ in range(1000):
+    earlier, chances = None, np.zeros(len(products))
+    while not np.array_equal(earlier, chances):
         worth = bought + browsed * chances[following * browsed]
-        chances = np.bincount(page, worth, len(products)) / result["views"]
+        earlier, chances = chances, np.bincount(page, worth, len(products)) / result["views"]
     np.testing.assert_allclose(result["probability"], chances, rtol=0, atol=1e-9)
     assert not result["probability"][chances == 0].any()
