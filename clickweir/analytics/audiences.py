@@ -58,8 +58,10 @@ def similar_products(
         audience = audiences.toDF(f"product_{side}", f"viewers_{side}", f"sketch_{side}")
         pairs = join_lookup(pairs, audience, [f"product_{side}"], "inner")
 
+    # Both estimates come from the same sample of users, so its error cancels in their ratio.
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    similarity = both / F.greatest(F.col("viewers_a") + F.col("viewers_b") - both, both)
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS + 2))
+    similarity = both / either
     return pairs.select(
         "product_a", "product_b", "viewers_a", "viewers_b", similarity.alias("approx_similarity")
     ).where(F.col("approx_similarity") >= min_similarity - ESTIMATE_MARGIN)

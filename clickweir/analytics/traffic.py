@@ -10,6 +10,7 @@ from clickweir.workspace import materialize_measuring
 
 BASELINE_WINDOWS = 36
 HEAVY_SHARE = 0.01
+SKETCH_GROUPS = 512
 
 
 def anomaly_scores(events: DataFrame, baseline_windows: int = BASELINE_WINDOWS) -> DataFrame:
@@ -54,20 +55,34 @@ def anomaly_scores(events: DataFrame, baseline_windows: int = BASELINE_WINDOWS)
 def heavy_hitters(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The users and products that hold `share` or more of all rows, from one pass.
 
-    Each task keeps a frequent-items sketch of fixed size, and only sketches are shuffled. They
-    track so many ids that an estimate is off by less than a twentieth of the threshold.
+    Each task keeps a frequent-items sketch of fixed size, and only sketches are shuffled. They are
+    merged in groups first, so that no task receives one from every other. They track so many ids
+    that an estimate is off by less than a twentieth of the threshold.
     """
-    reported, tracked = F.lit(int(2 / share)), F.lit(int(100 / share))
+    dimensions = {"user": "user_id", "product": "product_id"}
+    reported, tracked = int(2 / share), int(50 / share)
+    # Spark cannot combine no sketches at all, so one row without ids is always there.
+    blank = events.sparkSession.sql("SELECT NULL, NULL")
+    sketches = [
+        F.expr(f"struct(approx_top_k_accumulate({ids}, {tracked}) AS sketch, count({ids}) AS rows)")
+        for ids in dimensions.values()
+    ]
     summaries = [
         F.struct(
-            F.lit(dimension).alias("dimension"),
-            F.call_function("approx_top_k", F.col(column), reported, tracked).alias("top"),
-            F.count(column).alias("total_rows"),
+            F.lit(name).alias("dimension"),
+            F.expr(
+                f"approx_top_k_estimate(approx_top_k_combine({name}.sketch, {tracked}), {reported})"
+            ).alias("top"),
+            F.sum(f"{name}.rows").alias("total_rows"),
         )
-        for dimension, column in (("user", "user_id"), ("product", "product_id"))
+        for name in dimensions
     ]
     return (
-        events.agg(F.array(*summaries).alias("summaries"))
+        events.select(*dimensions.values())
+        .union(blank)
+        .groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(*[sketch.alias(name) for name, sketch in zip(dimensions, sketches)])
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("dimension", F.inline("top").alias("id", "approx_rows"), "total_rows")
         .where(F.col("id").isNotNull())

@@ -13,7 +13,7 @@ CANDIDATE_LIMIT_MINUTES = (5, 10, 30, 60)
 PERCENTILES = (50, 90, 95, 99)
 
 # A percentile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 
 def daily_quality(archive: DataFrame, products: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from clickweir.workspace import materialize_measuring
 # Whose past carts are looked at, and after how many carts that past is given half its weight.
 HALF_TRUST_CARTS = {"user_id": 5, "product_id": 20}
 
+# Carts that agree to this precision are fitted as one weighted example, which bounds their number.
+FEATURE_DECIMALS = 3
+
 
 @dataclass(frozen=True)
 class PurchaseModel:
@@ -44,14 +47,19 @@ class PurchaseModel:
         histories = _read_histories(spark, location)
 
         # A cart is left out of its own histories, or they would give its label away.
-        features = array_to_vector(F.array(_leanings(own_carts=1, own_surplus=label - rate)))
-        examples = _with_histories(carts, histories).select(
-            label.alias("label"), features.alias("features")
-        )
+        leanings = _leanings(own_carts=1, own_surplus=label - rate)
+        features = F.array([F.round(leaning, FEATURE_DECIMALS) for leaning in leanings])
         # One average cart of each outcome keeps the fit defined however few real ones there are.
-        average = array_to_vector(F.lit([0.0] * len(HALF_TRUST_CARTS)))
-        anchors = spark.range(2, numPartitions=1).select(F.col("id").cast("double"), average)
-        classifier = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples.union(anchors))
+        average = F.lit([0.0] * len(HALF_TRUST_CARTS))
+        examples = (
+            _with_histories(carts, histories)
+            .select(label.alias("label"), features.alias("features"))
+            .union(spark.range(2, numPartitions=1).select("id", average))
+            .groupBy("label", "features")
+            .count()
+            .withColumn("features", array_to_vector("features"))
+        )
+        classifier = LogisticRegression(regParam=1e-3, tol=1e-5, weightCol="count").fit(examples)
         classifier.save(f"{location}/classifier")
         return cls(classifier, histories)
 

@@ -13,7 +13,7 @@ FILE_NO = "file_no"
 MIN_FILES = 16
 
 _CUTS_PER_BAND = 4
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ERROR = 1e-4
 
 
 def cluster(
@@ -63,11 +63,11 @@ def _band(rows: DataFrame, column: str, bands: int) -> Column:
     """Number the bands of `column` from 0. Nulls, and each very common value, get their own."""
     cuts = bands * _CUTS_PER_BAND
     shares = [cut / cuts for cut in range(1, cuts)]
-    quantiles = rows.agg(F.percentile_approx(column, shares, _QUANTILE_ACCURACY)).first()[0] or []
+    quantiles = [_as_id(value) for value in rows.approxQuantile(column, shares, _QUANTILE_ERROR)]
     starts = set(quantiles[_CUTS_PER_BAND - 1 :: _CUTS_PER_BAND])
     for value, hits in Counter(quantiles).items():
         if hits >= _CUTS_PER_BAND:
-            starts |= {value, min(value + 1, 2**63 - 1)}
+            starts |= {value, _as_id(value + 1)}
 
     def search(ordered: list[int], passed: int) -> Column:
         if not ordered:
@@ -80,6 +80,10 @@ def _band(rows: DataFrame, column: str, bands: int) -> Column:
     return F.when(F.col(column).isNull(), 0).otherwise(search(sorted(starts), 1))
 
 
+def _as_id(value: float) -> int:
+    return min(int(value), 2**63 - 1)
+
+
 class ClusteredTable:
     """Reads what `cluster` wrote."""
 

@@ -52,14 +52,15 @@ def compact_recent(
     max_folders: int = MAX_RECENT_FOLDERS,
     settled_rows: int = SETTLED_FOLDER_ROWS,
 ) -> None:
-    """Fold the newest small folders into one, once there are `max_folders` of them.
+    """Fold the newest small folders into one, once they are many or hold many rows.
 
-    A stream calls this after every batch. The work does not grow with the table, because it
-    stops at the first folder that has reached `settled_rows`.
+    A stream calls this after every batch. The work grows neither with the table nor with the
+    traffic: it stops at the first folder that has reached `settled_rows`, and starts when there
+    are `max_folders` folders or twice `settled_rows` rows after it.
     """
     newest_first = reversed(table.log.head().folders)
     recent = list(takewhile(lambda folder: folder.rows < settled_rows, newest_first))
-    if len(recent) >= max_folders:
+    if len(recent) >= max_folders or sum(folder.rows for folder in recent) >= 2 * settled_rows:
         _rewrite(table, recent[::-1], TARGET_FILE_BYTES)
 
 

@@ -2,8 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_none, assert_same, for_plan, value
+from clickweir.analytics.audiences import similar_products
+from clickweir.analytics.traffic import heavy_hitters
+from clickweir.functions.clock import time_literal
+from tests.support import START, assert_none, assert_same, for_plan, value
 
 
 def assert_close_counts(db, estimates: str, exact: str) -> None:
@@ -62,6 +66,13 @@ def test_heavy_hitters_are_complete_and_nearly_exact(db):
     assert_none(db, f"{compared} WHERE total_rows <> total OR abs(approx_rows - n) > 0.001 * total")
 
 
+def test_heavy_hitters_stand_out_among_more_ids_than_a_sketch_holds(spark):
+    user = "CASE WHEN id % 1000 < 10 THEN -1 WHEN id % 1000 < 18 THEN -2 ELSE id END AS user_id"
+    events = spark.range(1_000_000).selectExpr(user, "nullif(id, 0) AS product_id")
+    [found] = heavy_hitters(events).collect()
+    assert found == ("user", -1, pytest.approx(10_000, abs=500), 1_000_000)
+
+
 @for_plan("similar_audiences_approx")
 def test_similar_audiences_are_found_and_measured(db):
     exact = """
@@ -81,6 +92,24 @@ def test_similar_audiences_are_found_and_measured(db):
     assert len(wanted & found.keys()) >= int(0.95 * len(wanted))
 
 
+def test_similarity_holds_for_audiences_larger_than_a_sketch(spark):
+    # Each product's viewers are a range of users that starts a little after the one before.
+    products, size, shift = 20, 30_000, 1_500
+    views = spark.range(products * size).selectExpr(
+        f"2 + id % {size} + {shift} * (id div {size}) AS user_id", f"id div {size} AS product_id"
+    )
+    events = views.withColumns({"action": F.lit("view"), "event_timestamp": time_literal(START)})
+    found = {row[:2]: row.approx_similarity for row in similar_products(events).collect()}
+    exact = {
+        (a, b): (size - shift * (b - a)) / (size + shift * (b - a))
+        for b in range(products)
+        for a in range(b)
+    }
+    assert found == pytest.approx({pair: exact[pair] for pair in found}, abs=0.03)
+    wanted = {pair for pair, similarity in exact.items() if similarity >= 0.2}
+    assert len(wanted & found.keys()) >= 0.95 * len(wanted)
+
+
 @for_plan("product_navigation_rank")
 def test_navigation_rank_is_where_a_walker_ends_up(db):
     arrivals = """
