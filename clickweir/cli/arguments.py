@@ -13,10 +13,23 @@ from clickweir.streaming.consumer import AVAILABLE_NOW, ONCE
 KAFKA_SCHEME = "kafka://"
 TOPIC_HELP = f"{KAFKA_SCHEME}SERVERS/TOPIC, or a folder of Parquet files that stands in for a topic"
 
+PLACES = {
+    "archive": "Parquet files of archived events",
+    "checkpoint": "the folder in which progress and state are saved",
+    "model": "the folder of the purchase model",
+    "output": "the folder to write to",
+    "products": "Parquet files of the catalogue",
+    "table": "the folder of the result table",
+}
 
-def add_command(commands, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-    """Add a command that is named and described by its function."""
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def add_command(commands, run: Command, *places: str) -> ArgumentParser:
+    """Add a command that is named and described by its function, and needs some of `PLACES`."""
     parser = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+    for place in places:
+        parser.add_argument(f"--{place}", required=True, help=PLACES[place])
     parser.set_defaults(command=run)
     return parser
 

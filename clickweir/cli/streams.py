@@ -1,4 +1,4 @@
-"""Commands that read from the topic or write to it."""
+"""Commands that read from the topic or write to it, and those that prepare for that."""
 
 from argparse import ArgumentParser, Namespace
 from contextlib import nullcontext
@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.batch import publishing
 from clickweir.cli.arguments import TOPIC_HELP, add_command, topic_or_folder, trigger
-from clickweir.events import clocked_events
+from clickweir.events import clocked_events, decode
+from clickweir.models.cart_purchase import PurchaseModel
 from clickweir.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS
 from clickweir.sources import generator
 from clickweir.sources.kafka import KafkaTopic
 from clickweir.sources.stored import of_topic, read_files, stream_files
-from clickweir.streaming import feeds, purchases, tallies, windows
+from clickweir.streaming import feeds, purchases, scoring, tallies, users, window_counts, windows
 from clickweir.streaming.consumer import DEPLOYED_INTERVAL, Consumer, Schedule
 from clickweir.streaming.database import Database, export_events
 from clickweir.streaming.monitoring import recording_progress
 from clickweir.streaming.sinks import CONSOLE
-from clickweir.streaming.window_counts import count_clicks, count_clicks_into_catalog
 
 # Consumers that need nothing but a place to write to.
 PLAIN_JOBS = {
@@ -40,6 +40,8 @@ PLAIN_JOBS = {
     "closed-windows": windows.append_closed_windows,
     "unique-users": windows.estimate_unique_users,
     "view-purchases": purchases.join_views_to_purchases,
+    "sessions": lambda spark, output: users.track_sessions(spark, output).after(decode),
+    "bursts": lambda spark, output: users.flag_bursts(spark, output).after(decode),
 }
 
 
@@ -47,9 +49,21 @@ def count(spark: SparkSession, options: Namespace) -> None:
     """Run the main job: keep ten-minute counts per user, product and action current."""
     products = _products(spark, options)
     if options.table:
-        _run(spark, count_clicks(products, options.table), options)
+        job = window_counts.count_clicks(products, options.table)
     else:
-        _run(spark, count_clicks_into_catalog(products, options.catalog_table), options)
+        job = window_counts.count_clicks_into_catalog(products, options.catalog_table)
+    _run(spark, job, options)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Fill a result table from the archive, in place of what it holds."""
+    window_counts.backfill(_archive(spark, options), _products(spark, options), options.table)
+
+
+def extend(spark: SparkSession, options: Namespace) -> None:
+    """Continue a backfilled result table from the topic, counting no event twice."""
+    archive, products = _archive(spark, options), _products(spark, options)
+    _run(spark, window_counts.continue_backfill(archive, products, options.table), options)
 
 
 def consume(spark: SparkSession, options: Namespace) -> None:
@@ -70,6 +84,16 @@ def alert(spark: SparkSession, options: Namespace) -> None:
     _run(spark, job, options)
 
 
+def train(spark: SparkSession, options: Namespace) -> None:
+    """Learn from the archive which carts get bought."""
+    PurchaseModel.train(_archive(spark, options), options.model)
+
+
+def score(spark: SparkSession, options: Namespace) -> None:
+    """Score each cart addition on the topic with a trained model."""
+    _run(spark, scoring.score_carts(spark, options.model, options.output), options)
+
+
 def export(spark: SparkSession, options: Namespace) -> None:
     """Write the stream of events to a relational database."""
     database = Database.from_environment(options.url, options.database_table, options.connections)
@@ -99,25 +123,24 @@ def generate(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Replay archived events onto the topic."""
-    archive = read_files(spark, options.archive, TABLE_SCHEMAS["event_log"])
-    publishing.publish(publishing.archive_as_messages(archive), options.target)
+    publishing.publish(publishing.archive_as_messages(_archive(spark, options)), options.target)
 
 
 def add_commands(commands) -> None:
-    parser = _add_consumer(commands, count, needs_products=True)
-    target = parser.add_mutually_exclusive_group(required=True)
-    target.add_argument("--table", help="the folder of the result table")
+    target = _add_consumer(commands, count, "products").add_mutually_exclusive_group(required=True)
+    target.add_argument("--table", help=PLACES["table"])
     target.add_argument("--catalog-table", help="an existing named table that supports MERGE INTO")
 
-    parser = _add_consumer(commands, consume)
-    parser.add_argument("job", choices=PLAIN_JOBS)
-    parser.add_argument("--output", required=True)
+    add_command(commands, backfill, "archive", "products", "table")
+    _add_consumer(commands, extend, "archive", "products", "table")
+    _add_consumer(commands, consume, "output").add_argument("job", choices=PLAIN_JOBS)
 
-    parser = _add_consumer(commands, enrich, needs_products=True)
-    parser.add_argument("--output", required=True)
+    parser = _add_consumer(commands, enrich, "products", "output")
     parser.add_argument("--listed-only", action="store_true", help="drop unlisted products")
 
-    _add_consumer(commands, alert, needs_products=True).add_argument("--output", required=True)
+    _add_consumer(commands, alert, "products", "output")
+    add_command(commands, train, "archive", "model")
+    _add_consumer(commands, score, "model", "output")
 
     parser = _add_consumer(commands, export)
     parser.add_argument("--url", required=True, help="a JDBC address")
@@ -137,17 +160,13 @@ def add_commands(commands) -> None:
     parser.add_argument("--product-count", type=int, default=generator.PRODUCTS)
     parser.add_argument("--seed", type=int, default=0)
 
-    parser = add_command(commands, publish)
-    parser.add_argument("--archive", required=True, help="Parquet files of archived events")
+    parser = add_command(commands, publish, "archive")
     parser.add_argument("--target", type=topic_or_folder, required=True, help=TOPIC_HELP)
 
 
-def _add_consumer(commands, run, needs_products: bool = False) -> ArgumentParser:
-    parser = add_command(commands, run)
+def _add_consumer(commands, run, *places: str) -> ArgumentParser:
+    parser = add_command(commands, run, "checkpoint", *places)
     parser.add_argument("--source", type=topic_or_folder, required=True, help=TOPIC_HELP)
-    parser.add_argument("--checkpoint", required=True, help="where progress and state are saved")
-    if needs_products:
-        parser.add_argument("--products", required=True, help="Parquet files of the catalogue")
     parser.add_argument(
         "--trigger",
         type=trigger,
@@ -167,6 +186,10 @@ def _add_consumer(commands, run, needs_products: bool = False) -> ArgumentParser
     return parser
 
 
+def _archive(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_files(spark, options.archive, TABLE_SCHEMAS["event_log"])
+
+
 def _products(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_files(spark, options.products, TABLE_SCHEMAS["products"])
 

@@ -11,19 +11,31 @@ from clickweir.streaming import purchases, tallies, users, windows
 
 
 def batch_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many views, cart additions and purchases every batch held."""
+    """Count the customers' views, cart additions and purchases in each batch.
+
+    The case of an action does not matter. `total` includes all other actions, and a batch without
+    customers' events reports zeros.
+    """
     run = Run(spark, data_dir, "batch_action_counts")
     return run.replay(tallies.count_actions_per_batch(spark, run.output))
 
 
 def minute_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit the running counts per minute of the hour that each batch changed."""
+    """Count customers' messages by minute of the hour, and return all that the batches emitted.
+
+    A batch emits the running totals of only those minutes that it added to, which suits a reader
+    that applies updates. Messages without a time fall in the null minute.
+    """
     run = Run(spark, data_dir, "minute_counts_update")
     return run.replay(tallies.emit_changed_minute_counts(spark, run.output))
 
 
 def minute_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all running counts per minute of the hour after each batch."""
+    """Count customers' messages by minute of the hour, and return the last full picture.
+
+    Each batch replaces the whole output, which suits a reader that cannot apply updates. Messages
+    without a time fall in the null minute.
+    """
     run = Run(spark, data_dir, "minute_counts_complete")
     return run.drain(tallies.publish_minute_counts(spark, run.output))
 
@@ -31,13 +43,21 @@ def minute_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_running_totals(
     spark: SparkSession, data_dir: str, period: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
-    """Keep each user's running totals in a table that others can read."""
+    """Add each batch to a table of every customer's totals and first and last event.
+
+    The totals live in an ordinary table and not in Spark's state, so other jobs can read them. How
+    the stream is cut into batches makes no difference.
+    """
     run = Run(spark, data_dir, "user_running_totals")
     return run.replay(tallies.total_per_user(spark, run.output), period)
 
 
 def hourly_totals_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly totals per action current from the stream of changed counts."""
+    """Follow the stream of changed counts with totals per hour and action.
+
+    An update is a key's new total, so it takes the place of the old one and may lower the hour's
+    `event_count`. `key_count` is the number of keys in the hour.
+    """
     run = Run(spark, data_dir, "hourly_totals_from_updates")
     consumer = tallies.total_per_hour(run.read("window_counts"), run.output)
     updates = Replay(run.read("count_updates"), F.col("batch_id"))
@@ -46,55 +66,91 @@ def hourly_totals_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products and actions in ten-minute windows that slide every five minutes."""
+    """Count customers' messages per product and action in overlapping windows, and rank them.
+
+    Windows last ten minutes and start every five, so a peak is not split by a window's edge.
+    `ranking` runs over the whole result by descending count and product, and ties share it.
+    """
     run = Run(spark, data_dir, "sliding_product_ranking")
     return run.drain(windows.rank_sliding_windows(spark, run.output))
 
 
 def watermarked_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products and actions in ten-minute windows that a five-minute limit closes."""
+    """Count customers' messages per product, action and window batch by batch, and rank them.
+
+    A ten-minute window takes stragglers until the stream is five minutes past its end, and is then
+    forgotten. `ranking` runs over the whole result by descending count, and ties share it.
+    """
     run = Run(spark, data_dir, "watermarked_product_ranking")
     return run.replay(windows.rank_tumbling_windows(spark, run.output))
 
 
 def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each ten-minute product count once, when its window has closed."""
+    """Append the final count of customers' messages per product, action and window.
+
+    A window is written once the stream is ten minutes past its end, so no row ever changes. Windows
+    that are still open stay in the checkpoint and give no rows.
+    """
     run = Run(spark, data_dir, "closed_window_counts")
     return run.drain(windows.append_closed_windows(spark, run.output), close_windows=True)
 
 
 def window_unique_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the unique users per action and window, with state of fixed size."""
+    """Estimate how many different customers did each action in each ten-minute window.
+
+    `messages` is exact. `approx_users` has a standard error below one percent, in return for state
+    that is the same size for any number of users.
+    """
     run = Run(spark, data_dir, "window_unique_users_approx")
     return run.drain(windows.estimate_unique_users(spark, run.output))
 
 
 def window_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum, mean, least and greatest of a measure per event type and window."""
+    """Summarise a stream of measurements per event type and ten-minute window.
+
+    `event_count` counts every row with a time. All other figures cover only the values that are
+    neither null, NaN nor infinite.
+    """
     run = Run(spark, data_dir, "window_value_stats")
     return run.drain(windows.summarize_values(spark, run.output), "events")
 
 
 def view_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the streams of views and purchases, pairing those within thirty minutes."""
+    """Pair each view with the same customer's purchases of that product in the next half hour.
+
+    Both ends of the half hour count, and either event may arrive first. Resent messages add no
+    pairs, and an event without a partner gives no row.
+    """
     run = Run(spark, data_dir, "view_purchase_join")
     return run.drain(purchases.join_views_to_purchases(spark, run.output))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for each cart addition that no purchase follows within thirty minutes."""
+    """Find the carts that were not bought within half an hour, so that a reminder can go out.
+
+    A cart is judged only when the stream is more than forty minutes past it, which allows for a
+    late purchase. Younger carts wait in the checkpoint.
+    """
     run = Run(spark, data_dir, "abandoned_carts")
     products = run.read("products")
     return run.drain(purchases.alert_abandoned_carts(products, run.output, run.checkpoint))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each user's events into visits that end after thirty idle minutes."""
+    """Cut each customer's stream of distinct events into visits.
+
+    A gap of more than thirty minutes starts a new visit, and nothing else does, not even midnight.
+    Visits that may still go on are included.
+    """
     run = Run(spark, data_dir, "user_sessions")
     return run.drain(users.track_sessions(spark, run.output), "event_log")
 
 
 def burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag crawlers and click spam: twenty or more events in a sliding ten-minute window."""
+    """Find customers who send twenty or more distinct events within ten minutes.
+
+    Windows start every five minutes. The exact `product_count` helps to tell a crawler, which
+    covers many products, from spam on a single one.
+    """
     run = Run(spark, data_dir, "burst_users")
     return run.drain(users.flag_bursts(spark, run.output), "event_log")

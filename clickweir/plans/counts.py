@@ -17,13 +17,22 @@ RESTART_AT = datetime(2025, 3, 31, 1, 5)
 
 
 def window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn waiting click messages into ten-minute counts per user, product and action."""
+    """Run the main job over a waiting topic and return its result table.
+
+    A row counts the distinct events of one user, product and action in one ten-minute window, so a
+    resent message adds nothing. Only messages without an event time are left out. Null ids and
+    actions are counted as groups of their own, and a product that the catalogue lacks has no name.
+    """
     run = Run(spark, data_dir, "window_counts_job")
     return run.drain(count_clicks(run.read("products"), run.output))
 
 
 def window_counts_job_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count live traffic batch by batch, dropping events beyond the lateness limit."""
+    """Run the main job as it runs live, one batch after another.
+
+    Counts are updated in place as batches arrive. An event ten minutes or more behind the latest
+    one of two batches earlier is dropped, which is the price of state that does not grow for ever.
+    """
     run = Run(spark, data_dir, "window_counts_job_late")
     return run.replay(count_clicks(run.read("products"), run.output))
 
@@ -31,7 +40,12 @@ def window_counts_job_late(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_counts_job_restart(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
-    """Stop the counting job in the middle of a window and resume it from its checkpoint."""
+    """Show that the main job can be stopped while a window is open.
+
+    One run takes the messages stored before `restart_at`. A second, built from scratch, takes the
+    rest and gets its position, seen events, open counts and lateness limit from the checkpoint
+    alone.
+    """
     run = Run(spark, data_dir, "window_counts_job_restart")
     arrivals = Replay(run.messages(), F.col("broker_ts") >= time_literal(restart_at))
     for run_no in (1, 2):
@@ -42,7 +56,11 @@ def window_counts_job_restart(
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the counting job's input rate, duration, state size and late rows per batch."""
+    """Run the main job batch by batch and return the metrics recorded for each batch.
+
+    They show whether the job keeps up with its input, whether its state stays bounded, and how many
+    events the lateness limit costs.
+    """
     run = Run(spark, data_dir, "stream_progress_metrics")
     job = count_clicks(run.read("products"), run.output)
     schedule = run.schedule(name=run.folder.name)
@@ -52,20 +70,32 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look into the counting job's checkpoint for the counts that can still change."""
+    """Look into the main job's checkpoint for the counts that can still change.
+
+    These are the windows that the lateness limit has not passed yet. All other rows of the result
+    table are final.
+    """
     run = Run(spark, data_dir, "open_window_state")
     run.drain(count_clicks(run.read("products"), run.output), close_windows=True)
     return open_counts(spark, run.checkpoint)
 
 
 def counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the result table from the archive by the rules of the stream."""
+    """Count the whole archive into a result table, for a first fill or after a fault.
+
+    It uses the very transform of the stream, except that nothing is late. Running it again replaces
+    the table's content.
+    """
     run = Run(spark, data_dir, "counts_backfill")
     return backfill(run.read("event_log"), run.read("products"), run.output).read()
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the result table from the archive and let the stream go on, counting no event twice."""
+    """Count the archive, then hand the same table over to the stream.
+
+    The end of the archive and the start of the topic overlap. An event found in both counts once,
+    and a window with events from both holds their joint count. No event is too late.
+    """
     run = Run(spark, data_dir, "backfill_then_stream")
     archive, products = run.read("event_log"), run.read("products")
     backfill(archive, products, run.output)
@@ -73,14 +103,22 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write corrections for the counts that came out too low because late events were dropped."""
+    """Work out from the stored topic what the live job missed by dropping late events.
+
+    There is one row for each key whose `live_count` fell short of its `full_count`. The full counts
+    are stored in a form that merges into the result table.
+    """
     run = Run(spark, data_dir, "late_event_corrections")
     corrections = write_corrections(undercounts(run.messages()), run.output)
     return corrections.withColumnRenamed("count", "full_count")
 
 
 def counts_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count live traffic, then merge the corrections for late events so that none is missing."""
+    """Count live traffic, then merge the corrections for late events.
+
+    The table then holds what it would have held had no event been late, without the state that
+    waiting for them would have needed.
+    """
     run = Run(spark, data_dir, "counts_after_corrections")
     products = run.read("products")
     run.replay(count_clicks(products, run.output))

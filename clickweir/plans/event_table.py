@@ -27,19 +27,31 @@ def _ingested(run: Run) -> VersionedTable:
 
 
 def event_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the transformed stream in an append-only table, one version per batch."""
+    """Store customers' events in an append-only table and read it back by its location.
+
+    Every batch becomes one version, whole or not at all, so the table can be read while it is
+    written. `version` says which one added a row.
+    """
     table = _ingested(Run(spark, data_dir, "event_table_ingest"))
     head = table.log.head()
     return table.written_rows(head, head.folders).withColumnRenamed(ADDED_IN, "version")
 
 
 def event_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each version of the event table added, and when."""
+    """Store customers' events batch by batch and return the table's log.
+
+    Each version comes with its time, the rows it added and the table's size after it. A batch
+    without customers' events still makes a version.
+    """
     return _ingested(Run(spark, data_dir, "event_table_history")).history()
 
 
 def event_table_as_of(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
-    """Count the rows that the event table held at an earlier version, and holds now."""
+    """Store customers' events batch by batch, then compare the table at `version` with today's.
+
+    A table that never reached `version` is read at its latest one, and one without any batch has
+    none.
+    """
     table = _ingested(Run(spark, data_dir, "event_table_as_of"))
     latest = table.version
     earlier = min(version, latest) if latest >= 0 else None
@@ -53,7 +65,11 @@ def event_table_as_of(spark: SparkSession, data_dir: str, version: int = 2) -> D
 def event_table_compaction(
     spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Store the archive as one version per day, compact it, and read every version back."""
+    """Load the archive one day at a time, then fold the resulting small files together.
+
+    Every version is counted from its files afterwards. That shows that compaction changed the
+    number of files, but neither the rows nor any earlier version.
+    """
     run = Run(spark, data_dir, "event_table_compaction")
     table = VersionedTable.create(spark, run.output, TABLE_SCHEMAS["event_log"])
     table.load_batches(run.read("event_log"), period_no("received_at", DAY), "daily_load")
@@ -70,7 +86,11 @@ def event_table_compaction(
 def event_schema_evolution(
     spark: SparkSession, data_dir: str, widen_at: datetime = NEW_FIELDS_FROM
 ) -> DataFrame:
-    """Add new message fields to a table without rewriting the rows stored before."""
+    """Start storing the fields `channel` and `quantity` in a table that already has rows.
+
+    Messages stored before `widen_at` go in under the old schema. Their files are never touched
+    again, and read as null in the new columns.
+    """
     run = Run(spark, data_dir, "event_schema_evolution")
     table = VersionedTable.create(spark, run.output, TRACED_EVENT_SCHEMA)
     is_early = F.col("broker_ts") < time_literal(widen_at)
@@ -80,7 +100,11 @@ def event_schema_evolution(
 
 
 def event_table_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the archive out so that a lookup by user, or by product, can skip most files."""
+    """Rewrite the archive as a grid of files over users and products.
+
+    A search for one user, or for one product, then opens only about the square root of the number
+    of files. All rows come back unchanged, each with its `file_no`.
+    """
     run = Run(spark, data_dir, "event_table_clustering")
     source = table_path(data_dir, "event_log")
     return cluster(spark, source, run.output, "user_id", "product_id").read()

@@ -31,7 +31,11 @@ def _stored(rows: DataFrame, location: str) -> DataFrame:
 def cart_purchase_model(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Learn which cart additions turn into purchases, and score the held-out ones."""
+    """Predict whether a cart addition is bought within half an hour, and test that on unseen carts.
+
+    The model learns only from events before `held_out_from`. Each later cart is returned with its
+    outcome and `score`. The model and its quality are saved.
+    """
     run = Run(spark, data_dir, "cart_purchase_model")
     past, held_out = _split(run.read("event_log"), held_out_from)
     model = cart_purchase.PurchaseModel.train(past, run.path("model"))
@@ -41,7 +45,11 @@ def cart_purchase_model(
 
 
 def live_cart_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each cart addition on the stream with a model trained on the archive."""
+    """Train the purchase model on the whole archive, then score carts as they arrive on the topic.
+
+    The stream loads the saved model and emits each distinct cart addition once. Users and products
+    that it has never seen are taken to be average.
+    """
     run = Run(spark, data_dir, "live_cart_scoring")
     cart_purchase.PurchaseModel.train(run.read("event_log"), run.path("model"))
     return run.drain(score_carts(spark, run.path("model"), run.output))
@@ -50,7 +58,11 @@ def live_cart_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Recommend to each user ten products that they have not touched yet."""
+    """Pick ten new products for each customer from what customers of a similar taste touched.
+
+    Only events before `held_out_from` are learnt from. Later ones count the hits, which are
+    reported beside those of simply recommending the most popular products.
+    """
     run = Run(spark, data_dir, "product_recommendations")
     past, held_out = _split(run.read("event_log"), held_out_from)
     touched = materialize(recommendations.touched_products(past))
@@ -65,7 +77,11 @@ def product_recommendations(
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide users into five segments by how much they browse, fill carts, buy and return."""
+    """Sort customers into five groups by their views, carts, purchases and active days.
+
+    The numbers of the segments mean nothing by themselves; their saved centres say what each is
+    like.
+    """
     run = Run(spark, data_dir, "user_segments")
     return segment_users(run.read("event_log"), run.path("centres"))
 
@@ -73,7 +89,11 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_forecast(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Forecast a week of hourly views, cart additions and purchases."""
+    """Predict each action's hourly traffic for a week, to plan the capacity of the streams.
+
+    The three weeks before `held_out_from` are learnt from. `actual` is what really happened in each
+    hour of the week after.
+    """
     run = Run(spark, data_dir, "traffic_forecast")
     learn_from = held_out_from - FORECAST_TRAINING_WEEKS * WEEK
     events = run.read("event_log")

@@ -9,43 +9,75 @@ from clickweir.sources.stored import read_table, read_topic
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect schema drift: the fields and kinds of value in messages, how often and since when."""
+    """List the top-level fields that senders put into messages, to notice when they change.
+
+    There is one row per field and kind of value, with its first and last appearance. `in_schema`
+    marks the four fields that consumers decode. Broken messages are ignored.
+    """
     return topic.field_census(read_topic(spark, data_dir))
 
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every run of missing offsets, which consumers pass over in silence."""
+    """List the runs of offsets that are missing between the stored messages of each partition.
+
+    Consumers are set to carry on past lost messages, so this is the only place where a loss shows.
+    All topics are covered.
+    """
     return topic.offset_gaps(read_table(spark, data_dir, "topic_messages"))
 
 
 def checkpoint_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each consumer's planned batches with their size, watermark and outcome."""
+    """Turn the consumers' checkpoint files into one row per planned batch.
+
+    `committed` says whether the batch finished, and `input_offsets` how far it advanced from the
+    batch before. A damaged file gives a row that is not `readable` and has no figures.
+    """
     return checkpoints.batch_log(read_table(spark, data_dir, "checkpoint_files"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each consumer would resume and how many messages wait for it."""
+    """Measure how far behind each consumer is, from its checkpoint alone.
+
+    A consumer stands after its last committed batch that can be read. For each partition listed
+    there, the stored messages from that offset on are counted, with the time of the oldest.
+    """
     files = read_table(spark, data_dir, "checkpoint_files")
     return checkpoints.waiting_messages(files, read_table(spark, data_dir, "topic_messages"))
 
 
 def event_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per day on repeated, resent, incomplete and odd records in the archive."""
+    """Count the faults in the archive for each day of arrival.
+
+    `stored_rows` exceeds `records` where rows were stored twice. A record is `resent` if an earlier
+    one holds the same event, and `incomplete` if a field is null. It may have several faults.
+    """
     products = read_table(spark, data_dir, "products")
     return archive.daily_quality(read_table(spark, data_dir, "event_log"), products)
 
 
 def lateness_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records that each candidate lateness limit would have put at risk, per day."""
+    """Show what lateness limits of 5, 10, 30 and 60 minutes would have cost on each day.
+
+    A record is late if its event lies that far or further behind any event that arrived before it.
+    A longer limit loses fewer events, but needs more state.
+    """
     return archive.late_shares(read_table(spark, data_dir, "event_log"))
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the daily median and tail of the delay between an event and its arrival."""
+    """Estimate for each day how many seconds events took to reach the archive.
+
+    The 50th, 90th, 95th and 99th percentiles are given. Each record counts once, and a clock that
+    runs ahead gives a negative delay.
+    """
     return archive.delay_percentiles(read_table(spark, data_dir, "event_log"))
 
 
 def product_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a product table that names every product seen, by number where need be."""
+    """Write a product table in which no product of the catalogue or the archive lacks a name.
+
+    One that is unlisted or has a null name is called by its number. `listed` says whether the
+    catalogue knows it.
+    """
     run = Run(spark, data_dir, "product_dimension_build")
     return build_product_table(run.read("products"), run.read("event_log"), run.output).read()

@@ -23,7 +23,10 @@ class PlannedCrash(RuntimeError):
 
 
 def checkpointed_batch_counts(spark: SparkSession, data_dir: str, stop_after: int = 4) -> DataFrame:
-    """Log the size of each batch across a stop and a restart."""
+    """Stop a consumer after `stop_after` batches, restart it, and return its log.
+
+    The log has each batch once, with its number of customers' events and the run that took it.
+    """
     run = Run(spark, data_dir, "checkpointed_batch_counts")
     arrivals = run.arrivals()
     arrivals.feed(log_batch_sizes(spark, run.output), run.schedule(), batches=stop_after)
@@ -33,7 +36,11 @@ def checkpointed_batch_counts(spark: SparkSession, data_dir: str, stop_after: in
 
 
 def idempotent_append(spark: SparkSession, data_dir: str, crash_batch: int = 2) -> DataFrame:
-    """Archive the stream exactly once, although a crash makes one batch run twice."""
+    """Archive every message to plain files, and crash once on the way.
+
+    The crash comes after `crash_batch` is written but before progress is saved, so the restarted
+    job is given that batch again. Each message must still be stored exactly once.
+    """
     run = Run(spark, data_dir, "idempotent_append")
     arrivals = run.arrivals()
     archiver = archive_messages(spark, run.output)
@@ -53,9 +60,11 @@ def idempotent_append(spark: SparkSession, data_dir: str, crash_batch: int = 2)
 
 
 def backlog_drain(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
-    """Take everything that waits and stop, once in a single batch and once in bounded batches.
+    """Work off a waiting topic and stop, as a job started by a timer would.
 
-    By default a bounded batch holds a third of the backlog, or less if the cluster is small.
+    It is done twice: `once` in a single batch, and `available_now` in batches of at most
+    `batch_size` messages. The default is a third of the backlog, or less on a small cluster. Both
+    must read the same messages from every partition.
     """
     run = Run(spark, data_dir, "backlog_drain")
     messages = run.messages()

@@ -16,76 +16,136 @@ def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five busiest products for each action in every sliding window."""
+    """Name the five products with the most distinct customers' events per action and window.
+
+    Windows last ten minutes and start every five. Of two products with the same count, the one with
+    the greater id comes first.
+    """
     return products.busiest_per_window(_events(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's ten products whose audience grew most against the day before."""
+    """Name the ten products of each day that gained the most viewers since the day before.
+
+    Viewers are distinct customers, so one busy user cannot make a trend. Products that did not gain
+    are left out, and ties go to the greater id.
+    """
     return products.trending(_events(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def product_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches of each product's viewers, and estimate weekly and overall reach."""
+    """Estimate each product's distinct viewers per week, and overall where `week_start` is null.
+
+    Distinct counts cannot be added, but sketches can be combined. One is stored per product and
+    day, and longer periods are answered from those alone.
+    """
     run = Run(spark, data_dir, "product_reach_approx")
     return products.reach(products.store_viewer_sketches(run.read("event_log"), run.output).read())
 
 
 def similar_audiences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of products that largely the same users view."""
+    """Pair products that much the same customers view, to suggest one beside the other.
+
+    Similarity is the share of either product's viewers who viewed both. Nearly all pairs from 0.2
+    up are found, among products with at least ten viewers.
+    """
     return audiences.similar_products(_events(spark, data_dir))
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, new and rolling seven-day active users."""
+    """Count each day's customers, the new ones among them, and those of the seven days up to it.
+
+    All counts are exact and go by the day on which an event happened. A day without events gives no
+    row.
+    """
     return users.daily_active_users(_events(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the users first seen on a day, find the share that comes back on each later day."""
+    """Follow each day's new customers to see how many are active on every later day.
+
+    `retention` is their share of the cohort, and so 1 on its first day. A day on which none of them
+    came gives no row.
+    """
     return users.retention(_events(spark, data_dir))
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every ten-minute window against the six hours before it, per action."""
+    """Give each action's count in every ten-minute window a z-score against the 36 windows before.
+
+    Empty windows count as zero and are scored too, so an outage stands out like a surge. The score
+    is null where the 36 counts are all equal.
+    """
     return traffic.anomaly_scores(_events(spark, data_dir))
 
 
 def heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users and products that hold one percent or more of the raw traffic."""
+    """Find the users and products that hold about one percent or more of all archived rows.
+
+    These are the keys that would overload a single task, so repeats and the test account count too.
+    Estimates are off by less than a thousandth of the total.
+    """
     return traffic.heavy_hitters(_events(spark, data_dir))
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per product the users who went from view to cart to purchase."""
+    """Count per product the customers who viewed it, then added it to a cart, then bought it.
+
+    Each step needs the one before, at the same time or earlier, however long ago. `conversion` is
+    the share of viewers who got to the end.
+    """
     return purchases.funnel(_events(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie every purchase to the first and last view of the seven days before it."""
+    """Show for each purchase how long the customer had been looking at the product.
+
+    Their views of it in the seven days up to the purchase are counted, with the first and the last.
+    A view may count for several purchases.
+    """
     return purchases.attribute_purchases(_events(spark, data_dir))
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of products that a user buys on the same day, with their lift."""
+    """Count for each pair of products the baskets that hold both.
+
+    A basket is what one customer bought on one day. A `lift` above 1 means that the two meet more
+    often than their popularity explains.
+    """
     return purchases.basket_pairs(_events(spark, data_dir))
 
 
 def action_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sequence of three actions within a visit, and its users."""
+    """Count the orders in which customers view, add to the cart and buy, three steps at a time.
+
+    Steps are a customer's consecutive events on any products, each at most thirty minutes after the
+    one before. Paths overlap.
+    """
     return navigation.three_step_paths(_events(spark, data_dir))
 
 
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how central they are in users' paths."""
+    """Score each viewed product by how much of the customers' browsing leads to it.
+
+    A move is a view followed within thirty minutes by the view of another product. `score` is the
+    product's PageRank over these moves, and all scores add up to 1.
+    """
     return navigation.centrality(_events(spark, data_dir))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group products into families by where users most often go next."""
+    """Derive groups of related products from browsing, as a stand-in for categories.
+
+    Each product is tied to the one that is most often viewed next, and whatever hangs together is a
+    family. A family is known by its smallest product id.
+    """
     return navigation.families(_events(spark, data_dir))
 
 
 def purchase_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each product page by the chance that a visit through it ends in a purchase."""
+    """Work out for each product's page how likely its visitor is to end up buying anything.
+
+    A page gets credit for purchases that follow it directly, and for the pages that it leads to. A
+    visit ends after thirty minutes without a view or purchase.
+    """
     return navigation.purchase_chances(_events(spark, data_dir))

@@ -26,7 +26,11 @@ def _merged(run: Run) -> VersionedTable:
 def result_table_create(
     spark: SparkSession, data_dir: str, name: str = "click_counts"
 ) -> DataFrame:
-    """Set up the named result table, load the stored counts and summarise them per action."""
+    """Define the result table by name for SQL users, and load the stored counts as they are.
+
+    Any earlier definition of that name is dropped. The summary per action is read back through the
+    name, and shows that null, empty and oddly spelt actions survived partitioning.
+    """
     run = Run(spark, data_dir, "result_table_create")
     create_named_table(spark, name, run.output)
     load_named_table(run.read("window_counts"), name)
@@ -46,27 +50,46 @@ def result_table_create(
 def count_lookup(
     spark: SparkSession, data_dir: str, user_id: int = 18, product_id: int = 44, action: str = VIEW
 ) -> DataFrame:
-    """Look up the windows in which one user did one action on one product, busiest first."""
+    """Return one user's stored counts for one product and action, greatest first.
+
+    All three must match exactly. Rows with equal counts share a `count_rank`.
+    """
     return counts.lookup(read_table(spark, data_dir, "window_counts"), user_id, product_id, action)
 
 
 def count_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the whole result table without the test account, greatest counts first."""
+    """Return every stored count of a customer, greatest first.
+
+    Rows of the test account or without a user are left out, and there is no limit. Rows with equal
+    counts share a `count_rank`.
+    """
     return counts.leaderboard(read_table(spark, data_dir, "window_counts"))
 
 
 def counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the counts up to daily figures per action and product, with subtotals."""
+    """Sum customers' stored counts into daily figures for a dashboard.
+
+    `grain` tells the rows per product from the subtotals per action, per day and overall. A key
+    that is stored several times counts once, with its greatest count.
+    """
     return counts.daily_rollup(read_table(spark, data_dir, "window_counts"))
 
 
 def merge_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge batches of changed counts into the stored ones: update known keys, insert new ones."""
+    """Apply waiting batches of changed counts to the stored ones, by rising `batch_id`.
+
+    The stored counts are first reduced to one row per key. A known key takes the new count, even a
+    lower one, and keeps its name; an unknown key is inserted whole.
+    """
     return _merged(Run(spark, data_dir, "merge_count_updates")).read()
 
 
 def counts_as_of_version(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
-    """Read the merged result table as it stood at an earlier version, beside today's counts."""
+    """Merge all waiting updates, then go back to the table's content at `version`.
+
+    The stored counts are version 0 and each batch adds one. `latest_count` shows what has since
+    become of each key, which explains why an old report differs from a new one.
+    """
     table = _merged(Run(spark, data_dir, "counts_as_of_version"))
     then = table.read(min(version, table.version))
     now = table.read()
@@ -75,12 +98,19 @@ def counts_as_of_version(spark: SparkSession, data_dir: str, version: int = 2) -
 
 
 def counts_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the merges into the result table: what each version inserted and updated."""
+    """Merge all waiting updates and account for each version's inserted and updated keys.
+
+    A key counts as updated even if its count stayed the same. The account is stored with the table.
+    """
     return record_merge_history(_merged(Run(spark, data_dir, "counts_merge_history")))
 
 
 def result_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse keys that were stored several times, and refresh outdated product names."""
+    """Write a clean copy of stored counts in which faulty merges have repeated keys.
+
+    Each key keeps its greatest count, since counts are totals, and gets its product's current name.
+    `stored_rows` says how many rows it had.
+    """
     run = Run(spark, data_dir, "result_table_repair")
     return repair_counts(run.read("window_counts"), run.read("products"), run.output).read()
 
@@ -90,7 +120,8 @@ def expire_old_versions(
 ) -> DataFrame:
     """Merge and compact the result table, then retire the files that no kept version needs.
 
-    The table is only moments old, so the default keeps nothing but its latest version.
+    There is one row per data file, with what became of it. The table is only moments old, so the
+    default keeps nothing but its latest version.
     """
     table = _merged(Run(spark, data_dir, "expire_old_versions"))
     compact(table)

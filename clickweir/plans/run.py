@@ -1,5 +1,6 @@
 """What all plans share: their input tables, a folder to write to, and ways to drive a consumer."""
 
+import logging
 from dataclasses import replace
 from datetime import timedelta
 
@@ -13,6 +14,8 @@ from clickweir.sources.stored import of_topic, read_table, read_topic, stream_ta
 from clickweir.streaming.consumer import Consumer, Schedule
 from clickweir.workspace import job_folder
 
+log = logging.getLogger(__name__)
+
 TOPIC_TABLE = "topic_messages"
 INPUT_BYTES_PER_STATE_PARTITION = 512 * 2**20
 
@@ -32,6 +35,7 @@ class Run:
         self.output = self.path("output")
         self.checkpoint = self.path("checkpoint")
         self._cores = spark.sparkContext.defaultParallelism
+        log.info("%s writes to %s", name, self.folder.path)
 
     def path(self, name: str) -> str:
         return (self.folder / name).path

@@ -1,8 +1,10 @@
 """What a streaming job is, and how it is started."""
 
+from __future__ import annotations
+
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import cache
 
@@ -90,6 +92,10 @@ class Consumer:
     mode: str = "append"
     small_state: bool = False
 
+    def after(self, step: Callable[[DataFrame], DataFrame]) -> Consumer:
+        """The same job for a source that must go through `step` first."""
+        return replace(self, transform=lambda rows: self.transform(step(rows)))
+
     def start(self, source: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start the job, resuming from the schedule's checkpoint if that holds any progress."""
         spark = source.sparkSession

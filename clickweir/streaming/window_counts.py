@@ -30,15 +30,13 @@ def named_counts(messages: DataFrame, products: DataFrame, limit: timedelta) ->
     return with_product_names(count_events(timed_events(messages), limit), products)
 
 
-def count_clicks(
-    products: DataFrame, location: str, limit: timedelta = LATENESS_LIMIT, id_type: str = "int"
-) -> Consumer:
+def count_clicks(products: DataFrame, location: str, limit: timedelta = LATENESS_LIMIT) -> Consumer:
     """Keep the result table at `location` current, creating it if it is missing.
 
     Every batch emits the new totals of the keys that it changed, and these are merged as one
     version. `limit` bounds the state: older events are dropped, and their windows forgotten.
     """
-    table = result_table(products.sparkSession, location, id_type)
+    table = result_table(products.sparkSession, location)
     counts = partial(named_counts, products=products, limit=limit)
     return Consumer(counts, in_few_files(into(table)), table.read, mode="update")
 

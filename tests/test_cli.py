@@ -6,8 +6,10 @@ import pytest
 
 from clickweir.cli import build_parser, main
 from clickweir.cli.streams import PLAIN_JOBS
+from clickweir.schemas import TABLE_SCHEMAS
 from clickweir.sources.kafka import KafkaTopic
-from tests.support import at, click, given_tables
+from clickweir.tables.versioned import VersionedTable
+from tests.support import at, click, frame, given_tables
 
 
 def test_the_deployed_job_runs_every_twenty_seconds_from_the_end_of_the_topic():
@@ -37,6 +39,37 @@ def test_generate_count_query_and_maintain(spark, tmp_path, capsys):
     assert "777" in run("sql", total, "--table", f"counts={table}")
 
 
+@pytest.fixture
+def archive(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    cart = (0, 2, 10, "add_to_cart", at(1), at(1))
+    frame(spark, [cart], TABLE_SCHEMAS["event_log"]).write.parquet(path)
+    return path
+
+
+def once_from(topic) -> list[str]:
+    return ["--source", str(topic.path), "--checkpoint", topic.checkpoint, "--trigger", "once"]
+
+
+def test_a_backfill_is_extended_from_the_topic(spark, archive, topic, output):
+    products = str(given_tables("sf0.001") / "products.parquet")
+    places = ["--archive", archive, "--products", products, "--table", output]
+    topic.send(*[click(2, 10, "add_to_cart", at(minute)) for minute in (1, 2)])
+    main(["backfill", *places])
+    main(["extend", *places, *once_from(topic)])
+    table = VersionedTable(spark, output)
+    assert [table.read(version).first()["count"] for version in (0, 1)] == [1, 2]
+
+
+def test_a_trained_model_scores_carts_of_unknown_users(spark, archive, topic, output, tmp_path):
+    model = ["--model", str(tmp_path / "model")]
+    topic.send(click(3, 11, "add_to_cart", at(5)))
+    main(["train", "--archive", archive, *model])
+    main(["score", *model, "--output", output, *once_from(topic)])
+    [cart] = spark.read.parquet(output).collect()
+    assert 0 < cart.score < 0.5
+
+
 def test_a_plan_can_write_its_whole_result(spark, output):
     data = given_tables("sf0.001")
     main(["run", "decode_messages", "--data", str(data), "--output", output])

@@ -47,10 +47,6 @@ def crash_after_writing(topic, consumer, written=lambda rows: rows):
         topic.run(replace(consumer, sink=sink))
 
 
-def of_messages(consumer):
-    return replace(consumer, transform=lambda messages: consumer.transform(decode(messages)))
-
-
 def test_counts_survive_a_crash_between_merging_and_saving_progress(spark, topic, products, output):
     def job():
         return window_counts.count_clicks(products, output)
@@ -160,7 +156,7 @@ def test_each_cart_is_decided_once_when_its_time_is_up(topic, products, output):
 
 
 def test_a_burst_may_build_up_over_several_batches(spark, topic, output):
-    job = of_messages(users.flag_bursts(spark, output, threshold=3))
+    job = users.flag_bursts(spark, output, threshold=3).after(decode)
     topic.send(view(4), view(4), view(6), view(6, user=3))
     topic.run(job, idle_batches=False)
     assert job.result().isEmpty()
@@ -171,7 +167,7 @@ def test_a_burst_may_build_up_over_several_batches(spark, topic, output):
 
 
 def test_a_later_event_can_join_two_sessions(spark, topic, output):
-    job = of_messages(users.track_sessions(spark, output, limit=timedelta(hours=1)))
+    job = users.track_sessions(spark, output, limit=timedelta(hours=1)).after(decode)
     topic.send(view(0), purchase(60))
     topic.run(job, idle_batches=False)
     assert job.result().count() == 2
