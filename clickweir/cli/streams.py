@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.batch import publishing
-from clickweir.cli.arguments import TOPIC_HELP, add_command, topic_or_folder, trigger
+from clickweir.cli.arguments import PLACES, TOPIC_HELP, add_command, topic_or_folder, trigger
 from clickweir.events import clocked_events, decode
 from clickweir.models.cart_purchase import PurchaseModel
 from clickweir.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS
