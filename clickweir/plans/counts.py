@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clickweir.batch.topic import apply_corrections, undercounts, write_corrections
 from clickweir.functions.clock import time_literal
 from clickweir.plans.run import Run
-from clickweir.sources.replay import Replay
 from clickweir.streaming.monitoring import read_progress, recording_progress
 from clickweir.streaming.window_counts import backfill, continue_backfill, count_clicks, open_counts
 from clickweir.tables.versioned import VersionedTable
@@ -47,7 +46,7 @@ def window_counts_job_restart(
     alone.
     """
     run = Run(spark, data_dir, "window_counts_job_restart")
-    arrivals = Replay(run.messages(), F.col("broker_ts") >= time_literal(restart_at))
+    arrivals = run.arrivals_by(F.col("broker_ts") >= time_literal(restart_at), batches=2)
     for run_no in (1, 2):
         arrivals.arrive(run_no)
         job = count_clicks(run.read("products"), run.output)
