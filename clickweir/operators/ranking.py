@@ -32,10 +32,10 @@ def ranked(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 def sorted_descending(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sort by descending columns.
 
-    Ties are ordered by the task that they come from, so that a common value, or even one row
-    stored many times, is spread over many tasks in the same way on every retry.
+    Ties are ordered by a hash of the row and then by the task that it comes from. A common value,
+    or even one row stored many times, is thus spread over many tasks, alike on every retry.
     """
-    return rows.orderBy(*map(F.desc, by), F.spark_partition_id())
+    return rows.orderBy(*map(F.desc, by), F.xxhash64(*rows.columns), F.spark_partition_id())
 
 
 def leaders(rows: DataFrame, groups: Sequence[str], by: Sequence[str], places: int) -> DataFrame:

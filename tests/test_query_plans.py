@@ -49,8 +49,11 @@ def test_leaders_are_cut_down_before_their_shuffle(spark):
     assert re.search("WindowGroupLimit .* Partial", plan_of(spark, "top_products_per_window"))
 
 
-def test_sorting_spreads_a_row_that_is_stored_many_times(spark):
-    copies = spark.range(80_000, numPartitions=8).select((F.col("id") * 0).alias("count"))
+@pytest.mark.parametrize(("different_rows", "source_tasks"), [(1, 8), (80_000, 2)])
+def test_sorting_spreads_rows_that_all_tie(spark, different_rows, source_tasks):
+    rows = spark.range(80_000, numPartitions=source_tasks).select(
+        (F.col("id") % different_rows).alias("user_id"), (F.col("id") * 0).alias("count")
+    )
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        per_task = sorted_descending(copies, ["count"]).rdd.glom().map(len).collect()
+        per_task = sorted_descending(rows, ["count"]).rdd.glom().map(len).collect()
     assert max(per_task) <= 20_000
