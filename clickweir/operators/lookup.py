@@ -4,13 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from clickweir.session import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.clickweir.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
-STREAM_SALTS = 16
+MIN_ROWS_PER_SALT = 100
+SALT = "_salt"
+
+_HASHED_TYPES = (NumericType, StringType, BinaryType, TimestampType, TimestampNTZType)
 
 
 def join_lookup(
@@ -19,7 +31,7 @@ def join_lookup(
     """Join `rows`, batch or streaming, to `lookup`: a left, inner or semi join.
 
     The lookup is measured first, so materialize one that is costly to compute. Within the
-    broadcast limit the rows are not shuffled at all; beyond it the join is salted.
+    broadcast limit the rows are not shuffled at all; beyond it the hot keys are salted.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
@@ -29,19 +41,52 @@ def join_lookup(
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A shuffle join that spreads each key's rows over many tasks, as far as they differ.
+    """A shuffle join that spreads the rows of hot keys and copies only those keys' lookup rows.
 
-    A lookup row is copied only for the salts that its key really uses, so rare keys cost nothing
-    extra. A stream cannot be inspected beforehand and gets a fixed number of copies instead.
+    The keys of `rows` are counted first, so materialize rows that are costly to compute. A stream
+    cannot be counted and is joined plainly; join its batches instead where keys may be hot.
     """
-    salts = STREAM_SALTS if rows.isStreaming else shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    # Without the hint, Spark would judge the lookup by the size of its compressed files.
     if rows.isStreaming:
-        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    else:
-        copies = salted.select(*on, "_salt").distinct().join(lookup.hint("merge"), list(on))
-    # Without the hints, Spark would judge the lookup by the size of its compressed files.
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return rows.join(lookup.hint("merge"), list(on), how)
+    hot = HotKeys(rows, on)
+    return hot.spread(rows).join(hot.copy(lookup).hint("merge"), [*on, SALT], how).drop(SALT)
+
+
+class HotKeys:
+    """The keys that hold more than one task's share of some rows, with a salt for each share.
+
+    There are fewer such keys than tasks, and together they have at most two salts per task.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        spark = rows.sparkSession
+        typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
+        self._key_hash = F.xxhash64(*typed)
+        share = max(rows.count() / shuffle_width(spark), MIN_ROWS_PER_SALT)
+        counts = rows.groupBy(self._key_hash.alias("_hot")).count().where(F.col("count") > share)
+        salts = counts.select("_hot", F.ceil(F.col("count") / share).alias("_salts")).toArrow()
+        self._salts = F.broadcast(spark.createDataFrame(salts)) if salts.num_rows else None
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row one salt of its key. Equal rows differ by the task that they come from."""
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
+        draw = F.xxhash64(F.spark_partition_id(), *plain)
+        return self._salted(rows, F.pmod(draw, "_salts"))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self._salts is None:
+            return rows.withColumn(SALT, F.lit(0))
+        return (
+            rows.join(self._salts, self._key_hash == F.col("_hot"), "left")
+            .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+            .withColumn(SALT, salt)
+            .drop("_hot", "_salts")
+        )
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
