@@ -58,19 +58,25 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or none. It must not exist yet."""
         draft = self.parent / f".{uuid.uuid4().hex}.draft"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
