@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.llm.rows import document_key, unpacked, whole_text, with_findings
-from clickweir.llm.words import GAP, WORD, word_count, words
+from clickweir.llm.words import GAP, WORD, outside_spans, word_count, words
 from clickweir.operators.lookup import join_lookup
 from clickweir.workspace import materialize
 
@@ -122,12 +122,5 @@ def _union(arrays: Column) -> Column:
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
-    def rest(pieces: Column) -> Column:
-        starts = F.array_prepend(spans["end"], 0)
-        ends = F.array_append(spans["start"], F.size(pieces))
-        kept = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start))
-        return F.array_join(F.flatten(kept), "")
-
-    # As the element of an array, the pieces are cut once and not once per span.
-    pieces = F.array(F.regexp_extract_all(text, F.lit(WORD + GAP), 0))
-    return F.concat(F.regexp_extract(text, f"^{GAP}", 0), F.transform(pieces, rest)[0])
+    rest = outside_spans(F.regexp_extract_all(text, F.lit(WORD + GAP), 0), spans)
+    return F.concat(F.regexp_extract(text, f"^{GAP}", 0), F.array_join(rest, ""))

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from clickweir.llm.bpe import encode_documents
 from clickweir.llm.decontamination import find_contamination
 from clickweir.llm.exact_dedup import exact_duplicates, normalised_text
+from clickweir.llm.language_id import train_language_model, with_language
 from clickweir.llm.licenses import scan_licenses
+from clickweir.llm.line_dedup import remove_repeated_lines
+from clickweir.llm.near_dedup import near_duplicates
 from clickweir.llm.token_counts import length_histogram, length_profile
 from clickweir.llm.token_files import write_token_files
+from clickweir.llm.toxicity import train_toxicity_model, with_toxicity
 from clickweir.sources.stored import table_path
 from clickweir.workspace import job_folder
 
@@ -54,6 +58,14 @@ def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_profile(length_histogram(read_corpus_table(spark, data_dir)))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity by a model that never saw the labels of the `held_out` fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, of=5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = with_toxicity(docs, train_toxicity_model(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licenses that it names word for word (the base) or in any close form."""
     places = F.col("places")
@@ -70,6 +82,11 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies by four-word shingles, and whether it stays."""
+    return near_duplicates(read_corpus_table(spark, data_dir), shingle_words=4)
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and describe each as it is read back from them."""
     path = (job_folder(spark, "token_files") / "output").path
@@ -79,6 +96,13 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language by a model that never saw the `held_out` third."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, of=3)
+    named = with_language(docs, train_language_model(docs.where(~held_out)))
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, which of the texts that equal it up to white space stays."""
     groups = exact_duplicates(
@@ -87,5 +111,16 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without runs of lines that occurred earlier, and which those were."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "removed_runs", "text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a row falls into one of some stable folds; a null id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _list_sha256(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)

@@ -27,3 +27,18 @@ def word_count(text: Column) -> Column:
 def phrase_words(phrase: str) -> list[str]:
     """The same words as `words`, for a phrase that is given as a parameter."""
     return re.findall(WORD, phrase.encode().lower().decode())
+
+
+def outside_spans(pieces: Column, spans: Column) -> Column:
+    """The pieces in none of the spans, whose `start` and exclusive `end` must both rise."""
+
+    def rest(all_pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.slice(all_pieces, start + 1, F.greatest(end - start, F.lit(0)))
+
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.size(all_pieces))
+        return F.flatten(F.zip_with(starts, ends, between))
+
+    # As the element of an array, the pieces are worked out once and not once per span.
+    return F.transform(F.array(pieces), rest)[0]
