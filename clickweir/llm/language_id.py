@@ -23,6 +23,7 @@ from clickweir.llm.subword_model import (
 
 UNDETERMINED = "und"
 PRECISION = 0.99
+MIN_SCORE = 0.8
 TRAINING_SAMPLE = SampleBound(rows=4_000, bytes=8 * 2**20)
 SETTINGS = Settings(sizes=range(1, 6), dimensions=16, min_vectors=4_096, padding=40, epochs=3)
 
@@ -56,15 +57,17 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     precision: float = PRECISION,
+    min_score: float = MIN_SCORE,
     sample: SampleBound = TRAINING_SAMPLE,
     settings: Settings = SETTINGS,
 ) -> LanguageModel:
     """Fit a model on a `sample` of the whole texts whose `lang` is not null.
 
     Every fifth sampled text is kept out of training to calibrate the scores, and to find the least
-    score at which the accepted answers still reach `precision`. Each text also lends a short
-    excerpt, because only short texts are hard. With under five texts in every language, nothing
-    can be calibrated and every answer is marked as rejected.
+    score at which the accepted answers still reach `precision`. Answers below it are rejected, and
+    so are those below `min_score`, or the many easy texts would pay for mere guesses. Each text
+    also lends a short excerpt, because only short texts are hard. With under five texts in every
+    language, nothing can be calibrated and every answer is marked as rejected.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
     strata = sample_texts(labelled, sample)
@@ -75,8 +78,8 @@ def train_language_model(
     classifier = fit_model(training or [[]], settings)
     populations = np.array([population for _, population in strata.values()] or [1])
     log_shares = np.log(populations / populations.sum())
-    calibration = _calibrate(classifier, held_out, log_shares, precision)
-    return LanguageModel(list(strata), classifier, log_shares, *calibration)
+    temperature, least = _calibrate(classifier, held_out, log_shares, precision)
+    return LanguageModel(list(strata), classifier, log_shares, temperature, max(least, min_score))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
