@@ -58,7 +58,7 @@ def write_token_files(
 
     There are at most `shards` shards, by default one per shuffle partition. A null or empty text
     is the end id alone. Every row is written, also a repeated one; null ids come last, and rows
-    with equal ids are ordered by text. Other columns are ignored. No rows give an empty index.
+    with one id follow their hashes. Other columns are ignored. No rows give an empty index.
     """
     spark = docs.sparkSession
     folder = Location(spark, path)
@@ -75,7 +75,7 @@ def write_token_files(
 
     supply_library(spark)
     shard_folder = (folder / "shards").make_folder().qualified()
-    order = [F.asc_nulls_last("doc_id"), "text"]
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     frames = materialize(
         texts.repartitionByRange(shards or shuffle_width(spark), *order, F.spark_partition_id())
         .sortWithinPartitions(*order)
