@@ -11,7 +11,7 @@ The ids of a text travel as one binary of little-endian integers, called packed
 import hashlib
 import json
 import os
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +20,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from clickweir.llm.blocks import cut_bytes, edges_of, flat_bytes, joined
+from clickweir.llm.piece_memory import PieceMemory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
-REMEMBERED_PIECES = 500_000
 
-_LONGEST_REMEMBERED_PIECE = 32
 _PIECES_IN_A_ROW = 32
 
 _worker_codecs: dict[str, "Codec"] = {}
@@ -69,14 +68,14 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._memory = PieceMemory(self._encode_pieces, self.id_type)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         data, text_edges = flat_bytes(texts)
         edges = piece_edges(data, text_edges)
         pieces = cut_bytes(data, edges).dictionary_encode()
-        encoded = pa.array(self._recall(_strings(pieces.dictionary)), pa.large_binary())
+        encoded = self._memory.encode(pieces.dictionary)
         return joined(encoded.take(pieces.indices), np.searchsorted(edges, text_edges))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -97,28 +96,15 @@ class Codec:
         firsts = np.searchsorted(edges_of(self._token_sizes[ids]), edges)
         return cut_bytes(ids.view(np.uint8), firsts * self.id_type.itemsize)
 
-    def _recall(self, pieces: list[str]) -> list[bytes]:
-        if len(self._remembered) > REMEMBERED_PIECES:
-            # Common pieces are met early, so the older part is the one worth keeping.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_PIECES * 3 // 4))
-        encoded = list(map(self._remembered.get, pieces))
-        missing = [n for n, packed in enumerate(encoded) if packed is None]
-        new_pieces = [pieces[n] for n in missing]
-        for n, piece, packed in zip(missing, new_pieces, self._encode_pieces(new_pieces)):
-            encoded[n] = packed
-            if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-                self._remembered[piece] = packed
-        return encoded
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         # The library is faster on a few pieces in a row, joined only where it would split them.
-        data, edges = flat_bytes(pa.array(pieces, pa.large_string()))
+        data, edges = flat_bytes(pieces)
         breaks = ~_splits(data)[edges]
         breaks[::_PIECES_IN_A_ROW] = True
-        rows = _strings(cut_bytes(data, edges[breaks]))
+        rows = cut_bytes(data, edges[breaks]).view(pa.large_string()).to_pylist()
         encodings = self._tokenizer.encode_batch_fast(rows, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(found.ids for found in encodings), self.id_type)
-        return self.cut_at(ids, edges).to_numpy(zero_copy_only=False).tolist()
+        return self.cut_at(ids, edges)
 
 
 def piece_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
@@ -139,10 +125,6 @@ def _splits(data: np.ndarray) -> np.ndarray:
     return splits
 
 
-def _strings(binaries: pa.Array) -> list[str]:
-    return binaries.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-
-
 def _is_plain_byte_level_bpe(parts: dict) -> bool:
     model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
     return (
