@@ -1,6 +1,6 @@
 """Finding products that largely the same users view, without comparing all with all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.events import complete_events
@@ -8,7 +8,7 @@ from clickweir.operators.lookup import join_lookup
 from clickweir.operators.pairs import shared_group_counts
 from clickweir.schemas import VIEW
 from clickweir.session import shuffle_width
-from clickweir.workspace import materialize
+from clickweir.workspace import materialize, materialize_measuring
 
 MIN_AUDIENCE = 10
 MIN_SIMILARITY = 0.2
@@ -22,6 +22,9 @@ DRAWS_PER_SLOT = 5
 SKETCH_BITS = 12
 ESTIMATE_MARGIN = 0.01
 
+# Sketches travel in blocks of about this many, or 8 MiB at most.
+SKETCHES_PER_BLOCK = 128
+
 _USER_BITS = 48
 
 
@@ -40,23 +43,18 @@ def similar_products(
     width = shuffle_width(events.sparkSession)
     views = complete_events(events, VIEW).select("product_id", "user_id")
     viewers = materialize(views.repartition(width, "product_id", "user_id").distinct())
-    audiences = materialize(
+    audiences, products = materialize_measuring(
         viewers.groupBy("product_id")
         .agg(
             F.count("*").alias("viewers"),
             F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"),
         )
-        .where(F.col("viewers") >= min_audience)
+        .where(F.col("viewers") >= min_audience),
+        F.count("*"),
     )
     sized = join_lookup(viewers, audiences.drop("sketch"), ["product_id"], "inner")
-    pairs = (
-        shared_group_counts(_buckets(sized, bands), ["bucket"], "product_id")
-        .select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"))
-        .repartition(width, "product_a", "product_b")
-    )
-    for side in ("a", "b"):
-        audience = audiences.toDF(f"product_{side}", f"viewers_{side}", f"sketch_{side}")
-        pairs = join_lookup(pairs, audience, [f"product_{side}"], "inner")
+    candidates = shared_group_counts(_buckets(sized, bands), ["bucket"], "product_id")
+    pairs = _with_sketches(candidates, audiences, blocks=products // SKETCHES_PER_BLOCK + 1)
 
     # Both estimates come from the same sample of users, so its error cancels in their ratio.
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
@@ -67,6 +65,35 @@ def similar_products(
     ).where(F.col("approx_similarity") >= min_similarity - ESTIMATE_MARGIN)
 
 
+def _with_sketches(candidates: DataFrame, audiences: DataFrame, blocks: int) -> DataFrame:
+    """Give each pair the `viewers_` and `sketch_` of both products, after its last shuffle.
+
+    A product's sketch moves once for each block in which it has candidates, not once for each.
+    """
+    width = shuffle_width(candidates.sparkSession)
+
+    def block(product: str) -> Column:
+        return F.pmod(F.xxhash64(product), F.lit(blocks)).alias("block")
+
+    visits = materialize(
+        candidates.select(F.col("item_a").alias("product_a"), block("item_b"), "item_b")
+        .repartition(width, "product_a", "block")
+        .groupBy("product_a", "block")
+        .agg(F.collect_list("item_b").alias("partners"))
+    )
+    entry = F.struct("product_id", F.struct("viewers", "sketch"))
+    shelves = audiences.groupBy(block("product_id")).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("shelf")
+    )
+    own = audiences.toDF("product_a", "viewers_a", "sketch_a")
+    partner = F.col("shelf")[F.col("product_b")]
+    return (
+        join_lookup(join_lookup(visits, own, ["product_a"]), materialize(shelves), ["block"])
+        .withColumn("product_b", F.explode("partners"))
+        .withColumns({"viewers_b": partner["viewers"], "sketch_b": partner["sketch"]})
+    )
+
+
 def _buckets(viewers: DataFrame, bands: int) -> DataFrame:
     """File each product under one `bucket` per band, given its viewers and their number.
 

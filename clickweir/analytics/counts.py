@@ -1,11 +1,16 @@
 """Questions to the result table of ten-minute counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.events import is_customer
-from clickweir.operators.ranking import ranked
-from clickweir.schemas import COUNT_KEY
+from clickweir.operators.ranking import ranked, ranked_few
+from clickweir.schemas import COUNT_KEY, TEST_ACCOUNT
+
+LOOKUP_SQL = """
+    SELECT * FROM IDENTIFIER(:name)
+    WHERE user_id = :user_id AND product_id = :product_id AND action = :action"""
+LEADERBOARD_SQL = f"SELECT * FROM IDENTIFIER(:name) WHERE user_id != {TEST_ACCOUNT}"
 
 
 def lookup(counts: DataFrame, user_id: int, product_id: int, action: str) -> DataFrame:
@@ -15,7 +20,7 @@ def lookup(counts: DataFrame, user_id: int, product_id: int, action: str) -> Dat
         & (F.col("product_id") == product_id)
         & (F.col("action") == action)
     )
-    return ranked(matches, ["count"], "count_rank")
+    return ranked_few(matches, "count", "count_rank")
 
 
 def leaderboard(counts: DataFrame) -> DataFrame:
@@ -23,6 +28,19 @@ def leaderboard(counts: DataFrame) -> DataFrame:
     return ranked(counts.where(is_customer()), ["count"], "count_rank")
 
 
+def ask_by_name(
+    spark: SparkSession, name: str, user_id: int, product_id: int, action: str
+) -> DataFrame:
+    """The `lookup` and the `leaderboard`, told apart by `question`, in SQL on a named table."""
+    wanted = {"name": name, "user_id": user_id, "product_id": product_id, "action": action}
+    answers = {
+        "lookup": ranked_few(spark.sql(LOOKUP_SQL, wanted), "count", "count_rank"),
+        "leaderboard": ranked(spark.sql(LEADERBOARD_SQL, {"name": name}), ["count"], "count_rank"),
+    }
+    labelled = [rows.select(F.lit(asked).alias("question"), "*") for asked, rows in answers.items()]
+    return labelled[0].union(labelled[1])
+
+
 def daily_rollup(counts: DataFrame) -> DataFrame:
     """Customers' events and users per day, action and product, with subtotals told by `grain`."""
     per_user = (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.analytics.purchases import cart_outcomes
-from clickweir.operators.lookup import join_lookup
+from clickweir.operators.lookup import join_lookup, narrowed_to
 from clickweir.workspace import materialize_measuring
 
 # Whose past carts are looked at, and after how many carts that past is given half its weight.
@@ -68,8 +68,16 @@ class PurchaseModel:
         classifier = LogisticRegressionModel.load(f"{location}/classifier")
         return cls(classifier, _read_histories(spark, location))
 
+    def narrowed_to(self, carts: DataFrame) -> PurchaseModel:
+        """The same model for a few carts, without the histories that they do not need."""
+        needed = {
+            key: narrowed_to(history, carts, [F.col(key).cast("bigint")])
+            for key, history in self.histories.items()
+        }
+        return PurchaseModel(self.classifier, needed)
+
     def score(self, carts: DataFrame) -> DataFrame:
-        """Append `score`, the probability of a purchase, to batch or streaming carts."""
+        """Append `score`, the probability of a purchase."""
         weighted = zip(self.classifier.coefficients.tolist(), _leanings())
         log_odds = self.classifier.intercept + sum(weight * leaning for weight, leaning in weighted)
         score = (1 / (1 + F.exp(-log_odds))).alias("score")

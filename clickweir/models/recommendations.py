@@ -1,7 +1,7 @@
 """Recommending the products that users of a similar taste have touched."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +13,6 @@ PLACES = 10
 TASTES = 48
 ITERATIONS = 8
 
-# Products are hashed, so neither a user's history nor a taste's centre grows with the catalogue.
-HISTORY_SLOTS = 2**16
-VECTOR_SLOTS = 2**12
-
 _PAIR = ["user_id", "product_id"]
 _EVERYONE = -1
 
@@ -63,17 +59,16 @@ def hits(recommended: DataFrame, touched_later: DataFrame) -> int:
 
 def _assign_tastes(touched: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Return `user_id`, `taste`, and the number of products `touched`."""
-    slot = F.pmod(F.hash("product_id"), F.lit(HISTORY_SLOTS))
+    products = F.collect_list(F.col("product_id").cast("string")).alias("products")
     histories, users = materialize_measuring(
-        touched.groupBy("user_id").agg(
-            F.collect_set(slot).alias("slots"), F.count("*").alias("touched")
-        ),
-        F.count("*"),
+        touched.groupBy("user_id").agg(products, F.count("*").alias("touched")), F.count("*")
     )
     if not users:
         return histories.select("user_id", F.lit(0).alias("taste"), "touched")
-    hashing = HashingTF(inputCol="slots", outputCol="has", numFeatures=VECTOR_SLOTS, binary=True)
-    vectors = hashing.transform(histories)
+    # Each product is a feature of its own. Vectors grow with the catalogue, but not with traffic.
+    size = touched.select("product_id").distinct().count()
+    features = CountVectorizer(inputCol="products", outputCol="has", vocabSize=size)
+    vectors = features.fit(histories).transform(histories)
     # A product that everyone touched keeps some weight, since a zero vector has no direction.
     rarity = IDF(inputCol="has").fit(vectors).idf + 0.1
     weighing = ElementwiseProduct(scalingVec=rarity, inputCol="has", outputCol="features")

@@ -41,7 +41,12 @@ def solve_fixed_point(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         "spark.sql.shuffle.partitions": str(width),
     }
     with overridden(spark, settings):
-        return _converge(links, tolerance)
+        # Blocks that are lost with an executor are made again from the stored links.
+        by_origin = links.repartition(width, "origin").persist()
+        try:
+            return _converge(by_origin, tolerance)
+        finally:
+            by_origin.unpersist()
 
 
 def _converge(links: DataFrame, tolerance: float) -> DataFrame:
@@ -84,7 +89,7 @@ def _links(terms: DataFrame) -> DataFrame:
 def _iterate(links: DataFrame, values: DataFrame) -> DataFrame:
     """Add the columns `x1`, `x2` and so on. Earlier iterates ride along on each node's own row.
 
-    The links are shuffled once for all steps, and each step's sums are already partitioned as the
+    The links are shuffled once for all passes, and each step's sums are already partitioned as the
     next join needs them.
     """
     earlier = []

@@ -1,7 +1,9 @@
 """Joining many rows to a table with one row per key, when one key may hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -20,9 +22,12 @@ from clickweir.session import shuffle_width
 BROADCAST_LIMIT_SETTING = "spark.clickweir.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 MIN_ROWS_PER_SALT = 100
-SALT = "_salt"
+MIN_SIEVE_SLOTS = 2**16
+SALT, MAYBE = "_salt", "_maybe"
 
-_HASHED_TYPES = (NumericType, StringType, BinaryType, TimestampType, TimestampNTZType)
+_BITS_PER_KEY = 3
+_BYTES_PER_SLOT = 32
+_HASHED_TYPES = (NumericType, StringType, TimestampType, TimestampNTZType)
 
 
 def join_lookup(
@@ -57,32 +62,35 @@ class HotKeys:
     """The keys that hold more than one task's share of some rows, with a salt for each share.
 
     There are fewer such keys than tasks, and together they have at most two salts per task.
+    `salts`, by the hash of the key, are counted from the rows unless earlier ones are given.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        spark = rows.sparkSession
-        typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
-        self._key_hash = F.xxhash64(*typed)
-        share = max(rows.count() / shuffle_width(spark), MIN_ROWS_PER_SALT)
-        counts = rows.groupBy(self._key_hash.alias("_hot")).count().where(F.col("count") > share)
-        salts = counts.select("_hot", F.ceil(F.col("count") / share).alias("_salts")).toArrow()
-        self._salts = F.broadcast(spark.createDataFrame(salts)) if salts.num_rows else None
+    def __init__(self, rows: DataFrame, on: Sequence[str], salts: Mapping[int, int] | None = None):
+        self._hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+        if salts is None:
+            counts = rows.groupBy(self._hash.alias("hash")).count()
+            even = counts.agg(F.sum("count")).scalar() / shuffle_width(rows.sparkSession)
+            shares = F.ceil(F.col("count") / F.greatest(even, F.lit(MIN_ROWS_PER_SALT)))
+            salts = counts.select("hash", shares.alias("salts")).where("salts > 1").collect()
+        self.salts = dict(salts)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt of its key. Equal rows differ by the task that they come from."""
-        plain = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
-        draw = F.xxhash64(F.spark_partition_id(), *plain)
-        return self._salted(rows, F.pmod(draw, "_salts"))
+        values = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
+        source = [] if rows.isStreaming else [F.spark_partition_id()]
+        return self._salted(rows, F.pmod(F.xxhash64(F.lit(0), *source, *values), "_salts"))
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""
         return self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        if self._salts is None:
+        if not self.salts:
             return rows.withColumn(SALT, F.lit(0))
+        salts = pa.table({"_hot": list(self.salts), "_salts": list(self.salts.values())})
+        hot = F.broadcast(rows.sparkSession.createDataFrame(salts))
         return (
-            rows.join(self._salts, self._key_hash == F.col("_hot"), "left")
+            rows.join(hot, self._hash == F.col("_hot"), "left")
             .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
             .withColumn(SALT, salt)
             .drop("_hot", "_salts")
@@ -90,29 +98,49 @@ class HotKeys:
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
-    """Drop the rows whose `key` does not occur in `wanted`, to spare later steps the work.
+    """Drop, without a shuffle, rows whose `key` is not in `wanted`, to spare later steps the work.
 
-    Keys are compared by hash, so nulls match, and a rare stranger may stay with all its rows. Too
-    many keys to broadcast get a plain shuffle join, whose large partitions Spark splits at runtime.
+    Nulls match, and a rare stranger may stay with all its rows; see `sieved`.
     """
-    whole_key = F.struct(*key)
-    keys = wanted.select(whole_key.alias("_key"))
-    as_hash = F.xxhash64("_key").alias("_wanted")
-    strategy = "broadcast" if fits_broadcast(keys.select(as_hash)) else "merge"
-    hashes = keys.distinct().select(as_hash).hint(strategy)
-    return rows.join(hashes, F.xxhash64(whole_key) == F.col("_wanted"), "left_semi")
+    return sieved(rows, wanted, key).where(MAYBE).drop(MAYBE)
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """Add MAYBE, which is true for all rows whose `key` is in `wanted`, and for a few others.
+
+    The key must have the same types on both sides. The test is a Bloom filter that is sized to the
+    broadcast limit, whatever the number of keys. More keys only let more strangers pass: at the
+    default limit, about one in twenty for ten million keys.
+    """
+    hashed = F.xxhash64(*key)
+    slots = max(_broadcast_limit(rows) // _BYTES_PER_SLOT, MIN_SIEVE_SLOTS)
+    slot = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % slots
+    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    bits = reduce(
+        lambda some, more: some.bitwiseOR(more),
+        [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places],
+    )
+    sieve = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        rows.join(F.broadcast(sieve), slot == F.col("_slot"), "left")
+        .withColumn(MAYBE, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("_slot", "_bits")
+    )
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the uncompressed size of `rows`, which the size of their files can understate."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             width += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             width += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def with_product_names(rows: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:

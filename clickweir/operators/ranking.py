@@ -10,6 +10,7 @@ from clickweir.operators.sequence import with_running_totals
 from clickweir.workspace import materialize
 
 _BUCKET_BITS = 10
+_COPIES_AT_A_TIME = 2**16
 
 
 def ranked(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -29,6 +30,27 @@ def ranked(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return sorted_descending(with_rank.select(*rows.columns, name), by)
 
 
+def ranked_few(rows: DataFrame, by: str, name: str) -> DataFrame:
+    """Like `ranked`, in one scan, for rows of which few differ, such as one key's windows.
+
+    Only the different rows meet in one task. However many copies they have are counted before the
+    shuffle, and made again in portions after the sort has spread those over tasks.
+    """
+    copies, greatest_first = F.col("_copies"), Window.orderBy(F.desc(by))
+    ahead = F.sum(copies).over(greatest_first) - F.sum(copies).over(Window.partitionBy(by))
+    portions = F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_A_TIME))
+    portion = F.sequence("_first", F.least(copies, F.col("_first") + _COPIES_AT_A_TIME - 1))
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn(name, ahead + 1)
+        .withColumn("_first", F.explode(portions))
+        .orderBy(F.desc(by), "_first")
+        .withColumn("_copy", F.explode(portion))
+        .select(*rows.columns, name)
+    )
+
+
 def sorted_descending(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sort by descending columns.
 

@@ -1,5 +1,6 @@
 """The skew-proof operators against the plain versions that they stand in for."""
 
+import math
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -11,11 +12,17 @@ from pyspark.sql import functions as F
 
 from clickweir.operators.components import linked_components
 from clickweir.operators.linear import solve_fixed_point
-from clickweir.operators.lookup import BROADCAST_LIMIT_SETTING, join_lookup, narrowed_to
+from clickweir.operators.lookup import (
+    BROADCAST_LIMIT_SETTING,
+    SALT,
+    HotKeys,
+    join_lookup,
+    narrowed_to,
+)
 from clickweir.operators.pairs import shared_group_counts
-from clickweir.operators.ranking import ranked
+from clickweir.operators.ranking import ranked, ranked_few
 from clickweir.operators.sequence import with_following, with_running_totals
-from clickweir.session import overridden
+from clickweir.session import overridden, shuffle_width
 from tests.support import bag, frame, physical_plan
 
 NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "0"}
@@ -38,7 +45,8 @@ def test_a_lookup_beyond_the_broadcast_limit_is_joined_by_shuffle(spark, rows, h
     within = join_lookup(rows, names, ["key"], how)
     with overridden(spark, NO_BROADCAST):
         beyond = join_lookup(rows, names, ["key"], how)
-    assert "Broadcast" in physical_plan(within) and "Broadcast" not in physical_plan(beyond)
+    assert "BroadcastHashJoin [cast(key" in physical_plan(within)
+    assert "SortMergeJoin [cast(key" in physical_plan(beyond)
     assert bag(within) == bag(beyond) == bag(rows.join(names, "key", how))
 
 
@@ -50,12 +58,32 @@ def test_a_salted_join_spreads_a_hot_key(spark):
         assert max(row["count"] for row in per_task.collect()) < 10_000
 
 
-@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
-def test_narrowing_keeps_null_keys_that_are_wanted(spark, rows, settings):
+def test_only_a_key_with_a_large_share_of_the_rows_is_copied(spark):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    hot, lookup = HotKeys(rows, ["key"]), rows.select("key").distinct()
+    [(key, copies)] = hot.copy(lookup).groupBy("key").count().where("count > 1").collect()
+    assert key is None and copies == math.ceil(shuffle_width(spark) / 3)
+    per_salt = hot.spread(rows).groupBy("key", SALT).count()
+    assert per_salt.agg(F.max("count")).first()[0] < 1.2 * 10_000 / copies
+
+
+def test_narrowing_keeps_null_keys_that_are_wanted(spark, rows):
     wanted = frame(spark, [(None,), (2,), (2,), (9,)], "key int")
+    assert bag(narrowed_to(rows, wanted, ["key"])) == bag(rows.where("key IS NULL OR key = 2"))
+
+
+@pytest.mark.parametrize(("settings", "most_strangers"), [({}, 20), (NO_BROADCAST, 200)])
+def test_a_sieve_of_any_size_passes_all_wanted_keys(spark, settings, most_strangers):
     with overridden(spark, settings):
-        narrowed = narrowed_to(rows, wanted, ["key"])
-    assert bag(narrowed) == bag(rows.where("key IS NULL OR key = 2"))
+        narrowed = narrowed_to(spark.range(200_000), spark.range(0, 200_000, 4), ["id"])
+    passed = dict(narrowed.groupBy(F.col("id") % 4 == 0).count().collect())
+    assert passed[True] == 50_000 and passed.get(False, 0) <= most_strangers
+
+
+def test_few_rows_are_ranked_with_all_their_copies(spark):
+    rows = spark.range(150_000).select(F.least(F.col("id") % 50_000, F.lit(2)).alias("count"))
+    found = ranked_few(rows.withColumn("name", F.lit("a")), "count", "rank").collect()
+    assert found == [(2, "a", 1)] * 149_994 + [(1, "a", 149_995)] * 3 + [(0, "a", 149_998)] * 3
 
 
 @pytest.mark.parametrize("bucket_bits", [0, 3, 12])

@@ -45,6 +45,10 @@ def test_filters_and_column_choices_reach_the_scan(spark):
     assert "EqualTo(user_id,18), EqualTo(product_id,44)" in plan_of(spark, "count_lookup")
 
 
+def test_a_lookup_scans_its_source_once(spark):
+    assert plan_of(spark, "count_lookup").count("FileScan") == 1
+
+
 def test_leaders_are_cut_down_before_their_shuffle(spark):
     assert re.search("WindowGroupLimit .* Partial", plan_of(spark, "top_products_per_window"))
 
