@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.names import numbered_name
-from clickweir.operators.lookup import with_product_names
-from clickweir.schemas import count_schema
-from clickweir.tables.results import one_row_per_key
+from clickweir.operators.lookup import join_lookup, with_product_names
+from clickweir.schemas import COUNT_KEY
+from clickweir.tables.results import one_row_per_key, result_table
 from clickweir.tables.versioned import VersionedTable
+from clickweir.workspace import materialize
 
 
 def build_product_table(products: DataFrame, events: DataFrame, location: str) -> VersionedTable:
@@ -31,9 +32,21 @@ def build_product_table(products: DataFrame, events: DataFrame, location: str) -
     return table
 
 
-def repair_counts(counts: DataFrame, products: DataFrame, location: str) -> VersionedTable:
-    """Write a copy of stored counts with each key once and with today's product names."""
-    schema = f"{count_schema('bigint')}, stored_rows bigint"
-    table = VersionedTable.create(counts.sparkSession, location, schema, by_action=True)
-    table.replace(with_product_names(one_row_per_key(counts.drop("product_name")), products))
-    return table
+def repair_counts(counts: DataFrame, products: DataFrame, location: str) -> DataFrame:
+    """Make stored counts the result table's content, each key once and with today's product names.
+
+    The keys that were repeated are listed in the table `repeated_keys` beside it. Returns the
+    result table's rows, each with the number of `stored_rows` that its key had.
+    """
+    spark = counts.sparkSession
+    repaired = materialize(one_row_per_key(counts.drop("product_name")))
+    table = result_table(spark, location)
+    schema = f"{table.read().select(*COUNT_KEY).schema.toDDL()}, stored_rows bigint"
+    repeated = VersionedTable.create(spark, f"{location}/repeated_keys", schema)
+    repeated.replace(repaired.where("stored_rows > 1").select(*COUNT_KEY, "stored_rows"))
+    table.replace(with_product_names(repaired.drop("stored_rows"), products))
+
+    whole_key = F.struct(*COUNT_KEY).alias("key")
+    repeats = repeated.read().select(whole_key, "stored_rows")
+    rows = join_lookup(table.read().select("*", whole_key), repeats, ["key"])
+    return rows.drop("key").fillna({"stored_rows": 1})

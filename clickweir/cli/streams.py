@@ -23,7 +23,7 @@ from clickweir.streaming.sinks import CONSOLE
 # Consumers that need nothing but a place to write to.
 PLAIN_JOBS = {
     "transform": feeds.transform_events,
-    "ingest": lambda spark, output: feeds.ingest_events(spark, output, compacting=True),
+    "ingest": feeds.ingest_events,
     "archive": feeds.archive_messages,
     "deduplicate": feeds.deduplicate_events,
     "quarantine": feeds.quarantine_messages,
@@ -39,7 +39,6 @@ PLAIN_JOBS = {
     "tumbling-ranking": windows.rank_tumbling_windows,
     "closed-windows": windows.append_closed_windows,
     "unique-users": windows.estimate_unique_users,
-    "view-purchases": purchases.join_views_to_purchases,
     "sessions": lambda spark, output: users.track_sessions(spark, output).after(decode),
     "bursts": lambda spark, output: users.flag_bursts(spark, output).after(decode),
 }
@@ -49,7 +48,7 @@ def count(spark: SparkSession, options: Namespace) -> None:
     """Run the main job: keep ten-minute counts per user, product and action current."""
     products = _products(spark, options)
     if options.table:
-        job = window_counts.count_clicks(products, options.table)
+        job = window_counts.count_clicks(products, options.table, name=options.name)
     else:
         job = window_counts.count_clicks_into_catalog(products, options.catalog_table)
     _run(spark, job, options)
@@ -77,6 +76,12 @@ def enrich(spark: SparkSession, options: Namespace) -> None:
     _run(spark, job(_products(spark, options), options.output), options)
 
 
+def pair(spark: SparkSession, options: Namespace) -> None:
+    """Pair each view with the purchases that follow it."""
+    recent = options.recent and of_topic(read_files(spark, options.recent, MESSAGE_SCHEMA))
+    _run(spark, purchases.join_views_to_purchases(spark, options.output, recent), options)
+
+
 def alert(spark: SparkSession, options: Namespace) -> None:
     """Raise an alert for each abandoned cart."""
     products = _products(spark, options)
@@ -127,7 +132,9 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
-    target = _add_consumer(commands, count, "products").add_mutually_exclusive_group(required=True)
+    parser = _add_consumer(commands, count, "products")
+    parser.add_argument("--name", help="also show --table under this name in Spark's catalogue")
+    target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--table", help=PLACES["table"])
     target.add_argument("--catalog-table", help="an existing named table that supports MERGE INTO")
 
@@ -138,6 +145,9 @@ def add_commands(commands) -> None:
     parser = _add_consumer(commands, enrich, "products", "output")
     parser.add_argument("--listed-only", action="store_true", help="drop unlisted products")
 
+    parser = _add_consumer(commands, pair, "output")
+    parser.add_argument("--recent", help="stored messages in which the first run finds busy users")
+
     _add_consumer(commands, alert, "products", "output")
     add_command(commands, train, "archive", "model")
     _add_consumer(commands, score, "model", "output")

@@ -5,11 +5,14 @@ from argparse import ArgumentParser, Namespace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweir.batch.checkpoints import batch_log
-from clickweir.cli.arguments import add_command, name_and_value
+from clickweir.cli.arguments import add_command, name_and_value, trigger
 from clickweir.plans.registry import PLANS
 from clickweir.sources.stored import read_checkpoint_folders
+from clickweir.streaming import following
+from clickweir.streaming.consumer import DEPLOYED_INTERVAL, Schedule
 from clickweir.streaming.monitoring import read_progress
 from clickweir.tables import maintenance
 from clickweir.tables.versioned import VersionedTable
@@ -37,17 +40,34 @@ def history(spark: SparkSession, options: Namespace) -> None:
     _deliver(versions.orderBy("version", ascending=False), options)
 
 
+def follow(spark: SparkSession, options: Namespace) -> None:
+    """Read a versioned table as a stream: its new rows, or the changes of its counts."""
+    table = VersionedTable(spark, options.table)
+    job = following.emit_count_changes if options.changes else following.copy_new_rows
+    schedule = Schedule(options.checkpoint, options.trigger)
+    job(table, options.output).run(table.log.stream(), schedule)
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a table's small files as large ones. Stop its writer first."""
-    maintenance.compact(VersionedTable(spark, options.table), options.file_bytes)
+    """Rewrite the small files of tables as large ones. Their streams may go on writing."""
+    rewrite = maintenance.compact_recent if options.recent else maintenance.compact
+    for location in options.table:
+        rewrite(VersionedTable(spark, location), options.file_bytes)
 
 
 def expire(spark: SparkSession, options: Namespace) -> None:
-    """Give up a table's old versions and list the files that may go. Stop its writer first."""
+    """Give up a table's old versions and list the files that may go."""
     retention = timedelta(hours=options.retention_hours)
     _deliver(maintenance.expire(VersionedTable(spark, options.table), retention), options)
 
 
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase users from all versions of a table, and list the old files that must go."""
+    unwanted = F.col("user_id").isin(options.user)
+    files = maintenance.erase(VersionedTable(spark, options.table), unwanted)
+    _deliver(files.where(F.col("status") == "retired"), options)
+
+
 def progress(spark: SparkSession, options: Namespace) -> None:
     """Show the metrics that a consumer recorded, newest batch first."""
     _deliver(read_progress(spark, options.folder).orderBy("started_at", ascending=False), options)
@@ -77,14 +97,24 @@ def add_commands(commands) -> None:
 
     _add_report(commands, history).add_argument("table")
 
-    parser = add_command(commands, compact)
+    parser = add_command(commands, follow, "output", "checkpoint")
     parser.add_argument("table")
+    parser.add_argument("--changes", action="store_true", help="each count before and after")
+    parser.add_argument("--trigger", type=trigger, default=DEPLOYED_INTERVAL)
+
+    parser = add_command(commands, compact)
+    parser.add_argument("table", nargs="+")
+    parser.add_argument("--recent", action="store_true", help="only what is new since last time")
     parser.add_argument("--file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
 
     parser = _add_report(commands, expire)
     parser.add_argument("table")
     parser.add_argument("--retention-hours", type=float, default=DEFAULT_RETENTION_HOURS)
 
+    parser = _add_report(commands, erase)
+    parser.add_argument("table")
+    parser.add_argument("--user", type=int, action="append", required=True, help="may be repeated")
+
     _add_report(commands, progress).add_argument("folder")
     _add_report(commands, checkpoints).add_argument("folder")
 

@@ -46,6 +46,11 @@ def is_customer() -> Column:
     return F.col("user_id") != TEST_ACCOUNT
 
 
+def traced_events(messages: DataFrame) -> DataFrame:
+    """The event of every message, however broken, traceable to that message."""
+    return decode(messages).select(*MESSAGE_ID, *EVENT_COLUMNS)
+
+
 def timed_events(messages: DataFrame) -> DataFrame:
     """The events, exactly as sent, of all messages that have an event time."""
     return decode(messages).select(*EVENT_COLUMNS).where(F.col("event_timestamp").isNotNull())

@@ -5,11 +5,16 @@ Only markers and folder names pass through here; rows are always read and writte
 
 from __future__ import annotations
 
+import os
 import uuid
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Object stores that offer this Hadoop option can put an object only if its name is still free.
+_CONDITIONAL_PUT = "fs.option.create.conditional.overwrite"
+
 
 class Location:
     """A file or folder on HDFS, an object store or a mounted disk."""
@@ -36,9 +41,6 @@ class Location:
             return self._near._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def is_on_mounted_disk(self) -> bool:
-        return self._file_system.getUri().getScheme() == "file"
-
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -72,34 +74,59 @@ class Location:
         self.publish_bytes(text.encode())
 
     def publish_bytes(self, content: bytes) -> None:
-        """Create this file so that readers see all of it or none. It must not exist yet."""
+        """Create this file so that readers see all of it or none.
+
+        Of several writers exactly one succeeds, and the others get a FileExistsError.
+        """
+        files = self._file_system
+        if files.hasPathCapability(self._hadoop_path, _CONDITIONAL_PUT):
+            try:
+                put = files.createFile(self._hadoop_path).must(_CONDITIONAL_PUT, True)
+                _write_and_close(put.build(), content)
+            except Py4JJavaError as failure:
+                if self.exists():
+                    raise FileExistsError(self.path) from failure
+                raise
+            return
         draft = self.parent / f".{uuid.uuid4().hex}.draft"
-        stream = self._file_system.create(draft._hadoop_path, False)
+        _write_and_close(files.create(draft._hadoop_path, False), content)
         try:
-            stream.write(content)
+            if files.getUri().getScheme() == "file":
+                # A rename on a mounted disk would replace the target, but a link never does.
+                os.link(*(file.qualified().removeprefix("file:") for file in (draft, self)))
+            else:
+                draft.move_to(self)
         finally:
-            stream.close()
-        draft.move_to(self)
+            files.delete(draft._hadoop_path, False)
 
     def move_to(self, target: Location) -> None:
         """Rename to `target`, whose folder must exist, refusing to replace anything."""
+        if not target.exists() and self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            return
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        raise OSError(f"could not move {self.path} to {target.path}")
 
 
 class OwnFolder(Location):
-    """A folder under a new, unique name. It is the only kind of path that can be removed."""
+    """A folder under a new, unique name. It is the only kind of folder that can be removed."""
 
     def __init__(self, parent: Location, prefix: str = ""):
         self.name = f"{prefix}{uuid.uuid4().hex[:16]}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}", near=parent)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or only one of its children."""
+        self._file_system.delete((self / child if child else self)._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
         """Create the folder now and have it removed when the application ends."""
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
+
+
+def _write_and_close(stream, content: bytes) -> None:
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

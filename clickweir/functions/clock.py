@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+MAX_SPANS = 16
+
 
 def whole_seconds(duration: timedelta) -> int:
     seconds, rest = divmod(duration, timedelta(seconds=1))
@@ -67,8 +71,13 @@ class Span(NamedTuple):
     first: int
     last: int
 
+    def condition(self, column: str) -> str:
+        """A SQL filter with constant bounds, which means the same in any session."""
+        first, last = (f"timestampadd(MICROSECOND, {end}L, TIMESTAMP_NTZ '1970')" for end in self)
+        return f"`{column}` >= {first} AND `{column}` <= {last}"
+
     def covers(self, column: str) -> Column:
-        """A filter with constant bounds, by which a scan can skip data."""
+        """The same filter as a column; the name may be qualified."""
         first, last = (F.timestamp_micros(F.lit(end)).cast("timestamp_ntz") for end in self)
         return F.col(column).between(first, last)
 
@@ -84,6 +93,43 @@ class Span(NamedTuple):
         return Span(self.first // step * step, (self.last // step + 1) * step - 1)
 
 
+class Spans(tuple[Span, ...]):
+    """Separate spans in rising order, so that one stray time does not claim all years between.
+
+    Of more than MAX_SPANS, those with the narrowest gaps are joined; no time is ever lost.
+    """
+
+    def __new__(cls, spans: Iterable[tuple[int, int]] = ()) -> Spans:
+        apart: list[Span] = []
+        for first, last in sorted(map(tuple, spans)):
+            if apart and first <= apart[-1].last + 1:
+                apart[-1] = Span(apart[-1].first, max(last, apart[-1].last))
+            else:
+                apart.append(Span(first, last))
+        by_gap = sorted(range(1, len(apart)), key=lambda n: apart[n - 1].last - apart[n].first)
+        cuts = sorted({0, *by_gap[: MAX_SPANS - 1], len(apart)})
+        joined = (Span(apart[start].first, apart[end - 1].last) for start, end in pairwise(cuts))
+        return super().__new__(cls, joined)
+
+    def condition(self, column: str) -> str:
+        return " OR ".join(span.condition(column) for span in self) or "false"
+
+    def covers(self, column: str) -> Column:
+        return F.expr(self.condition(column))
+
+    def overlaps(self, others: Iterable[Span]) -> bool:
+        return any(span.overlaps(other) for other in others for span in self)
+
+    def contains(self, others: Iterable[Span]) -> bool:
+        return all(any(a <= first and last <= b for a, b in self) for first, last in others)
+
+    def widened(self, before: timedelta = timedelta(0), after: timedelta = timedelta(0)) -> Spans:
+        return Spans(span.widened(before, after) for span in self)
+
+    def in_whole(self, period: timedelta) -> Spans:
+        return Spans(span.in_whole(period) for span in self)
+
+
 def span_ends(column: str) -> list[Column]:
     """The aggregates `first` and `last` that make up the `Span` of a column."""
     return [micros(F.min(column)).alias("first"), micros(F.max(column)).alias("last")]

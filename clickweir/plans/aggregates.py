@@ -122,7 +122,7 @@ def view_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, and an event without a partner gives no row.
     """
     run = Run(spark, data_dir, "view_purchase_join")
-    return run.drain(purchases.join_views_to_purchases(spark, run.output))
+    return run.drain(purchases.join_views_to_purchases(spark, run.output, run.messages()))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.analytics.counts import ask_by_name
 from clickweir.batch.topic import apply_corrections, undercounts, write_corrections
 from clickweir.functions.clock import time_literal
 from clickweir.plans.run import Run
+from clickweir.schemas import VIEW
+from clickweir.sources.replay import Replay
 from clickweir.streaming.monitoring import read_progress, recording_progress
 from clickweir.streaming.window_counts import backfill, continue_backfill, count_clicks, open_counts
+from clickweir.tables.results import adopt_counts
 from clickweir.tables.versioned import VersionedTable
 
 RESTART_AT = datetime(2025, 3, 31, 1, 5)
 
 
+def _with_topic_ids(counts: DataFrame) -> DataFrame:
+    """The table's ids have 64 bits, for the archive's sake. Those from the topic fit in 32."""
+    return counts.withColumns({name: F.col(name).cast("int") for name in ("user_id", "product_id")})
+
+
 def window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job over a waiting topic and return its result table.
 
@@ -23,7 +32,7 @@ def window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     actions are counted as groups of their own, and a product that the catalogue lacks has no name.
     """
     run = Run(spark, data_dir, "window_counts_job")
-    return run.drain(count_clicks(run.read("products"), run.output))
+    return _with_topic_ids(run.drain(count_clicks(run.read("products"), run.output)))
 
 
 def window_counts_job_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +42,7 @@ def window_counts_job_late(spark: SparkSession, data_dir: str) -> DataFrame:
     one of two batches earlier is dropped, which is the price of state that does not grow for ever.
     """
     run = Run(spark, data_dir, "window_counts_job_late")
-    return run.replay(count_clicks(run.read("products"), run.output))
+    return _with_topic_ids(run.replay(count_clicks(run.read("products"), run.output)))
 
 
 def window_counts_job_restart(
@@ -46,19 +55,39 @@ def window_counts_job_restart(
     alone.
     """
     run = Run(spark, data_dir, "window_counts_job_restart")
-    arrivals = run.arrivals_by(F.col("broker_ts") >= time_literal(restart_at), batches=2)
+    arrivals = Replay(run.messages(), F.col("broker_ts") >= time_literal(restart_at))
     for run_no in (1, 2):
         arrivals.arrive(run_no)
         job = count_clicks(run.read("products"), run.output)
         job.run(arrivals.stream, run.schedule(idle_batches=run_no == 1))
-    return job.result()
+    return _with_topic_ids(job.result())
+
+
+def result_table_live_sql(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "live_click_counts",
+    user_id: int = 18,
+    product_id: int = 44,
+    action: str = VIEW,
+) -> DataFrame:
+    """Run the whole deployment: the main job merges into a named table that analysts query in SQL.
+
+    The table starts with the stored counts, one row per key. Each `question` is then asked by the
+    table's name: the `lookup` of one user, product and action, and the `leaderboard` of all
+    customers. Within a question, rows with equal counts share a `count_rank`.
+    """
+    run = Run(spark, data_dir, "result_table_live_sql")
+    adopt_counts(run.read("window_counts"), run.output, name)
+    run.drain(count_clicks(run.read("products"), run.output))
+    return ask_by_name(spark, name, user_id, product_id, action)
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job batch by batch and return the metrics recorded for each batch.
 
     They show whether the job keeps up with its input, whether its state stays bounded, and how many
-    events the lateness limit costs.
+    messages, resent ones included, the lateness limit drops.
     """
     run = Run(spark, data_dir, "stream_progress_metrics")
     job = count_clicks(run.read("products"), run.output)
@@ -124,4 +153,4 @@ def counts_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, run.output)
     corrections = write_corrections(undercounts(run.messages()), run.path("corrections"))
     apply_corrections(table, corrections, products)
-    return table.read()
+    return _with_topic_ids(table.read())

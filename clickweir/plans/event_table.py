@@ -1,22 +1,31 @@
 """Writing, reading and rearranging tables of events."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.batch.erasure import erase_users
 from clickweir.batch.topic import append_decoded
 from clickweir.functions.clock import DAY, period_no, time_literal
 from clickweir.plans.run import Run
 from clickweir.schemas import TABLE_SCHEMAS, TRACED_EVENT_SCHEMA
 from clickweir.sources.stored import table_path
+from clickweir.streaming.consumer import Schedule
 from clickweir.streaming.feeds import ingest_events
-from clickweir.tables.audit import version_contents
+from clickweir.streaming.following import copy_new_rows
+from clickweir.tables.audit import batches_by_version, version_contents
 from clickweir.tables.clustering import cluster
-from clickweir.tables.log import ADDED_IN
-from clickweir.tables.maintenance import TARGET_FILE_BYTES, compact
+from clickweir.tables.definition import ADDED_IN, FROM_BATCH
+from clickweir.tables.log import Batch
+from clickweir.tables.maintenance import TARGET_FILE_BYTES, compact, start_compaction
+from clickweir.tables.results import adopt_counts
 from clickweir.tables.versioned import VersionedTable
 
+FOLLOWER_STOPS_AT = datetime(2025, 3, 17)
 NEW_FIELDS = {"channel": "string", "quantity": "int"}
 NEW_FIELDS_FROM = datetime(2025, 3, 31, 1)
 
@@ -26,6 +35,12 @@ def _ingested(run: Run) -> VersionedTable:
     return VersionedTable(run.spark, run.output)
 
 
+def _load_by_day(run: Run, records: DataFrame) -> VersionedTable:
+    table = VersionedTable.create(run.spark, run.output, TABLE_SCHEMAS["event_log"])
+    table.load_batches(records, period_no("received_at", DAY), "daily_load")
+    return table
+
+
 def event_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store customers' events in an append-only table and read it back by its location.
 
@@ -34,7 +49,8 @@ def event_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = _ingested(Run(spark, data_dir, "event_table_ingest"))
     head = table.log.head()
-    return table.written_rows(head, head.folders).withColumnRenamed(ADDED_IN, "version")
+    rows = table.written_rows(head, head.folders)
+    return rows.drop(FROM_BATCH).withColumnRenamed(ADDED_IN, "version")
 
 
 def event_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +87,7 @@ def event_table_compaction(
     number of files, but neither the rows nor any earlier version.
     """
     run = Run(spark, data_dir, "event_table_compaction")
-    table = VersionedTable.create(spark, run.output, TABLE_SCHEMAS["event_log"])
-    table.load_batches(run.read("event_log"), period_no("received_at", DAY), "daily_load")
+    table = _load_by_day(run, run.read("event_log"))
     compact(table, target_bytes)
     return version_contents(table, ["record_id"]).select(
         "version",
@@ -83,6 +98,75 @@ def event_table_compaction(
     )
 
 
+def compaction_during_ingest(
+    spark: SparkSession, data_dir: str, start_after: int = 3, commit_after: int = 5
+) -> DataFrame:
+    """Compact the event table while the stream appends to it, and count every version by batch.
+
+    The compaction is a writer of its own. It rewrites the table as batch `start_after` left it and
+    commits after batch `commit_after`, or the last one. The batches in between stay, and every row
+    keeps its `batch_no`.
+    """
+    run = Run(spark, data_dir, "compaction_during_ingest")
+    arrivals, ingest = run.arrivals(), ingest_events(spark, run.output)
+    last, under_way = arrivals.batches - 1, []
+
+    with ThreadPoolExecutor(max_workers=1) as compactor:
+
+        def append_beside_compaction(events: DataFrame, batch: Batch) -> None:
+            ingest.sink(events, batch)
+            if batch.number == min(start_after, last):
+                table = VersionedTable(spark, run.output)
+                under_way.append(compactor.submit(start_compaction, table, version=table.version))
+            if batch.number == min(commit_after, last):
+                under_way.pop().result().commit()
+
+        arrivals.feed(replace(ingest, sink=append_beside_compaction), run.schedule())
+    return batches_by_version(VersionedTable(spark, run.output))
+
+
+def event_table_follow(
+    spark: SparkSession, data_dir: str, stop_at: datetime = FOLLOWER_STOPS_AT
+) -> DataFrame:
+    """Read the event table as a stream, across a stop and a compaction, and return what arrived.
+
+    The archive is loaded as one version per day. The follower's first run takes the days before
+    `stop_at`; then the others are loaded, the table is compacted, and the second run catches up.
+    Every row arrives once, with the `version` that appended it.
+    """
+    run = Run(spark, data_dir, "event_table_follow")
+    archive, is_early = run.read("event_log"), F.col("received_at") < time_literal(stop_at)
+
+    def follow(run_no: int) -> DataFrame:
+        source = VersionedTable(spark, run.output)
+        follower = copy_new_rows(source, run.path("delivered"), run_no)
+        follower.run(source.log.stream(), Schedule(run.checkpoint))
+        return follower.result()
+
+    _load_by_day(run, archive.where(is_early))
+    follow(run_no=1)
+    compact(_load_by_day(run, archive.where(~is_early)))
+    return follow(run_no=2)
+
+
+def user_erasure(spark: SparkSession, data_dir: str, users: Sequence[int] = (1, 18)) -> DataFrame:
+    """Store the archive and the counts, then erase some `users` from both, time travel included.
+
+    For each table and each action that it held, the result counts the erased rows, and the rows
+    and users that are read back afterwards.
+    """
+    run = Run(spark, data_dir, "user_erasure")
+    events = VersionedTable.create(spark, run.path("events"), TABLE_SCHEMAS["event_log"])
+    events.append(run.read("event_log"))
+    counts = adopt_counts(run.read("window_counts"), run.path("counts"))
+    tables = {"events": events, "counts": counts}
+    first, second = (
+        erase_users(table, users).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
+    )
+    return first.union(second)
+
+
 def event_schema_evolution(
     spark: SparkSession, data_dir: str, widen_at: datetime = NEW_FIELDS_FROM
 ) -> DataFrame:

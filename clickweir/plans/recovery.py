@@ -1,27 +1,43 @@
 """Drills that stop, crash and schedule consumers, to show that no message is lost or doubled."""
 
-import math
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.events import traced_events
 from clickweir.plans.run import Run
-from clickweir.sources.replay import bounded_backlog
-from clickweir.streaming.consumer import AVAILABLE_NOW, ONCE
+from clickweir.schemas import TRACED_EVENT_SCHEMA
+from clickweir.sources.replay import Replay, bounded_backlog
+from clickweir.streaming.consumer import AVAILABLE_NOW, ONCE, BatchSink, Consumer, Schedule
 from clickweir.streaming.feeds import archive_messages
+from clickweir.streaming.sinks import BatchFolders
 from clickweir.streaming.tallies import log_batch_sizes, log_partition_progress
 from clickweir.tables.log import Batch
+from clickweir.tables.versioned import VersionedTable
 
-BACKLOG_BATCHES = 3
-MAX_BATCH_MESSAGES_PER_CORE = 5_000_000
+BATCH_MESSAGES = 10_000_000
+
+_SIGHTINGS_SCHEMA = "sink string, batch_no long, moment string, row_count long, user_count long"
 
 
 class PlannedCrash(RuntimeError):
     """The failure that a drill brings about on purpose."""
 
 
+def _crashes(arrivals: Replay, consumer: Consumer, schedule: Schedule) -> bool:
+    """Feed the consumer, and tell whether it came to its planned crash."""
+    try:
+        arrivals.feed(consumer, schedule)
+    except StreamingQueryException as failure:
+        if PlannedCrash.__name__ not in str(failure):
+            raise
+        return True
+    return False
+
+
 def checkpointed_batch_counts(spark: SparkSession, data_dir: str, stop_after: int = 4) -> DataFrame:
     """Stop a consumer after `stop_after` batches, restart it, and return its log.
 
@@ -50,28 +66,64 @@ def idempotent_append(spark: SparkSession, data_dir: str, crash_batch: int = 2)
         if batch.number == crash_batch:
             raise PlannedCrash(f"batch {batch.number} is written, but progress is not saved")
 
-    try:
-        arrivals.feed(replace(archiver, sink=write_then_crash), run.schedule())
-    except StreamingQueryException as failure:
-        if PlannedCrash.__name__ not in str(failure):
-            raise
+    if _crashes(arrivals, replace(archiver, sink=write_then_crash), run.schedule()):
         arrivals.feed(archiver, run.schedule())
     return archiver.result()
 
 
-def backlog_drain(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+def object_store_commits(spark: SparkSession, data_dir: str, crash_batch: int = 2) -> DataFrame:
+    """Break off a write to the versioned `table` and to the `archive`, and log what readers see.
+
+    Both sinks store a batch in its final place and publish it with one small file, so they need no
+    folder to move at once, which an object store cannot do. Each crashes after storing
+    `crash_batch` but before publishing it, and is restarted. A new reader counts the rows at that
+    `moment`, `interrupted`, and whenever a batch is `committed`.
+    """
+    run = Run(spark, data_dir, "object_store_commits")
+    sightings = VersionedTable.create(spark, run.output, _SIGHTINGS_SCHEMA)
+
+    def drill(name: str, open_sink: Callable, store_only: BatchSink) -> None:
+        def look(batch_no: int, moment: str) -> None:
+            figures = ["count(*) AS row_count", "count(DISTINCT user_id) AS user_count"]
+            labels = {"sink": F.lit(name), "batch_no": F.lit(batch_no), "moment": F.lit(moment)}
+            sightings.append(open_sink().read().selectExpr(*figures).withColumns(labels))
+
+        def write(rows: DataFrame, batch: Batch) -> None:
+            open_sink().append(rows, batch)
+            look(batch.number, "committed")
+
+        def write_until_crash(rows: DataFrame, batch: Batch) -> None:
+            if batch.number == crash_batch:
+                store_only(rows, batch)
+                raise PlannedCrash(f"batch {batch.number} is stored, but not published")
+            write(rows, batch)
+
+        arrivals, schedule = run.arrivals(), run.schedule(checkpoint=f"{run.checkpoint}/{name}")
+        if _crashes(arrivals, Consumer(traced_events, write_until_crash), schedule):
+            look(crash_batch, "interrupted")
+            arrivals.feed(Consumer(traced_events, write), schedule)
+
+    def table() -> VersionedTable:
+        return VersionedTable.create(spark, run.path("table"), TRACED_EVENT_SCHEMA)
+
+    def archive() -> BatchFolders:
+        return BatchFolders(spark, run.path("archive"), TRACED_EVENT_SCHEMA)
+
+    drill("table", table, lambda rows, _batch: table().stage(rows))
+    drill("archive", archive, archive().stage)
+    return sightings.read()
+
+
+def backlog_drain(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_MESSAGES
+) -> DataFrame:
     """Work off a waiting topic and stop, as a job started by a timer would.
 
     It is done twice: `once` in a single batch, and `available_now` in batches of at most
-    `batch_size` messages. The default is a third of the backlog, or less on a small cluster. Both
-    must read the same messages from every partition.
+    `batch_size` messages. Both must read the same messages from every partition.
     """
     run = Run(spark, data_dir, "backlog_drain")
-    messages = run.messages()
-    if batch_size is None:
-        capacity = spark.sparkContext.defaultParallelism * MAX_BATCH_MESSAGES_PER_CORE
-        batch_size = max(1, min(capacity, math.ceil(messages.count() / BACKLOG_BATCHES)))
-    backlog = bounded_backlog(messages, batch_size)
+    backlog = bounded_backlog(run.messages(), batch_size)
 
     def drained(trigger: str) -> DataFrame:
         consumer = log_partition_progress(spark, f"{run.output}/{trigger}")

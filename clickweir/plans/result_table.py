@@ -10,10 +10,11 @@ from clickweir.batch.catalogue import repair_counts
 from clickweir.plans.run import Run
 from clickweir.schemas import COUNT_KEY, VIEW
 from clickweir.sources.stored import read_table
+from clickweir.streaming.consumer import Schedule
+from clickweir.streaming.following import emit_count_changes
 from clickweir.tables.audit import record_merge_history
-from clickweir.tables.catalog import create_named_table, load_named_table
 from clickweir.tables.maintenance import compact, expire
-from clickweir.tables.results import adopt_counts, merge_updates
+from clickweir.tables.results import adopt_counts, load_counts_unchanged, merge_updates
 from clickweir.tables.versioned import VersionedTable
 
 
@@ -32,8 +33,7 @@ def result_table_create(
     name, and shows that null, empty and oddly spelt actions survived partitioning.
     """
     run = Run(spark, data_dir, "result_table_create")
-    create_named_table(spark, name, run.output)
-    load_named_table(run.read("window_counts"), name)
+    load_counts_unchanged(run.read("window_counts"), run.output, name)
     return (
         spark.table(name)
         .groupBy("action")
@@ -105,6 +105,19 @@ def counts_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_merge_history(_merged(Run(spark, data_dir, "counts_merge_history")))
 
 
+def counts_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all waiting updates, and follow the stored table as a stream of changes.
+
+    Each version gives a row for every key that it inserted or whose count it changed, with the
+    count before and after. The stored counts are version 0, and an equal count gives no row.
+    """
+    run = Run(spark, data_dir, "counts_change_feed")
+    table = VersionedTable(spark, _merged(run).location.path)
+    follower = emit_count_changes(table, run.path("changes"))
+    follower.run(table.log.stream(), Schedule(run.checkpoint))
+    return follower.result()
+
+
 def result_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a clean copy of stored counts in which faulty merges have repeated keys.
 
@@ -112,7 +125,7 @@ def result_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     `stored_rows` says how many rows it had.
     """
     run = Run(spark, data_dir, "result_table_repair")
-    return repair_counts(run.read("window_counts"), run.read("products"), run.output).read()
+    return repair_counts(run.read("window_counts"), run.read("products"), run.output)
 
 
 def expire_old_versions(

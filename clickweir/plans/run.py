@@ -4,7 +4,7 @@ import logging
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.files import Location
 from clickweir.functions.clock import QUARTER_HOUR, period_no
@@ -19,12 +19,6 @@ log = logging.getLogger(__name__)
 TOPIC_TABLE = "topic_messages"
 INPUT_BYTES_PER_STATE_PARTITION = 512 * 2**20
 
-# A batch with fewer stored bytes per core than this has too few row groups to keep all cores busy,
-# so its messages are shuffled before they are decoded, in shares that are worth a task.
-SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
-MIN_BYTES_PER_TASK = 2**19
-TYPICAL_REPLAY_BATCHES = 8
-
 _CONSUMED_COLUMNS = (*MESSAGE_ID, "broker_ts", "msg_value")
 
 
@@ -37,7 +31,6 @@ class Run:
         self.folder = job_folder(spark, name)
         self.output = self.path("output")
         self.checkpoint = self.path("checkpoint")
-        self._cores = spark.sparkContext.defaultParallelism
         log.info("%s writes to %s", name, self.folder.path)
 
     def path(self, name: str) -> str:
@@ -53,13 +46,13 @@ class Run:
     def stream(self, table: str = TOPIC_TABLE) -> DataFrame:
         """A table as a stream whose rows are all waiting; for the topic, its click messages."""
         rows = stream_table(self.spark, self.data_dir, table)
-        if table != TOPIC_TABLE:
-            return rows
-        return self._spread(of_topic(rows).select(*_CONSUMED_COLUMNS), batches=1)
+        return of_topic(rows).select(*_CONSUMED_COLUMNS) if table == TOPIC_TABLE else rows
 
     def schedule(self, table: str = TOPIC_TABLE, **choices) -> Schedule:
         """A schedule with state partitions for every core and for the size of the input."""
-        partitions = max(self._cores, self._bytes(table) // INPUT_BYTES_PER_STATE_PARTITION)
+        size = Location(self.spark, table_path(self.data_dir, table)).size()
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = max(cores, size // INPUT_BYTES_PER_STATE_PARTITION)
         return replace(Schedule(self.checkpoint, state_partitions=partitions), **choices)
 
     def drain(
@@ -74,23 +67,9 @@ class Run:
 
     def arrivals(self, period: timedelta = QUARTER_HOUR) -> Replay:
         """The topic in one batch for each period in which the broker stored messages."""
-        return self.arrivals_by(period_no("broker_ts", period), TYPICAL_REPLAY_BATCHES)
-
-    def arrivals_by(self, arrival: Column, batches: int) -> Replay:
-        """The topic in one batch for each value of `arrival`, of which about `batches` occur."""
-        return Replay(self._spread(self.messages(), batches), arrival)
+        return Replay(self.messages(), period_no("broker_ts", period))
 
     def replay(self, consumer: Consumer, period: timedelta = QUARTER_HOUR) -> DataFrame:
         """Feed the topic to the consumer batch by batch, and return its result."""
         self.arrivals(period).feed(consumer, self.schedule())
         return consumer.result()
-
-    def _spread(self, messages: DataFrame, batches: int) -> DataFrame:
-        batch_bytes = self._bytes(TOPIC_TABLE) // batches
-        tasks = min(self._cores, batch_bytes // MIN_BYTES_PER_TASK)
-        if tasks > 1 and batch_bytes < self._cores * SPREAD_BELOW_BYTES_PER_CORE:
-            return messages.repartition(tasks, *MESSAGE_ID)
-        return messages
-
-    def _bytes(self, table: str) -> int:
-        return Location(self.spark, table_path(self.data_dir, table)).size()

@@ -34,15 +34,6 @@ _LARGE_STATE_DEFAULTS = {
     COUNT_STATE_ROWS_SETTING: "false",
 }
 
-# On a mounted disk, Spark's default file manager starts several shell processes for every rename,
-# and Hadoop already keeps a checksum beside each file.
-_MOUNTED_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 BatchSink = Callable[[DataFrame, Batch], None]
 
 
@@ -84,6 +75,7 @@ class Consumer:
 
     `result` reads back what the job has written so far. `mode` is Spark's output mode. A job with
     `small_state` has a fixed handful of keys, which are kept in memory and in few partitions.
+    `settings` are those of Spark on which its results depend.
     """
 
     transform: Callable[[DataFrame], DataFrame]
@@ -91,6 +83,7 @@ class Consumer:
     result: Callable[[], DataFrame] | None = None
     mode: str = "append"
     small_state: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def after(self, step: Callable[[DataFrame], DataFrame]) -> Consumer:
         """The same job for a source that must go through `step` first."""
@@ -124,15 +117,12 @@ class Consumer:
     def _settings(self, spark: SparkSession, schedule: Schedule) -> dict[str, str]:
         """The schedule's choices, and defaults for whatever the session leaves unset."""
         partitions = schedule.state_partitions or spark.sparkContext.defaultParallelism
-        defaults = {}
+        defaults = _LARGE_STATE_DEFAULTS
         if self.small_state:
-            partitions = min(partitions, SMALL_STATE_PARTITIONS)
-        else:
-            defaults |= _LARGE_STATE_DEFAULTS
-        if Location(spark, schedule.checkpoint).is_on_mounted_disk():
-            defaults |= _MOUNTED_DISK_DEFAULTS
+            partitions, defaults = min(partitions, SMALL_STATE_PARTITIONS), {}
         return {
             **{name: spark.conf.get(name, value) for name, value in defaults.items()},
+            **self.settings,
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(schedule.idle_batches).lower(),
         }

@@ -11,6 +11,7 @@ from clickweir.functions.clock import instant, interval_text, period_no, time_li
 from clickweir.schemas import EVENT_COLUMNS, WINDOW
 
 CLOCK = "event_clock"
+FLOOD_GUARD_SETTING = "spark.clickweir.floodGuard"
 
 _EARLIEST_CLOCK = datetime(1970, 1, 1, microsecond=1)
 
@@ -34,8 +35,12 @@ def fewer_copies(events: DataFrame) -> DataFrame:
 
     Spark does this itself before it removes duplicates in a batch run, but not in a stream. There,
     a sender that is stuck repeating one event would send all its messages to a single task.
+
+    The guard changes no result. It would hide copies from Spark's count of late rows, though, so
+    FLOOD_GUARD_SETTING turns it off where that count must be exact.
     """
-    if not events.isStreaming:
+    is_wanted = events.sparkSession.conf.get(FLOOD_GUARD_SETTING, "true") == "true"
+    if not (events.isStreaming and is_wanted):
         return events
 
     def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.events import clocked_events, customer_events, decode, timed_events
+from clickweir.events import clocked_events, customer_events, decode, timed_events, traced_events
 from clickweir.files import Location, OwnFolder
 from clickweir.functions.clock import time_literal
 from clickweir.functions.names import name_based_uuid
@@ -64,21 +64,21 @@ def keep_catalogued_events(products: DataFrame, location: str) -> Consumer:
     return to_files(products.sparkSession, listed, location, schema)
 
 
-def ingest_events(spark: SparkSession, location: str, compacting: bool = False) -> Consumer:
+def ingest_events(spark: SparkSession, location: str) -> Consumer:
     """Append the transformed events to a versioned table, one version per batch.
 
-    Versions are numbered like the batches. A job that runs for days should be `compacting`: it
-    then folds its small writes together now and then, which adds versions of its own.
+    The job adds no other versions. Compaction runs beside it, and every row keeps the number of
+    its batch through that.
     """
     table = VersionedTable.create(spark, location, CLOCKED_EVENT_SCHEMA)
-    return Consumer(clocked_events, into(table) if compacting else table.append, table.read)
+    return Consumer(clocked_events, into(table), table.read)
 
 
 def archive_messages(spark: SparkSession, location: str) -> Consumer:
     """Store the event of every message, however broken, once in plain files."""
     folders = BatchFolders(spark, location, TRACED_EVENT_SCHEMA)
     return Consumer(
-        lambda messages: decode(messages).select(*MESSAGE_ID, *EVENT_COLUMNS),
+        traced_events,
         folders.append,
         lambda: folders.read().select(*MESSAGE_ID, "batch_no", *EVENT_COLUMNS),
     )
@@ -233,11 +233,12 @@ def attach_consumer(
         skipped = backlog.where(F.lit(start == "latest"))
         if attached_at:
             skipped = skipped.where(F.col("broker_ts") < time_literal(attached_at))
-        draft = OwnFolder(saved.parent, "_draft-")
+        folder = OwnFolder(saved.parent, "start_positions-")
         ends = skipped.groupBy("partition_no").agg(F.max("msg_offset").alias("last_skipped"))
-        ends.write.parquet(draft.path)
-        draft.move_to(saved)
-    positions = read_files(spark, saved.path, "partition_no int, last_skipped bigint")
+        ends.write.parquet(folder.path)
+        saved.publish_text(folder.name)
+    stored = saved.parent / saved.read_text()
+    positions = read_files(spark, stored.path, "partition_no int, last_skipped bigint")
 
     def unread(messages: DataFrame) -> DataFrame:
         is_new = F.col("last_skipped").isNull() | (F.col("msg_offset") > F.col("last_skipped"))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from clickweir.files import Location
 from clickweir.session import overridden
 from clickweir.streaming.consumer import COUNT_STATE_ROWS_SETTING
+from clickweir.streaming.event_time import FLOOD_GUARD_SETTING
 
 REPORT_WAIT_SECONDS = 120
 
@@ -52,11 +53,14 @@ def recording_progress(spark: SparkSession, query_name: str, location: str) -> I
     """Record the named query, which must start and stop inside the block, to a folder.
 
     Queries that start inside the block count the rows in their state, which slows them a little.
+    Unless the session asks for it, they also go without the guard against floods of copies, so
+    that every late message is counted.
     """
     writer = _ProgressWriter(Location(spark, location).make_folder(), query_name)
+    guard = spark.conf.get(FLOOD_GUARD_SETTING, "false")
     spark.streams.addListener(writer)
     try:
-        with overridden(spark, {COUNT_STATE_ROWS_SETTING: "true"}):
+        with overridden(spark, {COUNT_STATE_ROWS_SETTING: "true", FLOOD_GUARD_SETTING: guard}):
             yield
         # Reports arrive in order but after the fact; the last one precedes the news of the stop.
         if writer.run_id and not writer.stopped.wait(REPORT_WAIT_SECONDS):

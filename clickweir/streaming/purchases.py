@@ -1,14 +1,19 @@
 """Jobs that follow views and carts on the stream to see whether a purchase comes."""
 
+import json
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.analytics.purchases import cart_outcomes
 from clickweir.events import complete_events, decode
-from clickweir.functions.clock import MICROSECOND, Span, period_no, time_span
-from clickweir.operators.lookup import with_product_names
+from clickweir.files import Location
+from clickweir.functions.clock import MICROSECOND, Span, Spans, period_no, time_span
+from clickweir.operators.lookup import SALT, HotKeys, with_product_names
 from clickweir.schemas import (
     ADD_TO_CART,
     LATENESS_LIMIT,
@@ -20,57 +25,75 @@ from clickweir.schemas import (
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import CLOCK, fewer_copies, with_lateness_limit, without_repeats
 from clickweir.streaming.sinks import cached, into, to_files
-from clickweir.tables.log import Batch, joint_span
+from clickweir.tables.log import Batch, joint_spans
 from clickweir.tables.maintenance import discard_until
 from clickweir.tables.versioned import VersionedTable
 
-JOIN_SALTS = 8
+_PAIR = ("user_id", "product_id")
+
+# Views and purchases come from one topic, so time passes even while nobody buys.
+_ONE_CLOCK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 
 def view_purchase_pairs(
     messages: DataFrame,
     wait: timedelta = PURCHASE_WAIT,
     limit: timedelta = LATENESS_LIMIT,
-    salts: int = JOIN_SALTS,
+    salts: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join views to the same user's purchases of the product within `wait`, stream to stream.
 
-    The join key includes a period and a salt taken from the view's time, and a purchase is offered
-    to every salt of the two periods that it can reach. That spreads a busy user and product over
-    tasks, and rows far apart are never compared. The range on the clocks lets Spark forget both
-    sides. `salts` must not change between runs from one checkpoint.
+    The join key includes the period of the view, and a purchase is offered to the two periods
+    that it can reach, so rows far apart are never compared. The range on the clocks lets Spark
+    forget both sides. `salts`, from `busy_pairs`, spreads the views of those pairs and copies only
+    their purchases. It must not change between runs from one checkpoint.
     """
-    events = with_lateness_limit(fewer_copies(complete_events(decode(messages))), limit)
 
     def side(action: str, name: str) -> DataFrame:
+        events = fewer_copies(_events_of(messages, action))
         names = {"event_timestamp": f"{name}_time", CLOCK: f"{name}_clock"}
-        return without_repeats(events.where(F.col("action") == action)).withColumnsRenamed(names)
+        return without_repeats(with_lateness_limit(events, limit)).withColumnsRenamed(names)
 
     viewed, bought = F.col("view_time"), F.col("purchase_time")
-    views = side(VIEW, "view").withColumns(
-        {"period": period_no(viewed, wait), "salt": F.pmod(F.hash(viewed), F.lit(salts))}
-    )
-    period = period_no(bought, wait)
-    purchases = (
-        side(PURCHASE, "purchase")
-        .withColumn("period", F.explode(F.array(period - 1, period)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    key = ("user_id", "product_id", "period", "salt")
+    views = side(VIEW, "view").withColumn("period", period_no(viewed, wait))
+    periods = F.array(period_no(bought, wait) - 1, period_no(bought, wait))
+    purchases = side(PURCHASE, "purchase").withColumn("period", F.explode(periods))
+    hot = HotKeys(views, _PAIR, salts or {})
     matches = [
-        *[F.col(f"v.{name}") == F.col(f"p.{name}") for name in key],
+        *[F.col(f"v.{name}") == F.col(f"p.{name}") for name in (*_PAIR, "period", SALT)],
         F.col("purchase_clock") >= F.col("view_clock"),
         F.col("purchase_clock") <= F.col("view_clock") + wait,
         bought.between(viewed, viewed + wait),
     ]
-    pairs = views.alias("v").join(purchases.alias("p"), matches)
+    pairs = hot.spread(views).alias("v").join(hot.copy(purchases).alias("p"), matches)
     return pairs.select("v.user_id", "v.product_id", viewed, bought)
 
 
-def join_views_to_purchases(spark: SparkSession, location: str) -> Consumer:
-    """Append every pair of a view and a purchase that followed it in time."""
+def busy_pairs(messages: DataFrame) -> dict[int, int]:
+    """Salts for the users and products with more than one task's share of the stored views."""
+    return HotKeys(_events_of(messages, VIEW), _PAIR).salts
+
+
+def join_views_to_purchases(
+    spark: SparkSession, location: str, recent: DataFrame | None = None
+) -> Consumer:
+    """Append every pair of a view and a purchase that followed it in time.
+
+    The first run looks for busy pairs in the `recent` messages, and saves them with the output.
+    """
+    saved = Location(spark, location).make_folder() / "_busy_pairs.json"
+    if not saved.exists():
+        saved.publish_text(json.dumps([] if recent is None else list(busy_pairs(recent).items())))
+    pairs = partial(view_purchase_pairs, salts=dict(json.loads(saved.read_text())))
     schema = "user_id int, product_id int, view_time timestamp_ntz, purchase_time timestamp_ntz"
-    return to_files(spark, view_purchase_pairs, location, schema)
+    return replace(to_files(spark, pairs, location, schema), settings=_ONE_CLOCK)
+
+
+def _events_of(messages: DataFrame, action: str) -> DataFrame:
+    """Only messages that spell the action out, or hold an escape, can have it and are decoded."""
+    value = F.col("msg_value")
+    possible = F.contains(value, F.lit(action.encode())) | F.contains(value, F.lit(b"\\"))
+    return complete_events(decode(messages.where(possible)), action)
 
 
 def alert_abandoned_carts(
@@ -100,13 +123,13 @@ def alert_abandoned_carts(
         arrived = time_span(events, "event_timestamp")
         orders = events.where(F.col("action").isin(ADD_TO_CART, PURCHASE))
         undecided.append(orders.distinct(), batch)
-        waiting = joint_span(undecided.log.head().folders)
+        waiting = joint_spans(undecided.log.head().folders)
         if not arrived or not waiting:
             return
-        decided_until = alerts.last_batch("decided_until", waiting.first - 1)
+        decided_until = alerts.last_batch("decided_until", waiting[0].first - 1)
         due = Span(decided_until + 1, arrived.last - (wait + limit) // MICROSECOND - 1)
         if due.first <= due.last:
-            outcomes = cart_outcomes(undecided.read_span(due.widened(after=wait)), wait)
+            outcomes = cart_outcomes(undecided.read_during(Spans([due]).widened(after=wait)), wait)
             abandoned = outcomes.where(due.covers("cart_time") & ~F.col("purchased"))
             named = with_product_names(abandoned.drop("purchased"), products)
             into(alerts)(named, Batch("decided_until", due.last))

@@ -10,19 +10,27 @@ from clickweir.models.cart_purchase import PurchaseModel
 from clickweir.schemas import ADD_TO_CART, LATENESS_LIMIT
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import unique_events
-from clickweir.streaming.sinks import to_files
+from clickweir.streaming.sinks import cached
+from clickweir.tables.log import Batch
+from clickweir.tables.versioned import VersionedTable
 
 
 def score_carts(
     spark: SparkSession, model_location: str, location: str, limit: timedelta = LATENESS_LIMIT
 ) -> Consumer:
-    """Append each cart addition once, with the probability that a purchase will follow."""
+    """Append each cart addition once, with the probability that a purchase will follow.
+
+    Carts are scored batch by batch, against the histories of only their own users and products.
+    """
     model = PurchaseModel.load(spark, model_location)
+    schema = "user_id int, product_id int, cart_time timestamp_ntz, score double"
+    scores = VersionedTable.create(spark, location, schema)
 
-    def scored(messages: DataFrame) -> DataFrame:
-        carts = unique_events(complete_events(decode(messages), ADD_TO_CART), limit)
-        cart_time = F.col("event_timestamp").alias("cart_time")
-        return model.score(carts.select("user_id", "product_id", cart_time))
+    def carts(messages: DataFrame) -> DataFrame:
+        events = unique_events(complete_events(decode(messages), ADD_TO_CART), limit)
+        return events.select("user_id", "product_id", F.col("event_timestamp").alias("cart_time"))
 
-    schema = "user_id int, product_id int, cart_time timestamp_ntz, score double"
-    return to_files(spark, scored, location, schema)
+    def score(new_carts: DataFrame, batch: Batch) -> None:
+        scores.append(model.narrowed_to(new_carts).score(new_carts), batch)
+
+    return Consumer(carts, cached(score), scores.read)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.files import Location, OwnFolder
-from clickweir.functions.clock import Span
+from clickweir.session import use_utc
 from clickweir.sources.stored import read_files
 from clickweir.streaming.consumer import BatchSink, Consumer, FormatSink
-from clickweir.tables.log import Batch, joint_span
-from clickweir.tables.maintenance import compact_recent
+from clickweir.tables.log import Batch
 from clickweir.tables.versioned import VersionedTable
 
 CONSOLE = FormatSink("console", {"truncate": "false"})
@@ -28,14 +27,8 @@ def to_files(
 
 
 def into(table: VersionedTable) -> BatchSink:
-    """Merge each batch into a keyed table or append it to another, and fold small writes."""
-    add = table.merge if table.key else table.append
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        add(rows, batch)
-        compact_recent(table)
-
-    return write
+    """Merge each batch into a keyed table or append it to another, as exactly one version."""
+    return table.merge if table.key else table.append
 
 
 def in_few_files(sink: BatchSink) -> BatchSink:
@@ -61,41 +54,40 @@ def cached(sink: BatchSink) -> BatchSink:
     return write
 
 
-def refresh(
-    summary: VersionedTable,
-    details: VersionedTable,
-    summarize: Callable[[DataFrame, Span], DataFrame],
-) -> None:
-    """Merge into `summary` what `summarize` makes of the new rows of `details` and their times.
-
-    The summary remembers the version of the details that it has seen, so it catches up correctly
-    wherever a job was stopped.
-    """
-    head, seen = details.log.head(), summary.last_batch("details", -1)
-    new = [folder for folder in head.folders if folder.added_in > seen]
-    if span := joint_span(new):
-        changes = summarize(details.written_rows(head, new), span)
-        into(summary)(changes, Batch("details", head.version))
+class BatchFolders:
+    """Plain Parquet files in one folder per batch, and one small marker that publishes it.
 
+        batch_no=<n>/attempt=<id>   the files of one attempt at a batch; never moved
+        _published/<n>              the path of the attempt that counts
 
-class BatchFolders:
-    """Plain Parquet files in one folder per batch, which any tool can read without a log."""
+    Any tool can read the folders that the markers name. Others are left by failed attempts.
+    """
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
-        self.location = Location(spark, location).make_folder()
-        self.schema = f"{schema}, batch_no bigint"
+        use_utc(spark)
+        self.location = Location(spark, location)
+        self.schema = f"{schema}, batch_no bigint, attempt string"
+        self._markers = (self.location / "_published").make_folder()
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Write to a hidden folder and then rename it, so that a batch appears whole or not."""
+        """Store a batch so that it appears whole or not at all."""
         self._claim(batch.writer)
-        published = self.location / f"batch_no={batch.number}"
-        if not published.exists():
-            draft = OwnFolder(self.location, "_draft-")
-            rows.write.parquet(draft.path)
-            draft.move_to(published)
+        marker = self._markers / str(batch.number)
+        if not marker.exists():
+            marker.publish_text(self.stage(rows, batch))
+
+    def stage(self, rows: DataFrame, batch: Batch) -> str:
+        """Write an attempt at a batch without publishing it, and return its relative path."""
+        attempt = OwnFolder(self.location, f"batch_no={batch.number}/attempt=")
+        rows.write.parquet(attempt.path)
+        return attempt.name
 
     def read(self) -> DataFrame:
-        return read_files(self.location.spark, self.location.path, self.schema)
+        spark = self.location.spark
+        published = spark.read.text(self._markers.path).collect()
+        reader = spark.read.schema(self.schema).option("basePath", self.location.path)
+        paths = [(self.location / name).path for (name,) in published]
+        return reader.parquet(*paths).drop("attempt")
 
     def _claim(self, writer: str) -> None:
         """Refuse a second checkpoint, whose batch numbers would be mistaken for replays."""

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.events import clocked_events, customer_events, decode, is_customer
-from clickweir.functions.clock import HOUR, Span, floor_time
+from clickweir.functions.clock import DAY, HOUR, Spans, floor_time, period_no
 from clickweir.schemas import ADD_TO_CART, COUNT_KEY, PURCHASE, VIEW
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.sinks import into, refresh, with_batch_no
+from clickweir.streaming.following import catch_up
+from clickweir.streaming.sinks import into, with_batch_no
 from clickweir.tables.log import Batch
 from clickweir.tables.versioned import VersionedTable
 
@@ -126,8 +127,9 @@ def total_per_hour(stored_counts: DataFrame, location: str) -> Consumer:
     """Keep hourly totals per action current from a stream of changed counts.
 
     An update is a key's new total, so it cannot be added to anything. The job keeps the current
-    count of every key in `counts`, and after each batch sums the hours that the batch spans into
-    `totals`. Both tables start from `stored_counts`.
+    count of every key in `counts`, and after each batch sums the hours that the batch touched into
+    `totals`. Both start from `stored_counts`, which are laid out by day so that a batch skips the
+    days that it does not touch.
     """
     spark = stored_counts.sparkSession
     counts = VersionedTable.create(
@@ -143,21 +145,24 @@ def total_per_hour(stored_counts: DataFrame, location: str) -> Consumer:
         f"{location}/totals",
         "hour_start timestamp_ntz, action string, key_count bigint, event_count bigint",
         key=["hour_start", "action"],
+        time_column="hour_start",
     )
 
-    def hourly_totals(_changed: DataFrame, span: Span) -> DataFrame:
+    def hourly_totals(_changed: DataFrame, spans: Spans) -> DataFrame:
         return (
-            counts.read_span(span.in_whole(HOUR))
+            counts.read_during(spans.in_whole(HOUR))
             .groupBy(floor_time("window_start", HOUR).alias("hour_start"), "action")
             .agg(F.count("*").alias("key_count"), F.sum("count").alias("event_count"))
         )
 
-    def store(rows: DataFrame, count: Column, batch: Batch) -> None:
-        into(counts)(rows.groupBy(*COUNT_KEY).agg(count.alias("count")), batch)
-        refresh(totals, counts, hourly_totals)
-
     def update(updates: DataFrame, batch: Batch) -> None:
-        store(updates, F.max_by("count", "batch_id"), batch)
-
-    store(stored_counts, F.max("count"), Batch("stored_counts", 0))
+        latest = F.max_by("count", "batch_id").alias("count")
+        counts.merge(updates.groupBy(*COUNT_KEY).agg(latest), batch)
+        catch_up(totals, counts, hourly_totals)
+
+    if counts.version < 0:
+        start = stored_counts.groupBy(*COUNT_KEY).agg(F.max("count").alias("count"))
+        start = start.orderBy(*reversed(COUNT_KEY))
+        counts.publish("merge", counts.stage(start, part=period_no("window_start", DAY)))
+    catch_up(totals, counts, hourly_totals)
     return Consumer(lambda rows: rows.select("batch_id", *COUNT_KEY, "count"), update, totals.read)

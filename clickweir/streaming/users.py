@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweir.events import complete_events
-from clickweir.functions.clock import Span
+from clickweir.functions.clock import MICROSECOND, Spans
 from clickweir.operators.lookup import narrowed_to
 from clickweir.schemas import LATENESS_LIMIT, PURCHASE, SLIDE, VISIT_GAP, WINDOW
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import aggregate_windows, count_windows, unique_events
-from clickweir.streaming.sinks import in_few_files, into, refresh
-from clickweir.tables.log import Batch
+from clickweir.streaming.following import catch_up
+from clickweir.streaming.sinks import in_few_files
+from clickweir.tables.log import Batch, joint_spans
 from clickweir.tables.versioned import VersionedTable
 
 BURST_EVENTS = 20
@@ -32,45 +33,59 @@ def track_sessions(
 
     A session window would bring all events of a crawler to one task, and could not report a
     visit until it ends. The stream instead keeps one summary per user and period of length `gap`,
-    within which no visit can end. The result joins these into visits, open ones included.
+    within which no visit can end. After each batch, its users' summaries are joined into the visits
+    at `location`, open ones included.
+
+    That table has a row for every period, with the visit's totals so far, and hides those in which
+    the visit goes on. So a batch resumes at the period before its earliest change, and never
+    reads a long visit's past.
     """
-    periods = VersionedTable.create(
-        spark,
-        location,
-        "user_id bigint, window_start timestamp_ntz, first_event timestamp_ntz, "
-        "last_event timestamp_ntz, event_count bigint, purchases bigint",
-        key=["user_id", "window_start"],
+    time = "window_start"
+    layout = {"key": ["user_id", time], "time_column": time}
+    schema = (
+        f"user_id bigint, {time} timestamp_ntz, session_start timestamp_ntz, "
+        "session_end timestamp_ntz, event_count bigint, purchases bigint"
+    )
+    periods = VersionedTable.create(spark, f"{location}/periods", schema, **layout)
+    sessions = VersionedTable.create(
+        spark, location, f"{schema}, goes_on boolean", hidden_if="goes_on", **layout
     )
 
     def summaries(events: DataFrame) -> DataFrame:
         measures = [
-            F.min("event_timestamp").alias("first_event"),
-            F.max("event_timestamp").alias("last_event"),
+            F.min("event_timestamp").alias("session_start"),
+            F.max("event_timestamp").alias("session_end"),
             F.count("*").alias("event_count"),
             F.count_if(F.col("action") == PURCHASE).alias("purchases"),
         ]
         per_period = aggregate_windows(_unique(events, limit), ["user_id"], measures, gap)
         return per_period.drop("window_end")
 
-    def visits() -> DataFrame:
-        return _join_periods(periods.read(), gap)
+    def visits(changed: DataFrame, spans: Spans) -> DataFrame:
+        first, last = spans[0].first, joint_spans(periods.log.head().folders)[-1].last
+        before = Spans([(first - gap // MICROSECOND, first - 1)])
+        onward = periods.read_during(Spans([(first, last)]))
+        known = sessions.read_during(before).drop("goes_on").unionByName(onward)
+        return _join_periods(narrowed_to(known, changed, ["user_id"]), gap)
+
+    def store(changed: DataFrame, batch: Batch) -> None:
+        periods.merge(changed, batch)
+        catch_up(sessions, periods, visits)
 
-    return Consumer(summaries, in_few_files(into(periods)), visits, mode="update")
+    return Consumer(summaries, in_few_files(store), lambda: sessions.read().drop(time), "update")
 
 
 def _join_periods(periods: DataFrame, gap: timedelta) -> DataFrame:
     """A user has at most one row per period here, however many events they sent."""
+    start, end = F.col("session_start"), F.col("session_end")
     in_order = Window.partitionBy("user_id").orderBy("window_start")
-    continues = F.col("first_event") <= F.lag("last_event").over(in_order) + gap
+    in_visit = Window.partitionBy("user_id", "session_start").orderBy("window_start")
+    opens_at = F.when(start <= F.lag(end).over(in_order) + gap, None).otherwise(start)
+    goes_on = (F.lead(start).over(in_order) <= end + gap).eqNullSafe(True)
     return (
-        periods.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_event")))
-        .withColumn("session_start", F.max("opens_at").over(in_order))
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last_event").alias("session_end"),
-            F.sum("event_count").alias("event_count"),
-            F.sum("purchases").alias("purchases"),
-        )
+        periods.withColumns({"session_start": opens_at, "goes_on": goes_on})
+        .withColumn("session_start", F.max(start).over(in_order))
+        .withColumns({name: F.sum(name).over(in_visit) for name in ("event_count", "purchases")})
     )
 
 
@@ -106,11 +121,11 @@ def flag_bursts(
         counts = count_windows(_unique(events, limit), ["user_id", "product_id"], SLIDE)
         return counts.select("user_id", "product_id", start.alias("step_start"), "count")
 
-    def bursts(changed: DataFrame, span: Span) -> DataFrame:
-        starts = span.widened(before=overlap)
+    def bursts(changed: DataFrame, spans: Spans) -> DataFrame:
+        starts = spans.widened(before=overlap)
         covering = F.array(*[step - SLIDE * back for back in range(WINDOW // SLIDE)])
         return (
-            narrowed_to(steps.read_span(starts.widened(after=overlap)), changed, ["user_id"])
+            narrowed_to(steps.read_during(starts.widened(after=overlap)), changed, ["user_id"])
             .withColumn("window_start", F.explode(covering))
             .where(starts.covers("window_start"))
             .groupBy("user_id", "window_start")
@@ -123,7 +138,7 @@ def flag_bursts(
         )
 
     def flag(changed: DataFrame, batch: Batch) -> None:
-        into(steps)(changed, batch)
-        refresh(flags, steps, bursts)
+        steps.merge(changed, batch)
+        catch_up(flags, steps, bursts)
 
     return Consumer(step_counts, in_few_files(flag), flags.read, mode="update")

@@ -6,12 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.events import timed_events
-from clickweir.functions.clock import Span, period_no, time_span
+from clickweir.functions.clock import Spans, period_no
 from clickweir.operators.lookup import narrowed_to, with_product_names
 from clickweir.schemas import EVENT_COLUMNS, LATENESS_LIMIT, WINDOW, event_schema
+from clickweir.sources.time_index import TimeIndex
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import count_windows, unique_events, with_window_bounds
-from clickweir.streaming.sinks import cached, in_few_files, into, refresh
+from clickweir.streaming.following import catch_up
+from clickweir.streaming.sinks import cached, in_few_files, into
 from clickweir.tables.catalog import merge_named_table
 from clickweir.tables.log import Batch
 from clickweir.tables.results import result_table
@@ -30,13 +32,16 @@ def named_counts(messages: DataFrame, products: DataFrame, limit: timedelta) ->
     return with_product_names(count_events(timed_events(messages), limit), products)
 
 
-def count_clicks(products: DataFrame, location: str, limit: timedelta = LATENESS_LIMIT) -> Consumer:
+def count_clicks(
+    products: DataFrame, location: str, limit: timedelta = LATENESS_LIMIT, name: str | None = None
+) -> Consumer:
     """Keep the result table at `location` current, creating it if it is missing.
 
     Every batch emits the new totals of the keys that it changed, and these are merged as one
-    version. `limit` bounds the state: older events are dropped, and their windows forgotten.
+    version. `limit` bounds the state: older events are dropped, and their windows forgotten. A
+    `name` shows each finished batch to SQL users.
     """
-    table = result_table(products.sparkSession, location)
+    table = result_table(products.sparkSession, location, name)
     counts = partial(named_counts, products=products, limit=limit)
     return Consumer(counts, in_few_files(into(table)), table.read, mode="update")
 
@@ -63,7 +68,7 @@ def open_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def backfill(archive: DataFrame, products: DataFrame, location: str) -> VersionedTable:
     """Replace the result table's content with the counts of archived events, in one batch run."""
-    table = result_table(archive.sparkSession, location, "bigint")
+    table = result_table(archive.sparkSession, location)
     table.replace(with_product_names(count_events(archive), products))
     return table
 
@@ -73,25 +78,24 @@ def continue_backfill(archive: DataFrame, products: DataFrame, location: str) ->
 
     Nothing is dropped as late, so Spark's state would grow for ever. The stream's events go to a
     table beside the counts instead, and each batch recounts the keys that it touched from there
-    and from the archive. Once the stream has moved past the archive's end, that is not read at all.
+    and from the archive, opening only the files that hold its hours.
     """
     spark, time = archive.sparkSession, "event_timestamp"
-    table = result_table(spark, location, "bigint")
+    table = result_table(spark, location)
     streamed = VersionedTable.create(
         spark, f"{location}/streamed_events", event_schema("bigint"), time_column=time
     )
-    archived = time_span(archive, time)
+    archived = TimeIndex(archive, time)
 
-    def recount(arrived: DataFrame, span: Span) -> DataFrame:
-        windows = span.in_whole(WINDOW)
-        known = streamed.read_span(windows)
-        if archived and archived.overlaps(windows):
-            known = known.union(archive.where(windows.covers(time)).select(*EVENT_COLUMNS))
+    def recount(arrived: DataFrame, spans: Spans) -> DataFrame:
+        windows = spans.in_whole(WINDOW)
+        known = archived.read_during(windows).select(*EVENT_COLUMNS)
+        known = known.union(streamed.read_during(windows))
         touched = narrowed_to(known, arrived, [*_COUNTED, period_no(time, WINDOW)])
         return with_product_names(count_events(touched), products)
 
     def add(events: DataFrame, batch: Batch) -> None:
         into(streamed)(events, batch)
-        refresh(table, streamed, recount)
+        catch_up(table, streamed, recount)
 
     return Consumer(timed_events, add, table.read)

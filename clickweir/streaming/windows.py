@@ -24,6 +24,11 @@ _WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz"
 _PRODUCT_COUNT_SCHEMA = f"product_id int, action string, {_WINDOW_SCHEMA}, count bigint"
 
 
+def _window_table(spark: SparkSession, location: str, schema: str, *keys: str) -> VersionedTable:
+    time = "window_start"
+    return VersionedTable.create(spark, location, schema, key=[*keys, time], time_column=time)
+
+
 def product_counts(messages: DataFrame, limit: timedelta, slide: timedelta = WINDOW) -> DataFrame:
     """Count customers' messages per product, action and window, until `limit` closes it."""
     events = with_lateness_limit(customer_events(messages), limit)
@@ -48,8 +53,7 @@ def _ranking(
     spark: SparkSession, location: str, limit: timedelta, slide: timedelta, by: Sequence[str]
 ) -> Consumer:
     """Each batch reports its changed counts, best first, as a version of the ranking's table."""
-    key = ["product_id", "action", "window_start"]
-    table = VersionedTable.create(spark, location, _PRODUCT_COUNT_SCHEMA, key=key)
+    table = _window_table(spark, location, _PRODUCT_COUNT_SCHEMA, "product_id", "action")
 
     def report(changed: DataFrame, batch: Batch) -> None:
         into(table)(sorted_descending(changed, by), batch)
@@ -76,7 +80,7 @@ def estimate_unique_users(
 ) -> Consumer:
     """Estimate the users per action and window. The state is one sketch of fixed size for each."""
     schema = f"action string, {_WINDOW_SCHEMA}, messages bigint, approx_users bigint"
-    table = VersionedTable.create(spark, location, schema, key=["action", "window_start"])
+    table = _window_table(spark, location, schema, "action")
 
     def estimates(messages: DataFrame) -> DataFrame:
         users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
@@ -95,7 +99,7 @@ def summarize_values(
         f"event_type string, {_WINDOW_SCHEMA}, event_count bigint, value_count bigint, "
         "value_sum double, value_mean double, value_min double, value_max double"
     )
-    table = VersionedTable.create(spark, location, schema, key=["event_type", "window_start"])
+    table = _window_table(spark, location, schema, "event_type")
 
     def statistics(rows: DataFrame) -> DataFrame:
         # Spark orders NaN above infinity, so this one comparison excludes both.

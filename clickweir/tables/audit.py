@@ -1,71 +1,80 @@
-"""What each version of a table holds, worked out from its files."""
+"""What each version of a table holds, worked out from its log and its files."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.tables.log import ADDED_IN, Batch, Commit
-from clickweir.tables.maintenance import data_files
+from clickweir.operators.lookup import join_lookup
+from clickweir.tables.definition import FOLDER_NAME, FROM_BATCH
+from clickweir.tables.log import Batch
+from clickweir.tables.maintenance import data_files, folder_lives
 from clickweir.tables.versioned import VersionedTable
+from clickweir.workspace import materialize
 
-_LOG_SCHEMA = pa.schema({"version": pa.int64(), "operation": pa.string(), "batch_id": pa.int64()})
 _MERGE_HISTORY_SCHEMA = (
     "version bigint, batch_id bigint, inserted_rows bigint, updated_rows bigint, total_rows bigint"
 )
 
 
 def version_contents(table: VersionedTable, key: Sequence[str], after: int = -1) -> DataFrame:
-    """One row per readable version later than `after`, of which there must be at least one.
+    """One row per readable version later than `after`.
 
-    Beside `version`, `operation` and the `batch_id` that made it, a row has `new_rows`,
-    `new_keys` and `new_files`, and the table's `rows`, `keys` and `files` at that version.
-    Consecutive versions that only add folders are read in one pass, not once per version.
+    Beside `version`, `operation` and the `batch_id` that made it, a row has the table's `rows`,
+    `keys` and `files` at that version, and their growth as `new_rows`, `new_keys` and `new_files`.
+    Every folder is read once, however many versions hold it.
     """
-    stretches: list[list[Commit]] = []
-    for commit in table.log.readable():
-        if not stretches or not set(stretches[-1][-1].folders) <= set(commit.folders):
-            stretches.append([])
-        stretches[-1].append(commit)
-    parts = [
-        _stretch_contents(table, commits, key)
-        for commits in stretches
-        if commits[-1].version > after
-    ]
-    return reduce(DataFrame.unionByName, parts).where(F.col("version") > after)
-
+    head = table.log.head()
+    first = max(after, head.oldest_readable)
+    lives = materialize(
+        folder_lives(table)
+        .where((F.col("until") >= first) & (F.col("since") <= head.version))
+        .withColumn("since", F.greatest("since", F.lit(first)))
+    )
+    rows = join_lookup(_rows_by_folder(table, lives).select("folder", *key), lives, ["folder"])
+    # A key counts from the first version in which none of its earlier folders holds it any more.
+    earlier = Window.partitionBy(*key).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    keys = (
+        rows.select(*key, "since", "until")
+        .distinct()
+        .withColumn("since", F.greatest("since", F.max("until").over(earlier) + 1))
+        .where(F.col("since") <= F.col("until"))
+    )
+    files = join_lookup(data_files(table), lives, ["folder"], "inner")
 
-def _stretch_contents(
-    table: VersionedTable, commits: list[Commit], key: Sequence[str]
-) -> DataFrame:
-    entries = [
-        {"version": commit.version, "operation": commit.operation, "batch_id": commit.batch_no}
-        for commit in commits
+    counted = {"rows": rows, "keys": keys, "files": files}
+    changes = [
+        things.selectExpr(f"stack(2, since, 1, until + 1, -1) AS (version, new_{name})")
+        for name, things in counted.items()
     ]
-    log = table.spark.createDataFrame(pa.Table.from_pylist(entries, _LOG_SCHEMA))
-    first, last = commits[0], commits[-1]
-    version = F.greatest(F.col(ADDED_IN), F.lit(first.version)).alias("version")
-    rows = table.written_rows(last, last.folders).select(*key, version)
-    arrivals = {
-        "rows": rows,
-        "keys": rows.groupBy(*key).agg(F.min("version").alias("version")),
-        "files": data_files(table, last.folders).select(version),
-    }
-    for name, arrived in arrivals.items():
-        counted = arrived.groupBy("version").agg(F.count("*").alias(f"new_{name}"))
-        log = log.unionByName(counted, allowMissingColumns=True)
+    log = table.log.entries().select("version", "operation", "batch_no")
     # The window runs over one row per version.
     so_far = Window.orderBy("version")
     return (
-        log.groupBy("version")
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), changes, log)
+        .groupBy("version")
         .agg(
             F.max("operation").alias("operation"),
-            F.max("batch_id").alias("batch_id"),
-            *[F.coalesce(F.sum(f"new_{name}"), F.lit(0)).alias(f"new_{name}") for name in arrivals],
+            F.max("batch_no").alias("batch_id"),
+            *[F.coalesce(F.sum(f"new_{name}"), F.lit(0)).alias(f"new_{name}") for name in counted],
         )
-        .withColumns({name: F.sum(f"new_{name}").over(so_far) for name in arrivals})
+        .withColumns({name: F.sum(f"new_{name}").over(so_far) for name in counted})
+        .where(F.col("version").between(max(first, after + 1), head.version))
+    )
+
+
+def batches_by_version(table: VersionedTable) -> DataFrame:
+    """For each readable `version` and its `operation`, the `row_count` from each `batch_no`."""
+    readable = table.log.entries().where(F.col("version") >= table.log.head().oldest_readable)
+    held = readable.select("version", "operation", F.inline("folders")).select(
+        "version", "operation", F.col("name").alias("folder"), "batch_no"
+    )
+    stored = _rows_by_folder(table, held).groupBy("folder", FROM_BATCH).count()
+    return (
+        held.join(stored, "folder")
+        .groupBy("version", "operation", F.coalesce(FROM_BATCH, "batch_no").alias("batch_no"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 
@@ -92,3 +101,9 @@ def record_merge_history(table: VersionedTable) -> DataFrame:
         )
         history.append(entries, Batch("audit", latest))
     return history.read()
+
+
+def _rows_by_folder(table: VersionedTable, wanted: DataFrame) -> DataFrame:
+    """The stored rows of each `folder` that is wanted. Only the folders' names are collected."""
+    names = [name for (name,) in wanted.select("folder").distinct().collect()]
+    return table.files(table.log.head(), names).withColumn("folder", F.expr(FOLDER_NAME))

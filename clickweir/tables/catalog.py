@@ -1,35 +1,47 @@
-"""The result table as a named table in Spark's catalogue, for people who query it with SQL."""
+"""Names in Spark's catalogue, for people who query the tables with SQL."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickweir.files import Location, OwnFolder
 from clickweir.functions.clock import time_span
-from clickweir.schemas import COUNT_KEY, count_schema
-from clickweir.tables.layout import ACTION_FOLDER, with_action_folder
+from clickweir.schemas import COUNT_KEY
+
+# The property of a view that says which table's location it shows.
+_SHOWN_TABLE = "clickweir.location"
 
 
-def create_named_table(spark: SparkSession, name: str, location: str) -> None:
-    """Define an empty result table under `name`, partitioned by action, in place of any other.
+def release_name(spark: SparkSession, name: str, location: str) -> None:
+    """Drop whatever has the name, unless it shows the table at `location`. No file is deleted.
 
-    Each definition gets a new folder below `location`, so the files of an earlier one are neither
-    read nor deleted. A managed table is refused, because dropping it would delete its files.
+    A managed table is refused, because dropping it would delete its files.
     """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+    if not spark.catalog.tableExists(name) or _shown_table(spark, name) == location:
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table; drop it yourself if its data may go")
-    folder = OwnFolder(Location(spark, location), "definition-").make_folder()
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({count_schema('bigint')}, {ACTION_FOLDER} string) "
-        f"USING parquet PARTITIONED BY ({ACTION_FOLDER}) LOCATION :folder",
-        {"name": name, "folder": folder.qualified()},
-    )
+    spark.sql(f"DROP {'TABLE' if kind == 'EXTERNAL' else 'VIEW'} IDENTIFIER({_quoted(name)})")
+
+
+def show_as(spark: SparkSession, name: str, location: str, query: str) -> None:
+    """Make `name` a view of `query`, unless it has passed to another table than `location`."""
+    if not spark.catalog.tableExists(name) or _shown_table(spark, name) == location:
+        spark.sql(
+            f"CREATE OR REPLACE VIEW IDENTIFIER({_quoted(name)}) "
+            f"TBLPROPERTIES ('{_SHOWN_TABLE}' = {_quoted(location)}) AS {query}"
+        )
 
 
-def load_named_table(counts: DataFrame, name: str) -> None:
-    """Add `counts`, unchanged, to a table made by `create_named_table`."""
-    columns = counts.sparkSession.table(name).columns
-    with_action_folder(counts).select(*columns).write.insertInto(name)
+def files_sql(root: str, folder_names: Sequence[str], schema: StructType) -> str:
+    """A SQL relation of the Parquet files in some partition folders below `root`."""
+    if not folder_names:
+        nulls = [f"CAST(NULL AS {own.dataType.simpleString()}) AS `{own.name}`" for own in schema]
+        return f"(SELECT {', '.join(nulls)} WHERE false)"
+    pattern = f"{root}/{{{','.join(folder_names)}}}".replace("`", "``")
+    return f"parquet.`{pattern}` WITH (basePath = {_quoted(root)})"
 
 
 def merge_named_table(counts: DataFrame, name: str) -> None:
@@ -48,3 +60,12 @@ def merge_named_table(counts: DataFrame, name: str) -> None:
     merge = counts.alias("changed").mergeInto(name, matches)
     merge.whenMatched().update({"count": F.col("changed.count")})
     merge.whenNotMatched().insertAll().merge()
+
+
+def _shown_table(spark: SparkSession, name: str) -> str | None:
+    properties = spark.sql(f"SHOW TBLPROPERTIES IDENTIFIER({_quoted(name)})")
+    return dict(properties.collect()).get(_SHOWN_TABLE)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,29 +1,34 @@
-"""Partitioning files by action without changing any action."""
+"""Partitioning files by action without changing any action.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+Actions are free text from senders. As a folder name, the empty text would come back as null, and
+some file systems would mix up `view` and `View`. So only plain lower-case names stand for
+themselves, and any other is written in hexadecimal. Readers compute the action from the folder
+alone, which lets a plain filter on it skip the other partitions.
+"""
 
-from clickweir.schemas import ACTIONS
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ACTION_FOLDER = "action_folder"
-OTHER_ACTIONS = "other"
 
+# Actions too long for a folder name share this partition, and are read from its files.
+LONG_ACTIONS = "~long"
+MAX_ACTION_BYTES = 100
 
-def action_folder() -> Column:
-    """The partition of a row: its action, or `other` if that is none of the shop's actions.
+ACTION_FROM_FOLDER = (
+    f"if(startswith({ACTION_FOLDER}, '~'), "
+    f"string(unhex(substr({ACTION_FOLDER}, 2))), string({ACTION_FOLDER}))"
+)
 
-    Actions are free text from senders. As folder names, empty text would come back as null, a
-    long one would fail the write, and there would be no end to their number. The files therefore
-    keep the exact text, and only the known actions get folders of their own.
-    """
-    return F.when(F.col("action").isin(*ACTIONS), F.col("action")).otherwise(OTHER_ACTIONS)
 
+def is_long_action() -> Column:
+    return F.octet_length("action") > MAX_ACTION_BYTES
 
-def with_action_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(ACTION_FOLDER, action_folder())
 
-
-def has_action(action: str | None) -> Column:
-    """A filter for one action that lets a scan skip the other partitions."""
-    folder = action if action in ACTIONS else OTHER_ACTIONS
-    return (F.col(ACTION_FOLDER) == folder) & F.col("action").eqNullSafe(action)
+def action_folder() -> Column:
+    """The partition of a row, which is null for a null action."""
+    return (
+        F.when(is_long_action(), LONG_ACTIONS)
+        .when(F.col("action").rlike(r"^[a-z][a-z0-9_]*\z"), F.col("action"))
+        .otherwise(F.concat(F.lit("~"), F.hex("action")))
+    )

@@ -1,28 +1,52 @@
-"""Keeping a versioned table quick to read and cheap to store."""
+"""Keeping a versioned table quick to read and cheap to store, and erasing rows from it.
+
+All of this may run beside a stream that writes the table. Rows keep the version and the batch
+that brought them.
+"""
 
 import math
 import time
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.files import OwnFolder
+from clickweir.functions.clock import DAY, HOUR, MICROSECOND, micros, period_no
+from clickweir.tables.definition import ADDED_IN, FOLDER_NAME
 from clickweir.tables.layout import action_folder
-from clickweir.tables.log import ADDED_IN, Folder
-from clickweir.tables.versioned import VersionedTable
+from clickweir.tables.log import Folder, joint_spans
+from clickweir.tables.versioned import Staged, VersionedTable
 
 TARGET_FILE_BYTES = 128 * 2**20
-MAX_RECENT_FOLDERS = 64
-SETTLED_FOLDER_ROWS = 100_000_000
+
+# How long before a table's latest time merges are still expected.
+OPEN_PERIOD = HOUR
+
+# Rewritten rows are parted by day. The part with open keys comes after all days.
+_OPEN_PART = 2**32
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """Rows that are stored anew but not yet in the table. Giving them up changes nothing."""
+
+    table: VersionedTable
+    folders: Sequence[Folder]
+    staged: Staged
+
+    def commit(self, operation: str = "compact") -> None:
+        """Put the new folders in the place of the old ones. Versions added meanwhile stay."""
+        self.table.publish(operation, self.staged, instead_of=self.folders)
 
 
 def data_files(table: VersionedTable, folders: Sequence[Folder] | None = None) -> DataFrame:
-    """`folder`, `file`, `bytes` and `added_in` of the files in some folders, or in all stored."""
+    """`folder`, `file`, `bytes` and `modified_ms` of the files in some folders, or in all."""
     roots = [table.data] if folders is None else [table.data / folder.name for folder in folders]
-    file = F.regexp_extract("path", f".*/({ADDED_IN}=.*)", 1)
+    file = F.regexp_extract("path", ".*/(write=.*)", 1)
     listing = table.spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
@@ -30,7 +54,7 @@ def data_files(table: VersionedTable, folders: Sequence[Folder] | None = None) -
         F.substring_index(file, "/", 2).alias("folder"),
         file.alias("file"),
         F.col("length").alias("bytes"),
-        F.regexp_extract(file, r"=(\d+)/", 1).cast("long").alias(ADDED_IN),
+        F.unix_millis("modificationTime").alias("modified_ms"),
     )
 
 
@@ -40,89 +64,148 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
     In an append-only table, folders whose files are large enough already are left alone. In a
     keyed table all merges are applied, so that readers find each key once and need no shuffle.
     """
-    folders = table.log.head().folders
+    start_compaction(table, target_bytes).commit()
+
+
+def start_compaction(
+    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, version: int | None = None
+) -> Rewrite:
+    """Do the work of `compact` on a version, by default the latest, up to the commit."""
+    folders = table.log.at(version).folders
     if not table.key:
         crowded = _folders_of_small_files(data_files(table, folders), target_bytes)
         folders = [folder for folder in folders if folder.name in crowded]
-    _rewrite(table, folders, target_bytes)
+    return _rewrite(table, folders, target_bytes)
 
 
 def compact_recent(
     table: VersionedTable,
-    max_folders: int = MAX_RECENT_FOLDERS,
-    settled_rows: int = SETTLED_FOLDER_ROWS,
+    target_bytes: int = TARGET_FILE_BYTES,
+    open_period: timedelta = OPEN_PERIOD,
 ) -> None:
-    """Fold the newest small folders into one, once they are many or hold many rows.
+    """Fold together what was written since the last compaction; run this often beside a stream.
 
-    A stream calls this after every batch. The work grows neither with the table nor with the
-    traffic: it stops at the first folder that has reached `settled_rows`, and starts when there
-    are `max_folders` folders or twice `settled_rows` rows after it.
+    The result is settled and never folded again, except for the keys within `open_period` of the
+    latest time, which later merges may still change. So each closed time is folded once and then
+    read without a shuffle. In a keyed table without a time column, all keys stay open.
     """
     newest_first = reversed(table.log.head().folders)
-    recent = list(takewhile(lambda folder: folder.rows < settled_rows, newest_first))
-    if len(recent) >= max_folders or sum(folder.rows for folder in recent) >= 2 * settled_rows:
-        _rewrite(table, recent[::-1], TARGET_FILE_BYTES)
-
+    recent = list(takewhile(lambda folder: not folder.settled, newest_first))[::-1]
+    if len(recent) < 2:
+        return
+    is_open = None
+    if table.key:
+        is_open = F.lit(True)
+        if spans := joint_spans(recent):
+            latest = min(spans[-1].last, time.time_ns() // 1000)
+            is_open = micros(table.definition.time_column) >= latest - open_period // MICROSECOND
+    _rewrite(table, recent, target_bytes, is_open).commit()
 
-def _folders_of_small_files(files: DataFrame, target_bytes: int) -> set[str]:
-    """Those whose files are half empty on average, or else those of the two smallest files."""
-    by_folder = files.groupBy("folder").agg(F.avg("bytes").alias("mean"), F.count("*").alias("n"))
-    small = by_folder.where(F.col("mean") <= target_bytes / 2).collect()
-    if sum(folder.n for folder in small) < 2:
-        small = files.orderBy("bytes").take(2)
-        if len(small) < 2 or sum(file.bytes for file in small) > target_bytes:
-            return set()
-    return {row.folder for row in small}
 
+def erase(table: VersionedTable, unwanted: Column) -> DataFrame:
+    """Remove the `unwanted` rows as one version, then give up all earlier ones as `expire` does.
 
-def _rewrite(table: VersionedTable, folders: Sequence[Folder], target_bytes: int) -> None:
-    count, size = data_files(table, folders).agg(F.count("*"), F.sum("bytes")).first()
-    files = max(1, min(math.ceil((size or 0) / target_bytes), count - 1))
-    rows = table.content(table.log.head(), folders)
-    if not (table.key or table.by_action):
-        table.swap(folders, rows.coalesce(files))
-        return
-    # Sorted by day and key, the files can be skipped both by time and by a lookup of one key.
-    partition = [action_folder()] if table.by_action else []
-    day = [F.to_date(table.time_column)] if table.time_column else []
-    order = [*partition, *day, *(table.key or rows.columns)]
-    table.swap(folders, rows.repartitionByRange(files, *order).sortWithinPartitions(*order))
+    In a keyed table, the condition must depend on the key alone. Only folders with such rows are
+    rewritten, and in a keyed table those between them, to keep the order of the merges. The rows
+    are gone from storage once the files that the returned list calls `retired` are deleted.
+    """
+    head = table.log.head()
+    stored = table.files(head, [folder.name for folder in head.folders])
+    holding = stored.where(unwanted).selectExpr(FOLDER_NAME).distinct()
+    names = {name for (name,) in holding.collect()}
+    if places := [n for n, folder in enumerate(head.folders) if folder.name in names]:
+        places = range(places[0], places[-1] + 1) if table.key else places
+        folders, stays = [head.folders[n] for n in places], ~unwanted.eqNullSafe(True)
+        _rewrite(table, folders, TARGET_FILE_BYTES, wanted=stays).commit("erase")
+    return expire(table, timedelta(0))
 
 
 def discard_until(table: VersionedTable, last: int) -> None:
     """Give up for good the writes that hold no time after `last`, in microseconds since 1970."""
-    head = table.log.head()
-    kept = tuple(folder for folder in head.folders if not folder.span or folder.span.last > last)
-    if kept != head.folders:
-        table.forget_before(table.log.add(head, "discard", folders=kept).version)
+    past = [own for own in table.log.head().folders if own.spans and own.spans[-1].last <= last]
+    if past:
+        table.publish("discard", Staged(), instead_of=past)
+        table.forget_before(table.version)
+        for folder in past:
+            table.remove_own(folder.name)
 
 
 def expire(table: VersionedTable, retention: timedelta) -> DataFrame:
     """Give up the versions that were superseded at least `retention` ago, and retire their files.
 
     Returns `file`, `bytes`, `added_in` and `status` for every data file, and stores that list
-    under `retired/<version>` in the table's folder. The status is `kept`, `removed` for a retired
-    file that this handle wrote, or `retired` for one that the storage's owner may now delete.
-    Files of writes that never finished are retired too.
+    below `retired` in the table's folder. The status is `kept`, `removed` for a retired file that
+    this handle wrote, or `retired` for one that the storage's owner may now delete. Files of
+    unfinished writes are retired once they are as old as `retention`, so that must be longer than
+    any write that may be under way.
     """
-    commits = table.log.readable()
-    if not commits:
+    head, version = table.log.head(), F.col("version")
+    if head.version < 0:
         raise LookupError(f"{table.location.path} has no versions")
     cutoff_ms = (time.time() - retention.total_seconds()) * 1000
-    started = [commit.version for commit in commits if commit.committed_ms <= cutoff_ms]
-    oldest = max(started, default=commits[0].version)
-    needed = {folder for commit in commits if commit.version >= oldest for folder in commit.folders}
-
-    status = (
-        F.when(F.col("folder").isin([folder.name for folder in needed]), "kept")
-        .when(F.col("folder").isin([folder.name for folder in table.own_folders()]), "removed")
-        .otherwise("retired")
-    )
-    report = data_files(table).select("file", "bytes", ADDED_IN, status.alias("status"))
-    # The list is published only after the log says that nobody may read those files any more.
-    draft = OwnFolder(table.location / "retired", "_draft-")
-    report.write.parquet(draft.path)
+    started = table.log.entries().where(F.col("committed_ms") <= cutoff_ms)
+    oldest = max(started.agg(F.max(version)).first()[0] or 0, head.oldest_readable)
     table.forget_before(oldest)
-    published = table.location / "retired" / str(table.version)
-    draft.move_to(published)
-    return table.spark.read.schema(report.schema).parquet(published.path)
+
+    # Files are listed before the log is read, so no committed one can pass for unfinished.
+    files = data_files(table)
+    lives = folder_lives(table).select("folder", F.col("since").alias(ADDED_IN), "until")
+    needed = F.coalesce(F.col("until") >= oldest, F.col("modified_ms") > cutoff_ms)
+    is_own = F.substring_index("folder", "/", 1).isin(table.own_writes())
+    status = F.when(needed, "kept").when(is_own, "removed").otherwise("retired").alias("status")
+    listed = files.join(lives, "folder", "left").select("file", "bytes", ADDED_IN, status)
+    path = OwnFolder(table.location / "retired", f"before-{oldest}-").path
+    listed.write.parquet(path)
+
+    report = table.spark.read.schema(listed.schema).parquet(path)
+    removed = report.where(F.col("status") == "removed").select(F.substring_index("file", "/", 2))
+    for (folder_name,) in removed.distinct().collect():
+        table.remove_own(folder_name)
+    return report
+
+
+def folder_lives(table: VersionedTable) -> DataFrame:
+    """Each `folder` in the log, with the first and last version that hold it: `since`, `until`."""
+    held = table.log.entries().select("version", F.explode("folders.name").alias("folder"))
+    ends = F.min("version").alias("since"), F.max("version").alias("until")
+    return held.groupBy("folder").agg(*ends)
+
+
+def _folders_of_small_files(files: DataFrame, target_bytes: int) -> set[str]:
+    """Those whose files are half empty on average, or else those of the two smallest files."""
+    by_folder = files.groupBy("folder").agg(F.avg("bytes").alias("mean"), F.count("*").alias("n"))
+    small = by_folder.where(F.col("mean") <= target_bytes / 2).collect()
+    if sum(folder.n for folder in small) < 2:
+        small = files.orderBy("bytes").take(2)
+        if len(small) < 2 or sum(file.bytes for file in small) > target_bytes:
+            return set()
+    return {row.folder for row in small}
+
+
+def _rewrite(
+    table: VersionedTable,
+    folders: Sequence[Folder],
+    target_bytes: int,
+    is_open: Column | None = None,
+    wanted: Column | None = None,
+) -> Rewrite:
+    count, size = data_files(table, folders).agg(F.count("*"), F.sum("bytes")).first()
+    files = max(1, min(math.ceil((size or 0) / target_bytes), count - 1))
+    rows, definition = table.content(table.log.head(), folders), table.definition
+    if wanted is not None:
+        rows = rows.where(wanted)
+    day = []
+    if definition.time_column:
+        day = [F.coalesce(period_no(definition.time_column, DAY), F.lit(0))]
+    if definition.key or definition.by_action or day:
+        # Reads then skip folders by their day, and files by their range of keys.
+        action = [action_folder()] if definition.by_action else []
+        rows = rows.repartitionByRange(files, *day, *action, *(definition.key or rows.columns))
+    else:
+        rows = rows.coalesce(files)
+    part = day[0] if day else None
+    if is_open is not None:
+        part = F.when(is_open, _OPEN_PART).otherwise(part)
+    parts = table.stage(rows, part, definition.key).folders.items()
+    marked = {number: replace(own, settled=number != _OPEN_PART) for number, own in parts}
+    return Rewrite(table, folders, Staged(marked))

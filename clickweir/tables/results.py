@@ -1,4 +1,8 @@
-"""The result table: ten-minute counts per user, product and action."""
+"""The result table: ten-minute counts per user, product and action.
+
+There is one definition of it, so the live job, backfills, repairs and merges of updates can all
+write the same table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,17 +11,23 @@ from clickweir.schemas import COUNT_KEY, count_schema
 from clickweir.tables.versioned import VersionedTable
 
 
-def result_table(spark: SparkSession, location: str, id_type: str = "int") -> VersionedTable:
-    """Open or create the table. A merge gives a stored key the new count and changes no more."""
-    return VersionedTable.create(
+def result_table(spark: SparkSession, location: str, name: str | None = None) -> VersionedTable:
+    """Open or create the table. A merge gives a stored key the new count and changes no more.
+
+    With a `name`, SQL users find the table in Spark's catalogue from then on.
+    """
+    table = VersionedTable.create(
         spark,
         location,
-        count_schema(id_type),
+        count_schema("bigint"),
         by_action=True,
         key=COUNT_KEY,
         rules={"product_name": "keep", "window_end": "keep"},
         time_column="window_start",
     )
+    if name:
+        table.give_name(name)
+    return table
 
 
 def one_row_per_key(counts: DataFrame) -> DataFrame:
@@ -33,14 +43,27 @@ def one_row_per_key(counts: DataFrame) -> DataFrame:
     )
 
 
-def adopt_counts(counts: DataFrame, location: str) -> VersionedTable:
+def adopt_counts(counts: DataFrame, location: str, name: str | None = None) -> VersionedTable:
     """Open the result table at `location`; a new one starts with `counts` as version 0."""
-    table = result_table(counts.sparkSession, location, "bigint")
+    table = result_table(counts.sparkSession, location, name)
     if table.version < 0:
         table.merge(one_row_per_key(counts).drop("stored_rows"))
     return table
 
 
+def load_counts_unchanged(counts: DataFrame, location: str, name: str) -> VersionedTable:
+    """Show stored counts under `name` as they are, repeated keys too, for a look before a repair.
+
+    Such a table has the result table's columns and partitions but no key, and so takes no merges.
+    """
+    table = VersionedTable.create(counts.sparkSession, location, count_schema("bigint"), True)
+    table.give_name(name)
+    table.replace(counts)
+    return table
+
+
 def merge_updates(table: VersionedTable, updates: DataFrame, writer: str = "updates") -> None:
     """Merge changed counts by rising `batch_id`, one version each, skipping those merged before."""
+    if not table.key:
+        raise TypeError("a table without a key takes appends, not merges")
     table.load_batches(updates.distinct(), F.col("batch_id"), writer)

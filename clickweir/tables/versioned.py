@@ -1,36 +1,44 @@
 """A Parquet table that changes one whole batch at a time and remembers its earlier versions.
 
-    definition.json                     columns, partitioning and merge key
-    log/<version>.json                  the folders that make up the table at that version
-    data/added_in=<version>/write=<id>  what one write added; never changed afterwards
-
-Spark writes a new folder, and then a small log entry makes it part of the table. Readers follow
-the log, so they never see an unfinished write. A table has one writer at a time.
+    definition.json            columns, partitioning and merge key
+    name                       the table's name in Spark's catalogue, if it was given one
+    log/<version>.json         the folders that make up the table at that version
+    data/write=<id>/part=<n>   what one write added; never moved or changed afterwards
+
+Spark writes a new folder in its final place, and then a small log entry makes it part of the
+table. Readers follow the log, so they never see an unfinished write. Several writers may work at
+once: whoever finds a version taken tries the next.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.files import Location, OwnFolder
-from clickweir.functions.clock import Span, span_ends
+from clickweir.functions.clock import HOUR, MICROSECOND, Spans, period_no, span_ends
 from clickweir.session import use_utc
-from clickweir.tables.layout import ACTION_FOLDER, has_action, with_action_folder
-from clickweir.tables.log import ADDED_IN, Batch, Commit, CommitLog, Folder
+from clickweir.tables import catalog
+from clickweir.tables.definition import ORIGIN, Definition
+from clickweir.tables.layout import ACTION_FOLDER, action_folder, is_long_action
+from clickweir.tables.log import Batch, Commit, CommitLog, Folder
+
+
+class WriteConflict(RuntimeError):
+    """Another writer has already replaced rows that this one set out to rewrite."""
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Stored folders, by their part number, that no version holds yet."""
 
-# How a merge combines a key's stored value with a new one.
-MERGE_RULES = {
-    "keep": lambda name: F.min_by(name, ADDED_IN),
-    "overwrite": lambda name: F.max_by(name, ADDED_IN),
-    "sum": F.sum,
-    "min": F.min,
-    "max": F.max,
-}
+    folders: dict[int, Folder] = field(default_factory=dict)
+    wider_schema: dict | None = None
 
 
 class VersionedTable:
@@ -41,13 +49,10 @@ class VersionedTable:
         self.spark = spark
         self.location = Location(spark, location)
         self.data = self.location / "data"
-        definition = json.loads((self.location / "definition.json").read_text())
-        self.by_action: bool = definition["by_action"]
-        self.key: list[str] = definition["key"]
-        self.time_column: str | None = definition["time_column"]
-        self.log = CommitLog(self.location / "log", Commit(definition["schema"]))
-        self._rules: dict[str, str] = definition["rules"]
-        self._own_folders: dict[Folder, OwnFolder] = {}
+        self.definition = Definition(**json.loads((self.location / "definition.json").read_text()))
+        self.key = self.definition.key
+        self.log = CommitLog(self.location / "log", Commit(self.definition.schema))
+        self._own_writes: dict[str, OwnFolder] = {}
 
     @classmethod
     def create(
@@ -59,32 +64,26 @@ class VersionedTable:
         key: Sequence[str] = (),
         rules: Mapping[str, str] | None = None,
         time_column: str | None = None,
+        hidden_if: str | None = None,
     ) -> VersionedTable:
         """Open the table, creating it first if it is missing.
 
         A table with a `key` takes merges instead of appends. Nulls in the key equal each other.
         `rules` names an entry of `MERGE_RULES` for each column that is not simply overwritten.
-        The log keeps the range of `time_column` in every write, so that reads can skip writes.
+        The log keeps the hours of `time_column` in every write, so that reads can skip writes.
+        `read` leaves out the boolean column `hidden_if`, and the rows in which it is true.
         """
-        definition = {
-            "schema": StructType.fromDDL(schema).jsonValue(),
-            "by_action": by_action,
-            "key": list(key),
-            "rules": dict(rules or {}),
-            "time_column": time_column,
-        }
-        if unknown := set(definition["rules"].values()) - set(MERGE_RULES):
-            raise ValueError(f"unknown merge rules: {sorted(unknown)}")
-        if key and time_column and time_column not in key:
-            raise ValueError(f"the time column {time_column} must be part of the key")
+        columns = StructType.fromDDL(schema).jsonValue()
+        wanted = Definition(columns, by_action, [*key], {**(rules or {})}, time_column, hidden_if)
         stored = Location(spark, location) / "definition.json"
         if not stored.exists():
             (stored.parent / "log").make_folder()
             (stored.parent / "data").make_folder()
-            stored.publish_text(json.dumps(definition))
-        elif json.loads(stored.read_text()) != definition:
+            stored.publish_text(json.dumps(asdict(wanted)))
+        table = cls(spark, location)
+        if table.definition != wanted:
             raise ValueError(f"{location} holds a table with another definition")
-        return cls(spark, location)
+        return table
 
     @property
     def version(self) -> int:
@@ -94,19 +93,10 @@ class VersionedTable:
     def last_batch(self, writer: str, default: int | None = None) -> int | None:
         return self.log.head().last_batches.get(writer, default)
 
-    def holds(self, batch: Batch) -> bool:
-        last = self.last_batch(batch.writer)
-        return last is not None and batch.number <= last
-
     def history(self) -> DataFrame:
         """One row per version. In a keyed table, `total_rows` counts a key once per merge of it."""
-        entries = self.spark.read.json(
-            self.log.location.path,
-            "version bigint, operation string, added_rows bigint, committed_ms bigint, "
-            "folders array<struct<rows: bigint>>",
-        )
         total = F.aggregate("folders.rows", F.lit(0).cast("long"), lambda a, b: a + b)
-        return entries.select(
+        return self.log.entries().select(
             "version",
             "operation",
             "added_rows",
@@ -117,61 +107,38 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at a version, by default the latest."""
         commit = self.log.at(version)
-        return self.content(commit, commit.folders)
+        files = self.files(commit, [folder.name for folder in commit.folders])
+        return self.spark.sql(self._visible_sql(commit, "{files}"), files=files)
 
-    def read_action(self, action: str | None, version: int | None = None) -> DataFrame:
-        """The rows of one action of a table partitioned by action, from that partition alone."""
+    def read_during(self, spans: Spans, version: int | None = None) -> DataFrame:
+        """The rows, hidden ones too, whose time lies in `spans`; other writes are skipped."""
         commit = self.log.at(version)
-        return self.content(commit, commit.folders, has_action(action))
+        folders = [folder for folder in commit.folders if folder.spans.overlaps(spans)]
+        rows = self.content(commit, folders).drop(*ORIGIN)
+        return rows.where(spans.covers(self.definition.time_column))
 
-    def read_span(self, span: Span) -> DataFrame:
-        """The current rows whose time lies in `span`, from only the writes that reach into it."""
-        head = self.log.head()
-        folders = [folder for folder in head.folders if folder.span and folder.span.overlaps(span)]
-        return self.content(head, folders, span.covers(self.time_column))
+    def content(self, commit: Commit, folders: Sequence[Folder]) -> DataFrame:
+        """What some folders amount to by the merge rules, with the origin of the last change."""
+        written = self.definition.written_sql(_columns(commit), folders, "{files}")
+        merged = self.definition.content_sql([*_columns(commit), *ORIGIN], folders, written)
+        return self.spark.sql(merged, files=self.files(commit, [own.name for own in folders]))
 
     def written_rows(self, commit: Commit, folders: Sequence[Folder]) -> DataFrame:
-        """The rows in some folders of a commit as they were written, with `added_in`."""
-        schema = StructType.fromJson(commit.schema).add(ADDED_IN, "long").add("write", "string")
-        if self.by_action:
-            schema.add(ACTION_FOLDER, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.data.path)
-        return reader.parquet(*[(self.data / folder.name).path for folder in folders]).drop("write")
-
-    def content(
-        self, commit: Commit, folders: Sequence[Folder], wanted: Column | None = None
-    ) -> DataFrame:
-        """What some folders of a commit amount to once the merge rules are applied."""
-        columns = StructType.fromJson(commit.schema).names
-        rows = self.written_rows(commit, folders)
-        if wanted is not None:
-            rows = rows.where(wanted)
-        if not self.key or len(folders) < 2:
-            return rows.select(*columns)
-        values = [
-            MERGE_RULES[self._rules.get(name, "overwrite")](name).alias(name)
-            for name in columns
-            if name not in self.key
-        ]
-
-        def merged(part: DataFrame) -> DataFrame:
-            return part.groupBy(*self.key).agg(*values).select(*columns)
-
-        # Merges touch recent times, so most of a large oldest folder needs no shuffle.
-        oldest, *later = folders
-        is_mostly_old = oldest.rows > sum(folder.rows for folder in later)
-        if not is_mostly_old or not all(folder.span for folder in folders):
-            return merged(rows)
-        untouched = Span(oldest.span.first, min(folder.span.first for folder in later) - 1)
-        is_final = (F.col(ADDED_IN) == oldest.added_in) & untouched.covers(self.time_column)
-        others = rows.where(~is_final | F.col(self.time_column).isNull())
-        return rows.where(is_final).select(*columns).union(merged(others))
+        """The rows in some folders as they were written, with `added_in` and `from_batch`."""
+        written = self.definition.written_sql(_columns(commit), folders, "{files}")
+        files = self.files(commit, [folder.name for folder in folders])
+        return self.spark.sql(written, files=files).drop("folder")
+
+    def files(self, commit: Commit, folder_names: Sequence[str]) -> DataFrame:
+        """The plain content of some folders, with the parts of their paths as columns."""
+        reader = self.spark.read.schema(self._file_schema(commit)).options(basePath=self.data.path)
+        return reader.parquet(*[(self.data / name).path for name in folder_names])
 
     def append(self, rows: DataFrame, batch: Batch | None = None, widen: bool = False) -> None:
         """Add rows as one version. With `widen`, new columns join the schema, null in old rows."""
         if self.key:
             raise TypeError("a table with a key takes merges, not appends")
-        self._write("append", rows, batch, widen=widen)
+        self._write("append", rows, batch, widen)
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Update stored keys and insert new ones, as one version. `rows` holds each key once.
@@ -184,11 +151,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content of the next version."""
-        self._write("replace", rows, batch, instead_of=self.log.head().folders)
-
-    def swap(self, folders: Collection[Folder], rows: DataFrame) -> None:
-        """Store the same content anew: `rows` take the place of `folders` in the next version."""
-        self._write("compact", rows, None, instead_of=folders)
+        self._write("replace", rows, batch)
 
     def load_batches(self, rows: DataFrame, number: Column, writer: str) -> None:
         """Append or merge many batches, told apart by `number`, as one version each.
@@ -196,84 +159,177 @@ class VersionedTable:
         All are written in one pass and then committed in rising order. Batches that the table
         already has from this writer are skipped, so a stopped load goes on where it ended.
         """
-        head = self.log.head()
-        schema = StructType.fromJson(head.schema).add("batch", "long")
-        pending = rows.withColumn("batch", number).to(schema)
-        if writer in head.last_batches:
-            pending = pending.where(F.col("batch") > head.last_batches[writer])
-        incoming = OwnFolder(self.location, "incoming-")
-        self._save(pending, incoming, "batch")
-        saved = self.spark.read.schema(schema).parquet(incoming.path)
-        for summary in sorted(saved.groupBy("batch").agg(*self._summary()).collect()):
-            target = self._next_folder(head)
-            target.parent.make_folder()
-            (incoming / f"batch={summary.batch}").move_to(target)
-            added = self._describe(head, target, summary.asDict())
-            head = self.log.add(
-                head,
-                "merge" if self.key else "append",
-                Batch(writer, summary.batch),
-                added.rows,
-                folders=(*head.folders, added),
-            )
-        incoming.remove()
-
-    def own_folders(self) -> set[Folder]:
-        """The folders that this handle wrote, which are the only ones that it may remove."""
-        return set(self._own_folders)
-
-    def forget_before(self, version: int) -> None:
-        """End time travel to earlier versions, and remove the own folders that only they needed."""
-        oldest = self.log.at(version)
-        self.log.add(self.log.head(), "expire", oldest_readable=oldest.version)
-        for folder in self.own_folders() - set(oldest.folders):
-            if folder.added_in < oldest.version:
-                self._own_folders.pop(folder).remove()
+        last = self.last_batch(writer)
+        staged = self.stage(rows if last is None else rows.where(number > last), part=number)
+        for part, folder in sorted(staged.folders.items()):
+            operation = "merge" if self.key else "append"
+            self.publish(operation, Staged({part: folder}), Batch(writer, part))
 
-    def _write(
+    def stage(
         self,
-        operation: str,
         rows: DataFrame,
-        batch: Batch | None,
-        instead_of: Collection[Folder] = (),
+        part: Column | None = None,
+        order: Sequence[str] = (),
         widen: bool = False,
-    ) -> None:
-        if batch and self.holds(batch):
-            return
-        head = self.log.head()
+    ) -> Staged:
+        """Store rows where they will stay: a folder per whole number `part`, files in `order`."""
+        head, target = self.log.head(), OwnFolder(self.data, "write=w")
+        self._own_writes[target.name] = target
         schema = StructType.fromJson(head.schema)
-        for column in rows.schema:
+        for column in rows.schema if widen else ():
             if column.name not in schema.names:
-                if not widen:
-                    raise ValueError(f"{self.location.path} has no column {column.name}")
                 schema.add(column.name, column.dataType)
-        target, summary = self._next_folder(head), Observation()
-        self._save(rows.to(schema).observe(summary, *self._summary()), target)
-        figures = summary.get
-        replaced = set(instead_of)
-        folders = tuple(folder for folder in head.folders if folder not in replaced)
-        if figures["rows"]:
-            folders += (self._describe(head, target, figures),)
+        head = replace(head, schema=schema.jsonValue())
+        extras = {name: F.lit(None) for name in ORIGIN if name not in rows.columns}
+        extras |= {"part": F.lit(0) if part is None else part, "write": F.lit(target.name)}
+        partitions = [] if part is None else ["part"]
+        if self.definition.by_action:
+            extras[ACTION_FOLDER] = action_folder()
+            partitions.append(ACTION_FOLDER)
+        stored = rows.withColumns(extras).to(self._file_schema(head)).drop("write")
+        if order:
+            stored = stored.sortWithinPartitions(*partitions, *order)
+
+        if part is None:
+            observed = Observation()
+            writer = stored.drop("part").observe(observed, *self._summary()).write
+            writer.partitionBy(partitions).parquet((target / "part=0").path)
+            summaries = [{**observed.get, "part": 0}]
         else:
+            stored.write.partitionBy(partitions).parquet(target.path)
+            per_part = self.files(head, [target.name]).groupBy("part").agg(*self._summary())
+            summaries = [row.asDict() for row in per_part.collect()]
+        folders = {own["part"]: _described(target, own) for own in summaries if own["rows"]}
+        if not folders:
             target.remove()
-        self.log.add(
-            head, operation, batch, figures["rows"], schema=schema.jsonValue(), folders=folders
+        return Staged(folders, head.schema if widen else None)
+
+    def publish(
+        self,
+        operation: str,
+        staged: Staged,
+        batch: Batch | None = None,
+        instead_of: Collection[Folder] = (),
+    ) -> None:
+        """Add a version with the staged folders, at the end or in the place of some others."""
+
+        def add_after(head: Commit) -> None:
+            if batch and head.holds(batch):
+                return
+            replaced = set(head.folders if operation == "replace" else instead_of)
+            if not replaced <= set(head.folders):
+                raise WriteConflict(f"{self.location.path} was rewritten in the meantime")
+            kept = [folder for folder in head.folders if folder not in replaced]
+            place = next((n for n, own in enumerate(head.folders) if own in replaced), len(kept))
+            origin = {"added_in": head.version + 1, "batch_no": batch and batch.number}
+            new = [replace(folder, **origin) for _, folder in sorted(staged.folders.items())]
+            self.log.add(
+                head,
+                operation,
+                batch,
+                sum(folder.rows for folder in new),
+                folders=(*kept[:place], *new, *kept[place:]),
+                schema=staged.wider_schema or head.schema,
+            )
+
+        self._commit(add_after)
+
+    def forget_before(self, version: int) -> None:
+        """End time travel to earlier versions."""
+        self._commit(
+            lambda head: self.log.add(head, "expire", oldest_readable=self.log.at(version).version)
         )
 
-    def _save(self, rows: DataFrame, target: Location, *partitions: str) -> None:
-        if self.by_action:
-            rows, partitions = with_action_folder(rows), (*partitions, ACTION_FOLDER)
-        rows.write.partitionBy(*partitions).parquet(target.path)
+    def own_writes(self) -> list[str]:
+        """The names of this handle's writes, whose folders are the only ones that it may remove."""
+        return list(self._own_writes)
 
-    def _summary(self) -> list[Column]:
-        ends = span_ends(self.time_column) if self.time_column else []
-        return [F.count("*").alias("rows"), *ends]
+    def remove_own(self, folder_name: str) -> None:
+        """Remove a folder that no readable version holds, if this handle wrote it."""
+        write, _, part = folder_name.partition("/")
+        if own := self._own_writes.get(write):
+            own.remove(part)
+            if not any(child.startswith("part=") for child in own.child_names()):
+                self._own_writes.pop(write).remove()
+
+    def give_name(self, name: str) -> None:
+        """Show the table in Spark's catalogue under `name`, in place of whatever had that name.
+
+        The name is a view of the latest version, which every writer renews when it commits.
+        """
+        stored = self.location / "name"
+        if stored.exists() and stored.read_text() != name:
+            raise ValueError(f"{self.location.path} is already named {stored.read_text()}")
+        catalog.release_name(self.spark, name, self.location.qualified())
+        if not stored.exists():
+            stored.publish_text(name)
+        self._renew_name()
 
-    def _next_folder(self, head: Commit) -> OwnFolder:
-        return OwnFolder(self.data / f"{ADDED_IN}={head.version + 1}", "write=")
+    def _write(
+        self, operation: str, rows: DataFrame, batch: Batch | None, widen: bool = False
+    ) -> None:
+        head = self.log.head()
+        if not widen and (unknown := [own for own in rows.columns if own not in _columns(head)]):
+            raise ValueError(f"{self.location.path} has no column {unknown[0]}")
+        is_replay = batch and head.holds(batch)
+        self.publish(operation, Staged() if is_replay else self.stage(rows, widen=widen), batch)
+
+    def _commit(self, add_after: Callable[[Commit], object]) -> None:
+        while True:
+            try:
+                add_after(self.log.head())
+                break
+            except FileExistsError:
+                continue
+        self._renew_name()
+
+    def _renew_name(self) -> None:
+        stored, shown = self.location / "name", None
+        # Looking again afterwards keeps a slow writer from leaving an older version on show.
+        while stored.exists() and (head := self.log.head()).version != shown:
+            names = [folder.name for folder in head.folders]
+            files = catalog.files_sql(self.data.qualified(), names, self._file_schema(head))
+            query = self._visible_sql(head, files)
+            catalog.show_as(self.spark, stored.read_text(), self.location.qualified(), query)
+            shown = head.version
+
+    def _visible_sql(self, commit: Commit, files: str) -> str:
+        written = self.definition.written_sql(_columns(commit), commit.folders, files)
+        rows = self.definition.content_sql(_columns(commit), commit.folders, written)
+        hidden = self.definition.hidden_if
+        return f"SELECT * EXCEPT ({hidden}) FROM ({rows}) WHERE NOT {hidden}" if hidden else rows
+
+    def _file_schema(self, commit: Commit) -> StructType:
+        schema = StructType.fromJson(commit.schema)
+        for name in ORIGIN:
+            schema.add(name, "long")
+        schema.add("write", "string").add("part", "long")
+        return schema.add(ACTION_FOLDER, "string") if self.definition.by_action else schema
 
-    def _describe(self, head: Commit, target: OwnFolder, figures: Mapping[str, int]) -> Folder:
-        span = None if figures.get("first") is None else Span(figures["first"], figures["last"])
-        folder = Folder(head.version + 1, target.name, figures["rows"], span)
-        self._own_folders[folder] = target
-        return folder
+    def _summary(self) -> list[Column]:
+        figures = [F.count("*").alias("rows")]
+        if self.definition.by_action:
+            figures.append(F.count_if(is_long_action()).alias("long_actions"))
+        if time := self.definition.time_column:
+            hours = F.collect_set(period_no(time, HOUR)).alias("hours")
+            figures += [F.count(time).alias("timed_rows"), hours, *span_ends(time)]
+        return figures
+
+
+def _columns(commit: Commit) -> list[str]:
+    return [column["name"] for column in commit.schema["fields"]]
+
+
+def _described(write: OwnFolder, figures: Mapping) -> Folder:
+    length = HOUR // MICROSECOND
+    spans = Spans(
+        (max(hour * length, figures["first"]), min((hour + 1) * length - 1, figures["last"]))
+        for hour in figures.get("hours", ())
+    )
+    return Folder(
+        f"{write.name}/part={figures['part']}",
+        figures["rows"],
+        spans,
+        untimed_rows=figures["rows"] - figures.get("timed_rows", 0),
+        long_actions=figures.get("long_actions", 0),
+    )

@@ -5,6 +5,16 @@ from clickweir.session import build_session
 from tests import made_up_tables
 from tests.support import FolderTopic, PlanRuns, frame, given_tables
 
+# On a local disk, Spark's default file manager starts several shell processes for every rename,
+# and Hadoop already keeps a checksum beside each file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **LOCAL_DISK_SETTINGS,
     }
     session = build_session("clickweir-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

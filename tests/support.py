@@ -4,8 +4,9 @@ import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,14 +14,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickweir.functions.clock import MICROSECOND, Spans
 from clickweir.plans.registry import PLANS
 from clickweir.plans.sql import statement
-from clickweir.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS, TOPIC
+from clickweir.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS, TOPIC, count_schema
 from clickweir.sources.stored import stream_files
 from clickweir.streaming.consumer import Consumer, Schedule
 
@@ -109,6 +112,37 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(rows: DataFrame, node: str, metric: str) -> list[int]:
+    """Compute `rows`, and return a metric of each node of their plan whose name starts so."""
+    rows.collect()
+
+    def below(plan) -> Iterator[int]:
+        kind = plan.getClass().getSimpleName()
+        if plan.nodeName().startswith(node):
+            yield plan.metrics().apply(metric).value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(plan.plan())
+        for n in range(plan.children().size()):
+            yield from below(plan.children().apply(n))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
+def count_row(user, minute, count, name="Kettle", action="view"):
+    return user, 10, name, action, at(minute), at(minute + 10), count
+
+
+def counts(spark: SparkSession, *rows: tuple) -> DataFrame:
+    return frame(spark, rows, count_schema("bigint")).coalesce(1)
+
+
+def spans(*minutes: tuple[float, float]) -> Spans:
+    epoch = datetime(1970, 1, 1)
+    return Spans([(at(end) - epoch) // MICROSECOND for end in ends] for ends in minutes)
+
+
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
@@ -118,6 +152,18 @@ def click(user: int | None, product: int | None, action: str | None, time: datet
     return json.dumps({**event, "event_timestamp": time.isoformat()}).encode()
 
 
+def view(minute, user=2, product=10):
+    return click(user, product, "view", at(minute))
+
+
+def cart(minute, user=2):
+    return click(user, 10, "add_to_cart", at(minute))
+
+
+def purchase(minute, user=2):
+    return click(user, 10, "purchase", at(minute))
+
+
 class FolderTopic:
     """A folder that stands in for the topic, and a checkpoint from which to consume it."""
 
@@ -140,3 +186,18 @@ class FolderTopic:
     def run(self, consumer: Consumer, **choices) -> None:
         """Let the consumer take what waits as one batch, and stop."""
         consumer.run(self.stream(), Schedule(self.checkpoint, state_partitions=2, **choices))
+
+
+def crashing(consumer: Consumer, written=lambda rows: rows) -> Consumer:
+    """A consumer whose batch reaches the sink, or of which `written` does, and that then fails."""
+
+    def sink(rows, batch):
+        consumer.sink(written(rows), batch)
+        raise RuntimeError("planned crash")
+
+    return replace(consumer, sink=sink)
+
+
+def crash_after_writing(topic: FolderTopic, consumer: Consumer, written=lambda rows: rows) -> None:
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        topic.run(crashing(consumer, written))

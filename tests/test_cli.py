@@ -1,5 +1,6 @@
 """The commands, from made-up traffic to a maintained table."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -28,8 +29,15 @@ def test_generate_count_query_and_maintain(spark, tmp_path, capsys):
     places = ["--source", topic, "--table", table, "--checkpoint", tmp_path / "checkpoint"]
     places += ["--products", tmp_path / "products", "--progress", progress]
     run("generate", "--target", topic, "--messages", 777, "--products", tmp_path / "products")
-    run("count", *places, "--trigger", "available_now", "--state-partitions", 2)
+    run("count", *places, "--trigger", "available_now", "--state-partitions", 2, "--name", "cli")
     run("compact", table)
+    changes = ["--output", tmp_path / "changes", "--checkpoint", tmp_path / "follower"]
+    run("follow", table, "--changes", *changes, "--trigger", "available_now")
+    assert "777" in run("sql", "SELECT sum(new_count) FROM feed", "--table", f"feed={changes[1]}")
+    assert "777" in run("sql", "SELECT sum(count) FROM cli")
+    explain = "EXPLAIN SELECT * FROM counts WHERE action = 'view'"
+    plan = run("sql", explain, "--table", f"counts={table}")
+    assert re.search(r"PartitionFilters: \[[^]]*action_folder", plan)
 
     total = "SELECT sum(count) FROM counts WHERE product_name = 'Product ' || product_id"
     assert "777" in run("sql", total, "--table", f"counts={table}@0")
@@ -37,6 +45,9 @@ def test_generate_count_query_and_maintain(spark, tmp_path, capsys):
     assert "777" in run("progress", progress)
     assert "retired" in run("expire", table, "--retention-hours", 0)
     assert "777" in run("sql", total, "--table", f"counts={table}")
+    assert not spark.table("cli").where("user_id = 5").isEmpty()
+    assert "retired" in run("erase", table, "--user", 5)
+    assert spark.table("cli").where("user_id = 5").isEmpty()
 
 
 @pytest.fixture
@@ -66,7 +77,7 @@ def test_a_trained_model_scores_carts_of_unknown_users(spark, archive, topic, ou
     topic.send(click(3, 11, "add_to_cart", at(5)))
     main(["train", "--archive", archive, *model])
     main(["score", *model, "--output", output, *once_from(topic)])
-    [cart] = spark.read.parquet(output).collect()
+    [cart] = VersionedTable(spark, output).read().collect()
     assert 0 < cart.score < 0.5
 
 

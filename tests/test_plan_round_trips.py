@@ -4,8 +4,11 @@ import json
 import re
 import uuid
 
+from pyspark.sql import functions as F
+
+from clickweir.plans.recovery import backlog_drain
 from clickweir.schemas import EVENT_COLUMNS
-from tests.support import assert_none, assert_same, for_plan, value
+from tests.support import assert_none, assert_same, for_plan, given_tables, value
 
 EVENT = ", ".join(EVENT_COLUMNS)
 
@@ -74,16 +77,28 @@ def test_both_ways_of_draining_read_every_message_once(db):
                count(*) FILTER (user_id <> 1), min(msg_offset), max(msg_offset)
         FROM decoded GROUP BY partition_no"""
     assert_same(db, "SELECT * EXCLUDE (batches) FROM result", expected)
-    most_batches = "SELECT run_mode, max(batches) AS most FROM result GROUP BY run_mode"
-    assert_none(db, f"FROM ({most_batches}) WHERE (most = 1) <> (run_mode = 'once')")
+    assert_none(db, "FROM result WHERE run_mode = 'once' AND batches <> 1")
+
+
+def test_only_available_now_keeps_the_bound_on_a_batch(spark):
+    drained = backlog_drain(spark, str(given_tables("sf0.001")), batch_size=400)
+    figures = drained.groupBy("run_mode").agg(F.max("batches"), F.sum("messages"))
+    (_, bounded, messages), (_, single, _) = figures.orderBy("run_mode").collect()
+    assert single == 1 < messages / 400 <= bounded
 
 
 @for_plan("stream_progress_metrics")
 def test_progress_is_recorded_for_every_batch(db):
-    sizes = "SELECT batch_no, count(*) FROM decoded GROUP BY batch_no"
-    assert_same(db, "SELECT batch_no, input_rows FROM result", sizes)
+    expected = """
+        SELECT batch_no, count(*), count(*) FILTER (event_timestamp <= front - INTERVAL 10 MINUTES)
+        FROM decoded JOIN (
+            SELECT batch_no, date_trunc('millisecond', max(max(event_timestamp)) OVER (
+                ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)) AS front
+            FROM decoded GROUP BY batch_no
+        ) USING (batch_no)
+        GROUP BY batch_no"""
+    assert_same(db, "SELECT batch_no, input_rows, late_rows_dropped FROM result", expected)
     assert_none(db, "FROM result WHERE duration_ms <= 0 OR state_rows <= 0")
-    assert_none(db, "FROM result WHERE batch_no < 2 AND late_rows_dropped > 0")
     assert value(db, "SELECT count(*) = 0 OR sum(late_rows_dropped) > 0 FROM result")
 
 
@@ -112,4 +127,4 @@ def test_only_the_files_of_the_compacted_version_are_kept(db):
     merges = "SELECT count(DISTINCT batch_id) + sign(count(*)) FROM count_updates"
     assert_same(db, "SELECT count(DISTINCT added_in) FROM result WHERE status = 'removed'", merges)
     for (file,) in db.sql("SELECT file FROM result").fetchall():
-        assert re.fullmatch(r"added_in=\d+/.*\.parquet", file)
+        assert re.fullmatch(r"write=\w+/part=-?\d+/.*\.parquet", file)

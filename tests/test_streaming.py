@@ -1,7 +1,6 @@
 """How the consumers behave over several batches, stops and crashes."""
 
 import uuid
-from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -21,30 +20,7 @@ from clickweir.streaming.event_time import fewer_copies
 from clickweir.streaming.monitoring import read_progress, recording_progress
 from clickweir.streaming.sinks import MEMORY
 from clickweir.tables.versioned import VersionedTable
-from tests.support import at, bag, click, frame
-
-
-def view(minute, user=2, product=10):
-    return click(user, product, "view", at(minute))
-
-
-def cart(minute, user=2):
-    return click(user, 10, "add_to_cart", at(minute))
-
-
-def purchase(minute, user=2):
-    return click(user, 10, "purchase", at(minute))
-
-
-def crash_after_writing(topic, consumer, written=lambda rows: rows):
-    """Run one batch that reaches the sink, or of which `written` does, and fail before saving."""
-
-    def sink(rows, batch):
-        consumer.sink(written(rows), batch)
-        raise RuntimeError("planned crash")
-
-    with pytest.raises(StreamingQueryException, match="planned crash"):
-        topic.run(replace(consumer, sink=sink))
+from tests.support import at, bag, cart, click, crash_after_writing, frame, purchase, view
 
 
 def test_counts_survive_a_crash_between_merging_and_saving_progress(spark, topic, products, output):
@@ -139,6 +115,33 @@ def test_the_join_forgets_events_that_can_no_longer_pair(spark, topic, output, t
     assert first.state_rows > 10 and last.state_rows == 2
 
 
+def test_only_the_purchases_of_a_busy_pair_are_copied(spark, topic, output, tmp_path):
+    busy = [view(n / 100) for n in range(1_600)]
+    escaped = purchase(20, user=3).replace(b"purchase", b"\\u0070urchase")
+    topic.send(*busy, purchase(20), view(1, user=3), escaped)
+    recent = read_files(spark, str(topic.path), MESSAGE_SCHEMA)
+    progress = str(tmp_path / "progress")
+    [salts] = purchases.busy_pairs(recent).values()
+    with recording_progress(spark, "salted", progress):
+        job = purchases.join_views_to_purchases(spark, output, recent)
+        topic.run(job, name="salted", idle_batches=False)
+    # Each event is remembered against repeats; a view waits once, and a purchase in two periods.
+    assert salts > 1 and read_progress(spark, progress).first().state_rows == (
+        1_603 + 1_601 + 2 * salts + 2
+    )
+    topic.send(purchase(21))
+    topic.run(purchases.join_views_to_purchases(spark, output), idle_batches=False)
+    assert dict(job.result().groupBy("user_id").count().collect()) == {2: 3_200, 3: 1}
+
+
+def test_each_side_of_the_join_sends_only_its_own_action_through_python(spark, topic, monkeypatch):
+    topic.send(view(1), cart(2), purchase(3), click(2, 10, "preview purchase", at(4)))
+    guarded = []
+    monkeypatch.setattr(purchases, "fewer_copies", lambda rows: guarded.append(rows) or rows)
+    purchases.view_purchase_pairs(read_files(spark, str(topic.path), MESSAGE_SCHEMA))
+    assert [[row.action for row in side.collect()] for side in guarded] == [["view"], ["purchase"]]
+
+
 def test_each_cart_is_decided_once_when_its_time_is_up(topic, products, output):
     def job():
         return purchases.alert_abandoned_carts(products, output, topic.checkpoint)
@@ -166,14 +169,20 @@ def test_a_burst_may_build_up_over_several_batches(spark, topic, output):
     assert bag(job.result()) == bag([(2, at(0), at(10), 3, 2), (2, at(5), at(15), 3, 2)])
 
 
-def test_a_later_event_can_join_two_sessions(spark, topic, output):
+def test_a_later_event_can_join_two_stored_sessions(spark, topic, output):
     job = users.track_sessions(spark, output, limit=timedelta(hours=1)).after(decode)
-    topic.send(view(0), purchase(60))
+    stored = VersionedTable(spark, output)
+    topic.send(view(0), purchase(60), view(1, user=3))
     topic.run(job, idle_batches=False)
-    assert job.result().count() == 2
+    assert stored.read().count() == 3
     topic.send(view(30), view(0))
+    crash_after_writing(topic, job)
+    other = (3, at(1), at(1), 1, 0)
+    assert bag(job.result()) == bag([(2, at(0), at(60), 3, 1), other])
+    topic.send(view(90), view(121))
     topic.run(job, idle_batches=False)
-    assert bag(job.result()) == bag([(2, at(0), at(60), 3, 1)])
+    expected = [(2, at(0), at(90), 4, 1), (2, at(121), at(121), 1, 0), other]
+    assert bag(stored.read().drop("window_start")) == bag(expected)
 
 
 def test_a_replayed_batch_is_not_added_to_running_totals_twice(spark, topic, output):

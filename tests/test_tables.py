@@ -1,35 +1,27 @@
 """Versions, merges and maintenance of the tables that the jobs write."""
 
-from datetime import datetime, timedelta
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import MICROSECOND, Span
-from clickweir.schemas import TABLE_SCHEMAS, count_schema
-from clickweir.tables import catalog, maintenance
-from clickweir.tables.audit import record_merge_history
+from clickweir.batch.erasure import erase_users
+from clickweir.functions.clock import MAX_SPANS, Spans
+from clickweir.schemas import TABLE_SCHEMAS
+from clickweir.tables import maintenance
+from clickweir.tables.audit import batches_by_version, record_merge_history, version_contents
 from clickweir.tables.clustering import cluster
-from clickweir.tables.log import Batch
+from clickweir.tables.log import Batch, CommitLog
 from clickweir.tables.results import merge_updates, result_table
-from clickweir.tables.versioned import VersionedTable
-from tests.support import at, bag, frame, physical_plan
+from clickweir.tables.versioned import Staged, VersionedTable, WriteConflict
+from tests.support import bag, count_row, counts, frame, measured, physical_plan, spans
 
-
-def count_row(user, minute, count, name="Kettle", action="view"):
-    return user, 10, name, action, at(minute), at(minute + 10), count
-
-
-def counts(spark, *rows):
-    return frame(spark, rows, count_schema("bigint")).coalesce(1)
-
-
-def span(first_minute, last_minute):
-    since_1970 = (at(minute) - datetime(1970, 1, 1) for minute in (first_minute, last_minute))
-    return Span(*(time // MICROSECOND for time in since_1970))
+DAY = 24 * 60
 
 
 def parquet_files(location) -> set[Path]:
@@ -47,7 +39,7 @@ def numbers(spark, output):
 
 @pytest.fixture
 def results(spark, output):
-    return result_table(spark, output, "bigint")
+    return result_table(spark, output)
 
 
 def test_a_new_table_is_empty_but_has_its_columns(results):
@@ -82,7 +74,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, numbers):
     numbers.append(spark.range(3))
     failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        numbers.swap(numbers.log.head().folders, failing)
+        numbers.replace(failing)
     assert (numbers.version, ids(numbers.read())) == (0, [0, 1, 2])
     numbers.append(spark.range(3, 4))
     assert ids(numbers.read()) == [0, 1, 2, 3]
@@ -95,6 +87,25 @@ def test_two_writers_cannot_take_the_same_version(spark, numbers, output):
         numbers.log.add(stale, "append")
 
 
+def test_writers_that_race_each_get_versions_of_their_own(spark, numbers, output):
+    def write(writer):
+        table = VersionedTable(spark, output)
+        for number in range(10):
+            table.publish("append", Staged(), Batch(writer, number))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, "abcd"))
+    assert (numbers.version, numbers.log.head().last_batches) == (39, dict.fromkeys("abcd", 9))
+
+
+def test_data_is_published_where_it_was_written(spark, numbers, output):
+    staged = numbers.stage(spark.range(4), part=F.col("id") % 2)
+    written = parquet_files(output)
+    assert written and numbers.read().isEmpty()
+    numbers.publish("append", staged)
+    assert parquet_files(output) == written and ids(numbers.read()) == [0, 1, 2, 3]
+
+
 def test_new_columns_need_consent_and_rewrite_nothing(spark, numbers, output):
     numbers.append(spark.range(1))
     before = parquet_files(output)
@@ -114,25 +125,43 @@ def test_a_merge_changes_only_the_count_of_a_stored_key(spark, results):
     assert bag(results.read()) == bag(expected)
 
 
-def test_rows_older_than_all_later_merges_are_not_shuffled(spark, results):
-    history = [count_row(2, minute, 1) for minute in range(0, 60, 10)]
-    results.merge(counts(spark, *history))
-    results.merge(counts(spark, count_row(2, 40, 9)))
-    assert "Union" in physical_plan(results.read())
-    assert bag(results.read()) == bag([*history[:4], count_row(2, 40, 9), history[5]])
-    results.merge(counts(spark, count_row(2, -10, 7), count_row(2, 0, 8)))
-    assert sorted(row["count"] for row in results.read().collect()) == [1, 1, 1, 1, 7, 8, 9]
-
-
-def test_reads_skip_other_times_and_actions(spark, results):
-    odd = [count_row(2, 0, 1, action=action) for action in (None, "", "a/b", "View", "other")]
-    results.merge(counts(spark, count_row(2, 0, 1), *odd))
-    results.merge(counts(spark, count_row(2, 30, 1), count_row(2, 40, 1)))
-    recent = results.read_span(span(10, 30))
+def test_only_times_that_several_merges_cover_are_shuffled(spark, results):
+    days = [[count_row(2, day * DAY + minute, 1) for minute in (0, 10, 20)] for day in range(3)]
+    for rows in days:
+        results.merge(counts(spark, *rows))
+    assert "Exchange" not in physical_plan(results.read())
+    days[1][1], stray = count_row(2, DAY + 10, 9), count_row(2, -20_000 * DAY, 1)
+    results.merge(counts(spark, days[1][1], stray))
+    assert bag(results.read()) == bag([*sum(days, []), stray])
+    assert sum(measured(results.read(), "Exchange", "shuffleRecordsWritten")) <= 3
+
+
+def test_merges_at_scattered_and_missing_times_equal_updates_of_a_dictionary(spark, results):
+    random, expected = Random(1), {}
+    for count in range(8):
+        hours = random.sample(range(200), 40)
+        rows = [count_row(2, hour * 60, count, f"{count}") for hour in hours]
+        rows += [(3, 10, f"{count}", "view", None, None, count)] * (count % 3 == 0)
+        results.merge(counts(spark, *rows))
+        for row in rows:
+            expected[row[4]] = (*expected.get(row[4], row)[:-1], count)
+        if count in (2, 5):
+            maintenance.compact_recent(results, open_period=timedelta(hours=50))
+        assert bag(results.read()) == bag(expected.values())
+
+
+def test_too_many_spans_are_joined_at_their_narrowest_gaps():
+    given = [(n * n, n * n) for n in range(2, 40)]
+    joined = Spans([*given, (1521, 1530), (1531, 1531)])
+    assert len(joined) == MAX_SPANS and joined.contains(given)
+    assert (joined[0], joined[-1]) == ((4, 576), (1521, 1531))
+
+
+def test_reads_skip_the_writes_of_other_times(spark, results):
+    for minutes in ([0], [30, 40], [-DAY, DAY]):
+        results.merge(counts(spark, *(count_row(2, minute, 1) for minute in minutes)))
+    recent = results.read_during(spans((10, 30)))
     assert bag(recent) == bag([count_row(2, 30, 1)]) and len(recent.inputFiles()) == 1
-    for row in odd:
-        assert bag(results.read_action(row[3])) == bag([row])
-    assert "= view)]" in physical_plan(results.read_action("view")).partition("PartitionFilters")[2]
 
 
 def test_a_stopped_load_goes_on_with_the_first_missing_batch(spark, results):
@@ -158,14 +187,57 @@ def test_compaction_leaves_large_files_alone(spark, numbers):
     assert ids(numbers.read()) == ids(numbers.read(2)) == before
 
 
-def test_folding_recent_merges_keeps_their_order(spark, results):
-    results.merge(counts(spark, *(count_row(user, 0, 1, "First") for user in (2, 3, 4))))
-    for count in range(9, 4, -1):
-        results.merge(counts(spark, count_row(2, 0, count), count_row(5, 0, count, f"Was {count}")))
-        maintenance.compact_recent(results, max_folders=3, settled_rows=3)
-    assert len(results.log.head().folders) == 2
-    changed = results.read().where("user_id IN (2, 5)")
-    assert bag(changed) == bag([count_row(2, 0, 5, "First"), count_row(5, 0, 5, "Was 9")])
+def test_a_closed_time_is_folded_once_and_then_needs_no_shuffle(spark, results):
+    settled = []
+    for hour in range(1, 7):
+        changed = [count_row(2, (hour - back) * 60, hour, f"At {hour}") for back in (0, 1)]
+        results.merge(counts(spark, *changed))
+        if hour % 2 == 0:
+            maintenance.compact_recent(results)
+            *earlier, newly_settled, _ = results.log.head().folders
+            assert earlier == settled and "Exchange" not in physical_plan(results.read())
+            settled.append(newly_settled)
+    expected = [count_row(2, n * 60, min(n + 1, 6), f"At {max(n, 1)}") for n in range(7)]
+    assert bag(results.read()) == bag(expected)
+
+
+def test_a_merge_made_during_a_compaction_stays_the_later_one(spark, results, output):
+    for count in (1, 2):
+        results.merge(counts(spark, count_row(2, 0, count, f"Was {count}")))
+    first, rival = (maintenance.start_compaction(VersionedTable(spark, output)) for _ in range(2))
+    results.merge(counts(spark, count_row(2, 0, 3)))
+    first.commit()
+    with pytest.raises(WriteConflict):
+        rival.commit()
+    assert (results.version, bag(results.read())) == (3, bag([count_row(2, 0, 3, "Was 1")]))
+    contents = version_contents(results, results.key).select("version", "rows", "keys")
+    assert bag(contents) == bag([(0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 2, 1)])
+
+
+def test_expiry_and_audits_do_not_load_the_log_entry_by_entry(spark, numbers, monkeypatch):
+    numbers.load_batches(spark.range(20, numPartitions=1), F.col("id"), "load")
+    loaded, load = [], CommitLog._load
+    monkeypatch.setattr(CommitLog, "_load", lambda log, n: loaded.append(n) or load(log, n))
+    assert version_contents(numbers, ["id"]).count() == 20
+    assert batches_by_version(numbers).count() == 210
+    maintenance.expire(numbers, timedelta(hours=1))
+    assert len(loaded) <= 1
+
+
+def test_erased_users_are_in_no_version_and_no_file(spark, results, output):
+    batches = [(0, 4, "Old"), (1, 2, "A"), (1, 3, "B"), (2, 3, "C"), (2, None, "D"), (3, 2, "E")]
+    updates = [(batch, *count_row(user, 0, batch, name)) for batch, user, name in batches]
+    merge_updates(results, frame(spark, updates, TABLE_SCHEMAS["count_updates"]))
+    results.stage(counts(spark, count_row(2, 0, 9)))
+    untouched = results.log.head().folders[0]
+
+    assert bag(erase_users(results, [2, 99])) == bag([("view", 1, 3, 2)])
+    rest = [count_row(4, 0, 0, "Old"), count_row(3, 0, 2, "B"), count_row(None, 0, 2, "D")]
+    assert bag(results.read()) == bag(rest) and untouched in results.log.head().folders
+    assert spark.read.parquet(*map(str, parquet_files(output))).where("user_id = 2").isEmpty()
+    with pytest.raises(LookupError):
+        results.read(3)
+    assert bag(erase_users(results, [2])) == bag([("view", 0, 3, 2)])
 
 
 def test_versions_within_the_retention_period_stay(spark, numbers):
@@ -202,20 +274,3 @@ def test_clustered_files_stay_even_around_a_hot_user(spark, tmp_path, output):
         assert len(table.files_covering(column, 1234)) <= 8
         found = table.lookup(column, 1234).drop("file_no")
         assert bag(found) == bag(rows.where(F.col(column) == 1234))
-
-
-def test_a_named_table_is_replaced_without_deleting_files(spark, output):
-    row = count_row(2, 0, 1, action="")
-    for _ in range(2):
-        catalog.create_named_table(spark, "named_counts", output)
-        assert spark.table("named_counts").isEmpty()
-        catalog.load_named_table(counts(spark, row), "named_counts")
-    assert bag(spark.table("named_counts").drop("action_folder")) == bag([row])
-    assert len(list(Path(output).rglob("*.parquet"))) == 2
-
-
-def test_merging_by_name_needs_a_table_format_that_supports_it(spark, output):
-    catalog.create_named_table(spark, "plain_counts", output)
-    changed = counts(spark, count_row(2, 0, 1)).withColumn("action_folder", F.col("action"))
-    with pytest.raises(PySparkException, match="MERGE INTO TABLE"):
-        catalog.merge_named_table(changed, "default.plain_counts")
