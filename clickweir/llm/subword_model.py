@@ -27,15 +27,17 @@ class Settings:
     """The shape of a model and its training. The two maxima bound a model to about 32 MiB.
 
     N-grams of `sizes` characters, word edges included, are hashed into 2**`bucket_bits` buckets.
-    Only buckets whose spread over the labels has a G statistic of `evidence` get a vector other
-    than zero, within `min_vectors` and `max_vectors`; the rest would only learn noise. The mean
-    counts `padding` more zero vectors, so that one word cannot decide a very short text.
+    A bucket gets a vector other than zero only if some label holds it over `enrichment` times as
+    often as the others, with a G statistic of `evidence`; the rest would only learn noise. Their
+    number is kept within `min_vectors` and `max_vectors`. The mean counts `padding` more zero
+    vectors, so that one word cannot decide a very short text.
     """
 
     sizes: range
     dimensions: int = 8
     bucket_bits: int = 21
-    evidence: float = 16.0
+    enrichment: float = 2.0
+    evidence: float = 12.0
     min_vectors: int = 256
     max_vectors: int = 2**16
     padding: int = 1
@@ -73,14 +75,14 @@ class Subwords:
         per_token = _sums(values.sum(axis=0, dtype=np.float32), self._token_edges)
         return _sums(per_token[self._tokens], self._text_edges)
 
-    def bags(self) -> Iterator[Bag]:
-        """For each text, its distinct buckets and how often they occur."""
-        sizes = np.diff(self._token_edges)[self._tokens]
-        places = edges_of(sizes)
-        signs = np.repeat(self._token_edges[self._tokens] - places[:-1], sizes)
-        signs += np.arange(len(signs))
-        for own in np.split(signs, places[self._text_edges[1:-1]]):
-            buckets = self.buckets[:, own]
+    def bags(self, repeats: bool = True) -> Iterator[Bag]:
+        """For each text, its buckets and how often they occur, with or without repeated tokens."""
+        for tokens in np.split(self._tokens, self._text_edges[1:-1]):
+            tokens = tokens if repeats else np.unique(tokens)
+            starts = self._token_edges[tokens]
+            sizes = self._token_edges[tokens + 1] - starts
+            signs = np.repeat(starts - edges_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
+            buckets = self.buckets[:, signs]
             yield np.unique(buckets[buckets > 0], return_counts=True)
 
 
@@ -148,31 +150,40 @@ def _hash_ngrams(signs: np.ndarray, settings: Settings) -> np.ndarray:
     return np.stack(buckets)
 
 
-def _bags(texts: Sequence[str], settings: Settings) -> Iterator[Bag]:
-    return (bag for subwords in in_subwords(texts, settings) for bag in subwords.bags())
+def _bags(texts: Sequence[str], settings: Settings, repeats: bool = True) -> Iterator[Bag]:
+    return (bag for subwords in in_subwords(texts, settings) for bag in subwords.bags(repeats))
 
 
 def _choose_buckets(texts_by_label: Sequence[Sequence[str]], settings: Settings) -> np.ndarray:
-    """Number the telling buckets from 1, judged by how many texts of each label hold them."""
-    overall, likelihood = np.zeros((2, 2**settings.bucket_bits))
+    """Number the telling buckets from 1. A token that a text repeats is no further evidence."""
+    overall, per_label = np.zeros(2**settings.bucket_bits, np.int64), []
     for texts in texts_by_label:
-        holders = np.zeros(len(overall), np.int32)
-        for buckets, _ in _bags(texts, settings):
-            holders[buckets] += 1
-        overall += holders
-        likelihood += _log_likelihood(holders)
-    seen = np.flatnonzero(overall)
-    evidence = 2 * (likelihood - _log_likelihood(overall))[seen]
+        own = np.zeros_like(overall)
+        for buckets, counts in _bags(texts, settings, repeats=False):
+            own[buckets] += counts
+        overall += own
+        per_label.append((np.flatnonzero(own), own[own > 0]))
+
+    evidence = np.zeros(len(overall))
+    for buckets, counts in per_label:
+        weight = settings.enrichment * counts.sum()
+        share = weight / (weight + overall.sum() - counts.sum() + 1)
+        np.maximum.at(evidence, buckets, _excess(counts, overall[buckets], share))
     telling = np.count_nonzero(evidence >= settings.evidence)
     wanted = min(max(telling, settings.min_vectors), settings.max_vectors)
-    chosen = seen[np.argsort(-evidence, kind="stable")[:wanted]]
+    enriched = np.flatnonzero(evidence)
+    chosen = enriched[np.argsort(-evidence[enriched], kind="stable")[:wanted]]
     rows = np.zeros(len(overall), np.int32)
     rows[chosen] = np.arange(1, len(chosen) + 1)
     return rows
 
 
-def _log_likelihood(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1) / max(counts.sum(), 1))
+def _excess(hits: np.ndarray, trials: np.ndarray, share: float) -> np.ndarray:
+    """The G statistic of having more hits than this share of the trials, or 0 for fewer."""
+    misses = trials - hits
+    fit = hits * np.log(hits / (trials * share))
+    fit += misses * np.log(np.maximum(misses, 1) / (trials * (1 - share)))
+    return np.where(hits > trials * share, 2 * fit, 0)
 
 
 def _as_example(bag: Bag, rows: np.ndarray, settings: Settings) -> Bag:

@@ -16,7 +16,7 @@ from clickweir.workspace import materialize, materialize_observing
 
 THRESHOLD = 0.5
 TRAINING_SAMPLE = SampleBound(rows=8_000, bytes=24 * 2**20)
-SETTINGS = Settings(sizes=range(3, 8), padding=200)
+SETTINGS = Settings(sizes=range(3, 8), padding=500)
 
 
 def train_toxicity_model(
