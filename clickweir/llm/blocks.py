@@ -23,7 +23,7 @@ _supplied_contexts = weakref.WeakSet()
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
-    """Turn a function from a block of texts, none null, to one value each into a column function."""
+    """Make a column function of one that maps a block of texts, none null, to a value each."""
     supply_library(spark)
 
     def per_batch(texts: pa.Array) -> pa.Array:
@@ -55,7 +55,7 @@ def block_slices(texts: pa.Array) -> list[slice]:
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts or binaries in a row, and the edges between them, from 0 to the end."""
+    """The bytes of all texts or binaries in a row, and their edges from 0 to the end."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     edges = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)

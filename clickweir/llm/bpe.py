@@ -21,9 +21,9 @@ from clickweir.llm.blocks import (
     supply_library,
     text_function,
 )
-from clickweir.llm.rows import document_id, document_key, sieved, whole_text, with_findings
+from clickweir.llm.rows import document_id, document_key, whole_text, with_findings
 from clickweir.llm.tokenizer import Codec, SharedTokenizer, piece_edges
-from clickweir.operators.lookup import SALT, HotKeys, join_lookup, salted_join
+from clickweir.operators.lookup import MAYBE, SALT, HotKeys, join_lookup, salted_join, sieved
 from clickweir.session import shuffle_width
 from clickweir.workspace import materialize
 
@@ -116,11 +116,11 @@ def _with_shared_chunks(
         .groupBy("text_hash", SALT)
         .agg(F.collect_list(F.struct("digest", "packed")).alias("shared"))
     )
-    marked = sieved(texts.withColumn("text_hash", F.xxhash64("text")), wanted, "text_hash")
+    marked = sieved(texts.withColumn("text_hash", F.xxhash64("text")), wanted, ["text_hash"])
     return (
-        hot.spread(marked.where("maybe"))
+        hot.spread(marked.where(MAYBE))
         .join(lists.hint("merge"), ["text_hash", SALT], "left")
-        .unionByName(marked.where(~F.col("maybe")), allowMissingColumns=True)
+        .unionByName(marked.where(~F.col(MAYBE)), allowMissingColumns=True)
         .select("doc_id", "text", "shared")
     )
 
@@ -162,7 +162,7 @@ def _describe_chunks(texts: pa.Array, chunk_bytes: int) -> pa.Array:
     firsts = np.searchsorted(edges, text_edges)
     starts = edges[:-1] - np.repeat(text_edges[:-1], np.diff(firsts))
     chunks = pa.StructArray.from_arrays(
-        [_digests(cut_bytes(data, edges)), starts.astype(np.int32), np.diff(edges).astype(np.int32)],
+        [_digests(cut_bytes(data, edges)), *np.array([starts, np.diff(edges)], np.int32)],
         ["digest", "start", "size"],
     )
     return pa.ListArray.from_arrays(firsts.astype(np.int32), chunks)

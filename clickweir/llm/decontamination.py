@@ -2,8 +2,8 @@
 
 A window is a run of consecutive words of a benchmark item. The hashes of all windows are
 broadcast, every place in every document is looked up among them, and the few hits are verified on
-their words. Only hits are shuffled, and everything runs in the JVM. A benchmark whose hashes
-exceed the broadcast limit is joined by shuffle instead.
+their words. Only hits are shuffled, and everything runs in the JVM. Hashes that exceed the
+broadcast limit are sent as a Bloom filter instead, which leaves more hits to verify.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickweir.llm.rows import document_key, unpacked, whole_text, with_findings
 from clickweir.llm.words import GAP, WORD, outside_spans, word_count, words
-from clickweir.operators.lookup import join_lookup
+from clickweir.operators.lookup import fits_broadcast, join_lookup, narrowed_to
 from clickweir.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -78,7 +78,11 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     windows = materialize(benchmark_windows(benchmark, window_words))
     hashes = windows.select(F.xxhash64("window").alias("hash"))
-    suspects = join_lookup(_document_windows(docs, windows), hashes, ["hash"], "left_semi")
+    scanned = _document_windows(docs, windows)
+    if fits_broadcast(hashes):
+        suspects = scanned.join(F.broadcast(hashes), "hash", "left_semi")
+    else:
+        suspects = narrowed_to(scanned, hashes, ["hash"])
     hits = join_lookup(materialize(suspects.drop("hash")), windows, ["window"], "inner")
 
     places = F.sequence("start", F.col("start") + F.size("window") - 1)

@@ -10,8 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.llm.rows import document_id, numbered, sieved, unpacked, whole_text
-from clickweir.operators.lookup import join_lookup
+from clickweir.llm.rows import document_id, numbered, unpacked, whole_text
+from clickweir.operators.lookup import MAYBE, join_lookup, sieved
 from clickweir.workspace import materialize
 
 PREFIX_CHARS = 64
@@ -37,18 +37,10 @@ def exact_duplicates(
     equal, and texts of any length are compared whole. Other columns are ignored, and a result
     replaces a carried column of its name. No rows give no rows.
     """
-    marked = sieved(
-        docs.select(
-            document_id(),
-            "text",
-            F.struct(
-                document_id(), *[value.alias(name) for name, value in (carry or {}).items()]
-            ).alias("row"),
-        ),
-        surviving_documents(docs, prefix_chars),
-        "doc_id",
-    )
-    digest = F.when(F.col("maybe"), F.unhex(F.sha2(normalised_text(), 256)))
+    carried = F.struct(document_id(), *[value.alias(name) for name, value in (carry or {}).items()])
+    rows = docs.select(document_id(), "text", carried.alias("row"))
+    marked = sieved(rows, surviving_documents(docs, prefix_chars), ["doc_id"])
+    digest = F.when(F.col(MAYBE), F.unhex(F.sha2(normalised_text(), 256)))
     signed = numbered(marked.select("doc_id", "row", digest.alias("digest")), "row_no")
 
     hashed = signed.where(F.col("digest").isNotNull())

@@ -73,7 +73,8 @@ def train_language_model(
     strata = sample_texts(labelled, sample)
     training, held_out = [], []
     for texts, _ in strata.values():
-        training.append(_with_excerpts([t for n, t in enumerate(texts, 1) if n % _CALIBRATION_EVERY]))
+        taught = [text for n, text in enumerate(texts, 1) if n % _CALIBRATION_EVERY]
+        training.append(_with_excerpts(taught))
         held_out.append(_with_excerpts(texts[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]))
     classifier = fit_model(training or [[]], settings)
     populations = np.array([population for _, population in strata.values()] or [1])
@@ -121,7 +122,7 @@ def _calibrate(
     sizes = np.array([len(own) for own in texts_by_label])
     labels = np.repeat(np.arange(len(sizes)), sizes)
     weights = np.exp(log_shares[labels]) / sizes[labels]
-    logits = np.vstack([classifier.logits(part) for part in in_subwords(texts, classifier.settings)])
+    logits = np.vstack(list(map(classifier.logits, in_subwords(texts, classifier.settings))))
 
     def loss(temperature: float) -> float:
         right = softmax(logits / temperature + log_shares)[np.arange(len(labels)), labels]

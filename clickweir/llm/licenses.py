@@ -23,7 +23,7 @@ from clickweir.workspace import materialize
 CONTAINMENT = 0.85
 MIN_BLOCK_STEP = 32
 
-# The templates' words are counted on the driver and their index is broadcast.
+# This bounds the word counts that are collected and the index that is broadcast.
 MAX_TEMPLATE_WORDS = 20_000
 
 

@@ -71,7 +71,7 @@ def repeated_runs(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFr
 
 
 def _line_sequences(docs: DataFrame) -> DataFrame:
-    """Each stretch of repeated lines as `symbols` and `lines`, numbered as `seq` in corpus order."""
+    """Each stretch of repeated lines as `symbols` and `lines`, with `seq` in corpus order."""
     described = F.transform(
         F.split(whole_text(), "\n"),
         lambda line, n: F.struct(n.alias("line_no"), F.btrim(line, F.lit(_PADDING)).alias("text")),

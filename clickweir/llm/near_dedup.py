@@ -102,6 +102,7 @@ def _verdicts(
     sets = materialize(
         with_findings(texts, nodes.select("first.key", "node"), "inner")
         .select("node", "row.text")
+        .distinct()
         .select("node", shingle(whole_text()).alias("shingles"))
     )
     roots = _components(_stars(nodes), sets, Fraction(str(similarity)), tile_shingles)
@@ -245,7 +246,8 @@ def _tiles(followers: DataFrame, tile_shingles: int) -> DataFrame:
         )
     )
     in_main = F.col("component") == F.col("main")
-    main_blocks, other_blocks, draw = F.col("main_blocks"), F.col("other_blocks"), F.xxhash64("node")
+    main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
+    draw = F.xxhash64("node")
     block = F.when(in_main, other_blocks + F.pmod(draw, main_blocks))
     partners = other_blocks + F.when(in_main, 0).otherwise(main_blocks)
     return (

@@ -5,17 +5,13 @@ only at the end, without shuffling those about which nothing was found.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.lookup import fits_broadcast, salted_join
+from clickweir.operators.lookup import MAYBE, fits_broadcast, salted_join, sieved
 from clickweir.workspace import materialize
 
-SIEVE_SLOT_BITS = 20
-_BITS_PER_KEY = 3
-
 
 def whole_text() -> Column:
     """The `text` column with null as the empty text and stray bytes as U+FFFD."""
@@ -49,32 +45,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     rows = packed(docs)
     if fits_broadcast(findings):
         return rows.join(F.broadcast(findings), "key", how)
-    marked = sieved(rows, findings, "key")
-    joined = salted_join(marked.where("maybe"), findings, ["key"], how)
+    marked = sieved(rows, findings, ["key"])
+    joined = salted_join(marked.where(MAYBE), findings, ["key"], how)
     if how == "left":
-        joined = joined.unionByName(marked.where(~F.col("maybe")), allowMissingColumns=True)
-    return joined.drop("maybe")
-
-
-def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Add `maybe`, which is true for all rows whose `key` is in `wanted`, and for a few others.
-
-    The test is a Bloom filter of at most 2**SIEVE_SLOT_BITS words, so it can always be broadcast.
-    More keys only let more strangers through.
-    """
-    hashed = F.xxhash64(key)
-    slot = F.shiftrightunsigned(hashed, 64 - SIEVE_SLOT_BITS)
-    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
-    bits = reduce(
-        lambda some, more: some.bitwiseOR(more),
-        [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places],
-    )
-    sieve = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    return (
-        rows.join(F.broadcast(sieve), slot == F.col("_slot"), "left")
-        .withColumn("maybe", F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
-        .drop("_slot", "_bits")
-    )
+        joined = joined.unionByName(marked.where(~F.col(MAYBE)), allowMissingColumns=True)
+    return joined.drop(MAYBE)
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) -> DataFrame:

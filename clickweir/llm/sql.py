@@ -74,7 +74,7 @@ WITH RECURSIVE sets AS (
     SELECT doc_id, CASE WHEN len(words) = 0 THEN [] ELSE list_distinct(
         [array_to_string(words[n:n + 3], ' ') FOR n IN range(1, greatest(len(words) - 3, 1) + 1)]
     ) END AS shingles
-    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+    FROM documents, (SELECT regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words)
 ),
 members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (

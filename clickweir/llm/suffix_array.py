@@ -84,7 +84,8 @@ def lcp_array(sequences: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     for side in ("", "next_"):
         symbols = sequences.select(F.col("seq").alias(f"{side}seq"), "symbols").hint("merge")
         prefix = F.slice("symbols", F.col(f"{side}pos") + 1, F.col("bound"))
-        pairs = pairs.join(symbols, f"{side}seq").withColumn(f"{side}prefix", prefix).drop("symbols")
+        pairs = pairs.join(symbols, f"{side}seq")
+        pairs = pairs.withColumn(f"{side}prefix", prefix).drop("symbols")
 
     own_lcp = F.coalesce(_common_length("prefix", "next_prefix"), F.lit(0))
     end = F.when(~F.col("inherits"), F.col("pos") + own_lcp)
@@ -120,7 +121,8 @@ def longest_earlier_matches(sequences: DataFrame, block_bits: int = BLOCK_BITS)
 
 
 def _positions(ranked: DataFrame, depth: int) -> DataFrame:
-    return ranked.select("*", F.posexplode("ranks").alias("pos", "rank"), F.lit(depth).alias("depth"))
+    positions = F.posexplode("ranks").alias("pos", "rank")
+    return ranked.select("*", positions, F.lit(depth).alias("depth"))
 
 
 def _list_by(order: str, rank: str) -> Column:

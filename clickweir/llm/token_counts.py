@@ -30,7 +30,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
         packed_bytes = pc.binary_length(tokenizer.codec().encode(texts))
         return pc.divide(packed_bytes, tokenizer.id_type.itemsize)
 
-    return docs.withColumn("n_tokens", text_function(docs.sparkSession, count, "long")(whole_text()))
+    count_tokens = text_function(docs.sparkSession, count, "long")
+    return docs.withColumn("n_tokens", count_tokens(whole_text()))
 
 
 def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,12 +66,12 @@ def write_token_files(
     if folder.exists():
         raise FileExistsError(path)
     tokenizer = SharedTokenizer(spark, tokenizer_path)
-    serialize = partial(_serialize, tokenizer, np.array(end_id, tokenizer.id_type).tobytes())
+    serializer = _Serializer(tokenizer, np.array(end_id, tokenizer.id_type).tobytes())
     texts = docs.select(document_id(), whole_text().alias("text"))
 
     strata = sample_texts(texts.withColumn("label", F.lit(0)), sample).values()
     sampled = pa.array([text for stratum in strata for text in stratum.texts], pa.string())
-    dictionary = _train_dictionary(serialize(sampled))
+    dictionary = _train_dictionary(serializer.packed_ids(sampled))
     (folder.make_folder() / "dictionary.zstd").publish_bytes(dictionary)
 
     supply_library(spark)
@@ -79,7 +80,7 @@ def write_token_files(
     frames = materialize(
         texts.repartitionByRange(shards or shuffle_width(spark), *order, F.spark_partition_id())
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_write_shard, shard_folder, dictionary, serialize), _FRAME_SCHEMA)
+        .mapInArrow(partial(_write_shard, shard_folder, dictionary, serializer), _FRAME_SCHEMA)
     )
     # This window sees one row per shard, and shard names sort in the order of their documents.
     before = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
@@ -135,8 +136,12 @@ class TokenFiles:
         )
 
 
-def _serialize(tokenizer: SharedTokenizer, end: bytes, texts: pa.Array) -> list[bytes]:
-    return [packed + end for packed in tokenizer.codec().encode(texts).to_pylist()]
+class _Serializer(NamedTuple):
+    tokenizer: SharedTokenizer
+    packed_end: bytes
+
+    def packed_ids(self, texts: pa.Array) -> list[bytes]:
+        return [own + self.packed_end for own in self.tokenizer.codec().encode(texts).to_pylist()]
 
 
 def _train_dictionary(samples: list[bytes]) -> bytes:
@@ -154,11 +159,11 @@ def _header(dictionary: bytes) -> bytes:
 def _file_system(folder: str) -> tuple[FileSystem, str]:
     if folder.startswith("file:"):
         return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
 def _write_shard(
-    folder: str, dictionary: bytes, serialize, batches: Iterable[pa.RecordBatch]
+    folder: str, dictionary: bytes, serializer: _Serializer, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's documents to one shard, and yield their index rows with shard-wide starts."""
     blocks = in_blocks(batches)
@@ -171,9 +176,9 @@ def _write_shard(
     files, root = _file_system(folder)
     with files.open_output_stream(f"{root}/{name}") as shard:
         offset, start = shard.write(_header(dictionary)), 0
-        id_bytes = len(serialize(pa.array([""]))[0])
+        id_bytes = serializer.tokenizer.id_type.itemsize
         for block in chain([first], blocks):
-            documents = serialize(block["text"])
+            documents = serializer.packed_ids(block["text"])
             frames = list(map(compressor.compress, documents))
             offsets = offset + edges_of([len(frame) for frame in frames])
             starts = start + edges_of([len(document) // id_bytes for document in documents])

@@ -19,7 +19,7 @@ NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThresh
 
 # Names that the operators use for their results or on the way there.
 CLASHING_NAMES = (
-    "key row count maybe digest label first size start pos words lines runs rest spans node ids "
+    "key row count _maybe digest label first size start pos words lines runs rest spans node ids "
     "shared answer n_words n_hit n_tokens Score predicted kept one_stays _salt _slot odd.name"
 ).split()
 

@@ -30,7 +30,8 @@ def labels(spark, rows):
 
 def speech(lang, seed, words):
     random, syllables = Random(f"{lang}{seed}"), SYLLABLES[lang].split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    made = ["".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words)]
+    return " ".join(made)
 
 
 @pytest.fixture(scope="module")
@@ -98,7 +99,7 @@ def test_without_examples_no_language_is_named(spark):
     nothing = frame(spark, [], "text string, lang string")
     model = train_language_model(nothing)
     assert with_language(nothing, model).isEmpty()
-    assert bag(with_language(documents(spark, [(1, "a")]), model)) == bag([(1, "a", "und", 0, True)])
+    assert with_language(documents(spark, [(1, "a")]), model).first() == (1, "a", "und", 0, True)
 
 
 def test_a_sample_keeps_its_bounds_whatever_the_partitioning(spark):

@@ -64,7 +64,8 @@ def test_spans_are_merged_and_cut_out_of_the_text(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    benchmark = [(1, LONG_TEXT[-140:]), (None, "with two"), (3, None), (4, "!"), (5, "same row")] * 2
+    benchmark = [(1, LONG_TEXT[-140:]), (None, "with two"), (3, None), (4, "!"), (5, "same row")]
+    benchmark += benchmark
     docs, given = with_clashes(documents(spark, ODD_ROWS)), with_clashes(items(spark, benchmark))
     expected = [(n, *searched(text, benchmark, 10)) for n, text in ODD_ROWS]
     found = find_contamination(docs, given)

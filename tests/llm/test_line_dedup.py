@@ -47,7 +47,7 @@ def earlier_matches(sequences):
 def test_order_and_common_prefixes_equal_those_of_a_plain_sort(spark, sequences):
     expected = [
         (seq, pos, len(commonprefix([own, following])))
-        for (own, seq, pos), (following, _, _) in pairwise([*sorted(suffixes(sequences)), ([], 0, 0)])
+        for (own, seq, pos), (following, *_) in pairwise([*sorted(suffixes(sequences)), [[]]])
     ]
     found = lcp_array(stored(spark, sequences), block_bits=3).orderBy("place")
     assert list(map(tuple, found.select("seq", "pos", "lcp").collect())) == expected
@@ -74,7 +74,10 @@ def test_exactly_the_long_enough_later_copies_go(spark, settings):
         if len("".join(visible[doc_id][pos : pos + match])) >= 7
         for line_no in range(numbers[doc_id][pos], numbers[doc_id][pos + match - 1] + 1)
     }
-    rest = [[line for n, line in enumerate(own) if (d, n) not in gone] for d, own in enumerate(made)]
+    rest = [
+        [line for line_no, line in enumerate(lines) if (doc_id, line_no) not in gone]
+        for doc_id, lines in enumerate(made)
+    ]
     docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(made)][::-1])
     with overridden(spark, settings):
         found = remove_repeated_lines(docs, 7).select("doc_id", "text", "n_removed_lines")

@@ -77,7 +77,8 @@ def test_every_line_survives_and_long_ones_only_in_their_first_document(run):
     lines = "(SELECT doc_id, trim(unnest(string_split(text, chr(10)))) AS line FROM {})"
     firsts = f"SELECT line, min(doc_id) FROM {lines} WHERE line != '' GROUP BY line"
     assert_same(db, firsts.format("result"), firsts.format("documents"))
-    assert_none(db, firsts.format("result") + f" HAVING count(*) > 1 AND len(line) >= {MIN_RUN_CHARS}")
+    long_repeats = f"count(*) > 1 AND len(line) >= {MIN_RUN_CHARS}"
+    assert_none(db, f"{firsts.format('result')} HAVING {long_repeats}")
     assert_same(db, "SELECT doc_id FROM result", "SELECT doc_id FROM documents")
 
 
@@ -88,8 +89,9 @@ def assert_fold(db, fold, of):
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(run):
     db = run(plans.toxicity_scores, "sf0.1")
-    flagged = "SELECT avg(predicted) FROM result JOIN labels USING (doc_id) WHERE held_out AND toxic"
-    assert value(db, f"{flagged} = 1") > 0.85 and value(db, f"{flagged} = 0") < 0.01
+    flagged = "FROM result JOIN labels USING (doc_id) SELECT avg(predicted) WHERE held_out"
+    assert value(db, f"{flagged} AND toxic = 1") > 0.85
+    assert value(db, f"{flagged} AND toxic = 0") < 0.01
     assert_fold(db, 0, of=5)
 
 
