@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.llm.license_templates import LICENSE_TEMPLATES, Template
@@ -63,8 +63,8 @@ def scan_licenses(
     order = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
 
     blocks = _blocks(texts, order, step=max(MIN_BLOCK_STEP, *map(len, wordings)))
-    index = _prefix_index(docs, templates, order, containment)
-    found = materialize(_per_document(_containment_join(blocks, index)))
+    table = _template_table(docs.sparkSession, templates, order, containment)
+    found = materialize(_per_document(_containment_join(blocks, table)))
     matches = F.coalesce("matches", F.array())
     return join_lookup(profiles.drop("tokens"), found, ["key"]).select(
         "key.doc_id",
@@ -92,10 +92,10 @@ def _blocks(texts: DataFrame, order: Sequence[str], step: int) -> DataFrame:
     )
 
 
-def _prefix_index(
-    docs: DataFrame, templates: Sequence[Template], order: Sequence[str], containment: float
+def _template_table(
+    spark: SparkSession, templates: Sequence[Template], order: Sequence[str], containment: float
 ) -> DataFrame:
-    """One row for each of a template's rarest tokens, of which a match cannot miss all."""
+    """Each template with its tokens, rarest first, and how many are `needed` for a match."""
     rank = {word: place for place, word in enumerate(order)}
 
     def entry(template: Template) -> Column:
@@ -109,12 +109,14 @@ def _prefix_index(
             F.lit(math.ceil(Fraction(str(containment)) * len(tokens))).alias("needed"),
         )
 
-    prefix = F.slice("template_tokens", 1, F.size("template_tokens") - F.col("needed") + 1)
-    entries = docs.sparkSession.tvf.inline(F.array(*map(entry, templates)))
-    return entries.select("*", F.explode(prefix).alias("prefix_token"))
+    entries = spark.tvf.posexplode(F.array(*map(entry, templates)))
+    return entries.select(F.col("pos").alias("template_no"), "col.*")
 
 
-def _containment_join(blocks: DataFrame, index: DataFrame) -> DataFrame:
+def _containment_join(blocks: DataFrame, templates: DataFrame) -> DataFrame:
+    # The prefix is a template's rarest tokens, so many that a match cannot miss them all.
+    prefix = F.slice("template_tokens", 1, F.size("template_tokens") - F.col("needed") + 1)
+    index = templates.select("template_no", "needed", F.explode(prefix).alias("prefix_token"))
     # The outer form keeps Spark from adding a filter that would work out the tokens again.
     probes = blocks.select("*", F.posexplode_outer("tokens").alias("position", "token"))
     prefix_filter = F.col("token") == F.col("prefix_token")
@@ -123,6 +125,7 @@ def _containment_join(blocks: DataFrame, index: DataFrame) -> DataFrame:
     # A pair is taken only at its rarest common token, so it comes up once.
     return (
         probes.join(F.broadcast(index), prefix_filter & length_filter & positional_filter)
+        .join(F.broadcast(templates.drop("needed")), "template_no")
         .withColumn("common", F.array_intersect("tokens", "template_tokens"))
         .where((F.size("common") >= F.col("needed")) & (F.get("common", 0) == F.col("token")))
         .withColumn("containment", F.size("common") / F.size("template_tokens"))

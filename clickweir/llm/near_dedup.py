@@ -55,8 +55,8 @@ def near_duplicates(
     ids come last, and of rows that tie any one stays. Null, empty and blank texts have no shingles
     and are linked with nothing. Other columns are ignored, and no rows give no rows.
     """
-    verdicts = _verdicts(docs, shingle_words, similarity, banding, tile_shingles)
-    return verdicts.select("key.doc_id", "n_shingles", "component_id", "kept")
+    decisions = _decisions(docs, shingle_words, similarity, banding, tile_shingles)
+    return decisions.select("key.doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(
@@ -67,7 +67,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, unchanged, that `near_duplicates` keeps."""
     losers = materialize(
-        _verdicts(docs, shingle_words, similarity, banding, TILE_SHINGLES)
+        _decisions(docs, shingle_words, similarity, banding, TILE_SHINGLES)
         .groupBy("key")
         .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
         .where(~F.col("all_stay"))
@@ -77,7 +77,7 @@ def drop_near_duplicates(
     return unpacked(untouched.unionByName(repeated))
 
 
-def _verdicts(
+def _decisions(
     docs: DataFrame, shingle_words: int, similarity: float, banding: Banding, tile_shingles: int
 ) -> DataFrame:
     if shingle_words < 1 or not 0 < similarity <= 1:

@@ -117,6 +117,23 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "removed_runs", "text")
 
 
+PLANS = {
+    plan.__name__: plan
+    for plan in (
+        benchmark_contamination,
+        bpe_round_trip,
+        token_length_profile,
+        toxicity_scores,
+        license_labels,
+        near_duplicate_components,
+        token_file_round_trip,
+        language_predictions,
+        exact_duplicate_groups,
+        texts_without_repeated_lines,
+    )
+}
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row falls into one of some stable folds; a null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

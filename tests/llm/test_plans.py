@@ -1,16 +1,19 @@
 """The corpus plans over the given tables, against SQL, the tokenizer or held-out labels."""
 
+import re
 from hashlib import sha256
 from zlib import crc32
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickweir.llm import plans, sql
+from clickweir.llm.__main__ import main
 from clickweir.llm.line_dedup import MIN_RUN_CHARS
 from tests.llm.support import library_ids
-from tests.support import assert_none, assert_same, given_tables, value
+from tests.support import assert_none, assert_same, given_tables, physical_plan, value
 
 
 @pytest.fixture
@@ -100,3 +103,22 @@ def test_held_out_languages_are_named(run):
     right = "avg((lang_pred = lang)::INT) FROM result JOIN documents USING (doc_id)"
     assert value(db, f"SELECT {right} WHERE held_out") > 0.97
     assert_fold(db, 1, of=3)
+
+
+def test_the_command_writes_a_plans_result(spark, output):
+    main(["exact_duplicate_groups", "--data", str(given_tables("sf0.001")), "--output", output])
+    documents = plans.read_corpus_table(spark, str(given_tables("sf0.001")))
+    assert spark.read.parquet(output).count() == documents.count()
+
+
+@pytest.mark.parametrize("plan", [plans.benchmark_contamination, plans.license_labels])
+def test_the_scans_stay_in_the_jvm_and_shuffle_no_text(spark, plan, monkeypatch):
+    steps, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        steps.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    steps.append(physical_plan(plan(spark, str(given_tables("sf0.001")))))
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop|SortMerge", "".join(steps))
