@@ -5,6 +5,8 @@ result is written as Parquet and read again by the next, so a lost executor neve
 part of one stage. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from clickweir.llm.near_dedup import drop_near_duplicates
 from clickweir.llm.plans import read_corpus_table
 from clickweir.llm.rows import unpacked
 from clickweir.llm.toxicity import drop_toxic, train_toxicity_model
+from clickweir.session import build_session
 from clickweir.workspace import job_folder
 
 
@@ -72,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus_pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
