@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.events import distinct_events
-from clickweir.functions.clock import period_no
 from clickweir.operators.components import linked_components
 from clickweir.operators.linear import solve_fixed_point
 from clickweir.operators.lookup import join_lookup
-from clickweir.operators.sequence import with_following
+from clickweir.operators.sequence import time_bucket, with_following
 from clickweir.schemas import ACTIONS, PURCHASE, VIEW, VISIT_GAP
 from clickweir.workspace import materialize
 
@@ -24,7 +23,7 @@ def _in_sequence(events: DataFrame, actions: Sequence[str], steps: int = 1) -> D
         distinct_events(events, *actions).withColumn("action_rank", rank),
         keys=["user_id"],
         order=["event_timestamp", "action_rank", "product_id"],
-        bucket=period_no("event_timestamp", VISIT_GAP),
+        bucket=time_bucket(events, "event_timestamp", VISIT_GAP),
         columns=["event_timestamp", "action", "product_id"],
         steps=steps,
     )

@@ -9,7 +9,7 @@ from clickweir.events import complete_events, distinct_events
 from clickweir.functions.clock import HOUR, MINUTE, WEEK, period_no
 from clickweir.operators.lookup import narrowed_to, salted_join, with_product_names
 from clickweir.operators.pairs import shared_group_counts
-from clickweir.operators.sequence import with_running_totals
+from clickweir.operators.sequence import time_bucket, with_running_totals
 from clickweir.schemas import ACTIONS, ADD_TO_CART, PURCHASE, PURCHASE_WAIT, VIEW
 from clickweir.workspace import materialize
 
@@ -98,7 +98,7 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
         timeline,
         keys=_PAIR,
         order=["at", "kind"],
-        bucket=period_no("at", HOUR),
+        bucket=time_bucket(events.select(time.alias("at")), "at", HOUR),
         so_far={"seen": (F.sum, (kind == view).cast("long")), "last_view": (F.max, view_time)},
         from_here={"first_view": (F.min, view_time)},
     ).where(kind != view)

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.batch.topic import OFFSET_BLOCK_BITS
 from clickweir.operators.lookup import join_lookup
-from clickweir.operators.sequence import with_running_totals
+from clickweir.operators.sequence import bucket_rows, with_running_totals
 from clickweir.workspace import materialize
 
 LOG_FILE_PATTERN = r"\Acheckpoints/([^/]+)/(offsets|commits)/(0|[1-9][0-9]{0,17})\z"
@@ -118,9 +117,10 @@ def waiting_messages(files: DataFrame, messages: DataFrame) -> DataFrame:
     one running total from the end of each partition answers all of them. Blocks of offsets in
     which no consumer stands shrink to a single row before the shuffle.
     """
+    block_bits = bucket_rows(messages.count()).bit_length() - 1
 
     def block(offset: str) -> Column:
-        return F.shiftright(offset, OFFSET_BLOCK_BITS)
+        return F.shiftright(offset, block_bits)
 
     consumers = materialize(resume_positions(files))
     occupied = consumers.select(
@@ -129,7 +129,7 @@ def waiting_messages(files: DataFrame, messages: DataFrame) -> DataFrame:
     located = messages.select(
         *_PARTITION, "msg_offset", "broker_ts", block("msg_offset").alias("block")
     )
-    block_start = F.shiftleft("block", OFFSET_BLOCK_BITS)
+    block_start = F.shiftleft("block", block_bits)
     position = F.when(F.col("occupied"), F.col("msg_offset")).otherwise(block_start)
     stored = (
         join_lookup(located, occupied, [*_PARTITION, "block"])

@@ -10,14 +10,11 @@ from clickweir.events import decode
 from clickweir.functions.clock import QUARTER_HOUR, floor_time, period_no
 from clickweir.functions.payload import all_fields, payload_text, value_kind
 from clickweir.operators.lookup import join_lookup, with_product_names
-from clickweir.operators.sequence import with_following
+from clickweir.operators.sequence import bucket_rows, with_following
 from clickweir.schemas import EVENT_COLUMNS, LATENESS_LIMIT, MESSAGE_ID, WINDOW
 from clickweir.tables.versioned import VersionedTable
 from clickweir.workspace import materialize
 
-# Offsets are handled in blocks of 2**12, so that no task has to take a whole partition.
-OFFSET_BLOCK_BITS = 12
-
 
 def field_census(messages: DataFrame) -> DataFrame:
     """How often, and since when, each top-level field appears with each kind of value."""
@@ -40,7 +37,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         messages.select("topic", *MESSAGE_ID, "broker_ts"),
         keys=["topic", "partition_no"],
         order=["msg_offset"],
-        bucket=F.shiftright("msg_offset", OFFSET_BLOCK_BITS),
+        bucket=F.floor(F.col("msg_offset") / bucket_rows(messages.count())),
         columns=["msg_offset", "broker_ts"],
     )
     lower, higher = F.col("msg_offset"), F.col("next_1.msg_offset")

@@ -7,14 +7,33 @@ offsets, and work inside the buckets. Only a few rows per bucket meet to carry r
 `bucket` must agree with the order: a later row never has a smaller bucket.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweir.functions.clock import MICROSECOND, micros, period_no
+
+MIN_BUCKET_ROWS = 4096
+
 Total = tuple[Callable[[str], Column], Column]
 
 
+def bucket_rows(total_rows: int) -> int:
+    """The size at which a bucket, and the meeting of all buckets of a key, are equally small."""
+    return max(math.isqrt(total_rows), MIN_BUCKET_ROWS)
+
+
+def time_bucket(rows: DataFrame, column: str, longest: timedelta) -> Column:
+    """Buckets of time that get shorter as traffic grows, until the busiest has `bucket_rows`."""
+    periods = rows.groupBy(period_no(column, longest)).agg(F.count(column).alias("rows"))
+    total, busiest = periods.agg(F.sum("rows"), F.max("rows")).fillna(0).first()
+    parts = busiest // bucket_rows(total) + 1
+    return F.floor(micros(column) / math.ceil(longest / MICROSECOND / parts))
+
+
 def with_following(
     rows: DataFrame,
     keys: Sequence[str],

@@ -32,12 +32,13 @@ def catch_up(
     """Write to `target` what `derive` makes of the unseen versions of `source`, in their order."""
     until = source.version if until is None else until
     while (seen := followed_version(target)) < until:
-        batch = Batch(_WRITER, min(seen + VERSIONS_PER_STEP, until))
-        if added := source.log.added(range(seen + 1, batch.number + 1)):
-            rows = source.written_rows(source.log.at(batch.number), added)
-            into(target)(derive(rows, joint_spans(added)), batch)
-        else:
-            target.publish("skip", Staged(), batch)
+        last = min(seen + VERSIONS_PER_STEP, until)
+        added = source.log.added(range(seen + 1, last + 1))
+        if (idle_until := added[0].added_in - 1 if added else last) > seen:
+            target.publish("skip", Staged(), Batch(_WRITER, idle_until))
+        if added:
+            rows = source.written_rows(source.log.at(last), added)
+            into(target)(derive(rows, joint_spans(added)), Batch(_WRITER, last))
 
 
 def followed_version(target: VersionedTable) -> int:

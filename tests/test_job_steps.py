@@ -1,7 +1,7 @@
 """What the jobs promise beyond their final rows: reports, exact metrics, resuming, little work."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +20,7 @@ from clickweir.streaming.consumer import Schedule
 from clickweir.streaming.monitoring import read_progress, recording_progress
 from clickweir.streaming.sinks import BatchFolders
 from clickweir.tables.log import Batch
-from clickweir.tables.maintenance import compact, compact_recent
+from clickweir.tables.maintenance import compact, compact_recent, expire
 from clickweir.tables.results import result_table
 from clickweir.tables.versioned import VersionedTable
 from tests.support import (
@@ -211,6 +211,20 @@ def test_changes_are_emitted_once_across_a_crash_and_a_compaction(spark, tmp_pat
     assert bag(changes) == bag([(0, 2, None, 5), (0, None, None, 1), (1, None, 1, 2), (3, 2, 5, 4)])
 
 
+def test_a_follower_passes_expired_compactions_but_not_expired_rows(spark, tmp_path, output):
+    table, schedule = result_table(spark, output), Schedule(str(tmp_path / "checkpoint"))
+    follower = following.emit_count_changes(table, str(tmp_path / "changes"))
+    for count in (1, 2, 3):
+        table.merge(counts(spark, count_row(2, 0, count)))
+        if count < 3:
+            follower.run(table.log.stream(), schedule)
+        compact(table)
+        expire(table, timedelta(0))
+    with pytest.raises(StreamingQueryException, match="has expired"):
+        follower.run(table.log.stream(), schedule)
+    assert bag(follower.result().select("old_count", "new_count")) == bag([(None, 1), (1, 2)])
+
+
 def test_the_leftovers_of_a_broken_off_batch_reach_no_reader(spark, tmp_path):
     archive, batch = BatchFolders(spark, str(tmp_path), "id bigint"), Batch("stream", 0)
     # A file that is cut off on purpose.

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clickweir.functions.clock import HOUR
 from clickweir.operators.components import linked_components
 from clickweir.operators.linear import solve_fixed_point
 from clickweir.operators.lookup import (
@@ -21,7 +22,12 @@ from clickweir.operators.lookup import (
 )
 from clickweir.operators.pairs import shared_group_counts
 from clickweir.operators.ranking import ranked, ranked_few
-from clickweir.operators.sequence import with_following, with_running_totals
+from clickweir.operators.sequence import (
+    MIN_BUCKET_ROWS,
+    time_bucket,
+    with_following,
+    with_running_totals,
+)
 from clickweir.session import overridden, shuffle_width
 from tests.support import bag, frame, physical_plan
 
@@ -86,6 +92,13 @@ def test_few_rows_are_ranked_with_all_their_copies(spark):
     assert found == [(2, "a", 1)] * 149_994 + [(1, "a", 149_995)] * 3 + [(0, "a", 149_998)] * 3
 
 
+@pytest.mark.parametrize(("events", "buckets"), [(1_000, 1), (100_000, 25)])
+def test_buckets_of_time_get_shorter_as_traffic_grows(spark, events, buckets):
+    rows = spark.range(events).select(F.timestamp_seconds(F.col("id") * 3600 / events).alias("at"))
+    sizes = rows.groupBy(time_bucket(rows, "at", HOUR)).count().collect()
+    assert len(sizes) == buckets and max(size for _, size in sizes) <= MIN_BUCKET_ROWS
+
+
 @pytest.mark.parametrize("bucket_bits", [0, 3, 12])
 def test_following_rows_are_found_across_buckets(rows, bucket_bits):
     bucket = F.shiftright("position", bucket_bits)
