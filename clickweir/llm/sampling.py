@@ -12,6 +12,7 @@ MAX_LABELS = 512
 _DRAWS = 2**62
 _OVERSAMPLING = 2
 _SPARE_DRAWS = 32
+_MIN_TEXTS_PER_LABEL = 8
 
 
 class SampleBound(NamedTuple):
@@ -31,8 +32,8 @@ class Stratum(NamedTuple):
 def sample_texts(labelled: DataFrame, bound: SampleBound) -> dict[object, Stratum]:
     """Draw distinct whole texts for each non-null `label`, in the order of their hashes.
 
-    The sample does not depend on how the rows are partitioned. Null counts as the empty text, and
-    a text that alone exceeds its label's share of the bytes is never drawn.
+    The sample does not depend on how the rows are partitioned. Null counts as the empty text. One
+    that would take over an eighth of its label's bytes, and crowd out the others, is never drawn.
     """
     rows = labelled.where(F.col("label").isNotNull()).select("label", whole_text().alias("text"))
     size, draw = F.octet_length("text"), F.pmod(F.xxhash64("text"), F.lit(_DRAWS))
@@ -55,7 +56,8 @@ def sample_texts(labelled: DataFrame, bound: SampleBound) -> dict[object, Stratu
         cutoffs += [F.lit(label), F.lit(int(_DRAWS * min(1, wanted / max(distinct, 1))))]
     in_order = Window.partitionBy("label").orderBy("draw")
     drawn = (
-        rows.where((draw < F.create_map(*cutoffs)[F.col("label")]) & (size <= most_bytes))
+        rows.where(draw < F.create_map(*cutoffs)[F.col("label")])
+        .where(size <= most_bytes // _MIN_TEXTS_PER_LABEL)
         .distinct()
         .withColumn("draw", draw)
         .withColumns({"rows": F.count("*").over(in_order), "bytes": F.sum(size).over(in_order)})

@@ -6,6 +6,7 @@ that training never saw, such as a misspelling, still shares most n-grams with w
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ MAX_VECTOR_VALUES = 2**22
 
 _NOT_IN_WORDS = r"[^\pL\pM\pN]+"
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_SIGNS_AT_A_TIME = 2**16
 
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -67,22 +69,33 @@ class Subwords:
         )
         self._token_edges = edges_of(pc.utf8_length(spaced).to_numpy())
         signs = flat_bytes(spaced)[0].tobytes().decode().encode("utf-32-le")
-        self.buckets = _hash_ngrams(np.frombuffer(signs, "<u4"), settings)
-        self.counts = self.totals(self.buckets > 0)
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """Sum values, given in the shape of `buckets`, over each text."""
-        per_token = _sums(values.sum(axis=0, dtype=np.float32), self._token_edges)
-        return _sums(per_token[self._tokens], self._text_edges)
+        self._signs, self._settings = np.frombuffer(signs, "<u4"), settings
+
+    def totals(self, rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, its number of n-grams and the sum of their vectors."""
+        per_token = np.zeros((1 + vectors.shape[1], len(self._token_edges) - 1))
+        for start in range(0, len(self._signs), _SIGNS_AT_A_TIME):
+            end = min(start + _SIGNS_AT_A_TIME, len(self._signs))
+            signs = self._signs[start : end + max(self._settings.sizes)]
+            buckets = _hash_ngrams(signs, self._settings)[:, : end - start]
+            own_rows = rows.take(buckets).astype(np.intp)
+            first, last = np.searchsorted(self._token_edges, [start + 1, end]) - [1, 0]
+            edges = np.clip(self._token_edges[first : last + 1], start, end) - start
+            values = chain([buckets > 0], (column.take(own_rows) for column in vectors.T))
+            for sums, own in zip(per_token, values):
+                sums[first:last] += _sums(own.sum(axis=0, dtype=np.float32), edges)
+        counts, *sums = (_sums(own.take(self._tokens), self._text_edges) for own in per_token)
+        return counts, np.column_stack(sums)
 
     def bags(self, repeats: bool = True) -> Iterator[Bag]:
         """For each text, its buckets and how often they occur, with or without repeated tokens."""
+        hashed = _hash_ngrams(self._signs, self._settings)
         for tokens in np.split(self._tokens, self._text_edges[1:-1]):
             tokens = tokens if repeats else np.unique(tokens)
             starts = self._token_edges[tokens]
             sizes = self._token_edges[tokens + 1] - starts
             signs = np.repeat(starts - edges_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
-            buckets = self.buckets[:, signs]
+            buckets = hashed[:, signs]
             yield np.unique(buckets[buckets > 0], return_counts=True)
 
 
@@ -102,9 +115,8 @@ class SubwordModel:
         if weights.shape[1] < weights.shape[0]:
             # The model is linear, so with few labels it is cheaper to average after the weights.
             vectors, weights = vectors @ weights, np.eye(weights.shape[1])
-        rows = self.rows[subwords.buckets].astype(np.intp)
-        sums = np.column_stack([subwords.totals(values[rows]) for values in vectors.T])
-        return sums / (subwords.counts + self.settings.padding)[:, None] @ weights + self.bias
+        counts, sums = subwords.totals(self.rows, vectors)
+        return sums / (counts + self.settings.padding)[:, None] @ weights + self.bias
 
 
 def fit_model(texts_by_label: Sequence[Sequence[str]], settings: Settings) -> SubwordModel:

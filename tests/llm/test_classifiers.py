@@ -114,9 +114,9 @@ def test_a_sample_keeps_its_bounds_whatever_the_partitioning(spark):
 def test_blockwise_logits_equal_the_softmax_input_of_each_mean_vector():
     settings = Settings(sizes=range(1, 4), min_steps=200)
     model = fit_model([[speech(lang, n, 9) for n in range(9)] for lang in SYLLABLES], settings)
-    subwords = Subwords(pa.array(["ab", "", "Ka, ka-LO!", speech("cc", 0, 50), " ! "]), settings)
+    subwords = Subwords(pa.array(["ab", "", "Ka, ka-LO!", prose(0, 20_000), " ! "]), settings)
     # The n-grams of the first text: a, b; _a, ab, b_; _ab, ab_.
-    assert subwords.counts[[0, 1, 4]].tolist() == [7, 0, 0]
+    assert subwords.totals(model.rows, model.vectors)[0][[0, 1, 4]].tolist() == [7, 0, 0]
     means = [
         counts @ model.vectors[model.rows[buckets]] / (counts.sum() + settings.padding)
         for buckets, counts in subwords.bags()
