@@ -1,9 +1,9 @@
-"""Running numpy code over texts on the executors, a few megabytes at a time."""
+"""Running numpy code over texts on the executors, a megabyte at a time."""
 
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from clickweir.workspace import scratch_folder
 
-BLOCK_BYTES = 2 * 2**20
+BLOCK_BYTES = 2**20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts = weakref.WeakSet()
 
@@ -24,34 +25,38 @@ def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
     """Make a column function of one that maps a block of texts, none null, to a value each."""
-    supply_library(spark)
+    prepare_workers(spark)
 
-    def per_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in block_slices(texts)])
+    def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[rows]) for rows in block_slices(texts))
+        release_memory()
 
-    return F.arrow_udf(per_batch, returns)
+    return F.arrow_udf(per_task, returns)
 
 
 def map_blocks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Map blocks of rows with a `text`; for results too wide to hold for a whole Arrow batch."""
-    supply_library(rows.sparkSession)
+    """Map blocks of whole rows, which must have a `text`."""
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(function, in_blocks(batches)), schema)
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in block_slices(batch["text"]):
-            yield batch[rows]
+        yield from (batch[rows] for rows in block_slices(batch["text"]))
+    release_memory()
 
 
 def block_slices(texts: pa.Array) -> list[slice]:
-    """Runs of whole texts, each of at most BLOCK_BYTES and one text more."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    block_no = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(block_no)) + 1).tolist(), len(texts)]
-    return [slice(*edge) for edge in pairwise(edges)]
+    return slices_by_size(pc.binary_length(texts).to_numpy())
+
+
+def slices_by_size(sizes: Sequence[int]) -> list[slice]:
+    """Runs of whole texts of these sizes, each of at most BLOCK_BYTES and one text more."""
+    firsts = np.flatnonzero(np.diff(edges_of(sizes)[:-1] // BLOCK_BYTES, prepend=-1))
+    return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)])]
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +79,27 @@ def joined(values: pa.Array, firsts: np.ndarray) -> pa.Array:
     return cut_bytes(data, edges[firsts])
 
 
-def edges_of(sizes: np.ndarray) -> np.ndarray:
+def edges_of(sizes: Sequence[int]) -> np.ndarray:
     """Where things of these sizes start when laid in a row, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. Unless it says otherwise, a batch is then one block.
+
+    By default Spark sends ten thousand texts at once, and both sides keep buffers of that size.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, str(BLOCK_BYTES)))
+    _supply_library(spark)
+
+
+def release_memory() -> None:
+    """Hand back what this process has freed, which its allocators would otherwise hold on to."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send this library's source to the executors once, so that it need not be installed there."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied_contexts or not package.is_dir():

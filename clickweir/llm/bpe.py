@@ -18,7 +18,7 @@ from clickweir.llm.blocks import (
     flat_bytes,
     joined,
     map_blocks,
-    supply_library,
+    prepare_workers,
     text_function,
 )
 from clickweir.llm.rows import document_id, document_key, whole_text, with_findings
@@ -72,7 +72,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
 
     Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    supply_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     tokenizer = SharedTokenizer(encoded.sparkSession, tokenizer_path)
 
     @F.arrow_udf("string")

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from clickweir.llm.blocks import cut_bytes, edges_of, flat_bytes
 
-SLOT_BITS = 21
+SLOT_BITS = 20
 
 _PIECE_BYTES = 16
 _IDS_PER_SLOT = 8
@@ -18,7 +18,7 @@ class PieceMemory:
     """Remembers results of `encode`. A piece has one slot, and displaces whatever was there.
 
     A slot holds the whole piece beside its packed ids, so a wrong answer is impossible. With
-    16-bit ids, the table takes 64 MiB.
+    16-bit ids, the table takes 32 MiB.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array], id_type: np.dtype):

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickweir.llm.blocks import block_slices, edges_of, flat_bytes
+from clickweir.llm.blocks import edges_of, flat_bytes, release_memory, slices_by_size
 
 MAX_BUCKET_BITS = 22
 MAX_VECTOR_VALUES = 2**22
@@ -122,6 +122,7 @@ class SubwordModel:
 def fit_model(texts_by_label: Sequence[Sequence[str]], settings: Settings) -> SubwordModel:
     """Train on texts of one or more labels, which are drawn equally often."""
     rows = _choose_buckets(texts_by_label, settings)
+    release_memory()
     examples = [
         [_as_example(bag, rows, settings) for bag in _bags(texts, settings)]
         for texts in texts_by_label
@@ -130,9 +131,8 @@ def fit_model(texts_by_label: Sequence[Sequence[str]], settings: Settings) -> Su
 
 
 def in_subwords(texts: Sequence[str], settings: Settings) -> Iterator[Subwords]:
-    if texts:
-        array = pa.array(texts, pa.string())
-        yield from (Subwords(array[rows], settings) for rows in block_slices(array))
+    for rows in slices_by_size(list(map(len, texts))):
+        yield Subwords(pa.array(texts[rows], pa.string()), settings)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -168,19 +168,22 @@ def _bags(texts: Sequence[str], settings: Settings, repeats: bool = True) -> Ite
 
 def _choose_buckets(texts_by_label: Sequence[Sequence[str]], settings: Settings) -> np.ndarray:
     """Number the telling buckets from 1. A token that a text repeats is no further evidence."""
-    overall, per_label = np.zeros(2**settings.bucket_bits, np.int64), []
+    overall, per_label = np.zeros(2**settings.bucket_bits, np.int32), []
     for texts in texts_by_label:
         own = np.zeros_like(overall)
         for buckets, counts in _bags(texts, settings, repeats=False):
             own[buckets] += counts
         overall += own
-        per_label.append((np.flatnonzero(own), own[own > 0]))
+        per_label.append((np.flatnonzero(own).astype(np.int32), own[own > 0]))
 
-    evidence = np.zeros(len(overall))
+    release_memory()
+    evidence = np.zeros(len(overall), np.float32)
     for buckets, counts in per_label:
         weight = settings.enrichment * counts.sum()
         share = weight / (weight + overall.sum() - counts.sum() + 1)
-        np.maximum.at(evidence, buckets, _excess(counts, overall[buckets], share))
+        is_ahead = counts > overall[buckets] * share
+        buckets, counts = buckets[is_ahead], counts[is_ahead]
+        np.maximum.at(evidence, buckets, _g_statistic(counts, overall[buckets], share))
     telling = np.count_nonzero(evidence >= settings.evidence)
     wanted = min(max(telling, settings.min_vectors), settings.max_vectors)
     enriched = np.flatnonzero(evidence)
@@ -190,12 +193,12 @@ def _choose_buckets(texts_by_label: Sequence[Sequence[str]], settings: Settings)
     return rows
 
 
-def _excess(hits: np.ndarray, trials: np.ndarray, share: float) -> np.ndarray:
-    """The G statistic of having more hits than this share of the trials, or 0 for fewer."""
+def _g_statistic(hits: np.ndarray, trials: np.ndarray, share: float) -> np.ndarray:
+    """How strongly the hits speak against being just this share of the trials."""
     misses = trials - hits
     fit = hits * np.log(hits / (trials * share))
     fit += misses * np.log(np.maximum(misses, 1) / (trials * (1 - share)))
-    return np.where(hits > trials * share, 2 * fit, 0)
+    return 2 * fit.astype(np.float32)
 
 
 def _as_example(bag: Bag, rows: np.ndarray, settings: Settings) -> Bag:

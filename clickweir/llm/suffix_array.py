@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.llm.blocks import supply_library
+from clickweir.llm.blocks import prepare_workers
 from clickweir.llm.rows import numbered
 from clickweir.operators.lookup import join_lookup
 from clickweir.operators.sequence import with_following
@@ -104,7 +104,7 @@ def longest_earlier_matches(sequences: DataFrame, block_bits: int = BLOCK_BITS)
     are copies of it. Intervals are resolved in blocks of 2**`block_bits` places. Of those that
     cross a block's edge, only the earliest suffixes go on to meet those of other blocks.
     """
-    supply_library(sequences.sparkSession)
+    prepare_workers(sequences.sparkSession)
     within_blocks = materialize(
         lcp_array(sequences, block_bits)
         .withColumn("match", F.lit(0))

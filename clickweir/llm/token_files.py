@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweir.files import Location
-from clickweir.llm.blocks import BLOCK_BYTES, cut_bytes, edges_of, in_blocks, supply_library
+from clickweir.llm.blocks import BLOCK_BYTES, cut_bytes, edges_of, in_blocks, prepare_workers
 from clickweir.llm.rows import document_id, whole_text
 from clickweir.llm.sampling import SampleBound, sample_texts
 from clickweir.llm.tokenizer import SharedTokenizer
@@ -74,7 +74,7 @@ def write_token_files(
     dictionary = _train_dictionary(serializer.packed_ids(sampled))
     (folder.make_folder() / "dictionary.zstd").publish_bytes(dictionary)
 
-    supply_library(spark)
+    prepare_workers(spark)
     shard_folder = (folder / "shards").make_folder().qualified()
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     frames = materialize(
@@ -119,7 +119,7 @@ class TokenFiles:
         ids are one binary of little-endian 32-bit integers instead of an array.
         """
         spark = self.folder.spark
-        supply_library(spark)
+        prepare_workers(spark)
         frames = self.index() if where is None else self.index().where(where)
         read_frames = partial(
             _read_frames,

@@ -45,29 +45,30 @@ class SharedTokenizer:
         if not _is_plain_byte_level_bpe(parts):
             raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
         self.sha256 = hashlib.sha256(definition.encode()).hexdigest()
-        self.id_type = _id_type(parts)
+        added_ids = (token["id"] for token in parts["added_tokens"])
+        self._id_limit = max(chain(parts["model"]["vocab"].values(), added_ids)) + 1
+        self.id_type = _id_type(self._id_limit)
         self._definition = spark.sparkContext.broadcast(definition)
 
     def codec(self) -> "Codec":
         if self.sha256 not in _worker_codecs:
             _worker_codecs.clear()
-            _worker_codecs[self.sha256] = Codec(self._definition.value)
+            _worker_codecs[self.sha256] = Codec(self._definition.value, self._id_limit)
         return _worker_codecs[self.sha256]
 
 
 class Codec:
-    """Encodes and decodes within one process."""
+    """Encodes and decodes within one process. All ids lie below `id_limit`."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, id_limit: int):
         # Spark gives each task one core, so the library should start no threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = json.loads(definition)
-        self.id_type = _id_type(parts)
-        self._spellings = pa.array(_spellings(parts), pa.large_binary())
-        self._token_sizes = np.diff(flat_bytes(self._spellings)[1])
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.id_type = _id_type(id_limit)
+        self._spellings = pa.array(_spellings(self._tokenizer, id_limit), pa.large_binary())
+        self._token_sizes = np.diff(flat_bytes(self._spellings)[1])
         self._memory = PieceMemory(self._encode_pieces, self.id_type)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -151,14 +152,12 @@ def _byte_of_sign() -> dict[str, int]:
     }
 
 
-def _spellings(parts: dict) -> list[bytes]:
+def _spellings(tokenizer: Tokenizer, id_limit: int) -> list[bytes]:
     """The bytes of each id, and a last, empty entry for unknown ids."""
-    byte_of = _byte_of_sign()
-    spelling = {n: bytes(map(byte_of.get, token)) for token, n in parts["model"]["vocab"].items()}
-    spelling |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
-    return [spelling.get(n, b"") for n in range(max(spelling) + 2)]
+    byte_of, added = _byte_of_sign(), tokenizer.get_added_tokens_decoder()
+    tokens = ((n, tokenizer.id_to_token(n) or "") for n in range(id_limit + 1))
+    return [token.encode() if n in added else bytes(map(byte_of.get, token)) for n, token in tokens]
 
 
-def _id_type(parts: dict) -> np.dtype:
-    ids = chain(parts["model"]["vocab"].values(), (token["id"] for token in parts["added_tokens"]))
-    return np.dtype("<u2" if max(ids) < 2**16 else "<u4")
+def _id_type(id_limit: int) -> np.dtype:
+    return np.dtype("<u2" if id_limit <= 2**16 else "<u4")

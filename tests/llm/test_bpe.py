@@ -34,7 +34,7 @@ AWKWARD = [
 
 @pytest.fixture(scope="module")
 def codec():
-    return Codec(tokenizer_file().read_text(encoding="utf-8"))
+    return Codec(tokenizer_file().read_text(encoding="utf-8"), id_limit=50_257)
 
 
 def encoded(found):
@@ -55,7 +55,7 @@ def test_encoding_by_pieces_changes_no_id(codec, texts):
 
 def test_pieces_that_share_a_slot_are_never_confused(monkeypatch):
     monkeypatch.setattr(piece_memory, "SLOT_BITS", 2)
-    crowded = Codec(tokenizer_file().read_text(encoding="utf-8"))
+    crowded = Codec(tokenizer_file().read_text(encoding="utf-8"), id_limit=50_257)
     for text in [prose(n % 3, 20) + " a\x00 a a\x00\x00" for n in range(9)]:
         assert crowded.unpack(crowded.encode(pa.array([text]))).to_pylist() == [library_ids(text)]
 
