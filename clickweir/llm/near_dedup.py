@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.llm.blocks import edges_of, text_function
@@ -142,10 +142,42 @@ def _nodes(distinct_sets: DataFrame) -> DataFrame:
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
-    """Each `node` with every `leader`, the least node, of a bucket that it is in."""
+    """Rows of `leader` and `node`, such that every bucket lies within the star of one leader.
+
+    A group of near copies would be gathered again in every table. So where nearly all holders of
+    a half key have one home, they all join its star, which then contains every bucket of that
+    half. Table keys are formed from the other halves.
+    """
+    halves = _with_homes(nodes.select("node", F.explode("halves").alias("half")))
+    usual_homes = (
+        halves.groupBy("half", "home")
+        .count()
+        .groupBy("half")
+        .agg(F.max_by("home", "count").alias("leader"), F.expr("max(count) / sum(count) AS share"))
+        .where(F.col("share") >= _USUAL_SHARE)
+        .drop("share")
+    )
+    marked = join_lookup(halves, materialize(usual_homes), ["half"])
+    stars = _bucket_stars(marked.where(F.isnull("leader"))).union(marked.select("leader", "node"))
+    return materialize(stars.where(F.col("node") != F.col("leader")).distinct())
+
+
+def _with_homes(halves: DataFrame) -> DataFrame:
+    """Add each node's `home`: the least node that comes first under two of its half keys."""
+    firsts = materialize(halves.groupBy("half").agg(F.min("node").alias("first")))
+    own, first = Window.partitionBy("node"), F.col("first")
+    first_twice = F.when(first == F.lag(first).over(own.orderBy(first)), first)
+    home = F.coalesce(F.min(first_twice).over(own), "node").alias("home")
+    return materialize(join_lookup(halves, firsts, ["half"], "inner").select("node", "half", home))
+
+
+def _bucket_stars(halves: DataFrame) -> DataFrame:
+    """Form a table key from each pair of a node's halves; a bucket's least node is its `leader`."""
+    lists = halves.groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
     later_halves = F.slice("halves", F.col("pos") + 2, F.size("halves"))
     entries = (
-        nodes.select("node", "halves", F.posexplode("halves").alias("pos", "half"))
+        materialize(lists)
+        .select("node", "halves", F.posexplode("halves").alias("pos", "half"))
         .select("node", "half", F.explode(later_halves).alias("later_half"))
         .select("node", F.xxhash64("half", "later_half").alias("bucket"))
     )
@@ -155,8 +187,7 @@ def _stars(nodes: DataFrame) -> DataFrame:
         .where(F.col("size") > 1)
         .drop("size")
     )
-    led = join_lookup(entries, materialize(leaders), ["bucket"], "inner")
-    return materialize(led.where(F.col("node") != F.col("leader")).drop("bucket").distinct())
+    return join_lookup(entries, materialize(leaders), ["bucket"], "inner").select("leader", "node")
 
 
 def _components(
