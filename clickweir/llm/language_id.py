@@ -64,8 +64,8 @@ def train_language_model(
     """Fit a model on a `sample` of the whole texts whose `lang` is not null.
 
     Every fifth sampled text is kept out of training to calibrate the scores, and to find the least
-    score at which the accepted answers still reach `precision`. Answers below it are rejected, and
-    so are those below `min_score`, or the many easy texts would pay for mere guesses. Each text
+    score at which the accepted documents still reach `precision`. Answers below it are rejected,
+    and so are those below `min_score`, or the many easy texts would pay for mere guesses. Each text
     also lends a short excerpt, because only short texts are hard. With under five texts in every
     language, nothing can be calibrated and every answer is marked as rejected.
     """
@@ -131,6 +131,8 @@ def _calibrate(
     temperature = min(_TEMPERATURES, key=loss)
     chances = softmax(logits / temperature + log_shares)
     scores, is_right = chances.max(axis=1), chances.argmax(axis=1) == labels
+    # The precision is promised for documents, so the excerpts in each second half do not count.
+    whole = weights * np.concatenate([np.arange(size) < size / 2 for size in sizes])
     order = np.argsort(-scores, kind="stable")
-    precise = np.cumsum((weights * is_right)[order]) >= precision * np.cumsum(weights[order])
+    precise = np.cumsum((whole * is_right)[order]) >= precision * np.cumsum(whole[order])
     return float(temperature), float(scores[order][precise].min(initial=np.inf))

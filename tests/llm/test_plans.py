@@ -102,6 +102,7 @@ def test_held_out_languages_are_named(run):
     db = run(plans.language_predictions, "sf0.01")
     right = "avg((lang_pred = lang)::INT) FROM result JOIN documents USING (doc_id)"
     assert value(db, f"SELECT {right} WHERE held_out") > 0.97
+    assert value(db, "SELECT avg(rejected::INT) FROM result WHERE held_out") < 0.03
     assert_fold(db, 1, of=3)
 
 
