@@ -3,13 +3,13 @@
 1. Documents with the same shingle set become one node, so copies cost nothing later.
 2. A table key is a pair of half keys. It can be shared only if both halves are, so halves are
    counted first, and most documents never form a table key.
-3. Each member of a bucket is verified against the bucket's leader alone, which is linear in the
-   bucket, and the links found are joined into components.
-4. Followers of one leader that are still apart may be linked to each other. Those that share too
+3. Every bucket has a leader. Each node is verified against its best leader alone, which is linear
+   in the bucket, and the links found are joined into components.
+4. The members of one leader's buckets that are still apart may yet be linked. Those that share too
    few shingles with other components are ruled out, and the rest are compared in tiles of bounded
    size, which emit only links that join components.
 
-The result is that of verifying every pair in every bucket, without ever listing those pairs.
+So every pair in every bucket is decided exactly, without ever listing those pairs.
 """
 
 from fractions import Fraction
@@ -35,6 +35,7 @@ TILE_SHINGLES = 2**18
 # What a set adds to a tile beside its shingles, which bounds the number of sets in it.
 _SET_OVERHEAD = 64
 _SIDES = ("left", "right")
+_USUAL_SHARE = 0.9
 
 
 def near_duplicates(
@@ -130,13 +131,15 @@ def _nodes(distinct_sets: DataFrame) -> DataFrame:
 
     Sets that share the most come first, so that the middle of a group tends to lead its buckets.
     """
-    halves = distinct_sets.select("digest", "first", F.explode("half_keys").alias("half"))
+    named = distinct_sets.withColumn("row_no", F.col("first.row_no"))
+    halves = named.select("row_no", F.explode("half_keys").alias("half"))
     shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1))
     nodes = (
         join_lookup(halves, shared, ["half"], "inner")
-        .groupBy("digest", "first")
+        .groupBy("row_no")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("company"))
         .where(F.size("halves") > 1)
+        .join(named.select("row_no", "digest", "first").hint("merge"), "row_no")
     )
     return numbered(nodes, "node", [F.desc("company"), "digest"])
 
@@ -193,27 +196,32 @@ def _bucket_stars(halves: DataFrame) -> DataFrame:
 def _components(
     stars: DataFrame, sets: DataFrame, similarity: Fraction, tile_shingles: int
 ) -> DataFrame:
-    hot = HotKeys(stars, ["leader"])
+    tried = materialize(stars.groupBy("node").agg(F.min("leader").alias("leader")))
+    hot = HotKeys(tried, ["leader"])
     leader_sets = hot.copy(sets.toDF("leader", "leader_shingles"))
     common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
     both = (F.size("shingles") + F.size("leader_shingles")).cast("long")
     roots = connected_components(
-        hot.spread(stars)
+        hot.spread(tried)
         .join(sets.hint("merge"), "node")
         .join(leader_sets.hint("merge"), ["leader", SALT])
         .where(_is_similar(common, both, similarity))
         .select(F.col("node").alias("one"), F.col("leader").alias("other"))
     )
 
-    followers = _divided(as_root(stars.withColumn("component", F.col("node")), roots, "component"))
-    if followers.isEmpty():
+    # A leader has to be compared again only if some of its followers were tried with another.
+    untried = stars.join(tried.hint("merge"), ["node", "leader"], "left_anti")
+    leaders = untried.select("leader", F.col("leader").alias("node")).distinct()
+    members = stars.unionByName(leaders).withColumn("component", F.col("node"))
+    members = _divided(as_root(members, roots, "component"))
+    if members.isEmpty():
         return roots
-    hopeful = _able_to_link(followers, sets, similarity)
-    followers = _divided(join_lookup(followers, hopeful, ["node"], "inner"))
-    if followers.isEmpty():
+    hopeful = _able_to_link(members, sets, similarity)
+    members = _divided(join_lookup(members, hopeful, ["node"], "inner"))
+    if members.isEmpty():
         return roots
     links = (
-        _tiles(followers, tile_shingles)
+        _tiles(members, tile_shingles)
         .join(sets.hint("merge"), "node")
         .groupBy("leader", "left", "right")
         .applyInArrow(lambda tile: _link_tile(tile, similarity), "one long, other long")
@@ -227,29 +235,30 @@ def _is_similar(common, both_sizes, similarity: Fraction):
     return common * (above + below) >= both_sizes * above
 
 
-def _divided(followers: DataFrame) -> DataFrame:
-    """The followers of those leaders whose followers lie in several components."""
-    return materialize(_across_components(followers, "leader"))
+def _divided(members: DataFrame) -> DataFrame:
+    """The members of those stars that reach into several components."""
+    return materialize(_mixed(members, "leader", "component"))
 
 
-def _across_components(rows: DataFrame, key: str) -> DataFrame:
-    spans = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("several"))
-    return join_lookup(rows, materialize(spans.where("several").select(key)), [key], "left_semi")
+def _mixed(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows of those keys that occur with more than one value."""
+    keys = rows.groupBy(key).agg((F.min(value) < F.max(value)).alias("mixed")).where("mixed")
+    return join_lookup(rows, materialize(keys.select(key)), [key], "left_semi")
 
 
-def _able_to_link(followers: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The `node` and `weight` of sets that share enough with all other components taken together.
 
     This rules out, in linear time, documents that merely hold the same passage.
     """
     shingles = (
-        followers.select("node", "component")
+        members.select("node", "component")
         .distinct()
         .join(sets.hint("merge"), "node")
         .select("node", "component", F.size("shingles").alias("size"), F.explode("shingles"))
     )
     return materialize(
-        _across_components(shingles, "col")
+        _mixed(shingles, "col", "component")
         .groupBy("node", "size")
         .count()
         .where(_is_similar(F.col("count"), F.col("count") + F.col("size"), similarity))
