@@ -12,11 +12,12 @@
 So every pair in every bucket is decided exactly, without ever listing those pairs.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.llm.blocks import edges_of, text_function
@@ -24,6 +25,7 @@ from clickweir.llm.components import as_root, connected_components
 from clickweir.llm.minhash import SIGNATURE_TYPE, Banding, shingle_sets, signatures
 from clickweir.llm.rows import document_key, numbered, unpacked, whole_text, with_findings
 from clickweir.operators.lookup import SALT, HotKeys, join_lookup
+from clickweir.session import shuffle_width
 from clickweir.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -35,6 +37,7 @@ TILE_SHINGLES = 2**18
 # What a set adds to a tile beside its shingles, which bounds the number of sets in it.
 _SET_OVERHEAD = 64
 _SIDES = ("left", "right")
+_TILES_PER_TASK = 8
 _USUAL_SHARE = 0.9
 
 
@@ -266,17 +269,21 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Fraction) ->
     )
 
 
-def _tiles(followers: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal each leader's followers into blocks, and send them to tiles of two blocks each.
+def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Deal each star's members into blocks, and send them to tiles of two blocks each.
 
-    The heaviest component has the last blocks to itself, and these need not meet each other.
+    The heaviest component has the last blocks to itself, and these need not meet each other. A
+    block holds about `tile_shingles`, or less if that would leave too few tiles for the tasks.
     """
+    total = members.agg(F.sum("weight")).first()[0]
+    wanted_tiles = _TILES_PER_TASK * shuffle_width(members.sparkSession)
+    block_weight = min(tile_shingles, total / math.sqrt(2 * wanted_tiles))
 
-    def blocks(weight):
-        return F.ceil(weight / tile_shingles)
+    def blocks(weight: Column) -> Column:
+        return F.ceil(weight / block_weight)
 
     layouts = (
-        followers.groupBy("leader", "component")
+        members.groupBy("leader", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("leader")
         .agg(
@@ -291,7 +298,7 @@ def _tiles(followers: DataFrame, tile_shingles: int) -> DataFrame:
     block = F.when(in_main, other_blocks + F.pmod(draw, main_blocks))
     partners = other_blocks + F.when(in_main, 0).otherwise(main_blocks)
     return (
-        join_lookup(followers, materialize(layouts), ["leader"], "inner")
+        join_lookup(members, materialize(layouts), ["leader"], "inner")
         .withColumn("block", block.otherwise(F.pmod(draw, other_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
