@@ -1,44 +1,27 @@
 """Near-duplicate documents, by MinHash with tensored banding and verification on full sets.
 
-1. Documents with the same shingle set become one node, so copies cost nothing later.
-2. A table key is a pair of half keys. It can be shared only if both halves are, so halves are
-   counted first, and most documents never form a table key.
-3. Every bucket has a leader. Each node is verified against its best leader alone, which is linear
-   in the bucket, and the links found are joined into components.
-4. The members of one leader's buckets that are still apart may yet be linked. Those that share too
-   few shingles with other components are ruled out, and the rest are compared in tiles of bounded
-   size, which emit only links that join components.
-
-So every pair in every bucket is decided exactly, without ever listing those pairs.
+Documents with the same shingle set become one node, so copies cost nothing later. `minhash` signs
+the sets, `buckets` finds the candidates, and `verification` turns them into components.
 """
 
-import math
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.llm.blocks import edges_of, text_function
-from clickweir.llm.components import as_root, connected_components
+from clickweir.llm.blocks import text_function
+from clickweir.llm.buckets import candidate_nodes, candidate_stars
+from clickweir.llm.components import as_root
 from clickweir.llm.minhash import SIGNATURE_TYPE, Banding, shingle_sets, signatures
 from clickweir.llm.rows import document_key, numbered, unpacked, whole_text, with_findings
-from clickweir.operators.lookup import SALT, HotKeys, join_lookup
-from clickweir.session import shuffle_width
+from clickweir.llm.verification import TILE_SHINGLES, verified_components
+from clickweir.operators.lookup import join_lookup
 from clickweir.workspace import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDING = Banding()
 MAX_MISS_CHANCE = 1e-4
-TILE_SHINGLES = 2**18
-
-# What a set adds to a tile beside its shingles, which bounds the number of sets in it.
-_SET_OVERHEAD = 64
-_SIDES = ("left", "right")
-_TILES_PER_TASK = 8
-_USUAL_SHARE = 0.9
 
 
 def near_duplicates(
@@ -101,7 +84,7 @@ def _decisions(
         .groupBy("digest", "half_keys")
         .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
     )
-    nodes = _nodes(distinct_sets)
+    nodes = candidate_nodes(distinct_sets)
     shingle = text_function(spark, lambda block: shingle_sets(block, shingle_words), "array<long>")
     sets = materialize(
         with_findings(texts, nodes.select("first.key", "node"), "inner")
@@ -109,7 +92,8 @@ def _decisions(
         .distinct()
         .select("node", shingle(whole_text()).alias("shingles"))
     )
-    roots = _components(_stars(nodes), sets, Fraction(str(similarity)), tile_shingles)
+    threshold = Fraction(str(similarity))
+    roots = verified_components(candidate_stars(nodes), sets, threshold, tile_shingles)
 
     placed = as_root(nodes.select("digest", "first", "node"), roots, "node")
     winners = materialize(placed.groupBy("node").agg(F.min("first").alias("winner")))
@@ -127,206 +111,3 @@ def _decisions(
         winner["key"]["doc_id"].alias("component_id"),
         (winner["row_no"] == F.col("row_no")).alias("kept"),
     )
-
-
-def _nodes(distinct_sets: DataFrame) -> DataFrame:
-    """The sets with at least two shared half keys, numbered as `node` and keeping only those keys.
-
-    Sets that share the most come first, so that the middle of a group tends to lead its buckets.
-    """
-    named = distinct_sets.withColumn("row_no", F.col("first.row_no"))
-    halves = named.select("row_no", F.explode("half_keys").alias("half"))
-    shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1))
-    nodes = (
-        join_lookup(halves, shared, ["half"], "inner")
-        .groupBy("row_no")
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("company"))
-        .where(F.size("halves") > 1)
-        .join(named.select("row_no", "digest", "first").hint("merge"), "row_no")
-    )
-    return numbered(nodes, "node", [F.desc("company"), "digest"])
-
-
-def _stars(nodes: DataFrame) -> DataFrame:
-    """Rows of `leader` and `node`, such that every bucket lies within the star of one leader.
-
-    A group of near copies would be gathered again in every table. So where nearly all holders of
-    a half key have one home, they all join its star, which then contains every bucket of that
-    half. Table keys are formed from the other halves.
-    """
-    halves = _with_homes(nodes.select("node", F.explode("halves").alias("half")))
-    usual_homes = (
-        halves.groupBy("half", "home")
-        .count()
-        .groupBy("half")
-        .agg(F.max_by("home", "count").alias("leader"), F.expr("max(count) / sum(count) AS share"))
-        .where(F.col("share") >= _USUAL_SHARE)
-        .drop("share")
-    )
-    marked = join_lookup(halves, materialize(usual_homes), ["half"])
-    stars = _bucket_stars(marked.where(F.isnull("leader"))).union(marked.select("leader", "node"))
-    return materialize(stars.where(F.col("node") != F.col("leader")).distinct())
-
-
-def _with_homes(halves: DataFrame) -> DataFrame:
-    """Add each node's `home`: the least node that comes first under two of its half keys."""
-    firsts = materialize(halves.groupBy("half").agg(F.min("node").alias("first")))
-    own, first = Window.partitionBy("node"), F.col("first")
-    first_twice = F.when(first == F.lag(first).over(own.orderBy(first)), first)
-    home = F.coalesce(F.min(first_twice).over(own), "node").alias("home")
-    return materialize(join_lookup(halves, firsts, ["half"], "inner").select("node", "half", home))
-
-
-def _bucket_stars(halves: DataFrame) -> DataFrame:
-    """Form a table key from each pair of a node's halves; a bucket's least node is its `leader`."""
-    lists = halves.groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
-    later_halves = F.slice("halves", F.col("pos") + 2, F.size("halves"))
-    entries = (
-        materialize(lists)
-        .select("node", "halves", F.posexplode("halves").alias("pos", "half"))
-        .select("node", "half", F.explode(later_halves).alias("later_half"))
-        .select("node", F.xxhash64("half", "later_half").alias("bucket"))
-    )
-    leaders = (
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-        .drop("size")
-    )
-    return join_lookup(entries, materialize(leaders), ["bucket"], "inner").select("leader", "node")
-
-
-def _components(
-    stars: DataFrame, sets: DataFrame, similarity: Fraction, tile_shingles: int
-) -> DataFrame:
-    tried = materialize(stars.groupBy("node").agg(F.min("leader").alias("leader")))
-    hot = HotKeys(tried, ["leader"])
-    leader_sets = hot.copy(sets.toDF("leader", "leader_shingles"))
-    common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
-    both = (F.size("shingles") + F.size("leader_shingles")).cast("long")
-    roots = connected_components(
-        hot.spread(tried)
-        .join(sets.hint("merge"), "node")
-        .join(leader_sets.hint("merge"), ["leader", SALT])
-        .where(_is_similar(common, both, similarity))
-        .select(F.col("node").alias("one"), F.col("leader").alias("other"))
-    )
-
-    # A leader has to be compared again only if some of its followers were tried with another.
-    untried = stars.join(tried.hint("merge"), ["node", "leader"], "left_anti")
-    leaders = untried.select("leader", F.col("leader").alias("node")).distinct()
-    members = stars.unionByName(leaders).withColumn("component", F.col("node"))
-    members = _divided(as_root(members, roots, "component"))
-    if members.isEmpty():
-        return roots
-    hopeful = _able_to_link(members, sets, similarity)
-    members = _divided(join_lookup(members, hopeful, ["node"], "inner"))
-    if members.isEmpty():
-        return roots
-    links = (
-        _tiles(members, tile_shingles)
-        .join(sets.hint("merge"), "node")
-        .groupBy("leader", "left", "right")
-        .applyInArrow(lambda tile: _link_tile(tile, similarity), "one long, other long")
-    )
-    return connected_components(links, roots)
-
-
-def _is_similar(common, both_sizes, similarity: Fraction):
-    """Whether common / (both_sizes - common) reaches the similarity; for columns and arrays."""
-    above, below = similarity.as_integer_ratio()
-    return common * (above + below) >= both_sizes * above
-
-
-def _divided(members: DataFrame) -> DataFrame:
-    """The members of those stars that reach into several components."""
-    return materialize(_mixed(members, "leader", "component"))
-
-
-def _mixed(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """The rows of those keys that occur with more than one value."""
-    keys = rows.groupBy(key).agg((F.min(value) < F.max(value)).alias("mixed")).where("mixed")
-    return join_lookup(rows, materialize(keys.select(key)), [key], "left_semi")
-
-
-def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The `node` and `weight` of sets that share enough with all other components taken together.
-
-    This rules out, in linear time, documents that merely hold the same passage.
-    """
-    shingles = (
-        members.select("node", "component")
-        .distinct()
-        .join(sets.hint("merge"), "node")
-        .select("node", "component", F.size("shingles").alias("size"), F.explode("shingles"))
-    )
-    return materialize(
-        _mixed(shingles, "col", "component")
-        .groupBy("node", "size")
-        .count()
-        .where(_is_similar(F.col("count"), F.col("count") + F.col("size"), similarity))
-        .select("node", (F.col("size") + _SET_OVERHEAD).alias("weight"))
-    )
-
-
-def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal each star's members into blocks, and send them to tiles of two blocks each.
-
-    The heaviest component has the last blocks to itself, and these need not meet each other. A
-    block holds about `tile_shingles`, or less if that would leave too few tiles for the tasks.
-    """
-    total = members.agg(F.sum("weight")).first()[0]
-    wanted_tiles = _TILES_PER_TASK * shuffle_width(members.sparkSession)
-    block_weight = min(tile_shingles, total / math.sqrt(2 * wanted_tiles))
-
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / block_weight)
-
-    layouts = (
-        members.groupBy("leader", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("leader")
-        .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("main"),
-            blocks(F.max("weight")).alias("main_blocks"),
-            blocks(F.sum("weight") - F.max("weight")).alias("other_blocks"),
-        )
-    )
-    in_main = F.col("component") == F.col("main")
-    main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
-    draw = F.xxhash64("node")
-    block = F.when(in_main, other_blocks + F.pmod(draw, main_blocks))
-    partners = other_blocks + F.when(in_main, 0).otherwise(main_blocks)
-    return (
-        join_lookup(members, materialize(layouts), ["leader"], "inner")
-        .withColumn("block", block.otherwise(F.pmod(draw, other_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        .select("leader", "left", "right", "block", "node", "component")
-    )
-
-
-def _link_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
-    """Compare the left block's sets with the right one's, and emit links that join components."""
-    sets = tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    shingles, edges = sets.flatten().dictionary_encode().indices.to_numpy(), edges_of(sizes)
-    on_left, on_right = (tile["block"].to_numpy() == tile[side][0].as_py() for side in _SIDES)
-    right_shingles = shingles[np.repeat(on_right, sizes)].astype(np.intp)
-    right_starts = edges_of(sizes[on_right])[:-1]
-
-    components, links = tile["component"].to_numpy().copy(), []
-    held = np.zeros(len(shingles), np.int32)
-    for row in np.flatnonzero(on_left):
-        own = components[row]
-        if (components[on_right] == own).all():
-            continue
-        held[shingles[edges[row] : edges[row + 1]]] = 1
-        common = np.add.reduceat(held[right_shingles], right_starts, dtype=np.int32)
-        held[shingles[edges[row] : edges[row + 1]]] = 0
-        similar = _is_similar(common.astype(np.int64), sizes[row] + sizes[on_right], similarity)
-        reached = np.setdiff1d(components[on_right][similar], own)
-        links += [(own, other) for other in reached]
-        components[np.isin(components, reached)] = own
-    one, other = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"one": one, "other": other})

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from clickweir.llm.buckets import candidate_nodes, candidate_stars
 from clickweir.llm.components import connected_components
 from clickweir.llm.minhash import Banding
 from clickweir.llm.near_dedup import BANDING, drop_near_duplicates, near_duplicates
@@ -83,6 +84,21 @@ def test_an_empty_table_and_a_banding_too_coarse(spark):
         near_duplicates(documents(spark, []), banding=Banding(collections=6))
 
 
+def test_sets_that_meet_in_any_table_are_in_one_star(spark):
+    random = Random(12)
+    keys = [random.sample(range(150), 6) for _ in range(120)]
+    keys += [random.sample(range(145, 152), 4) + random.sample(range(145), 2) for _ in range(150)]
+    rows = [(bytes(str(n), "ascii"), own, {"row_no": n}) for n, own in enumerate(keys)]
+    schema = "digest binary, half_keys array<long>, first struct<row_no long>"
+    nodes = candidate_nodes(frame(spark, rows, schema))
+    row_of = dict(nodes.select("node", "row_no").collect())
+    leaders = {n: {n} for n in range(len(keys))}
+    for leader, node in candidate_stars(nodes).collect():
+        leaders[row_of[node]].add(row_of[leader])
+    meeting = [(a, b) for a, b in combinations(leaders, 2) if len({*keys[a]} & {*keys[b]}) > 1]
+    assert meeting and all(leaders[a] & leaders[b] for a, b in meeting)
+
+
 def test_half_keys_agree_as_often_as_the_miss_chance_assumes():
     random = np.random.default_rng(5)
     pools = random.integers(2**64, size=(2_000, 100), dtype=np.uint64)
