@@ -61,14 +61,14 @@ def lcp_array(sequences: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     the other pairs are compared, and only as far as their ranks leave open, which takes n log n
     steps in all (Kärkkäinen, Manzini and Puglisi, "Permuted longest-common-prefix array", 2009).
     """
+    blocks = (
+        suffix_array(sequences)
+        .withColumn("block", F.shiftright("place", block_bits))
+        .repartitionByRange("first", "block")
+    )
+    described = ["seq", "pos", "before", "ranks"]
     neighbours = materialize(
-        with_following(
-            suffix_array(sequences),
-            ["first"],
-            ["place"],
-            F.shiftright("place", block_bits),
-            ["seq", "pos", "before", "ranks"],
-        ).select(
+        with_following(blocks, ["first"], ["place"], F.col("block"), described).select(
             "first",
             "place",
             "seq",
