@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickweir.llm.license_templates import LICENSE_TEMPLATES, Template
 from clickweir.llm.rows import document_key, whole_text
 from clickweir.llm.words import phrase_words, words
-from clickweir.operators.lookup import join_lookup
+from clickweir.operators.lookup import join_lookup, narrowed_to
 from clickweir.workspace import materialize
 
 CONTAINMENT = 0.85
@@ -51,9 +51,9 @@ def scan_licenses(
         raise ValueError(f"templates need a word each and at most {MAX_TEMPLATE_WORDS} in all")
     vocabulary = sorted({word for wording in wordings for word in wording})
 
-    texts = docs.select(document_key(), words(whole_text()).alias("words"))
+    texts, split = docs.select(document_key(), "text"), words(whole_text()).alias("words")
     profiles = materialize(
-        texts.select(
+        texts.select("key", split).select(
             "key",
             F.size("words").cast("long").alias("n_words"),
             F.array_intersect(_word_array(vocabulary), "words").alias("tokens"),
@@ -62,8 +62,12 @@ def scan_licenses(
     frequency = dict(profiles.select(F.explode("tokens")).groupBy("col").count().collect())
     order = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
 
-    blocks = _blocks(texts, order, step=max(MIN_BLOCK_STEP, *map(len, wordings)))
     table = _template_table(docs.sparkSession, templates, order, containment)
+    # A text without any word of any prefix has no block to offer, and is not split again.
+    tokens = profiles.select("key", F.explode("tokens").alias("prefix_token"))
+    hopeful = tokens.join(F.broadcast(_prefix_index(table)), "prefix_token", "left_semi")
+    step = max(MIN_BLOCK_STEP, *map(len, wordings))
+    blocks = _blocks(narrowed_to(texts, hopeful, ["key"]).select("key", split), order, step)
     found = materialize(_per_document(_containment_join(blocks, table)))
     matches = F.coalesce("matches", F.array())
     return join_lookup(profiles.drop("tokens"), found, ["key"]).select(
@@ -113,10 +117,14 @@ def _template_table(
     return entries.select(F.col("pos").alias("template_no"), "col.*")
 
 
-def _containment_join(blocks: DataFrame, templates: DataFrame) -> DataFrame:
-    # The prefix is a template's rarest tokens, so many that a match cannot miss them all.
+def _prefix_index(templates: DataFrame) -> DataFrame:
+    """A row for each of a template's rarest tokens, so many that a match cannot miss them all."""
     prefix = F.slice("template_tokens", 1, F.size("template_tokens") - F.col("needed") + 1)
-    index = templates.select("template_no", "needed", F.explode(prefix).alias("prefix_token"))
+    return templates.select("template_no", "needed", F.explode(prefix).alias("prefix_token"))
+
+
+def _containment_join(blocks: DataFrame, templates: DataFrame) -> DataFrame:
+    index = _prefix_index(templates)
     # The outer form keeps Spark from adding a filter that would work out the tokens again.
     probes = blocks.select("*", F.posexplode_outer("tokens").alias("position", "token"))
     prefix_filter = F.col("token") == F.col("prefix_token")
