@@ -149,11 +149,11 @@ def _per_document(pairs: DataFrame) -> DataFrame:
     places = F.when(F.col("verbatim"), F.array_compact(F.transform("block", place)))
     match = F.struct("block_start", "label", "containment")
     return (
-        pairs.withColumn("places", places)
-        .where(~F.col("verbatim") | (F.size("places") > 0))
+        pairs.withColumn("place", F.explode_outer(places))
+        .where(~F.col("verbatim") | F.col("place").isNotNull())
         .groupBy("key")
         .agg(
             F.sort_array(F.collect_set(match)).alias("matches"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("places")))).alias("places"),
+            F.sort_array(F.collect_set("place")).alias("places"),
         )
     )

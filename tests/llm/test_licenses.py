@@ -37,6 +37,11 @@ def test_a_verbatim_phrase_is_placed_once_wherever_it_meets_a_block_edge(spark):
     assert bag(found) == bag((n, n, "mit") for n, _ in rows)
 
 
+def test_a_text_of_nothing_but_notices_has_all_its_places(spark):
+    [found] = scan_licenses(documents(spark, [(1, "cc by nc " * 50_000)])).collect()
+    assert [place.start for place in found.places] == list(range(0, 150_000, 3))
+
+
 def test_a_reworded_notice_counts_but_a_scrambled_verbatim_phrase_does_not(spark):
     notice = next(template.wording for template in LICENSE_TEMPLATES if template.label == "bsd")
     rows = [(1, notice.replace("permitted", "allowed")), (2, "license the MIT under, nc by cc")]
