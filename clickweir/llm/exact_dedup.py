@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.llm.rows import document_id, numbered, unpacked, whole_text
+from clickweir.llm.rows import document_id, document_key, kept_rows, numbered, unpacked, whole_text
 from clickweir.operators.lookup import MAYBE, join_lookup, sieved
 from clickweir.workspace import materialize
 
@@ -63,6 +63,11 @@ def exact_duplicates(
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """The rows, unchanged, that `exact_duplicates` keeps."""
+    return kept_rows(docs, exact_duplicates(docs, prefix_chars, {"key": document_key()}))
+
+
 def surviving_documents(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """The `doc_id` of the rows that share both length and beginning with another row."""
     survivors = materialize(

@@ -13,7 +13,7 @@ from clickweir.llm.blocks import text_function
 from clickweir.llm.buckets import candidate_nodes, candidate_stars
 from clickweir.llm.components import as_root
 from clickweir.llm.minhash import SIGNATURE_TYPE, Banding, shingle_sets, signatures
-from clickweir.llm.rows import document_key, numbered, unpacked, whole_text, with_findings
+from clickweir.llm.rows import document_key, kept_rows, numbered, whole_text, with_findings
 from clickweir.llm.verification import TILE_SHINGLES, verified_components
 from clickweir.operators.lookup import join_lookup
 from clickweir.workspace import materialize
@@ -53,15 +53,7 @@ def drop_near_duplicates(
     banding: Banding = BANDING,
 ) -> DataFrame:
     """The rows, unchanged, that `near_duplicates` keeps."""
-    losers = materialize(
-        _decisions(docs, shingle_words, similarity, banding, TILE_SHINGLES)
-        .groupBy("key")
-        .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
-        .where(~F.col("all_stay"))
-    )
-    untouched = with_findings(docs, losers).where(F.col("one_stays").isNull())
-    repeated = with_findings(docs, losers.where("one_stays"), "inner").dropDuplicates(["key"])
-    return unpacked(untouched.unionByName(repeated))
+    return kept_rows(docs, _decisions(docs, shingle_words, similarity, banding, TILE_SHINGLES))
 
 
 def _decisions(

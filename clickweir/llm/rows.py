@@ -52,6 +52,18 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return joined.drop(MAYBE)
 
 
+def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows that are `kept`, given one decision per row. Of a `key`, all, one or none stay."""
+    losers = materialize(
+        decisions.groupBy("key")
+        .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+        .where(~F.col("all_stay"))
+    )
+    untouched = with_findings(docs, losers).where(F.col("one_stays").isNull())
+    repeated = with_findings(docs, losers.where("one_stays"), "inner").dropDuplicates(["key"])
+    return unpacked(untouched.unionByName(repeated))
+
+
 def numbered(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) -> DataFrame:
     """Materialize rows with a unique number that rises with `order`; the numbers have gaps.
 

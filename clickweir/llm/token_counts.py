@@ -37,8 +37,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
 def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The number of rows, `n_docs`, for each encoded length, `n_tokens`; materialized.
 
-    Every row counts, also a repeated one or one with a null text. No column but `text` is read,
-    and no rows give an empty histogram.
+    Every row counts with its whole text, also a repeated one; null and empty texts have length 0.
+    No column but `text` is read, and no rows give an empty histogram.
     """
     lengths = with_token_counts(docs.select("text"), tokenizer_path)
     return materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from clickweir.llm.exact_dedup import exact_duplicates, surviving_documents
+from clickweir.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, surviving_documents
 from clickweir.session import overridden
 from tests.llm.support import LONG_TEXT, NO_BROADCAST, ODD_ROWS, documents, with_clashes
 from tests.support import bag
@@ -44,6 +44,9 @@ def test_odd_rows_and_clashing_columns(spark):
     found = exact_duplicates(docs, carry={"digest": F.col("digest"), "kept": F.col("kept")})
     assert bag(found.select("doc_id", "keep_id", "group_size", "kept")) == bag(compared_whole(rows))
     assert {row.digest for row in found.collect()} == {"own digest"}
+    kept, copies = drop_exact_duplicates(docs), {(2, ""), (None, None), ODD_ROWS[-1]}
+    assert kept.columns == docs.columns
+    assert bag(kept.select("doc_id", "text")) == bag(set(rows) - copies)
 
 
 def test_an_empty_table(spark):
