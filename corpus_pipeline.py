@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that its predecessor kept and the folder of tables. Its
 result is written as Parquet and read again by the next, so a lost executor never costs more than
 part of one stage. All stages but the last return the columns that they were given.
+
+In every stage, texts of any length count whole, no rows give no rows, and extra columns may have
+any name and hold nulls. Where the smaller id wins, a null id comes last.
 """
 
 import argparse
@@ -22,7 +25,11 @@ from clickweir.workspace import job_folder
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from `labels`, and drop the documents that the model rejects."""
+    """Learn toxicity from `labels`, and drop the documents that the model rejects.
+
+    A null or empty text scores like one without any telling word, and repeated rows fare alike.
+    Without a toxic label, every row stays.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
     return drop_toxic(docs, train_toxicity_model(docs, labels))
 
@@ -30,7 +37,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and the documents that this leaves blank.
 
-    Texts that were null or blank before stay. `n_chars`, if there is one, follows a changed text.
+    Texts that were null or blank before stay, and so do rows that merely repeat another's id and
+    text. `n_chars`, if there is one, follows a changed text.
     """
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     changed = F.size("removed_runs") > 0
@@ -42,17 +50,23 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    Shingles have five words. Of repeated rows one stays, but null and blank texts all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of `benchmark`."""
+    """Drop the documents that hold a passage of `benchmark`, with all their repeats.
+
+    Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return `doc_id`, `n_tokens` and the BPE `ids` of every row; a null text has none."""
+    """Return `doc_id`, `n_tokens` and the BPE `ids` of every row; null and empty have none."""
     encoded = encode_documents(docs)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
