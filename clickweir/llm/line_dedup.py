@@ -13,18 +13,16 @@ from clickweir.llm.words import outside_spans
 from clickweir.operators.lookup import join_lookup
 from clickweir.workspace import materialize
 
-MIN_RUN_CHARS = 20
-
 _PADDING = " \t\v\f\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run_chars: int = 0) -> DataFrame:
     """Delete from `text` every run of lines that also stands at an earlier place.
 
     Earlier means a smaller `doc_id`, or higher up in the same document, so the first occurrence of
-    every line stays. A run of any length counts once its lines have `min_run_chars` characters
-    together; shorter ones repeat by chance. Lines are compared without surrounding ASCII white
-    space. Blank lines are skipped, and go only from within a deleted run.
+    every line stays. Every later one goes, however short, unless the caller spares the runs whose
+    lines have fewer than `min_run_chars` characters together. Lines are compared without
+    surrounding ASCII white space. Blank lines are skipped, and go only from within a deleted run.
 
     Adds or replaces `n_lines`, `n_removed_lines`, and `removed_runs`: the maximal repeated runs as
     `start` and exclusive `end`, in lines from 0; they may overlap. Null and empty texts have no
@@ -54,7 +52,7 @@ def remove_repeated_lines(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -
     )
 
 
-def repeated_runs(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_run_chars: int = 0) -> DataFrame:
     """The later copies of maximal repeated runs, as document `key`, `start` and `end` line."""
     sequences = _line_sequences(docs)
     match_before = F.lag("match", default=0).over(Window.partitionBy("seq").orderBy("pos"))

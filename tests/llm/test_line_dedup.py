@@ -86,6 +86,22 @@ def test_exactly_the_long_enough_later_copies_go(spark, settings):
         )
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_a_short_header_and_footer_stay_only_in_their_first_document(spark, settings):
+    # The pages are made up for this test.
+    rows = [(n, f"Advertisement\nStory {n}\nRead more") for n in range(60)]
+    with overridden(spark, settings):
+        found = remove_repeated_lines(documents(spark, rows[::-1]))
+        assert bag(found.select("doc_id", "text", "n_removed_lines")) == bag(
+            [(*rows[0], 0), *((n, f"Story {n}", 2) for n in range(1, 60))]
+        )
+
+
+def test_even_one_later_copy_of_one_character_goes(spark):
+    found = remove_repeated_lines(documents(spark, [(1, "a\nb\n\nc\nb"), (2, "d\n\n a\ne")]))
+    assert bag(found.select("doc_id", "text")) == bag([(1, "a\nb\n\nc"), (2, "d\n\ne")])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     copied = "\n".join(LONG_TEXT.split("\n")[-6:])
     rows = [*ODD_ROWS, (None, f"Before\n{copied}\nAfter"), (9, ODD_ROWS[5][1])]

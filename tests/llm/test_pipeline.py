@@ -63,6 +63,12 @@ def test_later_copies_of_lines_go_and_documents_with_nothing_left(outputs):
     assert change(outputs, "toxicity", "line_dedup") == (gone, changed)
 
 
+def test_later_copies_of_a_short_footer_go(spark, tmp_path):
+    rows = [(1, "First\nRead more"), (2, "Second\nRead more"), (3, "Read more")]
+    found = corpus_pipeline.deduplicate_lines(spark, documents(spark, rows), str(tmp_path))
+    assert bag(found) == bag([rows[0], (2, "Second")])
+
+
 def test_one_of_each_group_of_near_copies_and_repeated_rows_stays(outputs):
     assert change(outputs, "line_dedup", "near_dedup") == (bag([PLANTED[4], ODD_ROWS[5]]), bag([]))
 

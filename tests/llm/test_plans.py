@@ -11,7 +11,6 @@ from pyspark.sql import DataFrameWriter
 
 from clickweir.llm import plans, sql
 from clickweir.llm.__main__ import main
-from clickweir.llm.line_dedup import MIN_RUN_CHARS
 from tests.llm.support import library_ids
 from tests.support import assert_none, assert_same, given_tables, physical_plan, value
 
@@ -75,13 +74,12 @@ def test_token_files_hold_the_ids_of_the_library(run):
     assert db.sql("FROM result ORDER BY doc_id").fetchall() == expected
 
 
-def test_every_line_survives_and_long_ones_only_in_their_first_document(run):
+def test_every_line_survives_once_in_its_first_document(run):
     db = run(plans.texts_without_repeated_lines)
     lines = "(SELECT doc_id, trim(unnest(string_split(text, chr(10)))) AS line FROM {})"
     firsts = f"SELECT line, min(doc_id) FROM {lines} WHERE line != '' GROUP BY line"
     assert_same(db, firsts.format("result"), firsts.format("documents"))
-    long_repeats = f"count(*) > 1 AND len(line) >= {MIN_RUN_CHARS}"
-    assert_none(db, f"{firsts.format('result')} HAVING {long_repeats}")
+    assert_none(db, f"{firsts.format('result')} HAVING count(*) > 1")
     assert_same(db, "SELECT doc_id FROM result", "SELECT doc_id FROM documents")
 
 
