@@ -66,9 +66,17 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return `doc_id`, `n_tokens` and the BPE `ids` of every row; null and empty have none."""
-    encoded = encode_documents(docs)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Return `doc_id`, `n_tokens`, the BPE `ids` and `decoded_sha256` of every row.
+
+    The digest is that of the text which the ids decode to, so it can be checked against the text
+    that was encoded. Null and empty texts have no ids and decode to the empty text.
+    """
+    return encode_documents(docs, with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """Each stage of the corpus pipeline acts on planted cases. All texts are made up."""
 
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -83,7 +84,14 @@ def test_all_that_is_left_is_encoded(outputs):
     assert bag(found) == bag((doc_id, len(ids), *ids) for doc_id, ids in left)
 
 
+def test_the_ids_decode_to_the_texts_that_were_left(outputs):
+    left = outputs["decontamination"].collect()
+    assert bag(outputs["bpe"].select("doc_id", "decoded_sha256")) == bag(
+        (row.doc_id, sha256((row.text or "").encode()).hexdigest()) for row in left
+    )
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "ids"]
+    assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"]
