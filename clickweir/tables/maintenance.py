@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickweir.files import OwnFolder
 from clickweir.functions.clock import DAY, HOUR, MICROSECOND, micros, period_no
+from clickweir.sizing import rows_per_task
 from clickweir.tables.definition import ADDED_IN, FOLDER_NAME
 from clickweir.tables.layout import action_folder
 from clickweir.tables.log import Folder, joint_spans
@@ -63,6 +64,8 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
 
     In an append-only table, folders whose files are large enough already are left alone. In a
     keyed table all merges are applied, so that readers find each key once and need no shuffle.
+    A table with a key, a time column or partitions by action is sorted on the way, so none of its
+    files gets more rows than one task should hold.
     """
     start_compaction(table, target_bytes).commit()
 
@@ -73,6 +76,8 @@ def start_compaction(
     """Do the work of `compact` on a version, by default the latest, up to the commit."""
     folders = table.log.at(version).folders
     if not table.key:
+        if _is_sorted(table):
+            folders = _short_of_rows(table, folders)
         crowded = _folders_of_small_files(data_files(table, folders), target_bytes)
         folders = [folder for folder in folders if folder.name in crowded]
     return _rewrite(table, folders, target_bytes)
@@ -171,6 +176,17 @@ def folder_lives(table: VersionedTable) -> DataFrame:
     return held.groupBy("folder").agg(*ends)
 
 
+def _is_sorted(table: VersionedTable) -> bool:
+    return bool(table.key or table.definition.by_action or table.definition.time_column)
+
+
+def _short_of_rows(table: VersionedTable, folders: Sequence[Folder]) -> list[Folder]:
+    """Those whose files hold on average at most half the rows that a sorted file can get."""
+    files = dict(data_files(table, folders).groupBy("folder").count().collect())
+    half = rows_per_task(table.spark) / 2
+    return [folder for folder in folders if folder.rows <= files[folder.name] * half]
+
+
 def _folders_of_small_files(files: DataFrame, target_bytes: int) -> set[str]:
     """Those whose files are half empty on average, or else those of the two smallest files."""
     by_folder = files.groupBy("folder").agg(F.avg("bytes").alias("mean"), F.count("*").alias("n"))
@@ -197,10 +213,13 @@ def _rewrite(
     day = []
     if definition.time_column:
         day = [F.coalesce(period_no(definition.time_column, DAY), F.lit(0))]
-    if definition.key or definition.by_action or day:
+    if _is_sorted(table):
+        # A task sorts all the rows of its files, and compressed bytes say little about those.
+        stored_rows = sum(folder.rows for folder in folders)
+        tasks = max(files, math.ceil(stored_rows / rows_per_task(table.spark)))
         # Reads then skip folders by their day, and files by their range of keys.
         action = [action_folder()] if definition.by_action else []
-        rows = rows.repartitionByRange(files, *day, *action, *(definition.key or rows.columns))
+        rows = rows.repartitionByRange(tasks, *day, *action, *(definition.key or rows.columns))
     else:
         rows = rows.coalesce(files)
     part = day[0] if day else None
