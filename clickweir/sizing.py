@@ -5,12 +5,59 @@ Clicks and counts take a few bytes a row on disk but some hundred in a sort or a
 steps that hold nearly every row are sized by their rows instead.
 """
 
-from pyspark.sql import SparkSession
+import math
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickweir.session import overridden
 
 ROWS_PER_TASK_SETTING = "spark.clickweir.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
+_BUCKETS = 1024
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """About the most rows that one task should sort or group."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager:
+    """Spread the scans and shuffles that run in the block over enough tasks for so many rows."""
+    if row_count <= rows_per_task(spark):
+        return nullcontext()
+    tasks = str(_task_count(spark, row_count))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return overridden(spark, settings)
+
+
+def distinct_rows(rows: DataFrame, *by: str) -> DataFrame:
+    """Each row once, dealt to enough tasks `by` some columns, or by all.
+
+    The rows are counted first, so materialize ones that are costly to compute. They are counted
+    per bucket of their hash, which shows where a flood of copies lies. Those buckets are thinned
+    out beforehand, so that no task receives the whole flood.
+    """
+    if rows.isStreaming:
+        return rows.distinct()
+    spark, bucket = rows.sparkSession, F.pmod(F.xxhash64(*rows.columns), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total, share = sum(sizes.values()), rows_per_task(spark)
+    if total <= share:
+        return rows.distinct()
+    if flooded := [number for number, size in sizes.items() if size > total / _BUCKETS + share]:
+        in_flood = bucket.isin(flooded)
+        rows = rows.where(~in_flood).union(rows.where(in_flood).distinct())
+    return rows.repartition(_task_count(spark, total), *(by or rows.columns)).distinct()
+
+
+def _task_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks for the rows, and equally many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(row_count / (cores * rows_per_task(spark)))

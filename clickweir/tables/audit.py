@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.operators.lookup import join_lookup
+from clickweir.sizing import distinct_rows
 from clickweir.tables.definition import FOLDER_NAME, FROM_BATCH
 from clickweir.tables.log import Batch
 from clickweir.tables.maintenance import data_files, folder_lives
@@ -23,7 +24,7 @@ def version_contents(table: VersionedTable, key: Sequence[str], after: int = -1)
 
     Beside `version`, `operation` and the `batch_id` that made it, a row has the table's `rows`,
     `keys` and `files` at that version, and their growth as `new_rows`, `new_keys` and `new_files`.
-    Every folder is read once, however many versions hold it.
+    A folder is read equally often, however many versions hold it.
     """
     head = table.log.head()
     first = max(after, head.oldest_readable)
@@ -36,16 +37,18 @@ def version_contents(table: VersionedTable, key: Sequence[str], after: int = -1)
     # A key counts from the first version in which none of its earlier folders holds it any more.
     earlier = Window.partitionBy(*key).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
     keys = (
-        rows.select(*key, "since", "until")
-        .distinct()
+        distinct_rows(rows.select(*key, "since", "until"), *key)
         .withColumn("since", F.greatest("since", F.max("until").over(earlier) + 1))
         .where(F.col("since") <= F.col("until"))
     )
     files = join_lookup(data_files(table), lives, ["folder"], "inner")
 
     counted = {"rows": rows, "keys": keys, "files": files}
+    # Summed before they meet the log, since an aggregate over its text sorts all that it gets.
     changes = [
         things.selectExpr(f"stack(2, since, 1, until + 1, -1) AS (version, new_{name})")
+        .groupBy("version")
+        .agg(F.sum(f"new_{name}").alias(f"new_{name}"))
         for name, things in counted.items()
     ]
     log = table.log.entries().select("version", "operation", "batch_no")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.schemas import COUNT_KEY, count_schema
+from clickweir.sizing import sized_for
 from clickweir.tables.versioned import VersionedTable
 
 
@@ -66,4 +67,5 @@ def merge_updates(table: VersionedTable, updates: DataFrame, writer: str = "upda
     """Merge changed counts by rising `batch_id`, one version each, skipping those merged before."""
     if not table.key:
         raise TypeError("a table without a key takes appends, not merges")
-    table.load_batches(updates.distinct(), F.col("batch_id"), writer)
+    with sized_for(updates.sparkSession, updates.count()):
+        table.load_batches(updates.distinct(), F.col("batch_id"), writer)

@@ -1,15 +1,18 @@
 """No task sorts or groups more than its share of the rows, whatever the session's partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickweir import sizing
-from clickweir.schemas import event_schema
+from clickweir.schemas import count_schema, event_schema
 from clickweir.session import overridden
+from clickweir.tables.audit import version_contents
 from clickweir.tables.maintenance import compact
-from clickweir.tables.results import result_table
+from clickweir.tables.results import merge_updates, result_table
 from clickweir.tables.versioned import VersionedTable
-from tests.support import bag, count_row, counts
+from tests.support import bag, count_row, counts, frame, measured, physical_plan
 
 SHARE = 50
 USERS = range(2, 802)
@@ -29,6 +32,10 @@ def most_rows_written_by_a_task(table: VersionedTable) -> int:
     return max(bag(files.select("write", task)).values())
 
 
+def stored_counts(spark):
+    return frame(spark, STORED, count_schema("bigint"))
+
+
 def test_a_compaction_sorts_few_bytes_of_many_rows_in_many_tasks(spark, output):
     table = result_table(spark, output)
     table.merge(stored_counts(spark))
@@ -47,3 +54,21 @@ def test_sorted_files_that_are_full_by_their_rows_are_not_compacted_again(spark,
     assert len(files) == len(USERS) / SHARE
     compact(table)
     assert set(table.read().inputFiles()) == files
+
+
+def test_merges_and_their_audit_spread_the_keys_and_sort_no_single_changes(spark, output):
+    table = result_table(spark, output)
+    batch_id = F.explode(F.array(F.lit(0), F.lit(1)))
+    merge_updates(table, stored_counts(spark).withColumn("batch_id", batch_id))
+    assert most_rows_written_by_a_task(table) <= 2 * SHARE
+    contents = version_contents(table, table.key).select("version", "operation", "rows", "keys")
+    assert not re.search(r"partial_sum\(new_rows#\d+\).*\n.*- Sort ", physical_plan(contents))
+    assert bag(contents) == bag([(0, "merge", 800, 800), (1, "merge", 1600, 800)])
+    assert max(measured(contents, "Exchange", "numPartitions")) >= 1600 / SHARE
+
+
+def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("if(id < 500, id, NULL) AS id")
+    once = sizing.distinct_rows(rows)
+    assert sum(measured(once, "Exchange", "shuffleRecordsWritten")) < 600
+    assert bag(once) == bag((number,) for number in [*range(500), None])
