@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.names import numbered_name
 from clickweir.operators.lookup import join_lookup, with_product_names
 from clickweir.schemas import COUNT_KEY
+from clickweir.sizing import sized_for
 from clickweir.tables.results import one_row_per_key, result_table
 from clickweir.tables.versioned import VersionedTable
 from clickweir.workspace import materialize
@@ -39,7 +40,8 @@ def repair_counts(counts: DataFrame, products: DataFrame, location: str) -> Data
     result table's rows, each with the number of `stored_rows` that its key had.
     """
     spark = counts.sparkSession
-    repaired = materialize(one_row_per_key(counts.drop("product_name")))
+    with sized_for(spark, counts.count()):
+        repaired = materialize(one_row_per_key(counts.drop("product_name")))
     table = result_table(spark, location)
     schema = f"{table.read().select(*COUNT_KEY).schema.toDDL()}, stored_rows bigint"
     repeated = VersionedTable.create(spark, f"{location}/repeated_keys", schema)

@@ -48,7 +48,8 @@ def adopt_counts(counts: DataFrame, location: str, name: str | None = None) -> V
     """Open the result table at `location`; a new one starts with `counts` as version 0."""
     table = result_table(counts.sparkSession, location, name)
     if table.version < 0:
-        table.merge(one_row_per_key(counts).drop("stored_rows"))
+        with sized_for(counts.sparkSession, counts.count()):
+            table.merge(one_row_per_key(counts).drop("stored_rows"))
     return table
 
 

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweir import sizing
+from clickweir.batch.erasure import erase_users
 from clickweir.schemas import count_schema, event_schema
 from clickweir.session import overridden
 from clickweir.tables.audit import version_contents
 from clickweir.tables.maintenance import compact
-from clickweir.tables.results import merge_updates, result_table
+from clickweir.tables.results import adopt_counts, merge_updates, result_table
 from clickweir.tables.versioned import VersionedTable
 from tests.support import bag, count_row, counts, frame, measured, physical_plan
 
@@ -72,3 +73,11 @@ def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark):
     once = sizing.distinct_rows(rows)
     assert sum(measured(once, "Exchange", "shuffleRecordsWritten")) < 600
     assert bag(once) == bag((number,) for number in [*range(500), None])
+
+
+def test_counts_are_adopted_and_erased_from_in_many_tasks(spark, output):
+    table = adopt_counts(stored_counts(spark), output)
+    assert most_rows_written_by_a_task(table) <= 2 * SHARE
+    assert bag(erase_users(table, [2])) == bag([("view", 1, 799, 799)])
+    assert bag(table.read()) == bag(STORED[1:])
+    assert most_rows_written_by_a_task(table) <= 2 * SHARE
