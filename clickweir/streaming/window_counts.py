@@ -9,13 +9,14 @@ from clickweir.events import timed_events
 from clickweir.functions.clock import Spans, period_no
 from clickweir.operators.lookup import narrowed_to, with_product_names
 from clickweir.schemas import EVENT_COLUMNS, LATENESS_LIMIT, WINDOW, event_schema
+from clickweir.sizing import sized_for
 from clickweir.sources.time_index import TimeIndex
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.event_time import count_windows, unique_events, with_window_bounds
-from clickweir.streaming.following import catch_up
+from clickweir.streaming.following import catch_up, followed_version
 from clickweir.streaming.sinks import cached, in_few_files, into
 from clickweir.tables.catalog import merge_named_table
-from clickweir.tables.log import Batch
+from clickweir.tables.log import Batch, joint_spans
 from clickweir.tables.results import result_table
 from clickweir.tables.versioned import VersionedTable
 
@@ -69,7 +70,8 @@ def open_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 def backfill(archive: DataFrame, products: DataFrame, location: str) -> VersionedTable:
     """Replace the result table's content with the counts of archived events, in one batch run."""
     table = result_table(archive.sparkSession, location)
-    table.replace(with_product_names(count_events(archive), products))
+    with sized_for(archive.sparkSession, archive.count()):
+        table.replace(with_product_names(count_events(archive), products))
     return table
 
 
@@ -87,15 +89,19 @@ def continue_backfill(archive: DataFrame, products: DataFrame, location: str) ->
     )
     archived = TimeIndex(archive, time)
 
-    def recount(arrived: DataFrame, spans: Spans) -> DataFrame:
+    def known_during(spans: Spans) -> DataFrame:
         windows = spans.in_whole(WINDOW)
         known = archived.read_during(windows).select(*EVENT_COLUMNS)
-        known = known.union(streamed.read_during(windows))
-        touched = narrowed_to(known, arrived, [*_COUNTED, period_no(time, WINDOW)])
+        return known.union(streamed.read_during(windows))
+
+    def recount(arrived: DataFrame, spans: Spans) -> DataFrame:
+        touched = narrowed_to(known_during(spans), arrived, [*_COUNTED, period_no(time, WINDOW)])
         return with_product_names(count_events(touched), products)
 
     def add(events: DataFrame, batch: Batch) -> None:
         into(streamed)(events, batch)
-        catch_up(table, streamed, recount)
+        unseen = streamed.log.added(range(followed_version(table) + 1, streamed.version + 1))
+        with sized_for(spark, known_during(joint_spans(unseen)).count()):
+            catch_up(table, streamed, recount)
 
     return Consumer(timed_events, add, table.read)

@@ -9,11 +9,13 @@ from clickweir import sizing
 from clickweir.batch.erasure import erase_users
 from clickweir.schemas import count_schema, event_schema
 from clickweir.session import overridden
+from clickweir.streaming import window_counts
 from clickweir.tables.audit import version_contents
+from clickweir.tables.log import Batch
 from clickweir.tables.maintenance import compact
 from clickweir.tables.results import adopt_counts, merge_updates, result_table
 from clickweir.tables.versioned import VersionedTable
-from tests.support import bag, count_row, counts, frame, measured, physical_plan
+from tests.support import at, bag, count_row, counts, frame, measured, physical_plan
 
 SHARE = 50
 USERS = range(2, 802)
@@ -37,6 +39,11 @@ def stored_counts(spark):
     return frame(spark, STORED, count_schema("bigint"))
 
 
+def views(spark, *minutes: float):
+    events = [(user, 10, "view", at(minute)) for user in USERS for minute in minutes]
+    return frame(spark, events, event_schema("bigint"))
+
+
 def test_a_compaction_sorts_few_bytes_of_many_rows_in_many_tasks(spark, output):
     table = result_table(spark, output)
     table.merge(stored_counts(spark))
@@ -81,3 +88,12 @@ def test_counts_are_adopted_and_erased_from_in_many_tasks(spark, output):
     assert bag(erase_users(table, [2])) == bag([("view", 1, 799, 799)])
     assert bag(table.read()) == bag(STORED[1:])
     assert most_rows_written_by_a_task(table) <= 2 * SHARE
+
+
+def test_a_large_batch_is_recounted_in_many_tasks(spark, products, output):
+    archive = views(spark, 1)
+    table = window_counts.backfill(archive, products, output)
+    job = window_counts.continue_backfill(archive, products, output)
+    job.sink(views(spark, 1, 2), Batch("stream", 0))
+    assert bag(job.result()) == bag(count_row(user, 0, 2) for user in USERS)
+    assert most_rows_written_by_a_task(table) <= 2 * SHARE
