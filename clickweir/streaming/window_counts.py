@@ -68,7 +68,10 @@ def open_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def backfill(archive: DataFrame, products: DataFrame, location: str) -> VersionedTable:
-    """Replace the result table's content with the counts of archived events, in one batch run."""
+    """Replace the result table's content with the counts of archived events, in one batch run.
+
+    The number of tasks follows the archive's rows, whatever the session's shuffle partitions.
+    """
     table = result_table(archive.sparkSession, location)
     with sized_for(archive.sparkSession, archive.count()):
         table.replace(with_product_names(count_events(archive), products))

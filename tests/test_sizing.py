@@ -97,3 +97,12 @@ def test_a_large_batch_is_recounted_in_many_tasks(spark, products, output):
     job.sink(views(spark, 1, 2), Batch("stream", 0))
     assert bag(job.result()) == bag(count_row(user, 0, 2) for user in USERS)
     assert most_rows_written_by_a_task(table) <= 2 * SHARE
+
+
+def test_a_backfill_takes_the_tasks_it_needs_and_restores_the_session(spark, products, output):
+    settings = spark.conf.getAll
+    for _ in range(2):
+        table = window_counts.backfill(views(spark, 1, 1), products, output)
+    assert bag(table.read()) == bag(STORED)
+    assert most_rows_written_by_a_task(table) <= 2 * SHARE
+    assert spark.conf.getAll == settings
