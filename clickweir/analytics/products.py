@@ -8,6 +8,7 @@ from clickweir.functions.clock import interval_text
 from clickweir.operators.lookup import with_product_names
 from clickweir.operators.ranking import leaders
 from clickweir.schemas import SLIDE, VIEW, WINDOW
+from clickweir.sizing import computed_for
 from clickweir.tables.versioned import VersionedTable
 
 # 2**13 registers: at most 8 KB per summary, and a standard error of about 1%.
@@ -23,6 +24,7 @@ def busiest_per_window(events: DataFrame, products: DataFrame, places: int = 5)
         .groupBy("window_start", "action", "product_id")
         .count()
     )
+    counts = computed_for(counts, events.count() * (WINDOW // SLIDE))
     top = leaders(counts, ["window_start", "action"], ["count", "product_id"], places)
     return with_product_names(top, products).select(
         "window_start",

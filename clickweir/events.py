@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions import payload
 from clickweir.schemas import EVENT_COLUMNS, MESSAGE_ID, TEST_ACCOUNT
+from clickweir.sizing import distinct_rows
 
 
 def decode(
@@ -85,4 +86,4 @@ def complete_events(events: DataFrame, *actions: str) -> DataFrame:
 
 def distinct_events(events: DataFrame, *actions: str) -> DataFrame:
     """Like `complete_events`, with events that were stored or sent twice kept once."""
-    return complete_events(events, *actions).distinct()
+    return distinct_rows(complete_events(events, *actions))

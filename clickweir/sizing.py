@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.session import overridden
+from clickweir.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.clickweir.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -57,6 +58,14 @@ def distinct_rows(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(_task_count(spark, total), *(by or rows.columns)).distinct()
 
 
+def computed_for(rows: DataFrame, row_count: int) -> DataFrame:
+    """`rows`, computed under `sized_for`. They stay lazy if one task may hold `row_count` rows."""
+    if row_count <= rows_per_task(rows.sparkSession):
+        return rows
+    with sized_for(rows.sparkSession, row_count):
+        return materialize(rows)
+
+
 def _task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks for the rows, and equally many for every core."""
     cores = spark.sparkContext.defaultParallelism

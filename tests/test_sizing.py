@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweir import sizing
+from clickweir.analytics.products import busiest_per_window
 from clickweir.batch.erasure import erase_users
+from clickweir.events import distinct_events
 from clickweir.schemas import count_schema, event_schema
 from clickweir.session import overridden
 from clickweir.streaming import window_counts
@@ -106,3 +108,28 @@ def test_a_backfill_takes_the_tasks_it_needs_and_restores_the_session(spark, pro
     assert bag(table.read()) == bag(STORED)
     assert most_rows_written_by_a_task(table) <= 2 * SHARE
     assert spark.conf.getAll == settings
+
+
+def test_repeated_events_are_removed_in_many_tasks(spark):
+    events = distinct_events(views(spark, 1, 1, 2))
+    assert bag(events) == bag(views(spark, 1, 2))
+    assert max(bag(events.select(F.spark_partition_id())).values()) <= 2 * SHARE
+
+
+def test_products_per_window_are_counted_in_many_tasks(spark, products, monkeypatch):
+    plans, materialize = [], sizing.materialize
+    monkeypatch.setattr(
+        sizing, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows)
+    )
+    events = [(2, product, "view", at(1)) for product in range(400)] + [(3, 10, "view", at(1))] * 2
+    top = busiest_per_window(frame(spark, events, event_schema("bigint")), products, places=2)
+    [counting] = plans
+    assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", counting))) > 400 / SHARE
+    whole_plan = counting + physical_plan(top)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow|InPandas", whole_plan)
+    assert len(re.findall(r"\bExchange ", whole_plan)) <= 3
+    assert bag(top) == bag(
+        (at(start), at(start + 10), "view", *leader)
+        for start in (-5, 0)
+        for leader in [(1, 10, "Kettle", 2), (2, 399, None, 1)]
+    )
