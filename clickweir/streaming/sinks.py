@@ -1,6 +1,6 @@
 """Places to write batches to. Writing the same batch twice leaves each of them unchanged."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ def into(table: VersionedTable) -> BatchSink:
     return table.merge if table.key else table.append
 
 
-def in_few_files(sink: BatchSink) -> BatchSink:
-    """Size a batch's tasks by its data. Otherwise every state partition writes its own files."""
-    return lambda rows, batch: sink(rows.hint("rebalance"), batch)
+def in_few_files(sink: BatchSink, by: Sequence[str] = ()) -> BatchSink:
+    """Size a batch's tasks by its data. Otherwise every state partition writes its own files.
+
+    Rows that agree in the columns `by` share a file, unless they are too many for one task.
+    """
+    return lambda rows, batch: sink(rows.hint("rebalance", *by), batch)
 
 
 def with_batch_no(sink: BatchSink) -> BatchSink:

@@ -100,6 +100,9 @@ def flag_bursts(
     A stream cannot count distinct products exactly without collecting them. So it counts per
     user, product and five-minute step into the table `steps`, and after each batch the windows
     that it touched are summed from there for its users.
+
+    A window reaches the threshold only if one of its steps holds at least an even share of it.
+    Few do, so those steps are found first, and products are shuffled only for their windows.
     """
     steps = VersionedTable.create(
         spark,
@@ -116,18 +119,27 @@ def flag_bursts(
         key=["user_id", "window_start"],
     )
     step, start, overlap = F.col("step_start"), F.col("window_start"), WINDOW - SLIDE
+    steps_per_window, user_step = WINDOW // SLIDE, ["user_id", "step_start"]
 
     def step_counts(events: DataFrame) -> DataFrame:
         counts = count_windows(_unique(events, limit), ["user_id", "product_id"], SLIDE)
         return counts.select("user_id", "product_id", start.alias("step_start"), "count")
 
+    def in_windows(rows: DataFrame, starts: Spans) -> DataFrame:
+        covering = F.explode(F.array(*[step - SLIDE * back for back in range(steps_per_window)]))
+        return rows.withColumn("window_start", covering).where(starts.covers("window_start"))
+
     def bursts(changed: DataFrame, spans: Spans) -> DataFrame:
         starts = spans.widened(before=overlap)
-        covering = F.array(*[step - SLIDE * back for back in range(WINDOW // SLIDE)])
+        nearby = steps.read_during(starts.widened(after=overlap))
+        busy_steps = (
+            narrowed_to(nearby, changed, ["user_id"])
+            .groupBy(*user_step)
+            .agg(F.sum("count").alias("count"))
+            .where(F.col("count") * steps_per_window >= threshold)
+        )
         return (
-            narrowed_to(steps.read_during(starts.widened(after=overlap)), changed, ["user_id"])
-            .withColumn("window_start", F.explode(covering))
-            .where(starts.covers("window_start"))
+            narrowed_to(in_windows(nearby, starts), in_windows(busy_steps, starts), flags.key)
             .groupBy("user_id", "window_start")
             .agg(
                 F.sum("count").alias("event_count"),
@@ -141,4 +153,4 @@ def flag_bursts(
         steps.merge(changed, batch)
         catch_up(flags, steps, bursts)
 
-    return Consumer(step_counts, in_few_files(flag), flags.read, mode="update")
+    return Consumer(step_counts, in_few_files(flag, by=user_step), flags.read, mode="update")

@@ -15,10 +15,10 @@ from clickweir.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS, event_schema
 from clickweir.session import overridden
 from clickweir.sources.replay import Replay
 from clickweir.sources.stored import read_files
-from clickweir.streaming import feeds, following, scoring, tallies, window_counts, windows
+from clickweir.streaming import feeds, following, scoring, tallies, users, window_counts, windows
 from clickweir.streaming.consumer import Schedule
 from clickweir.streaming.monitoring import read_progress, recording_progress
-from clickweir.streaming.sinks import BatchFolders
+from clickweir.streaming.sinks import BatchFolders, in_few_files
 from clickweir.tables.log import Batch
 from clickweir.tables.maintenance import compact, compact_recent, expire
 from clickweir.tables.results import result_table
@@ -232,3 +232,55 @@ def test_the_leftovers_of_a_broken_off_batch_reach_no_reader(spark, tmp_path):
     assert archive.read().isEmpty()
     archive.append(spark.range(3), batch)
     assert bag(archive.read()) == bag([(0, 0), (1, 0), (2, 0)])
+
+
+def flagged_bursts(spark, location, events, threshold):
+    job = users.flag_bursts(spark, location, threshold)
+    job.sink(job.transform(frame(spark, events, event_schema("bigint"))), Batch("stream", 0))
+    return bag(job.result())
+
+
+def test_products_are_shuffled_only_for_windows_that_may_be_bursts(spark, output, merged):
+    quiet = [(user, product, "view", at(1)) for user in range(3, 103) for product in range(9)]
+    crawler = [(2, product, "view", at(1)) for product in range(20)]
+    flags = flagged_bursts(spark, output, quiet + crawler, threshold=20)
+    assert flags == bag((2, at(start), at(start + 10), 20, 20) for start in (-5, 0))
+    assert sum(measured(merged[-1], "Exchange", "shuffleRecordsWritten")) < len(quiet) / 3
+
+
+@pytest.mark.parametrize("threshold", [4, 5])
+def test_a_burst_is_found_however_it_is_split_between_steps(spark, output, threshold):
+    events = [
+        (10 + early, n % 2, "view", at((0 if n < early else 5) + n / 10))
+        for early in range(threshold + 1)
+        for n in range(threshold)
+    ]
+    bursts = [(10 + early, 0) for early in range(threshold + 1)] + [(10, 5), (10 + threshold, -5)]
+    assert flagged_bursts(spark, output, events, threshold) == bag(
+        (user, at(start), at(start + 10), threshold, 2) for user, start in bursts
+    )
+
+
+def test_repeated_and_incomplete_events_raise_no_flag_but_old_ones_do(spark, output):
+    minute = timedelta(minutes=1)
+    unfit = [(None, 10, "view"), (2, None, "view"), (2, 10, None), (1, 10, "view")]
+    events = [(*event, at(n)) for event in unfit for n in range(3)]
+    events += [(2, 10, "view", at(1))] * 3 + [(2, n, "view", None) for n in range(3)]
+    events += [(3, n, "", LONG_AGO - minute) for n in range(3)]
+    assert flagged_bursts(spark, output, events, threshold=3) == bag(
+        (3, LONG_AGO + start * minute, LONG_AGO + (start + 10) * minute, 3, 3)
+        for start in (-10, -5)
+    )
+
+
+def test_rows_of_a_key_share_a_task_unless_they_are_too_many(spark):
+    rows = spark.range(40_000, numPartitions=4).selectExpr("id", "if(id < 40, id % 8, -1) AS key")
+    tasks = {}
+
+    def count_tasks(dealt, _batch):
+        placed = {(key, task) for _, key, task in bag(dealt.select("*", F.spark_partition_id()))}
+        tasks.update(bag((key,) for key, _ in placed))
+
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        in_few_files(count_tasks, by=["key"])(rows, Batch("stream", 0))
+    assert tasks.pop((-1,)) > 1 and set(tasks.values()) == {1}
