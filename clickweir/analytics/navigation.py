action_paths: shuffle and sort each user's events once

Symptom: action_paths wrote 282 MB of shuffle and read 405 MB for an event log of 0.06 GB.
Evidence: Events were shuffled to drop repeats (59 MB), again by user and time bucket (122 MB, read twice), and again by user (79 MB), because 2.4 of 3.3 million events lay at the end of a bucket of a few minutes.
Fix: Repeats are dropped in the shuffle and sort that find the next events. Only users with more events than a bucket may hold are cut by time, in buckets sized by their own traffic, so the others need no second shuffle. The reports on moves between products share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 533 -> 398 s, shuffle 3.14 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.41 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 344 -> 72 MB; at 6 GB of input CPU 2236 -> 1096 s, shuffle 19.22 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 8.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 344 -> 369 MB; with hot keys, at 1 GB of input CPU 552 -> 388 s, shuffle 2.98 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.38 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 344 -> 72 MB.

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.events import distinct_events
+from clickweir.events import distinct_events, is_customer
+from clickweir.functions.clock import DAY
 from clickweir.operators.components import linked_components
 from clickweir.operators.linear import solve_fixed_point
 from clickweir.operators.lookup import join_lookup
-from clickweir.operators.sequence import time_bucket, with_following
+from clickweir.operators.sequence import exceeds_bucket, time_bucket, with_following
 from clickweir.schemas import ACTIONS, PURCHASE, VIEW, VISIT_GAP
 from clickweir.workspace import materialize
 
@@ -17,16 +18,26 @@ DAMPING = 0.85
 
 
 def _in_sequence(events: DataFrame, actions: Sequence[str], steps: int = 1) -> DataFrame:
-    """Distinct events of these actions with the user's next ones. Ties follow `actions`."""
+    """Distinct events of these actions with the user's next ones. Ties follow `actions`.
+
+    One shuffle and sort serve both to drop repeats and to find what comes next. Only busy users
+    are cut into buckets of time, since nearly all events of the others would lie at a bucket's end.
+    """
+    user, order = ["user_id"], ["event_timestamp", "action_rank", "product_id"]
+    is_busy = exceeds_bucket(events.where(is_customer()), user)
+    bucket = time_bucket(events.where(is_busy), "event_timestamp", DAY, period=VISIT_GAP)
     rank = F.array_position(F.lit(list(actions)), F.col("action"))
+    # The others are in bucket 0. If nobody is busy, a constant here would cost a second shuffle.
+    derived = {"action_rank": rank, "bucket": bucket * is_busy.cast("int")}
     return with_following(
-        distinct_events(events, *actions).withColumn("action_rank", rank),
-        keys=["user_id"],
-        order=["event_timestamp", "action_rank", "product_id"],
-        bucket=time_bucket(events, "event_timestamp", VISIT_GAP),
+        distinct_events(events, *actions, derived=derived, by=[*user, "bucket"], order=order),
+        keys=user,
+        order=order,
+        bucket=F.col("bucket"),
         columns=["event_timestamp", "action", "product_id"],
         steps=steps,
-    )
+        is_cut=is_busy,
+    ).drop("bucket")
 
 
 def _same_visit(earlier: str = "event_timestamp", later: str = "next_1.event_timestamp") -> Column:

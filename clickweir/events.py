@@ -1,6 +1,6 @@
 """From raw messages to click events. Every step works on batch and streaming frames alike."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +84,17 @@ def complete_events(events: DataFrame, *actions: str) -> DataFrame:
     return events.where(wanted).select(*EVENT_COLUMNS)
 
 
-def distinct_events(events: DataFrame, *actions: str) -> DataFrame:
-    """Like `complete_events`, with events that were stored or sent twice kept once."""
-    return distinct_rows(complete_events(events, *actions))
+def distinct_events(
+    events: DataFrame,
+    *actions: str,
+    derived: Mapping[str, Column] | None = None,
+    by: Sequence[str] = (),
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Like `complete_events`, with events that were stored or sent twice kept once.
+
+    `derived` adds columns that follow from an event's own. `by` and `order` may name them, and lay
+    the events out for a window; see `distinct_rows`.
+    """
+    complete = complete_events(events, *actions).withColumns({**(derived or {})})
+    return distinct_rows(complete, *by, order=order)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.clock import MICROSECOND, micros, period_no
 
 MIN_BUCKET_ROWS = 4096
+MAX_LISTED_KEYS = 10_000
 
 Total = tuple[Callable[[str], Column], Column]
 
@@ -26,14 +27,28 @@ def bucket_rows(total_rows: int) -> int:
     return max(math.isqrt(total_rows), MIN_BUCKET_ROWS)
 
 
-def time_bucket(rows: DataFrame, column: str, longest: timedelta) -> Column:
-    """Buckets of time that get shorter as traffic grows, until the busiest has `bucket_rows`."""
-    periods = rows.groupBy(period_no(column, longest)).agg(F.count(column).alias("rows"))
+def time_bucket(
+    rows: DataFrame, column: str, longest: timedelta, period: timedelta | None = None
+) -> Column:
+    """Buckets of time that get shorter as traffic grows, until the busiest has `bucket_rows`.
+
+    Traffic is judged by its busiest `period`, which by default is as long as the longest bucket.
+    """
+    period = period or longest
+    periods = rows.groupBy(period_no(column, period)).agg(F.count(column).alias("rows"))
     total, busiest = periods.agg(F.sum("rows"), F.max("rows")).fillna(0).first()
-    parts = busiest // bucket_rows(total) + 1
+    parts = busiest * (longest / period) // bucket_rows(total) + 1
     return F.floor(micros(column) / math.ceil(longest / MICROSECOND / parts))
 
 
+def exceeds_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for the keys with more than `bucket_rows`, or for all if those are too many to list."""
+    counts, hashed = rows.groupBy(*keys).count(), F.xxhash64(*keys)
+    size = F.greatest(F.sqrt(counts.agg(F.sum("count")).scalar()), F.lit(MIN_BUCKET_ROWS))
+    large = counts.where(F.col("count") > size).select(hashed).take(MAX_LISTED_KEYS + 1)
+    return hashed.isin([key for (key,) in large]) if len(large) <= MAX_LISTED_KEYS else F.lit(True)
+
+
 def with_following(
     rows: DataFrame,
     keys: Sequence[str],
@@ -41,10 +56,14 @@ def with_following(
     bucket: Column,
     columns: Sequence[str],
     steps: int = 1,
+    is_cut: Column | None = None,
 ) -> DataFrame:
     """Add `next_1` to `next_<steps>`: structs of `columns` from the key's following rows.
 
     A struct is null where the key has no such row. `order` must be total within a key.
+
+    `is_cut` is true or false for each key, and false only if the key lies in one bucket. Nothing is
+    carried across for those keys, which spares their rows a second shuffle.
     """
 
     def following(*partition: str) -> dict[str, Column]:
@@ -60,13 +79,15 @@ def with_following(
         .withColumns({**following(*keys, "_bucket"), "_opens": position <= steps})
         .withColumn("_closes", F.col(f"next_{steps}").isNull())
     )
+    cut = local if is_cut is None else local.where(is_cut)
     # What follows the last rows of a bucket lies among the first rows of later buckets.
     closing = (
-        local.where(F.col("_opens") | F.col("_closes"))
-        .withColumns(following(*keys))
-        .where("_closes")
+        cut.where(F.col("_opens") | F.col("_closes")).withColumns(following(*keys)).where("_closes")
     )
-    return local.where(~F.col("_closes")).unionByName(closing).drop("_bucket", "_opens", "_closes")
+    found = cut.where(~F.col("_closes")).unionByName(closing)
+    if is_cut is not None:
+        found = found.unionByName(local.where(~is_cut))
+    return found.drop("_bucket", "_opens", "_closes")
 
 
 def with_running_totals(

@@ -6,12 +6,13 @@ steps that hold nearly every row are sized by their rows instead.
 """
 
 import math
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweir.session import overridden
+from clickweir.session import overridden, shuffle_width
 from clickweir.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.clickweir.rowsPerTask"
@@ -38,24 +39,31 @@ def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager:
     return overridden(spark, settings)
 
 
-def distinct_rows(rows: DataFrame, *by: str) -> DataFrame:
+def distinct_rows(rows: DataFrame, *by: str, order: Sequence[str] = ()) -> DataFrame:
     """Each row once, dealt to enough tasks `by` some columns, or by all.
 
     The rows are counted first, so materialize ones that are costly to compute. They are counted
     per bucket of their hash, which shows where a flood of copies lies. Those buckets are thinned
     out beforehand, so that no task receives the whole flood.
+
+    With an `order`, in which only copies may tie among rows that agree in `by`, they are dropped in
+    a sort. A later window over the same `by` and `order` shares both the shuffle and the sort.
     """
     if rows.isStreaming:
         return rows.distinct()
     spark, bucket = rows.sparkSession, F.pmod(F.xxhash64(*rows.columns), F.lit(_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     total, share = sum(sizes.values()), rows_per_task(spark)
-    if total <= share:
-        return rows.distinct()
-    if flooded := [number for number, size in sizes.items() if size > total / _BUCKETS + share]:
+    # A hash table holds one of many copies, but a sort holds them all.
+    flood = share / 10 if order else share
+    if flooded := [number for number, size in sizes.items() if size > total / _BUCKETS + flood]:
         in_flood = bucket.isin(flooded)
         rows = rows.where(~in_flood).union(rows.where(in_flood).distinct())
-    return rows.repartition(_task_count(spark, total), *(by or rows.columns)).distinct()
+    if total > share:
+        # A window that shares this shuffle must get no fewer tasks than it would have by itself.
+        tasks = max(_task_count(spark, total), shuffle_width(spark) if order else 1)
+        rows = rows.repartition(tasks, *(by or rows.columns))
+    return _first_of_ties(rows, by, order) if order else rows.distinct()
 
 
 def computed_for(rows: DataFrame, row_count: int) -> DataFrame:
@@ -66,6 +74,12 @@ def computed_for(rows: DataFrame, row_count: int) -> DataFrame:
         return materialize(rows)
 
 
+def _first_of_ties(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return rows.withColumn("_first", is_first).where("_first").drop("_first")
+
+
 def _task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks for the rows, and equally many for every core."""
     cores = spark.sparkContext.defaultParallelism

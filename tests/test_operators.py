@@ -24,6 +24,7 @@ from clickweir.operators.pairs import shared_group_counts
 from clickweir.operators.ranking import ranked, ranked_few
 from clickweir.operators.sequence import (
     MIN_BUCKET_ROWS,
+    exceeds_bucket,
     time_bucket,
     with_following,
     with_running_totals,
@@ -108,6 +109,20 @@ def test_following_rows_are_found_across_buckets(rows, bucket_bits):
     assert bag(found) == bag(rows.select("*", *plain))
 
 
+def test_following_rows_are_found_when_only_some_keys_are_cut(rows):
+    is_cut = F.col("key").eqNullSafe(7)
+    bucket = F.when(is_cut, F.shiftright("position", 3))
+    found = with_following(rows, ["key"], ["position"], bucket, ["amount"], is_cut=is_cut)
+    plain = F.lead(F.struct("amount")).over(Window.partitionBy("key").orderBy("position"))
+    assert bag(found) == bag(rows.select("*", plain))
+
+
+def test_only_keys_too_large_for_a_bucket_are_singled_out(spark):
+    key = f"CASE WHEN id < {MIN_BUCKET_ROWS} THEN 1 WHEN id % 2 = 0 THEN 7 END AS key"
+    keys = spark.range(4 * MIN_BUCKET_ROWS).selectExpr(key)
+    assert bag(keys.where(exceeds_bucket(keys, ["key"])).distinct()) == bag([(7,), (None,)])
+
+
 @pytest.mark.parametrize("bucket_bits", [0, 3, 12])
 def test_running_totals_carry_across_buckets(rows, bucket_bits):
     amount = F.col("amount")

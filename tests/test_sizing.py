@@ -84,6 +84,13 @@ def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark):
     assert bag(once) == bag((number,) for number in [*range(500), None])
 
 
+def test_copies_that_would_fill_a_task_are_thinned_out_before_a_sort(spark):
+    rows = spark.range(SHARE, numPartitions=2).selectExpr("id % 2 AS key", "id * 0 AS position")
+    once = sizing.distinct_rows(rows, "key", order=["position"])
+    assert sum(measured(once, "Exchange", "shuffleRecordsWritten")) < 10
+    assert bag(once) == bag([(0, 0), (1, 0)])
+
+
 def test_counts_are_adopted_and_erased_from_in_many_tasks(spark, output):
     table = adopt_counts(stored_counts(spark), output)
     assert most_rows_written_by_a_task(table) <= 2 * SHARE
