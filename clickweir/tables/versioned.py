@@ -22,12 +22,18 @@ from pyspark.sql.types import StructType
 
 from clickweir.files import Location, OwnFolder
 from clickweir.functions.clock import HOUR, MICROSECOND, Spans, period_no, span_ends
-from clickweir.session import use_utc
+from clickweir.session import overridden, use_utc
 from clickweir.tables import catalog
 from clickweir.tables.definition import ORIGIN, Definition
 from clickweir.tables.layout import ACTION_FOLDER, action_folder, is_long_action
 from clickweir.tables.log import Batch, Commit, CommitLog, Folder
 
+# Only Spark's newer Parquet source can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class WriteConflict(RuntimeError):
     """Another writer has already replaced rows that this one set out to rewrite."""
@@ -197,8 +203,7 @@ class VersionedTable:
             summaries = [{**observed.get, "part": 0}]
         else:
             stored.write.partitionBy(partitions).parquet(target.path)
-            per_part = self.files(head, [target.name]).groupBy("part").agg(*self._summary())
-            summaries = [row.asDict() for row in per_part.collect()]
+            summaries = self._part_summaries(head, target.name)
         folders = {own["part"]: _described(target, own) for own in summaries if own["rows"]}
         if not folders:
             target.remove()
@@ -306,6 +311,14 @@ class VersionedTable:
         schema.add("write", "string").add("part", "long")
         return schema.add(ACTION_FOLDER, "string") if self.definition.by_action else schema
 
+    def _part_summaries(self, commit: Commit, write: str) -> list[dict]:
+        """The summary of each part of a write. Where that is only a count, no row is read."""
+        only_counts = not (self.definition.by_action or self.definition.time_column)
+        with overridden(self.spark, _COUNT_FROM_FOOTERS if only_counts else {}):
+            # Footers are used only for groups by all the columns of the path.
+            per_part = self.files(commit, [write]).groupBy("write", "part").agg(*self._summary())
+            return [row.asDict() for row in per_part.collect()]
+
     def _summary(self) -> list[Column]:
         figures = [F.count("*").alias("rows")]
         if self.definition.by_action:

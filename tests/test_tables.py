@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickweir.batch.erasure import erase_users
 from clickweir.functions.clock import MAX_SPANS, Spans
 from clickweir.schemas import TABLE_SCHEMAS
+from clickweir.session import overridden
 from clickweir.tables import maintenance
 from clickweir.tables.audit import batches_by_version, record_merge_history, version_contents
 from clickweir.tables.clustering import cluster
@@ -106,6 +107,27 @@ def test_data_is_published_where_it_was_written(spark, numbers, output):
     assert parquet_files(output) == written and ids(numbers.read()) == [0, 1, 2, 3]
 
 
+def test_a_load_counts_its_batches_without_reading_their_rows_back(spark, numbers, monkeypatch):
+    rows, settings = spark.range(100, numPartitions=3), spark.conf.getAll
+    collected, collect = [], type(rows).collect
+    with monkeypatch.context() as loading:
+        loading.setattr(type(rows), "collect", lambda own: collected.append(own) or collect(own))
+        numbers.load_batches(rows, F.floor(F.sqrt("id")) - 5, "load")
+    [counting] = collected
+    assert "PushedAggregation: [COUNT(*)]" in physical_plan(counting)
+    added = numbers.history().select("version", "added_rows")
+    assert bag(added) == bag((n, 2 * n + 1) for n in range(10))
+    assert ids(numbers.read()) == ids(rows) and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("parts", [[], [None], [3, None, 3, 4], [-(2**63), 2**63 - 1], [7] * 5000])
+def test_empty_null_and_repeated_rows_are_counted_exactly(spark, numbers, parts):
+    rows = frame(spark, [(None, part) for part in parts], "id bigint, number bigint")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        folders = numbers.stage(rows, part=F.col("number")).folders
+    assert {(part,): own.rows for part, own in folders.items()} == bag(rows.select("number"))
+
+
 def test_new_columns_need_consent_and_rewrite_nothing(spark, numbers, output):
     numbers.append(spark.range(1))
     before = parquet_files(output)
